@@ -1,4 +1,4 @@
-"""The three classifiers, and fitting them together with their preprocessing.
+"""Logistic regression and the forest, and fitting any classifier together with its preprocessing.
 
 A fitted model is a ``PipelineModel`` of two stages: the preprocessor and the classifier.
 """
@@ -12,15 +12,13 @@ from typing import Protocol
 
 from pyspark.ml import Model, PipelineModel
 from pyspark.ml.classification import (
-    GBTClassificationModel,
-    GBTClassifier,
     LogisticRegression,
     LogisticRegressionModel,
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.rules import predicted_class
@@ -61,41 +59,6 @@ class Logistic:
         ).fit(vectors)
 
 
-@dataclass(frozen=True)
-class Boosted:
-    """Gradient-boosted trees with log loss.
-
-    ``row_share`` of the rows is drawn for each tree and ``input_share`` of the inputs for each
-    split. Leavers weigh ``positive_weight``. MLlib puts no penalty on leaves, so ``min_leaf_rows``
-    keeps them from fitting single mislabelled customers.
-    """
-
-    trees: int = 300
-    max_depth: int = 5
-    learning_rate: float = 0.05
-    row_share: float = 0.8
-    input_share: float = 0.8
-    positive_weight: float = 1.2
-    min_leaf_rows: int = 20
-    seed: int = SEED
-
-    def fit(self, vectors: DataFrame) -> GBTClassificationModel:
-        weight = F.when(F.col(LABEL) == 1, float(self.positive_weight)).otherwise(1.0)
-        return GBTClassifier(
-            labelCol=LABEL,
-            weightCol="weight",
-            maxIter=self.trees,
-            maxDepth=self.max_depth,
-            stepSize=self.learning_rate,
-            subsamplingRate=self.row_share,
-            featureSubsetStrategy=str(float(self.input_share)),
-            minInstancesPerNode=self.min_leaf_rows,
-            maxBins=64,
-            checkpointInterval=5,
-            seed=self.seed,
-        ).fit(vectors.withColumn("weight", weight))
-
-
 @dataclass(frozen=True)
 class Forest:
     """A random forest. ``inputs_per_split`` is 'sqrt', 'log2' or 'all'."""
@@ -113,26 +76,12 @@ class Forest:
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf_rows,
             featureSubsetStrategy=self.inputs_per_split,
+            # Otherwise the whole growing forest is sent along with the tasks of every level.
+            cacheNodeIds=True,
             seed=self.seed,
         ).fit(vectors)
 
 
-def first_trees(model: GBTClassificationModel, count: int) -> GBTClassificationModel:
-    """The model that the same fit would have given had it stopped after ``count`` trees."""
-    if count >= model.getNumTrees:
-        return model
-    # MLlib offers this constructor on the JVM side only.
-    gateway = SparkSession.active().sparkContext._gateway
-    mllib, fitted = gateway.jvm.org.apache.spark.ml, model._java_obj
-    trees = gateway.new_array(mllib.regression.DecisionTreeRegressionModel, count)
-    weights = gateway.new_array(gateway.jvm.double, count)
-    gateway.jvm.System.arraycopy(fitted.trees(), 0, trees, 0, count)
-    gateway.jvm.System.arraycopy(fitted.treeWeights(), 0, weights, 0, count)
-    return GBTClassificationModel(
-        mllib.classification.GBTClassificationModel(model.uid, trees, weights)
-    )
-
-
 def laid_out(vectors: DataFrame, rows: int) -> DataFrame:
     """Materialize training rows in an order that depends on nothing but their keys.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.models.classifiers import predict
 from lapsewatch.models.preprocessing import inputs_of
-from lapsewatch.schema import KEY, MODEL_INPUTS
+from lapsewatch.schema import KEY, LABEL, MODEL_INPUTS
 from lapsewatch.workspace import materialize, small_table
 
 COEFFICIENTS = "term string, coefficient double"
@@ -40,9 +40,9 @@ def loss_curve(model: PipelineModel, train: DataFrame, holdout: DataFrame) -> Da
     preprocessor, boosted = model.stages
 
     def losses(examples: DataFrame) -> list[float]:
-        unweighted = preprocessor.transform(examples).withColumn(boosted.getWeightCol(), F.lit(1.0))
+        vectors = preprocessor.transform(examples).withColumnRenamed(LABEL, boosted.getLabelCol())
         # MLlib's logistic loss is twice the natural-log loss.
-        return [loss / 2 for loss in boosted.evaluateEachIteration(unweighted)]
+        return [loss / 2 for loss in boosted.evaluateEachIteration(vectors)]
 
     curve = list(zip(losses(train), losses(holdout)))
     best = min(curve, key=lambda point: point[1])

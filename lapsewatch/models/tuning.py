@@ -19,11 +19,10 @@ from pyspark.ml import Model, PipelineModel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewatch.models.boosting import Boosted, first_trees
 from lapsewatch.models.classifiers import (
-    Boosted,
     Classifier,
     Forest,
-    first_trees,
     fit_model,
     leaver_probability,
     training_vectors,

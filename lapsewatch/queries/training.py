@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.models import inspection, tuning
-from lapsewatch.models.classifiers import Boosted, Forest, fit_model, training_vectors
+from lapsewatch.models.boosting import Boosted
+from lapsewatch.models.classifiers import Forest, fit_model, training_vectors
 from lapsewatch.models.stacking import BASE_BOOSTED, Stack
 from lapsewatch.models.store import save_model
 from lapsewatch.operators.sampling import train_and_holdout
