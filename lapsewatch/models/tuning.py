@@ -15,18 +15,12 @@ from dataclasses import dataclass, replace
 from itertools import groupby, product, takewhile
 from statistics import fmean
 
-from pyspark.ml import Model, PipelineModel
+from pyspark.ml import Model
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.models.boosting import Boosted, first_trees
-from lapsewatch.models.classifiers import (
-    Classifier,
-    Forest,
-    fit_model,
-    leaver_probability,
-    training_vectors,
-)
+from lapsewatch.models.classifiers import Classifier, Forest, leaver_probability, training_vectors
 from lapsewatch.models.concurrency import side_by_side
 from lapsewatch.operators.metrics import binary_f1, confusion_counts
 from lapsewatch.operators.sampling import stratified_folds
@@ -249,11 +243,6 @@ def best_trial(trials: Sequence[Trial]) -> Trial:
     return max(trials, key=lambda trial: trial.mean_f1)
 
 
-def refit_best(train: DataFrame, trials: Sequence[Trial]) -> PipelineModel:
-    """The best trial's classifier, fitted with its preprocessing on all training rows."""
-    return fit_model(train, best_trial(trials).classifier)
-
-
 def trials_table(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:
     """One row per trial of a search: its number, parameters and scores, marking the best."""
     best = best_trial(trials)

@@ -21,6 +21,8 @@ def append_lines(
 
     Documents get a ``seq`` above ``after_seq`` and above all stored ones, in the order of the lines.
     """
+    if format == "csv":
+        raise ValueError("a collection is stored as parquet, orc or json, which keep text exactly")
     if latest := collection.latest():
         if latest.notes["format"] != format:
             raise ValueError(f"{collection.path} is stored as {latest.notes['format']}")

@@ -132,20 +132,19 @@ def fit_preprocessor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _PREPARED_VALUES = f"""(
     WITH features AS MATERIALIZED {_LABELLED_FEATURES}
-    SELECT * EXCLUDE (value, filled), 'numeric' AS kind
-    FROM {_numbers_sql("features", NUMERIC_INPUTS)}
+    SELECT * EXCLUDE (value, filled) FROM {_numbers_sql("features", NUMERIC_INPUTS)}
     UNION ALL BY NAME
-    SELECT * EXCLUDE (value, filled), 'categorical' AS kind FROM {_categories_sql("features")})"""
+    SELECT * EXCLUDE (value, filled) FROM {_categories_sql("features")})"""
 _OUTPUT_ORDER = [*NUMERIC_INPUTS, *CATEGORICAL_INPUTS]
 
 INPUT_STATISTICS_SQL = f"""
-    SELECT feature, kind,
+    SELECT feature, if(feature IN {CATEGORICAL_INPUTS}, 'categorical', 'numeric') AS kind,
            if(is_used, count(*) FILTER (is_used)
                        OVER (ORDER BY list_position({_OUTPUT_ORDER}, feature)) - 1, NULL)::INT
                AS output_no,
            fill_number, mean_value, scale_value, fill_text, categories
     FROM (SELECT DISTINCT ON (feature) *, prepared IS NOT NULL AS is_used FROM {_PREPARED_VALUES})
-"""
+    RIGHT JOIN (SELECT unnest({_OUTPUT_ORDER}) AS feature) USING (feature)"""
 
 
 def preprocess_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,6 +181,7 @@ LABEL_STRENGTH_SQL = f"""
     FROM (SELECT *, rank() OVER (PARTITION BY feature ORDER BY value NULLS LAST)
                     + (count(*) OVER (PARTITION BY feature, value) - 1) / 2 AS place
           FROM {_values_sql(_LABELLED_FEATURES, NUMERIC_INPUTS)} WHERE trains)
+    RIGHT JOIN (SELECT unnest({list(NUMERIC_INPUTS)}) AS feature) USING (feature)
     GROUP BY feature"""
 
 

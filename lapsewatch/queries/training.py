@@ -8,7 +8,7 @@ from lapsewatch.models import inspection, tuning
 from lapsewatch.models.boosting import Boosted
 from lapsewatch.models.classifiers import Forest, fit_model, training_vectors
 from lapsewatch.models.stacking import BASE_BOOSTED, Stack
-from lapsewatch.models.store import save_model
+from lapsewatch.models.store import load_report, save_model
 from lapsewatch.operators.sampling import train_and_holdout
 from lapsewatch.plans import scoring, training
 from lapsewatch.plans.workflow import ChurnWorkflow
@@ -86,7 +86,9 @@ def tune_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grid_search_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score 27 combinations of depth, rate and tree count, and refit and save the best."""
-    trials = training.train_from_grid(examples(spark, data_dir), new_folder(spark, "grid-model"))
+    folder = new_folder(spark, "grid-model")
+    training.train_from_grid(examples(spark, data_dir), folder)
+    trials = load_report(spark, folder, "trials")
     return trials.select("max_depth", "learning_rate", "trees", "fold_f1", "mean_f1", "is_best")
 
 

@@ -11,7 +11,7 @@ from lapsewatch.functions.csv_text import field_text, has_line_break, split_fiel
 from lapsewatch.schema import BOOKING_FIELDS, CSV_LINES, ddl, require_columns
 from lapsewatch.sources import files
 from lapsewatch.sources.stored import Batch, BatchLog
-from lapsewatch.sources.tables import with_file_order
+from lapsewatch.sources.tables import format_of, with_file_order
 from lapsewatch.workspace import small_table
 
 HEADER_START = "Booking_ID,"
@@ -22,7 +22,7 @@ _LOADED_FILES = {"file_name": "string", "total_lines": "bigint", "skipped_lines"
 
 def read_lines(spark: SparkSession, source: str) -> DataFrame:
     """``line_id``, ``file_name`` and ``line_text`` of CSV files, or of a Parquet table of lines."""
-    if any(name.endswith(".parquet") for name in files.list_names(spark, source)):
+    if format_of(spark, source) == "parquet":
         lines = spark.read.parquet(source)
         require_columns(lines, CSV_LINES, "the table of delivered lines")
         return lines.select(*CSV_LINES)

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.dates import parse_timestamp
 from lapsewatch.schema import KEY, require_columns
+from lapsewatch.sources.tables import format_of, with_file_order
 from lapsewatch.workspace import materialize
 
 # Each column of the typed table, with the key it is read from and its type.
@@ -39,6 +40,13 @@ DOCUMENT_FIELDS = {
 }
 
 
+def read_documents(spark: SparkSession, source: str) -> DataFrame:
+    """``seq`` and ``body`` of JSON Lines files, or of a Parquet table of documents."""
+    if format_of(spark, source) == "parquet":
+        return spark.read.parquet(source)
+    return with_file_order(spark.read.text(source).withColumnRenamed("value", "body"), "seq")
+
+
 def _with_members(documents: DataFrame) -> DataFrame:
     """Add ``members``: a map of the body's top-level values; null unless it is one JSON object.
 

@@ -18,6 +18,8 @@ from lapsewatch.schema import quoted
 from lapsewatch.sources import files
 from lapsewatch.workspace import materialize
 
+_FORMATS = {"parquet": "parquet", "orc": "orc", "csv": "csv", "json": "json", "jsonl": "json"}
+
 # Standard CSV: quotes are doubled, and nothing is trimmed.
 _CSV_OPTIONS = {
     "header": True,
@@ -73,15 +75,19 @@ def scan_documents(
     return map_floats(with_plain_names(documents), nan_to_null)
 
 
-def scan_table(spark: SparkSession, path: str) -> DataFrame:
-    """A file or folder of files, read in the format that the file names end in."""
+def format_of(spark: SparkSession, path: str) -> str | None:
+    """The format that a file's name, or the names in a folder, end in; None if they do not say."""
     names = [name for name in files.list_names(spark, path) if not name.startswith(("_", "."))]
     endings = {ending for name in names for ending in name.lower().split(".")[1:]}
-    if "csv" in endings:
+    return next((format for ending, format in _FORMATS.items() if ending in endings), None)
+
+
+def scan_table(spark: SparkSession, path: str) -> DataFrame:
+    """A file or folder of files, read in the format that their names show, or else as Parquet."""
+    format = format_of(spark, path) or "parquet"
+    if format == "csv":
         return scan_csv(spark, path, multi_line=True)
-    if endings & {"json", "jsonl"}:
-        return scan_documents(spark, path)
-    return scan_documents(spark, path, format="orc" if "orc" in endings else "parquet")
+    return scan_documents(spark, path, format=format)
 
 
 def with_file_order(scanned: DataFrame, name: str) -> DataFrame:

@@ -6,11 +6,15 @@ import math
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
+from itertools import count
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 
 from lapsewatch.schema import BOOKING_AMOUNTS, BOOKINGS, ddl
+from lapsewatch.sources import files
 from lapsewatch.workspace import small_table
 
 AS_OF = datetime(2024, 12, 31)
@@ -60,6 +64,23 @@ def settings(spark, values):
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+@contextmanager
+def stopped_at_commit(number: int, after: bool = False):
+    """Stop the job in the block just before, or just after, it writes its n-th commit note."""
+    write_note, commits = files.write_note, count(1)
+
+    def write_or_stop(*arguments):
+        stops = next(commits) == number
+        if after or not stops:
+            write_note(*arguments)
+        if stops:
+            raise RuntimeError("stopped by the test")
+
+    with patch.object(files, "write_note", write_or_stop):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
 def run_sql(data_dir, sql) -> pa.Table:
     """The result of DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as database:
