@@ -50,13 +50,15 @@ class Logistic:
     def fit(self, vectors: DataFrame) -> LogisticRegressionModel:
         # MLlib averages the loss over the rows, so the penalty is divided by their number too.
         penalty = 1 / (self.c * vectors.count())
+        # Told of two classes but shown only stayers, MLlib would predict that everyone leaves.
+        as_found = vectors.withMetadata(LABEL, {})
         return LogisticRegression(
             labelCol=LABEL,
             regParam=penalty,
             standardization=False,
             maxIter=self.max_iterations,
             tol=1e-8,
-        ).fit(vectors)
+        ).fit(as_found)
 
 
 @dataclass(frozen=True)

@@ -176,7 +176,7 @@ def cross_validate(folds: Sequence[Fold], classifier: Classifier) -> DataFrame:
 
 def _shared_fit(candidate: Classifier) -> Classifier:
     """What candidates must have in common to be scored from one fit."""
-    return replace(candidate, trees=0) if isinstance(candidate, Boosted) else candidate
+    return replace(candidate, trees=1) if isinstance(candidate, Boosted) else candidate
 
 
 def _fit_family(family: Sequence[Classifier], vectors: DataFrame) -> list[Model]:

@@ -71,8 +71,9 @@ def scan_documents(
     spark: SparkSession, path: str, schema: str | None = None, format: str = "json"
 ) -> DataFrame:
     """A collection of documents as a table under plain column names; absent keys give null."""
-    documents = spark.read.load(path, format, schema)
-    return map_floats(with_plain_names(documents), nan_to_null)
+    with _case_sensitive(spark):
+        documents = with_plain_names(spark.read.load(path, format, schema))
+    return map_floats(documents, nan_to_null)
 
 
 def format_of(spark: SparkSession, path: str) -> str | None:
