@@ -15,8 +15,8 @@ NULL_WORDS = ("", "NaN", "N/A", "NULL")
 # The quantifiers are possessive so that long fields need neither backtracking nor stack.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 _RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
-_INTEGER = r"\A-?\d++\z"
-_NUMBER = r"\A-?\d++(?:\.\d++)?\z"
+_INTEGER = r"\A-?\d+\z"
+_NUMBER = r"\A-?\d+(?:\.\d+)?\z"
 _AMOUNT = r"\A-?\d{1,10}(?:\.\d{1,2})?\z"
 _PATTERNS = {"bigint": _INTEGER, "double": _NUMBER, "decimal(12,2)": _AMOUNT}
 
@@ -35,7 +35,7 @@ def split_fields(line: Column) -> Column:
 def field_text(field: Column) -> Column:
     """A field without its quoting; null if it is one of the null words."""
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    is_null = field.isin(*NULL_WORDS, *(f'"{word}"' for word in NULL_WORDS))
+    is_null = F.array_contains(F.lit([*NULL_WORDS, *(f'"{word}"' for word in NULL_WORDS)]), field)
     return F.when(is_null, None).when(field.startswith('"'), inner).otherwise(field)
 
 

@@ -49,8 +49,8 @@ def in_order(
 
     Adds ``position`` (from 1) and ``group_rows``; ``running_<name>`` and ``total_<name>`` for the
     counts named in ``running``; and ``previous_<name>`` for the columns named in ``previous``.
-    ``order`` is ascending with nulls first and must be unique in a group. Keys and counts must not
-    be null.
+    ``order`` is ascending with nulls first, and its last column must be unique in a group. Keys and
+    counts must not be null.
 
     A group too large for one task is cut into consecutive slices. The window runs in each slice,
     and a table with one row per slice carries counts and last values across the cuts. ``rows`` is
@@ -62,7 +62,7 @@ def in_order(
 
     keys = list(keys)
     place = F.struct(*(column.alias(f"part_{number}") for number, column in enumerate(order)))
-    sliced = _with_slices(rows, keys, place)
+    sliced = _with_slices(rows, keys, place, order[-1])
     if sliced is None:
         return _windowed(rows, keys, order, running, previous)
 
@@ -95,8 +95,7 @@ def _windowed(
     previous: Sequence[str],
 ) -> DataFrame:
     """The added columns by plain windows, which share one sort and one pass."""
-    sort_keys = {f"_order_{number}": column for number, column in enumerate(order)}
-    ordered = Window.partitionBy(*keys).orderBy(*sort_keys)
+    ordered = Window.partitionBy(*keys).orderBy(*order)
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     added = {
@@ -106,17 +105,20 @@ def _windowed(
         **{f"total_{name}": F.sum(name).over(whole) for name in running},
         **{f"previous_{name}": F.lag(name).over(ordered) for name in previous},
     }
-    return rows.withColumns(sort_keys).withColumns(added).drop(*sort_keys)
+    return rows.withColumns(added)
 
 
-def _with_slices(rows: DataFrame, keys: list[str], place: Column) -> DataFrame | None:
+def _with_slices(
+    rows: DataFrame, keys: list[str], place: Column, row_id: Column
+) -> DataFrame | None:
     """Add ``_slice``: rising with ``place`` in hot groups, null in others. None if none is hot."""
-    sample = slice_sample(rows.select(*keys, place.alias("_place")))
+    sample = slice_sample(rows, [*keys, row_id])
     if sample is None:
         return None
     number = F.row_number().over(Window.partitionBy(*keys).orderBy("_place"))
     cuts = (
-        sample.withColumn("_is_cut", number % SAMPLES_PER_SLICE == 0)
+        sample.select(*keys, place.alias("_place"))
+        .withColumn("_is_cut", number % SAMPLES_PER_SLICE == 0)
         .where("_is_cut")
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))

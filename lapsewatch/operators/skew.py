@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.workspace import materialize
@@ -27,10 +27,11 @@ SAMPLES_PER_SLICE = 32
 _SLICES_PER_PARTITION = 4
 
 
-def slice_sample(rows: DataFrame) -> DataFrame | None:
+def slice_sample(rows: DataFrame, identity: Sequence[Column | str]) -> DataFrame | None:
     """A sample in which ``SAMPLES_PER_SLICE`` rows stand for one slice; None if one slice does.
 
-    A slice is a quarter of an average shuffle partition.
+    A slice is a quarter of an average shuffle partition. Rows are picked by a hash of ``identity``:
+    unlike ``sample``, such a filter runs at the scan, before any dates are parsed.
     """
     settings = rows.sparkSession.conf
     smallest = int(settings.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
@@ -39,12 +40,13 @@ def slice_sample(rows: DataFrame) -> DataFrame | None:
         return None
     partitions = int(settings.get("spark.sql.shuffle.partitions"))
     slice_rows = max(smallest, total / min(partitions * _SLICES_PER_PARTITION, MAX_SLICES))
-    return rows.sample(fraction=min(1.0, SAMPLES_PER_SLICE / slice_rows), seed=0)
+    draw = F.xxhash64(*identity) / 2.0**64 + 0.5
+    return rows.where(draw < SAMPLES_PER_SLICE / slice_rows)
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def _hot_keys(rows: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame | None:
     """The keys that fill several slices, with that number as ``_ways``; None without any."""
-    sample = slice_sample(rows.select(*keys))
+    sample = slice_sample(rows, [*keys, row_id])
     if sample is None:
         return None
     ways = F.ceil(F.count("*") / SAMPLES_PER_SLICE).alias("_ways")
@@ -54,11 +56,11 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
 
 
 def _salted(
-    many: DataFrame, one: DataFrame, hot: DataFrame, keys: list[str], spread_by: str
+    many: DataFrame, one: DataFrame, hot: DataFrame, keys: list[str], row_id: str
 ) -> tuple[DataFrame, DataFrame]:
     """Spread each hot key's rows over its ``_salt`` values, and copy its partner to all of them."""
     ways = F.coalesce("_ways", F.lit(1))
-    spread = F.xxhash64(spread_by)
+    spread = F.xxhash64(row_id)
     # Null keys match nothing, so they may go anywhere.
     unmatchable = F.array_contains(F.array(*map(F.isnull, keys)), True)
     salt = F.when(unmatchable, spread).otherwise(F.pmod(spread, ways))
@@ -70,22 +72,22 @@ def _salted(
 
 
 def look_up(
-    many: DataFrame, one: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+    many: DataFrame, one: DataFrame, keys: Sequence[str], row_id: str, how: str = "inner"
 ) -> DataFrame:
     """Join rows to a narrow table with one row per key: 'inner', 'left', 'semi' or 'anti'.
 
     The table is broadcast if a count shows it to be small. Otherwise hot keys are salted by
-    ``spread_by``, a column that varies within a key.
+    ``row_id``, a column that is unique within a key.
     """
     keys = list(keys)
     one = materialize(one)
     limit = int(many.sparkSession.conf.get(MAX_BROADCAST_ROWS_SETTING, str(MAX_BROADCAST_ROWS)))
     if one.count() <= limit:
         return many.join(F.broadcast(one), keys, how)
-    hot = _hot_keys(many, keys)
+    hot = _hot_keys(many, keys, row_id)
     if hot is None:
         return many.join(one, keys, how)
-    many, one = _salted(many, one, hot, keys, spread_by)
+    many, one = _salted(many, one, hot, keys, row_id)
     return many.join(one, [*keys, "_salt"], how).drop("_salt", "_ways")
 
 
@@ -97,7 +99,7 @@ def left_join_to_many(
     Adaptive execution cannot help here, as it never splits the optional side of an outer join.
     """
     keys = list(keys)
-    hot = _hot_keys(many, keys)
+    hot = _hot_keys(many, keys, row_id)
     if hot is None:
         return one.join(many, keys, "left")
     many, one = _salted(many, one, hot, keys, row_id)

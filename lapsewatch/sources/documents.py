@@ -61,27 +61,34 @@ def _with_members(documents: DataFrame) -> DataFrame:
     return documents.withColumn("parsed", F.try_parse_json(sealed)).withColumn("members", members)
 
 
-def _json_type(value: Column) -> Column:
-    """void, bigint, decimal, double, string, boolean, array or object."""
-    return F.lower(F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1))
-
-
 def _typed(value: Column, data_type: str) -> Column:
-    """The value if the document gives it in the JSON type that the column takes, else null."""
+    """The value if it has the JSON type that the column takes, else null."""
     if data_type == "timestamp_ntz":
         return parse_timestamp(_typed(value, "string"))
-    taken = {"string": ["string"], "double": ["bigint", "decimal", "double"]}
-    is_taken = _json_type(value).isin(taken.get(data_type, ["bigint"]))
+    found = F.schema_of_variant(value)
+    if data_type == "double":
+        is_taken = _is_number(found)
+    else:
+        is_taken = found == ("STRING" if data_type == "string" else "BIGINT")
     return F.when(is_taken, value.try_cast(data_type))
 
 
+def _is_number(variant_type: Column) -> Column:
+    """A variant calls a number BIGINT only if it fits and has neither fraction nor exponent."""
+    return variant_type.isin("BIGINT", "DOUBLE") | variant_type.startswith("DECIMAL")
+
+
 def parse_documents(documents: DataFrame) -> DataFrame:
-    """``seq`` and the typed fields of each document. Unusable ones get a ``reason`` and ``body``."""
-    members = F.col("members")
-    typed = _with_members(documents).withColumns(
-        {name: _typed(members[key], kind) for name, (key, kind) in DOCUMENT_FIELDS.items()}
+    """``seq`` and the typed fields of each document; unusable ones keep ``body`` and a reason."""
+    keys, kinds = zip(*DOCUMENT_FIELDS.values())
+    values = F.transform(F.lit(list(keys)), lambda key: F.col("members")[key])
+    fields = [_typed(F.get("values", place), kind) for place, kind in enumerate(kinds)]
+    typed = (
+        _with_members(documents)
+        .withColumn("values", values)
+        .withColumns(dict(zip(DOCUMENT_FIELDS, fields)))
     )
-    reason = F.when(members.isNull(), "not a JSON object").when(
+    reason = F.when(F.col("members").isNull(), "not a JSON object").when(
         F.col(KEY).isNull(), "user_id is not a 64-bit integer"
     )
     rejected_body = F.when(F.col(KEY).isNull(), F.col("body")).alias("body")
@@ -100,25 +107,26 @@ def infer_document_schema(documents: DataFrame) -> DataFrame:
     """Every top-level key in the documents, with how often it occurs and the type of its values."""
     # Each object also yields one entry without a key, so that the same pass counts the objects.
     entries = F.array_append(F.map_entries("members"), F.lit(None))
-    found = F.col("json_type")
+    outer_type = F.regexp_extract(F.schema_of_variant("value"), "^[A-Z]+", 0)
+    found = F.col("outer_type")
     keys = materialize(
         _with_members(documents)
         .select(F.inline(entries))
-        .select(F.col("key").alias("field_name"), _json_type(F.col("value")).alias("json_type"))
+        .select(F.col("key").alias("field_name"), outer_type.alias("outer_type"))
         .groupBy("field_name")
         .agg(
             F.count("*").alias("document_count"),
-            F.count_if(found == "void").alias("null_count"),
-            F.collect_set(F.when(found != "void", found)).alias("types"),
+            F.count_if(found == "VOID").alias("null_count"),
+            F.collect_set(F.when(found != "VOID", found)).alias("types"),
         )
     )
     objects = keys.where(F.col("field_name").isNull()).select("document_count").scalar()
     types = F.col("types")
     inferred = (
         F.when(F.size(types) == 0, "empty")
-        .when(F.forall(types, lambda name: name == "bigint"), "bigint")
-        .when(F.forall(types, lambda name: name.isin("bigint", "decimal", "double")), "double")
-        .when(F.size(types) == 1, types[0])
+        .when(F.forall(types, lambda name: name == "BIGINT"), "bigint")
+        .when(F.forall(types, _is_number), "double")
+        .when(F.size(types) == 1, F.lower(types[0]))
         .otherwise("mixed")
     )
     kind = (

@@ -67,13 +67,18 @@ def scan_csv(
     return map_floats(spark.read.csv(path, schema, **options), nan_to_null)
 
 
-def scan_documents(
-    spark: SparkSession, path: str, schema: str | None = None, format: str = "json"
-) -> DataFrame:
-    """A collection of documents as a table under plain column names; absent keys give null."""
+def scan_documents(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """JSON Lines files as a table under plain column names; absent keys give null.
+
+    Without a schema, the columns are the union of all documents' keys.
+    """
     with _case_sensitive(spark):
-        documents = with_plain_names(spark.read.load(path, format, schema))
-    return map_floats(documents, nan_to_null)
+        as_spelled = spark.read.json(path, schema)
+        spelled, plain = as_spelled.schema, with_plain_names(as_spelled).schema
+    # A JSON scan would confuse keys that differ only in case; a struct cast renames by position.
+    document = F.from_json("value", spelled, {"mode": "FAILFAST"}).cast(plain)
+    lines = spark.read.text(path).where(F.trim("value") != "")
+    return map_floats(lines.select(document.alias("document")).select("document.*"), nan_to_null)
 
 
 def format_of(spark: SparkSession, path: str) -> str | None:
@@ -88,7 +93,9 @@ def scan_table(spark: SparkSession, path: str) -> DataFrame:
     format = format_of(spark, path) or "parquet"
     if format == "csv":
         return scan_csv(spark, path, multi_line=True)
-    return scan_documents(spark, path, format=format)
+    if format == "json":
+        return scan_documents(spark, path)
+    return with_plain_names(spark.read.load(path, format))
 
 
 def with_file_order(scanned: DataFrame, name: str) -> DataFrame:
