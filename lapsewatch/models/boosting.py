@@ -8,14 +8,12 @@ of one step are grown in the same jobs. The result is still a stock ``GBTClassif
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from random import Random
 
-from pyspark.ml.classification import GBTClassificationModel
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from lapsewatch.models.ensembles import BoostedModel, ForestRegressor, sum_of_trees
 from lapsewatch.policy import SEED
 from lapsewatch.schema import LABEL
 from lapsewatch.workspace import materialize
@@ -53,10 +51,10 @@ class Boosted:
         if min(self.trees, self.trees_per_step) < 1:
             raise ValueError("a model and each of its steps need at least one tree")
 
-    def fit(self, vectors: DataFrame) -> GBTClassificationModel:
+    def fit(self, vectors: DataFrame) -> BoostedModel:
         """Boost from even odds until there are ``trees`` trees."""
         per_step = min(self.trees_per_step, int(1 / self.learning_rate))
-        learner = RandomForestRegressor(
+        learner = ForestRegressor(
             labelCol="direction",
             weightCol="weight",
             numTrees=per_step,
@@ -74,7 +72,7 @@ class Boosted:
             if steps:
                 rows = materialize(steps[-1].transform(rows).selectExpr(LABEL, "features", moved))
             steps.append(learner.setSeed(seeds.getrandbits(31)).fit(self._newton_targets(rows)))
-        return _as_one_model(steps, self.trees, self.learning_rate)
+        return sum_of_trees(steps, self.trees, self.learning_rate / 2)
 
     def _newton_targets(self, rows: DataFrame) -> DataFrame:
         """A weighted regression in which a leaf's mean is its summed residual over its curvature."""
@@ -87,27 +85,6 @@ class Boosted:
         )
 
 
-def first_trees(model: GBTClassificationModel, count: int) -> GBTClassificationModel:
+def first_trees(model: BoostedModel, count: int) -> BoostedModel:
     """The model that the same fit would have given had it stopped after ``count`` trees."""
-    return _as_one_model([model], min(count, model.getNumTrees), 2 * model.treeWeights[0])
-
-
-def _as_one_model(
-    ensembles: Sequence[RandomForestRegressionModel | GBTClassificationModel],
-    count: int,
-    learning_rate: float,
-) -> GBTClassificationModel:
-    """The first ``count`` trees as one model, by the constructor MLlib offers on the JVM only."""
-    gateway = SparkSession.active().sparkContext._gateway
-    mllib = gateway.jvm.org.apache.spark.ml
-    trees = gateway.new_array(mllib.regression.DecisionTreeRegressionModel, count)
-    filled = 0
-    for ensemble in ensembles:
-        taken = min(ensemble.getNumTrees, count - filled)
-        gateway.jvm.System.arraycopy(ensemble._java_obj.trees(), 0, trees, filled, taken)
-        filled += taken
-    weights = gateway.new_array(gateway.jvm.double, count)
-    # MLlib reads a model's sum as half the log odds.
-    gateway.jvm.java.util.Arrays.fill(weights, learning_rate / 2)
-    joined = mllib.classification.GBTClassificationModel(ensembles[0].uid, trees, weights)
-    return GBTClassificationModel(joined)
+    return sum_of_trees([model], min(count, model.getNumTrees), model.treeWeights[0])

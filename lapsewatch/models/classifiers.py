@@ -11,17 +11,13 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.ml import Model, PipelineModel
-from pyspark.ml.classification import (
-    LogisticRegression,
-    LogisticRegressionModel,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.rules import predicted_class
+from lapsewatch.models.ensembles import ForestClassifier, ForestModel
 from lapsewatch.models.preprocessing import fit_preprocessor, inputs_of
 from lapsewatch.policy import SEED
 from lapsewatch.schema import KEY, LABEL, MODEL_INPUTS, require_columns
@@ -71,8 +67,8 @@ class Forest:
     inputs_per_split: str = "sqrt"
     seed: int = SEED
 
-    def fit(self, vectors: DataFrame) -> RandomForestClassificationModel:
-        return RandomForestClassifier(
+    def fit(self, vectors: DataFrame) -> ForestModel:
+        return ForestClassifier(
             labelCol=LABEL,
             numTrees=self.trees,
             maxDepth=self.max_depth,
