@@ -1,6 +1,6 @@
 """Strict reading of one-line CSV records.
 
-Spark's CSV reader repairs stray quotes, knows one word for null and rounds long decimals. Booking
+Spark's CSV reader repairs stray quotes, knows one word for null and trims long decimals. Booking
 files must be rejected line by line instead, so their fields are checked with expressions.
 """
 

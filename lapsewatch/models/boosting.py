@@ -75,7 +75,7 @@ class Boosted:
         return sum_of_trees(steps, self.trees, self.learning_rate / 2)
 
     def _newton_targets(self, rows: DataFrame) -> DataFrame:
-        """A weighted regression in which a leaf's mean is its summed residual over its curvature."""
+        """A weighted regression whose leaf means are summed residual over summed curvature."""
         probability = "1 / (1 + exp(-log_odds))"
         curvature = f"({probability} * (1 - {probability}) + {_DAMPING}D)"
         return rows.selectExpr(

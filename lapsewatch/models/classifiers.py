@@ -38,7 +38,7 @@ class Classifier(Protocol):
 
 @dataclass(frozen=True)
 class Logistic:
-    """Logistic regression minimising ``c`` times the summed log loss plus half the squared weights."""
+    """Logistic regression: minimises ``c`` * summed log loss + half the squared weights."""
 
     c: float = 1.0
     max_iterations: int = 1000
@@ -117,10 +117,15 @@ def leaver_probability(probabilities: str = "probability") -> Column:
 
 
 def predict(model: PipelineModel, features: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Each customer's ``churn_probability`` and ``churn_prediction``, after the ``keep`` columns."""
+    """Each customer's ``churn_probability`` and ``churn_prediction``, and the ``keep`` columns."""
     require_columns(features, [KEY, *inputs_of(model.stages[0]), *keep], "the feature table")
     return (
         model.transform(features)
         .select(KEY, *keep, leaver_probability().alias("churn_probability"))
         .withColumn("churn_prediction", predicted_class(F.col("churn_probability")))
     )
+
+
+def as_scored(predictions: DataFrame) -> DataFrame:
+    """Labelled predictions under the column names that the metrics read."""
+    return predictions.withColumnsRenamed({"churn_probability": "probability", LABEL: "outcome"})

@@ -48,7 +48,7 @@ class ForestRegressor(regression.RandomForestRegressor):
 def sum_of_trees(
     ensembles: Sequence[RegressionForestModel | BoostedModel], count: int, weight: float
 ) -> BoostedModel:
-    """The first ``count`` trees as one model, by a constructor that MLlib offers on the JVM only."""
+    """The first ``count`` trees as one model, by a constructor MLlib offers on the JVM only."""
     gateway = SparkSession.active().sparkContext._gateway
     mllib = gateway.jvm.org.apache.spark.ml
     trees = gateway.new_array(mllib.regression.DecisionTreeRegressionModel, count)

@@ -1,4 +1,4 @@
-"""What a fitted model has learned: weights, importances, its loss curve and reasons per customer."""
+"""What a model has learned: weights, importances, its loss curve and reasons per customer."""
 
 from __future__ import annotations
 
@@ -8,12 +8,17 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.models.classifiers import predict
+from lapsewatch.functions.draws import random_order
+from lapsewatch.models.classifiers import as_scored, predict
 from lapsewatch.models.preprocessing import inputs_of
+from lapsewatch.operators.metrics import roc_auc
+from lapsewatch.operators.ordering import in_order
+from lapsewatch.policy import SEED
 from lapsewatch.schema import KEY, LABEL, MODEL_INPUTS
 from lapsewatch.workspace import materialize, small_table
 
 COEFFICIENTS = "term string, coefficient double"
+_NOTHING_SWAPPED = ""
 
 
 def coefficients(spark: SparkSession, model: PipelineModel) -> DataFrame:
@@ -80,3 +85,32 @@ def risk_reasons(model: PipelineModel, features: DataFrame, reasons: int = 3) ->
         .withColumn("churn_probability", F.col("actual"))
         .select(KEY, "churn_probability", "reason_rank", "feature", "feature_value", "risk_added")
     )
+
+
+def permutation_importance(model: PipelineModel, holdout: DataFrame, seed: int = SEED) -> DataFrame:
+    """How much hold-out ROC AUC each input is worth, for any kind of model, a stack included.
+
+    Customers are put in a random order, and each takes one input at a time from the customer before
+    (the first takes none, which reads as missing). Unlike split gain, this gives no credit to
+    inputs that only helped to fit noise.
+    """
+    inputs = inputs_of(model.stages[0])
+    shuffle = [random_order(F.col(KEY), "permutation", seed), F.col(KEY)]
+    swapped = {
+        name: F.when(F.col("feature") == name, F.col(f"previous_{name}")).otherwise(F.col(name))
+        for name in inputs
+    }
+    variants = (
+        in_order(holdout, [], shuffle, previous=inputs)
+        .withColumn("feature", F.explode(F.lit([_NOTHING_SWAPPED, *inputs])))
+        .withColumns(swapped)
+    )
+    scored = as_scored(predict(model, variants, keep=["feature", LABEL]))
+    areas = dict(roc_auc(scored, ["feature"]).select("feature", "auc").dropna().collect())
+    intact = areas.pop(_NOTHING_SWAPPED, None)
+    ranked = sorted(areas, key=lambda name: (areas[name], name))
+    return small_table(
+        holdout.sparkSession,
+        [(name, areas[name], intact - areas[name], rank) for rank, name in enumerate(ranked, 1)],
+        "feature string, shuffled_auc double, auc_lost double, importance_rank int",
+    )

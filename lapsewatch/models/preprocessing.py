@@ -142,12 +142,15 @@ def standard_scale(train: DataFrame, names: Sequence[str]) -> SQLTransformer:
     return _replacing({one.name: one.prepared() for one in fit_numeric(train, names)})
 
 
-def encode_categories(train: DataFrame, code_names: Mapping[str, str]) -> PipelineModel:
-    """A transformer that fills text columns, and adds their ordinal codes under the given names."""
+def impute_most_frequent(train: DataFrame, names: Sequence[str]) -> SQLTransformer:
+    """A transformer that fills the gaps in text columns with the most frequent training value."""
+    return _replacing({one.name: one.filled() for one in fit_categorical(train, names)})
+
+
+def ordinal_encode(train: DataFrame, code_names: Mapping[str, str]) -> SQLTransformer:
+    """A transformer that adds each text column's code, after filling, under the given name."""
     fitted = fit_categorical(train, list(code_names))
-    fill = _replacing({one.name: one.filled() for one in fitted})
-    code = _adding({code_names[one.name]: one.prepared() for one in fitted})
-    return PipelineModel([fill, code])
+    return _adding({code_names[one.name]: one.prepared() for one in fitted})
 
 
 @dataclass(frozen=True)

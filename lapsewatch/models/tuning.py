@@ -64,7 +64,7 @@ class Fold:
     train: DataFrame
     test: DataFrame
 
-    def judge(self, model: Model) -> Row:
+    def evaluate(self, model: Model) -> Row:
         """The confusion counts and F1 of a classifier on the test side."""
         scored = model.transform(self.test).select(
             leaver_probability().alias("probability"), F.col(LABEL).alias("outcome")
@@ -165,7 +165,7 @@ def cross_validate(folds: Sequence[Fold], classifier: Classifier) -> DataFrame:
 
     def validate(number: int) -> tuple:
         fold = folds[number]
-        return number, fold.train.count(), *fold.judge(classifier.fit(fold.train))
+        return number, fold.train.count(), *fold.evaluate(classifier.fit(fold.train))
 
     return small_table(
         spark,
@@ -204,7 +204,7 @@ def search(
             return []
 
         def score(fold: Fold) -> list[float]:
-            return [fold.judge(model).f1 for model in _fit_family(family, fold.train)]
+            return [fold.evaluate(model).f1 for model in _fit_family(family, fold.train)]
 
         by_candidate = zip(*side_by_side(spark, score, folds))
         trials = [Trial(candidate, f1) for candidate, f1 in zip(family, by_candidate)]

@@ -20,7 +20,8 @@ from lapsewatch.functions.dates import (
     period_number,
 )
 from lapsewatch.functions.numbers import flag
-from lapsewatch.operators.customers import dated_bookings, only_known
+from lapsewatch.functions.rules import segment_name
+from lapsewatch.operators.customers import customer_bookings, dated_bookings, only_known
 from lapsewatch.policy import IDLE_DAYS
 from lapsewatch.schema import KEY
 
@@ -191,6 +192,61 @@ def cohort_retention(customers: DataFrame, bookings: DataFrame) -> DataFrame:
     )
 
 
+def _silences(customers: DataFrame, days: DataFrame, as_of: datetime) -> DataFrame:
+    """To one row per customer and ``day``, add ``next_day``: when they booked again, if ever."""
+    next_day = F.lead("day").over(Window.partitionBy(KEY).orderBy("day"))
+    past = days.where(F.col("day") < as_of.date())
+    return only_known(past, customers).withColumn("next_day", next_day)
+
+
+def return_curve(customers: DataFrame, bookings: DataFrame, as_of: datetime) -> DataFrame:
+    """The share of silences that have ended in a booking after each number of days.
+
+    A silence runs from one booking day to the customer's next. Those still open at ``as_of`` count
+    for as long as they have lasted (the Kaplan-Meier estimate), so recent customers bias nothing.
+    """
+    day = F.col("booking_date").cast("date").alias("day")
+    days = customer_bookings(bookings, "booking_date").select(KEY, day).distinct()
+    length = F.datediff(F.coalesce("next_day", F.lit(as_of.date())), "day").alias("idle_days")
+    by_length = (
+        _silences(customers, days, as_of)
+        .groupBy(length)
+        .agg(F.count("*").alias("silences"), F.count("next_day").alias("returned"))
+    )
+    # One row per length is left, so these windows are bounded by the calendar.
+    lasting = F.sum("silences").over(Window.orderBy(F.desc("idle_days")))
+    staying_silent = F.product(1 - F.col("returned") / F.col("still_silent"))
+    return by_length.select("idle_days", lasting.alias("still_silent"), "returned").withColumn(
+        "returned_share", 1 - staying_silent.over(Window.orderBy("idle_days"))
+    )
+
+
+def lapse_after_status(
+    customers: DataFrame, bookings: DataFrame, as_of: datetime, idle_days: int = IDLE_DAYS
+) -> DataFrame:
+    """How often customers lapse after a booking day, by the status of that day's last booking.
+
+    Days too recent for ``idle_days`` to have passed are left out, even if a booking followed.
+    """
+    last_status = F.max_by("booking_status", F.struct("booking_date", "seq"))
+    days = (
+        customer_bookings(bookings, "seq", "booking_date", "booking_status")
+        .groupBy(KEY, F.col("booking_date").cast("date").alias("day"))
+        .agg(segment_name(last_status).alias("booking_status"))
+    )
+    lapsed = 1 - flag(F.datediff("next_day", "day") <= idle_days)
+    return (
+        _silences(customers, days, as_of)
+        .where(F.datediff(F.lit(as_of.date()), "day") > idle_days)
+        .groupBy("booking_status")
+        .agg(
+            F.count("*").alias("booking_days"),
+            F.sum(lapsed).alias("lapsed_count"),
+            F.avg(lapsed).alias("lapse_rate"),
+        )
+    )
+
+
 def approx_active_customers(bookings: DataFrame, idle_days: int = IDLE_DAYS) -> DataFrame:
     """For each booking day, about how many customers booked on it or in the ``idle_days`` before.
 

@@ -85,8 +85,8 @@ def classification_report(scored: DataFrame, by: Sequence[str] = ()) -> DataFram
 
 
 def _class_counts() -> list[Column]:
-    outcome = F.col("outcome")
-    return [F.count_if(outcome == 1).alias("positives"), F.count_if(outcome == 0).alias("negatives")]
+    left = F.col("outcome") == 1
+    return [F.count_if(left).alias("positives"), F.count_if(~left).alias("negatives")]
 
 
 def _score_levels(scored: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.rules import predicted_class, segment_name
 from lapsewatch.operators.customers import first_rows
-from lapsewatch.operators.metrics import ranking_summary
+from lapsewatch.operators.metrics import probability_band, ranking_summary
 from lapsewatch.operators.ordering import last_per_key, top_rows
 from lapsewatch.operators.skew import look_up
 from lapsewatch.schema import KEY
@@ -22,7 +22,7 @@ def valid_scores(score_log: DataFrame) -> DataFrame:
     return score_log.where(F.col("probability").between(0, 1))
 
 
-def judged_scores(score_log: DataFrame, *keep: str) -> DataFrame:
+def settled_scores(score_log: DataFrame, *keep: str) -> DataFrame:
     """The valid records with a known outcome, once each. A retried write repeats the whole row."""
     known = valid_scores(score_log).where(F.col("outcome").isin(0, 1))
     return known.select("score_id", *RUN, "probability", "outcome", *keep).distinct()
@@ -53,7 +53,7 @@ def preview_scores(scores: DataFrame, count: int = 10) -> DataFrame:
 def metrics_by_segment(score_log: DataFrame, customers: DataFrame, segment: str) -> DataFrame:
     """Each model's F1 and ROC AUC within the groups of a customer column, over all its runs."""
     segments = first_rows(customers, [segment]).drop("seq")
-    scored = look_up(judged_scores(score_log, KEY), segments, [KEY], "score_id", "left")
+    scored = look_up(settled_scores(score_log, KEY), segments, [KEY], "score_id", "left")
     named = scored.withColumn(segment, segment_name(F.col(segment)))
     return ranking_summary(named, ["model_name", segment]).select(
         "model_name",
@@ -90,3 +90,48 @@ def compare_models(score_log: DataFrame, first: str, second: str) -> DataFrame:
         F.count_if(disagree & second_right).alias(f"{second}_right"),
         F.avg(F.abs(one - other)).alias("mean_abs_difference"),
     )
+
+
+def score_stability(score_log: DataFrame) -> DataFrame:
+    """How far each run's scores have shifted from the model's previous run; needs no outcomes.
+
+    The population stability index is taken over the ten probability bands, each given half a
+    record more so that an empty band stays finite. Above 0.25 is usually read as a real shift.
+    """
+    records = valid_scores(score_log).select("score_id", *RUN, probability_band()).distinct()
+    band_shares = [
+        (F.count_if(F.col("band") == band) + 0.5) / (F.count("*") + 5) for band in range(10)
+    ]
+    runs = records.groupBy(*RUN).agg(
+        F.count("*").alias("record_count"), F.array(*band_shares).alias("shares")
+    )
+    by_time = Window.partitionBy("model_name").orderBy("scored_at")
+    terms = F.zip_with("shares", "before", lambda now, then: (now - then) * F.log(now / then))
+    return runs.withColumn("before", F.lag("shares").over(by_time)).select(
+        *RUN,
+        F.lag("scored_at").over(by_time).alias("previous_scored_at"),
+        "record_count",
+        F.aggregate(terms, F.lit(0.0), lambda total, term: total + term).alias("stability_index"),
+    )
+
+
+def risk_migration(score_log: DataFrame) -> DataFrame:
+    """For each run, whose prediction has changed since the same model last scored them.
+
+    Scores are first reduced to one per customer and run, so a window holds a row per run at most.
+    """
+    latest = F.max_by("probability", "score_id")
+    flagged = valid_scores(score_log).groupBy(*RUN, KEY).agg(predicted_class(latest).alias("now"))
+    before = F.lag("now").over(Window.partitionBy("model_name", KEY).orderBy("scored_at"))
+    now, then = F.col("now"), F.col("then")
+    return (
+        flagged.withColumn("then", before)
+        .groupBy(*RUN)
+        .agg(
+            F.count("*").alias("customer_count"),
+            F.count_if(then.isNull()).alias("first_scored_count"),
+            F.count_if(now > then).alias("newly_flagged_count"),
+            F.count_if(now + then == 2).alias("still_flagged_count"),
+            F.count_if(now < then).alias("cleared_count"),
+        )
+    )

@@ -11,7 +11,6 @@ from lapsewatch.operators.quality import check_bookings, count_failures
 from lapsewatch.operators.skew import look_up
 from lapsewatch.sources.booking_files import BookingCollection, parse_lines, read_lines
 from lapsewatch.sources.documents import parse_documents
-from lapsewatch.sources.tables import require_replaceable
 
 
 def append_lines(
@@ -19,7 +18,7 @@ def append_lines(
 ) -> None:
     """Load delivered lines as one batch. Nothing is deduplicated: loading twice doubles the rows.
 
-    Documents get a ``seq`` above ``after_seq`` and above all stored ones, in the order of the lines.
+    Documents get a ``seq`` above ``after_seq`` and above all stored ones, in line order.
     """
     if format == "csv":
         raise ValueError("a collection is stored as parquet, orc or json, which keep text exactly")
@@ -62,7 +61,7 @@ def ingest_csv(
 
 
 def file_report(collection: BookingCollection) -> DataFrame:
-    """For each loaded file: its lines, and how many are found in the quarantine and the collection."""
+    """For each loaded file: its lines, and how many the quarantine and the collection hold."""
     counts = ("total_lines", "skipped_lines", "rejected_lines", "stored_rows")
     rejected = collection.quarantine().select("file_name", F.lit(1).alias("rejected_lines"))
     stored = collection.documents().select("file_name", F.lit(1).alias("stored_rows"))
@@ -76,11 +75,9 @@ def file_report(collection: BookingCollection) -> DataFrame:
 
 
 def _write_sorted_out(rows: DataFrame, is_rejected: Column, destination: str) -> DataFrame:
-    """Write rows under ``outcome=accepted`` or ``outcome=rejected`` in one pass; read them back."""
-    require_replaceable(rows.sparkSession, destination, "outcome=")
+    """Write a new folder with ``outcome=accepted`` and ``outcome=rejected`` in it; read it back."""
     rows = rows.withColumn("outcome", F.when(is_rejected, "rejected").otherwise("accepted"))
-    writer = rows.write.option("partitionOverwriteMode", "static")
-    writer.parquet(destination, mode="overwrite", partitionBy="outcome")
+    rows.write.parquet(destination, partitionBy="outcome")
     return rows.sparkSession.read.schema(rows.schema).parquet(destination)
 
 

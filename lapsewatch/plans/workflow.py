@@ -97,8 +97,8 @@ class ChurnWorkflow:
         append_new_files(self.lines, self._delivered(), after_seq=last_seq or 0)
 
     def _label(self) -> None:
-        destination = self._path("labelled")
-        build_labelled_table(self.profiles, self._all_bookings(), destination, self.as_of, self.seed)
+        bookings, destination = self._all_bookings(), self._path("labelled")
+        build_labelled_table(self.profiles, bookings, destination, self.as_of, self.seed)
 
     def _build_features(self) -> None:
         destination = self._path("features")

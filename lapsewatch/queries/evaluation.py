@@ -15,7 +15,7 @@ from lapsewatch.workspace import new_folder
 _VALID = """(
     SELECT *, (probability > 0.5)::INT AS prediction FROM score_history
     WHERE probability BETWEEN 0 AND 1 AND NOT isnan(probability))"""
-_JUDGED = f"(SELECT DISTINCT * FROM {_VALID} WHERE outcome IN (0, 1))"
+_SETTLED = f"(SELECT DISTINCT * FROM {_VALID} WHERE outcome IN (0, 1))"
 
 F1_SQL = "coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0)"
 
@@ -25,7 +25,7 @@ _CELLS = """
     count(*) FILTER (outcome = 1 AND prediction = 0) AS fn,
     count(*) FILTER (outcome = 0 AND prediction = 0) AS tn"""
 
-RUN_COUNTS_SQL = f"SELECT model_name, scored_at, {_CELLS} FROM {_JUDGED} GROUP BY ALL"
+RUN_COUNTS_SQL = f"SELECT model_name, scored_at, {_CELLS} FROM {_SETTLED} GROUP BY ALL"
 
 
 def _ranking_sql(records: str, group: str) -> str:
@@ -43,13 +43,13 @@ def _score_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "score_history")
 
 
-def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scores.judged_scores(_score_log(spark, data_dir))
+def _settled(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scores.settled_scores(_score_log(spark, data_dir))
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's records by actual and predicted class."""
-    return metrics.confusion_matrix(_judged(spark, data_dir), RUN)
+    return metrics.confusion_matrix(_settled(spark, data_dir), RUN)
 
 
 CONFUSION_MATRIX_SQL = f"""
@@ -60,7 +60,7 @@ CONFUSION_MATRIX_SQL = f"""
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's precision, recall, F1 and support per class, with accuracy and averages."""
-    return metrics.classification_report(_judged(spark, data_dir), RUN)
+    return metrics.classification_report(_settled(spark, data_dir), RUN)
 
 
 CLASSIFICATION_REPORT_SQL = f"""
@@ -84,27 +84,27 @@ CLASSIFICATION_REPORT_SQL = f"""
     FROM classes GROUP BY ALL
     UNION ALL
     SELECT model_name, scored_at, 'accuracy', NULL, NULL, avg((prediction = outcome)::INT), count(*)
-    FROM {_JUDGED} GROUP BY ALL"""
+    FROM {_SETTLED} GROUP BY ALL"""
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's exact area under the ROC curve."""
-    return metrics.roc_auc(_judged(spark, data_dir), RUN)
+    return metrics.roc_auc(_settled(spark, data_dir), RUN)
 
 
 ROC_AUC_SQL = f"""
     SELECT model_name, scored_at, tp + fn AS positives, fp + tn AS negatives, auc
-    FROM ({_ranking_sql(_JUDGED, "model_name, scored_at")})"""
+    FROM ({_ranking_sql(_SETTLED, "model_name, scored_at")})"""
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's ROC AUC within 0.003, for logs too large to rank in full."""
-    return metrics.approx_roc_auc(_judged(spark, data_dir), RUN)
+    return metrics.approx_roc_auc(_settled(spark, data_dir), RUN)
 
 
 def f1_by_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's class-1 F1 at the standard cut and at every other possible one."""
-    return metrics.f1_by_threshold(_judged(spark, data_dir), RUN)
+    return metrics.f1_by_threshold(_settled(spark, data_dir), RUN)
 
 
 F1_CURVE_SQL = f"""
@@ -113,8 +113,8 @@ F1_CURVE_SQL = f"""
                count(*) FILTER (outcome = 1) OVER above AS tp,
                count(*) FILTER (outcome = 0) OVER above AS fp,
                count(*) FILTER (outcome = 1) OVER (PARTITION BY model_name, scored_at) - tp AS fn
-        FROM (SELECT model_name, scored_at, probability, outcome FROM {_JUDGED}
-              UNION ALL SELECT DISTINCT model_name, scored_at, 0.5, NULL FROM {_JUDGED})
+        FROM (SELECT model_name, scored_at, probability, outcome FROM {_SETTLED}
+              UNION ALL SELECT DISTINCT model_name, scored_at, 0.5, NULL FROM {_SETTLED})
         WINDOW above AS (PARTITION BY model_name, scored_at ORDER BY probability
                          GROUPS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING))
     SELECT *, row_number() OVER (PARTITION BY model_name, scored_at ORDER BY f1 DESC, threshold) = 1
@@ -124,7 +124,7 @@ F1_CURVE_SQL = f"""
 
 def risk_decile_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many leavers a campaign reaches by contacting the riskiest tenths of each run."""
-    return metrics.decile_gains(_judged(spark, data_dir), RUN, tie_break="score_id")
+    return metrics.decile_gains(_settled(spark, data_dir), RUN, tie_break="score_id")
 
 
 DECILE_GAINS_SQL = f"""
@@ -137,21 +137,21 @@ DECILE_GAINS_SQL = f"""
                  min(probability) AS min_probability
           FROM (SELECT *, count(*) OVER whole AS records,
                        row_number() OVER (whole ORDER BY probability DESC, score_id) AS place
-                FROM {_JUDGED} WINDOW whole AS (PARTITION BY model_name, scored_at))
+                FROM {_SETTLED} WINDOW whole AS (PARTITION BY model_name, scored_at))
           GROUP BY ALL)
     WINDOW run AS (PARTITION BY model_name, scored_at)"""
 
 
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted probabilities against how often customers really left, by band and run."""
-    return metrics.calibration(_judged(spark, data_dir), RUN)
+    return metrics.calibration(_settled(spark, data_dir), RUN)
 
 
 CALIBRATION_SQL = f"""
     SELECT model_name, scored_at, least(floor(probability * 10), 9)::INT AS band,
            count(*) AS record_count, avg(probability) AS mean_probability,
            avg(outcome) AS outcome_rate, avg((probability - outcome) ** 2) AS mean_squared_error
-    FROM {_JUDGED} GROUP BY ALL"""
+    FROM {_SETTLED} GROUP BY ALL"""
 
 
 def metrics_by_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,8 +161,8 @@ def metrics_by_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _SEGMENTED = f"""(
-    SELECT judged.*, coalesce(subscription_status, '(none)') AS subscription_status
-    FROM {_JUDGED} AS judged LEFT JOIN {CUSTOMERS_SQL} USING (user_id))"""
+    SELECT settled.*, coalesce(subscription_status, '(none)') AS subscription_status
+    FROM {_SETTLED} AS settled LEFT JOIN {CUSTOMERS_SQL} USING (user_id))"""
 
 SUBSCRIPTION_METRICS_SQL = f"""
     SELECT model_name, subscription_status, tp + fp + fn + tn AS record_count,
@@ -175,13 +175,13 @@ def compare_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.compare_models(_score_log(spark, data_dir), "boosted", "stacked")
 
 
-LAST_IN_RUN_SQL = f"""
+_LAST_IN_RUN = f"""
     SELECT * FROM {_VALID}
     QUALIFY row_number()
         OVER (PARTITION BY model_name, scored_at, user_id ORDER BY score_id DESC) = 1"""
 
 MODEL_COMPARISON_SQL = f"""
-    WITH kept AS ({LAST_IN_RUN_SQL})
+    WITH kept AS ({_LAST_IN_RUN})
     SELECT scored_at, count(*) AS customer_count,
            count(*) FILTER (b.prediction <> s.prediction) AS disagreements,
            count(*) FILTER (b.prediction <> s.prediction AND b.prediction = b.outcome)
@@ -194,6 +194,43 @@ MODEL_COMPARISON_SQL = f"""
     GROUP BY scored_at"""
 
 
+def score_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each run's scores have shifted from the same model's previous run."""
+    return scores.score_stability(_score_log(spark, data_dir))
+
+
+STABILITY_INDEX_SQL = f"""
+    WITH shares AS (
+        SELECT model_name, scored_at, band, count(*) AS record_count,
+               (count(*) FILTER (least(floor(probability * 10), 9) = band) + 0.5) / (count(*) + 5)
+                   AS now
+        FROM (SELECT *, unnest(range(10)) AS band FROM (SELECT DISTINCT * FROM {_VALID}))
+        GROUP BY model_name, scored_at, band)
+    SELECT model_name, scored_at, previous_scored_at, record_count,
+           sum((now - before) * ln(now / before)) AS stability_index
+    FROM (SELECT *, lag(now) OVER runs AS before, lag(scored_at) OVER runs AS previous_scored_at
+          FROM shares WINDOW runs AS (PARTITION BY model_name, band ORDER BY scored_at))
+    GROUP BY ALL"""
+
+
+def risk_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, how many customers are newly flagged, still flagged or cleared."""
+    return scores.risk_migration(_score_log(spark, data_dir))
+
+
+CHANGED_PREDICTIONS_SQL = f"""
+    WITH kept AS ({_LAST_IN_RUN})
+    SELECT now.model_name, now.scored_at, count(*) AS customer_count,
+           count(*) - count(before.prediction) AS first_scored_count,
+           count(*) FILTER (before.prediction = 0 AND now.prediction = 1) AS newly_flagged_count,
+           count(*) FILTER (before.prediction = 1 AND now.prediction = 1) AS still_flagged_count,
+           count(*) FILTER (before.prediction = 1 AND now.prediction = 0) AS cleared_count
+    FROM kept AS now ASOF LEFT JOIN kept AS before
+         ON now.model_name = before.model_name AND now.user_id = before.user_id
+            AND now.scored_at > before.scored_at
+    GROUP BY ALL"""
+
+
 def upsert_latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the score log, batch by batch, into a table of every customer's current score."""
     batches = arrival_batches(_score_log(spark, data_dir), "score_id")

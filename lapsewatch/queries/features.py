@@ -59,8 +59,9 @@ def _trend_sql(numerator: str, denominator: str) -> str:
 
 def _has_fallen_sql(name: str) -> str:
     early, recent = "FILTER (half = 'early')", "FILTER (half = 'recent')"
-    return f"""coalesce(count(*) >= 4 AND sum({name}) {recent} * count({name}) {early}
-                                        < sum({name}) {early} * count({name}) {recent}, false)::INT"""
+    lower = f"sum({name}) {recent} * count({name}) {early}"
+    higher = f"sum({name}) {early} * count({name}) {recent}"
+    return f"coalesce(count(*) >= 4 AND {lower} < {higher}, false)::INT"
 
 
 def customer_booking_summary(spark: SparkSession, data_dir: str) -> DataFrame:

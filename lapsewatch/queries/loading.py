@@ -71,6 +71,20 @@ LINES_PER_FILE_SQL = f"""
     GROUP BY file_name"""
 
 
+def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each delivered file had already come in another file."""
+    return booking_files.resent_files(table(spark, data_dir, "booking_csv_lines"))
+
+
+RESENT_LINES_SQL = f"""
+    SELECT file_name, count(*) AS record_lines,
+           count(*) FILTER (file_name <> first_file) AS resent_lines,
+           resent_lines / record_lines AS resent_share
+    FROM (SELECT *, first(file_name) OVER (PARTITION BY line_text ORDER BY line_id) AS first_file
+          FROM booking_csv_lines WHERE NOT {_IS_SKIPPED})
+    GROUP BY file_name"""
+
+
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered file's column types, showing where a stray word turns numbers into text."""
     return booking_files.infer_csv_schema(table(spark, data_dir, "booking_csv_lines"))

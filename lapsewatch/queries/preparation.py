@@ -108,9 +108,10 @@ def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers' categories, filled with the most frequent one and coded; -1 marks unseen ones."""
     codes = {"preferred_time_slots": "time_slot_code", "subscription_status": "subscription_code"}
     customers = _attributes(spark, data_dir, list(codes))
-    encoder = preprocessing.encode_categories(customers.where(is_labelled()), codes)
+    train = customers.where(is_labelled())
+    filled = preprocessing.impute_most_frequent(train, list(codes)).transform(customers)
     shown = [name for text_and_code in codes.items() for name in text_and_code]
-    return encoder.transform(customers).select(KEY, *shown)
+    return preprocessing.ordinal_encode(train, codes).transform(filled).select(KEY, *shown)
 
 
 CODED_CATEGORIES_SQL = f"""
@@ -167,7 +168,7 @@ def approx_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_label_strength(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well each numeric input alone separates the classes; exposes restatements of the label."""
+    """How well each numeric input alone separates the classes, or just restates the label."""
     return statistics.label_strength(examples(spark, data_dir), NUMERIC_INPUTS)
 
 

@@ -27,7 +27,7 @@ FIRST_SNAPSHOT = date(2022, 2, 1)
 LAST_SNAPSHOT = date(2025, 1, 1)
 
 _SHEET_BOOKINGS = f"""(
-    SELECT user_id, booking_date FROM {TIMED_BOOKINGS_SQL}
+    SELECT * FROM {TIMED_BOOKINGS_SQL}
     WHERE booking_date IS NOT NULL AND user_id IN (SELECT user_id FROM user_profiles))"""
 
 
@@ -112,7 +112,7 @@ SERVICE_CHURN_SQL = f"""
 
 
 def monthly_churn_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inactivity rule replayed at every month start: idle, newly idle and won-back customers."""
+    """The inactivity rule at every month start: idle, newly idle and won-back customers."""
     profiles, bookings = profiles_and_bookings(spark, data_dir)
     return activity.monthly_churn_counts(profiles, bookings, FIRST_SNAPSHOT, LAST_SNAPSHOT)
 
@@ -141,7 +141,8 @@ def idle_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 IDLE_LIMIT_COUNTS_SQL = f"""
     WITH gaps AS (
-        SELECT user_id, lead(booking_date) OVER (PARTITION BY user_id ORDER BY booking_date) AS back,
+        SELECT user_id,
+               lead(booking_date) OVER (PARTITION BY user_id ORDER BY booking_date) AS back,
                {days_sql("booking_date", f"coalesce(back, {AS_OF_SQL})")} AS gap
         FROM {_SHEET_BOOKINGS})
     SELECT idle_limit, count(gap) - count(back) AS idle_customers, count(back) AS ended_gaps,
@@ -171,6 +172,39 @@ COHORT_RETENTION_SQL = f"""
     GROUP BY cohort_month, months_since, cohort_size"""
 
 
+def return_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of silences that end within each number of days, for choosing an idle limit."""
+    return activity.return_curve(*profiles_and_bookings(spark, data_dir), AS_OF)
+
+
+_SILENCES = f"""(
+    SELECT *, lead(day) OVER (PARTITION BY user_id ORDER BY day) AS next_day
+    FROM (SELECT user_id, booking_date::DATE AS day,
+                 last(booking_status ORDER BY booking_date, seq) AS last_status
+          FROM {_SHEET_BOOKINGS} WHERE booking_date < {AS_OF_SQL} GROUP BY ALL))"""
+
+RETURN_CURVE_SQL = f"""
+    WITH lengths AS (
+        SELECT (coalesce(next_day, {AS_OF_SQL}::DATE) - day)::INT AS idle_days,
+               (sum(count(*)) OVER (ORDER BY idle_days DESC))::BIGINT AS still_silent,
+               count(next_day) AS returned
+        FROM {_SILENCES} GROUP BY idle_days)
+    SELECT *, 1 - product(1 - returned / still_silent) OVER (ORDER BY idle_days) AS returned_share
+    FROM lengths"""
+
+
+def lapse_after_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether customers lapse more often after a cancellation or no-show than otherwise."""
+    return activity.lapse_after_status(*profiles_and_bookings(spark, data_dir), AS_OF)
+
+
+LAPSES_BY_STATUS_SQL = f"""
+    SELECT coalesce(last_status, '(none)') AS booking_status, count(*) AS booking_days,
+           count(*) FILTER (next_day IS NULL OR next_day - day > 200) AS lapsed_count,
+           lapsed_count / booking_days AS lapse_rate
+    FROM {_SILENCES} WHERE {AS_OF_SQL}::DATE - day > 200 GROUP BY 1"""
+
+
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every day, about how many customers booked within the last 200 days."""
     return activity.approx_active_customers(table(spark, data_dir, "bookings"))

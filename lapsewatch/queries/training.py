@@ -60,6 +60,12 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.feature_importance(spark, model)
 
 
+def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inputs, ranked by the hold-out ROC AUC that a forest loses when each is shuffled."""
+    train, holdout = train_and_holdout(examples(spark, data_dir))
+    return inspection.permutation_importance(fit_model(train, Forest()), holdout)
+
+
 def cross_validate_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The boosted classifier's F1 on five folds, with the preprocessing refitted in each."""
     return tuning.cross_validate(tuning.prepare_folds(examples(spark, data_dir)), BASE_BOOSTED)

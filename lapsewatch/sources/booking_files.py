@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.csv_text import field_text, has_line_break, split_fields, typed_value
+from lapsewatch.operators.ordering import first_per_key
 from lapsewatch.schema import BOOKING_FIELDS, CSV_LINES, ddl, require_columns
 from lapsewatch.sources import files
 from lapsewatch.sources.stored import Batch, BatchLog
 from lapsewatch.sources.tables import format_of, with_file_order
-from lapsewatch.workspace import small_table
+from lapsewatch.workspace import materialize, small_table
 
 HEADER_START = "Booking_ID,"
 
@@ -34,6 +35,11 @@ def read_lines(spark: SparkSession, source: str) -> DataFrame:
     return with_file_order(lines, "line_id")
 
 
+def _is_skipped() -> Column:
+    line = F.col("line_text")
+    return (line == "") | line.startswith(HEADER_START)
+
+
 def _with_fields(lines: DataFrame) -> DataFrame:
     """Add ``fields``, ``is_skipped`` and ``reason``, which says why a line is not a record."""
     line, fields = F.col("line_text"), F.col("fields")
@@ -44,7 +50,7 @@ def _with_fields(lines: DataFrame) -> DataFrame:
         .when(F.size(fields) != len(BOOKING_FIELDS), wrong_count)
     )
     return lines.withColumn("fields", split_fields(line)).withColumns(
-        {"is_skipped": (line == "") | line.startswith(HEADER_START), "reason": reason}
+        {"is_skipped": _is_skipped(), "reason": reason}
     )
 
 
@@ -105,6 +111,30 @@ def infer_csv_schema(lines: DataFrame) -> DataFrame:
     )
 
 
+def resent_files(lines: DataFrame) -> DataFrame:
+    """For each file, how many of its lines were first delivered in another file.
+
+    Loading goes by name, so a file sent again under a new name would double its bookings.
+    """
+    copies = materialize(
+        lines.where(~_is_skipped())
+        .groupBy(F.unhex(F.sha2("line_text", 256)).alias("digest"), "file_name")
+        .agg(F.min("line_id").alias("line_id"), F.count("*").alias("lines"))
+    )
+    originals = first_per_key(copies, ["digest"], "line_id")
+    delivered, new = (
+        rows.groupBy("file_name").agg(F.sum("lines").alias(name))
+        for rows, name in ((copies, "record_lines"), (originals, "new_lines"))
+    )
+    resent = F.col("record_lines") - F.coalesce("new_lines", F.lit(0))
+    return delivered.join(new, "file_name", "left").select(
+        "file_name",
+        "record_lines",
+        resent.alias("resent_lines"),
+        (resent / F.col("record_lines")).alias("resent_share"),
+    )
+
+
 class BookingCollection(BatchLog):
     """Loaded booking documents, with the quarantine and the record of loaded files.
 

@@ -22,7 +22,7 @@ def open_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def open_in_order(spark: SparkSession, path: str) -> DataFrame:
-    """A table of bookings or customers. Where it has no ``seq``, the order of its files gives one."""
+    """A table of bookings or customers. If it has no ``seq``, file order gives one."""
     table = open_table(spark, path)
     if "seq" in table.columns:
         return table

@@ -118,12 +118,12 @@ def with_file_order(scanned: DataFrame, name: str) -> DataFrame:
     return look_up(placed, shifts, split, "_row").select(number, *map(quoted, scanned.columns))
 
 
-def require_replaceable(spark: SparkSession, path: str, *own_prefixes: str) -> None:
-    """Refuse a destination that holds anything but the output of an earlier run."""
-    own = ("_SUCCESS", "_temporary", ".spark-staging", *own_prefixes)
+def _require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a destination that holds anything but the files of an earlier export."""
+    own = ("part-", "_SUCCESS", "_temporary")
     foreign = [name for name in files.list_names(spark, path) if not name.startswith(own)]
     if foreign:
-        raise FileExistsError(f"{path} is not an earlier output: it holds {foreign[0]}")
+        raise FileExistsError(f"{path} is not an earlier export: it holds {foreign[0]}")
 
 
 def export_table(table: DataFrame, path: str, format: str = "parquet") -> DataFrame:
@@ -132,7 +132,7 @@ def export_table(table: DataFrame, path: str, format: str = "parquet") -> DataFr
     No format loses anything. In CSV, null is an empty field, the empty string is ``""``, and lists
     are JSON text.
     """
-    require_replaceable(table.sparkSession, path, "part-")
+    _require_replaceable(table.sparkSession, path)
     writer = table.write
     if format == "csv":
         nested = [field.name for field in table.schema if isinstance(field.dataType, _NESTED)]

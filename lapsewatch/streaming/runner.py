@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame
 from lapsewatch.sources.stored import BatchLog
 from lapsewatch.workspace import small_table
 
+# With an interval such as "1 minute" here, streams keep running. Without, they catch up and end.
+INTERVAL_SETTING = "spark.lapsewatch.streamInterval"
+
 
 def run_stream(
     stream: DataFrame,
@@ -16,24 +19,27 @@ def run_stream(
     write: Callable[[DataFrame, int], None],
     output_mode: str = "append",
 ) -> None:
-    """Pass every batch that has arrived to ``write``, which commits it to ``log`` by its number.
+    """Pass each batch and its number to ``write``, which commits it to ``log`` under that number.
 
-    The stream's checkpoint lies beside the table. Calling again later, or after a stop, continues
-    with the rows that have not been committed.
+    The stream's checkpoint lies inside the table's folder. Calling again later, or after a stop,
+    continues with the rows that have not been committed.
     """
 
-    def write_once(batch: DataFrame, number: int) -> None:
-        if number + 1 >= log.next_number():
-            write(batch, number + 1)
+    def write_once(batch: DataFrame, batch_id: int) -> None:
+        number = batch_id + 1
+        if number >= log.next_number():
+            write(batch, number)
         else:
             # The stop came after the commit. Spark's own state still has to see the batch.
             batch.write.format("noop").mode("append").save()
 
+    interval = log.spark.conf.get(INTERVAL_SETTING, None)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
     query = (
         stream.writeStream.foreachBatch(write_once)
         .outputMode(output_mode)
         .option("checkpointLocation", f"{log.path}/_checkpoint")
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .start()
     )
     try:
@@ -41,5 +47,5 @@ def run_stream(
     finally:
         query.stop()
     if log.latest() is None:
-        # Batch 0 is kept for this case: nothing has arrived yet, but the table should be readable.
+        # Number 0 is kept for this case: nothing has arrived yet, but the table should be readable.
         write(small_table(log.spark, [], stream.schema.toNullable().toDDL()), 0)

@@ -36,7 +36,8 @@ STATUSES = [None, "Completed", "Cancelled", "cancelled", "Cancelled ", "Reschedu
 ODD_FIELDS = [
     "", '""', "NaN", '"N/A"', "NULL", "null", " 5", "+5", "-0", "007", '"12"', "1e3", "5.", ".5",
     "1.234", "-9999999999.99", "12345678901.00", str(LARGEST), str(LARGEST + 1), str(-LARGEST - 1),
-    '"a,b"', '"a""b"', '""""', 'a"b', '"a"b', '"open', "back\\", '"back\\"', "x,y", "a\nb", "a\r", "५",
+    '"a,b"', '"a""b"', '""""', 'a"b', '"a"b', '"open', "back\\", '"back\\"',
+    "x,y", "a\nb", "a\r", "५",
 ]
 ODD_MEMBERS = [
     "null", "true", "5", "-0", "5.0", "1e2", "2.5", '"5"', '"2024-02-30"', '"2024-02-03"', "[1]",
@@ -50,7 +51,8 @@ ODD_BODIES = [
 
 
 def _user(dice):
-    return dice.choice([HOT_USER, dice.randrange(60), dice.choice([None, LARGEST, *range(-5, 150)])])
+    rare = dice.choice([None, LARGEST, *range(-5, 150)])
+    return dice.choice([HOT_USER, dice.randrange(60), rare])
 
 
 def _date(dice):
@@ -62,7 +64,8 @@ def _date(dice):
 
 
 def _amount(dice):
-    return dice.choice([None, *map(Decimal, ["0", "0.1", "0.2", "-80", "80", "2000", "9999999999.99"])])
+    amounts = ["0", "0.1", "0.2", "-80", "80", "2000", "9999999999.99"]
+    return dice.choice([None, *map(Decimal, amounts)])
 
 
 def _bookings(dice, rows):
@@ -102,7 +105,7 @@ def _customers(dice, rows, schema):
 
 def csv_line(dice):
     """A booking line in which any field may be replaced by something odd."""
-    sound = ["1", "7", "2024-12-01", "2024-12-02 10:00:00", "3", "9.5", "9", "0.50", "Pending", "ok"]
+    sound = "1,7,2024-12-01,2024-12-02 10:00:00,3,9.5,9,0.50,Pending,ok".split(",")
     line = ",".join(dice.choice(ODD_FIELDS) if dice.random() < 0.12 else field for field in sound)
     long_note = ",".join([*sound[:-1], '"' + 'x"",' * 5000 + '"'])
     return dice.choice(["", " ", HEADER, long_note, line[:20]]) if dice.random() < 0.1 else line

@@ -37,11 +37,11 @@ def table_of(spark, layout, records):
 
 def bookings_of(spark, records):
     """A bookings table from dicts, numbered in the order given."""
-    complete = [
-        {"seq": seq, "_id": str(seq), "booking_id": seq, **record}
-        | {name: Decimal(str(record[name])) for name in BOOKING_AMOUNTS if record.get(name) is not None}
-        for seq, record in enumerate(records, 1)
-    ]
+    complete = []
+    for seq, record in enumerate(records, 1):
+        given = [name for name in BOOKING_AMOUNTS if record.get(name) is not None]
+        amounts = {name: Decimal(str(record[name])) for name in given}
+        complete.append({"seq": seq, "_id": str(seq), "booking_id": seq} | record | amounts)
     return table_of(spark, BOOKINGS, complete)
 
 
@@ -61,7 +61,10 @@ def settings(spark, values):
         yield
     finally:
         for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 @contextmanager
@@ -104,7 +107,7 @@ def _equal(left, right):
 
 def assert_same(actual, expected):
     """Two Spark or Arrow tables have the same columns, types and rows, in any order of rows."""
-    tables = [table if isinstance(table, pa.Table) else table.toArrow() for table in (actual, expected)]
+    tables = [one if isinstance(one, pa.Table) else one.toArrow() for one in (actual, expected)]
     layouts = [
         [(field.name, getattr(field.type, "value_type", field.type)) for field in table.schema]
         for table in tables

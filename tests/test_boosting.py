@@ -38,7 +38,8 @@ def newton_tree(inputs, residual, curvature, depth):
     """Each row's leaf value in the tree that is best by second-order gain."""
 
     def gain(side):
-        return sum(residual[part].sum() ** 2 / (curvature[part].sum() + 1) for part in (side, ~side))
+        parts = (side, ~side)
+        return sum(residual[part].sum() ** 2 / (curvature[part].sum() + 1) for part in parts)
 
     sides = [column <= level for column in inputs.T for level in np.unique(column)[:-1]]
     values = np.full(len(inputs), residual.sum() / (curvature.sum() + 1))

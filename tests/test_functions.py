@@ -36,8 +36,8 @@ def test_elapsed_days_are_floored_in_any_zone(spark, zone, start, end, days):
 
 
 def test_dates_can_be_read_with_a_pattern(spark):
-    assert evaluate(spark, parse_timestamp(F.lit("03/04/2024"), "dd/MM/yyyy")) == datetime(2024, 4, 3)
-    assert evaluate(spark, parse_timestamp(F.lit("31/04/2024"), "dd/MM/yyyy")) is None
+    for text, expected in (("03/04/2024", datetime(2024, 4, 3)), ("31/04/2024", None)):
+        assert evaluate(spark, parse_timestamp(F.lit(text), "dd/MM/yyyy")) == expected
 
 
 def test_strict_reading_fails_on_bad_text_but_not_on_null(spark):

@@ -1,4 +1,4 @@
-"""Merges, refreshes and streams give the batch result, however they are cut, repeated or stopped."""
+"""Merges, refreshes and streams give the batch result, however cut, repeated or stopped."""
 
 from datetime import timedelta
 

@@ -92,8 +92,9 @@ def test_each_booking_is_stored_once_as_sound_or_with_its_failures(spark, tmp_pa
         "booking_status": "Pending",
     }
     bookings = bookings_of(spark, [sound, sound | {"booking_id": 1, "price": -1, "user_id": 9}])
-    ingest.validate_bookings(bookings, spark.range(1).toDF("user_id"), str(tmp_path), AS_OF)
-    assert by_key(spark.read.parquet(str(tmp_path)), "outcome", "failed_checks", key="seq") == {
+    destination = str(tmp_path / "validated")
+    ingest.validate_bookings(bookings, spark.range(1).toDF("user_id"), destination, AS_OF)
+    assert by_key(spark.read.parquet(destination), "outcome", "failed_checks", key="seq") == {
         1: ("accepted", []),
         2: ("rejected", ["unknown_user_id", "repeated_booking_id", "negative_amount"]),
     }

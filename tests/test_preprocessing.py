@@ -52,10 +52,9 @@ def test_statistics_equal_numpy_for_columns_of_every_length(spark, as_on_a_clust
 
 def test_categories_are_sorted_ties_go_to_the_smallest_and_unseen_is_minus_one(spark):
     train = column(spark, ["b", "a", "b", "a", None], "string")
-    encoder = preprocessing.encode_categories(train, {"x": "code"})
     rows = column(spark, ["a", "b", "z", None], "string")
-    assert applied(encoder, rows) == ["a", "b", "z", "a"]
-    assert applied(encoder, rows, "code") == [0, 1, -1, 0]
+    assert applied(preprocessing.impute_most_frequent(train, ["x"]), rows) == ["a", "b", "z", "a"]
+    assert applied(preprocessing.ordinal_encode(train, {"x": "n"}), rows, "n") == [0, 1, -1, 0]
 
 
 def test_inputs_without_training_values_are_left_out_of_a_saved_preprocessor(spark, tmp_path):

@@ -17,6 +17,7 @@ from tests.helpers import assert_same, run_sql
 STATED_IN_SQL = {
     loading.ingest_bookings_csv: loading.INGESTED_BOOKINGS_SQL,
     loading.ingest_new_files: loading.LINES_PER_FILE_SQL,
+    loading.resent_files: loading.RESENT_LINES_SQL,
     loading.infer_csv_schema: loading.CSV_COLUMN_TYPES_SQL,
     loading.load_customer_documents: loading.TYPED_DOCUMENTS_SQL,
     loading.infer_document_schema: loading.DOCUMENT_KEYS_SQL,
@@ -56,6 +57,8 @@ STATED_IN_SQL = {
     evaluation.score_calibration: evaluation.CALIBRATION_SQL,
     evaluation.metrics_by_subscription: evaluation.SUBSCRIPTION_METRICS_SQL,
     evaluation.compare_model_scores: evaluation.MODEL_COMPARISON_SQL,
+    evaluation.score_stability: evaluation.STABILITY_INDEX_SQL,
+    evaluation.risk_migration: evaluation.CHANGED_PREDICTIONS_SQL,
     evaluation.upsert_latest_scores: evaluation.LATEST_SCORES_SQL,
     evaluation.preview_scores: evaluation.FIRST_SCORES_SQL,
     reports.declining_customers: reports.DECLINING_CUSTOMERS_SQL,
@@ -66,6 +69,8 @@ STATED_IN_SQL = {
     reports.monthly_churn_counts: reports.MONTHLY_CHURN_SQL,
     reports.idle_threshold_sweep: reports.IDLE_LIMIT_COUNTS_SQL,
     reports.cohort_retention: reports.COHORT_RETENTION_SQL,
+    reports.return_curve: reports.RETURN_CURVE_SQL,
+    reports.lapse_after_status: reports.LAPSES_BY_STATUS_SQL,
     streams.stream_ingest_bookings: streams.TYPED_LINES_SQL,
     streams.stream_customer_totals: features.CUSTOMER_TOTALS_SQL,
     streams.stream_trend_features: streams.COUNTED_TRENDS_SQL,

@@ -83,7 +83,7 @@ def test_an_export_loses_nothing_and_replaces_the_one_before(spark, tmp_path, fo
         (text, seq, doubles[seq % 6], time, Decimal("-0.10"), [None, seq], text)
         for seq, text in enumerate(texts)
     ]
-    layout = "a string, seq long, x double, t timestamp_ntz, d decimal(12,2), l array<long>, z string"
+    layout = "a string, n long, x double, t timestamp_ntz, d decimal(12,2), l array<long>, z string"
     table = small_table(spark, [*rows, [None] * 7], layout)
     export_table(table, str(tmp_path), format)
     assert_same(export_table(table, str(tmp_path), format), table)

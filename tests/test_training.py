@@ -5,8 +5,10 @@ from datetime import datetime
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from lapsewatch.functions.draws import random_order
 from lapsewatch.models import inspection, store, tuning
 from lapsewatch.models.boosting import Boosted
 from lapsewatch.models.classifiers import Forest, Logistic, fit_model, predict, training_vectors
@@ -153,12 +155,21 @@ def test_a_missing_model_or_input_is_a_clear_error(spark, examples, stack, tmp_p
 
 def test_the_one_input_that_decides_the_label_is_named_first(spark, examples):
     complains = (F.coalesce("complaints_raised", F.lit(0)) > 1).cast("int")
-    model = fit_model(examples.withColumns({"churn_label": complains, IDLE: F.lit(1)}), BOOSTED)
+    relabelled = examples.withColumns({"churn_label": complains, IDLE: F.lit(1)})
+    model = fit_model(relabelled, BOOSTED)
     ranked = inspection.feature_importance(spark, model).orderBy("importance_rank").toPandas()
     assert sorted(ranked.feature) == sorted(MODEL_INPUTS)
     assert ranked.feature[0] == "complaints_raised" and ranked.importance.sum() == pytest.approx(1)
     assert ranked.set_index("feature").importance[IDLE] == 0
 
+    lost = by_key(inspection.permutation_importance(model, relabelled), "auc_lost", key="feature")
+    at_random = Window.orderBy(random_order(F.col("user_id"), "permutation"))
+    swapped = relabelled.withColumn("complaints_raised", F.lag("complaints_raised").over(at_random))
+    rows = predict(model, swapped, ["churn_label"]).toPandas()
+    expected_loss = 1 - pairwise_auc(rows.churn_probability, rows.churn_label)
+    assert lost.pop("complaints_raised") == pytest.approx(expected_loss)
+    assert len(lost) == 24 and max(lost.values()) < 0.01
+
     reasons = inspection.risk_reasons(model, examples).where("reason_rank = 1")
     leavers = by_key(examples.where(complains == 1), "complaints_raised")
     expected = {user: ("complaints_raised", str(count)) for user, count in leavers.items()}
