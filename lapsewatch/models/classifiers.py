@@ -53,7 +53,6 @@ class Logistic:
             regParam=penalty,
             standardization=False,
             maxIter=self.max_iterations,
-            tol=1e-8,
         ).fit(as_found)
 
 

@@ -85,6 +85,11 @@ class Trial:
         return fmean(self.fold_f1)
 
 
+def _log_uniform(dice: random.Random, low: float, high: float) -> float:
+    """A draw for a parameter that acts by ratio: 0.01 to 0.02 is as likely as 0.05 to 0.1."""
+    return low * (high / low) ** dice.random()
+
+
 @dataclass(frozen=True)
 class BoostedSearch:
     """The budget and ranges of a random search for boosted trees. Ranges include both ends."""
@@ -105,7 +110,7 @@ class BoostedSearch:
         while len(picks) < self.trials:
             drawn = Boosted(
                 max_depth=dice.randint(*self.max_depth),
-                learning_rate=dice.uniform(*self.learning_rate),
+                learning_rate=_log_uniform(dice, *self.learning_rate),
                 row_share=dice.uniform(*self.row_share),
                 input_share=dice.uniform(*self.input_share),
                 positive_weight=dice.uniform(*self.positive_weight),
@@ -130,13 +135,13 @@ class ForestSearch:
         """Seeded picks. Size and depth are drawn on a log scale, as their effect levels off."""
         dice = random.Random(seed)
 
-        def log_uniform(low: int, high: int) -> int:
-            return min(high, int(low * ((high + 1) / low) ** dice.random()))
+        def whole_number(low: int, high: int) -> int:
+            return min(high, int(_log_uniform(dice, low, high + 1)))
 
         return [
             Forest(
-                trees=log_uniform(*self.trees),
-                max_depth=log_uniform(*self.max_depth),
+                trees=whole_number(*self.trees),
+                max_depth=whole_number(*self.max_depth),
                 min_leaf_rows=dice.randint(*self.min_leaf_rows),
                 inputs_per_split=dice.choice(self.inputs_per_split),
                 seed=seed,

@@ -8,8 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.operators.quality import check_bookings, count_failures
-from lapsewatch.operators.skew import look_up
-from lapsewatch.sources.booking_files import BookingCollection, parse_lines, read_lines
+from lapsewatch.sources.booking_files import (
+    BookingCollection,
+    parse_lines,
+    read_lines,
+    without_files,
+)
 from lapsewatch.sources.documents import parse_documents
 
 
@@ -26,7 +30,11 @@ def append_lines(
         if latest.notes["format"] != format:
             raise ValueError(f"{collection.path} is stored as {latest.notes['format']}")
         after_seq = max(after_seq, latest.notes["last_seq"])
-    first_line, last_line = lines.agg(F.min("line_id"), F.max("line_id")).fillna(0).first()
+    first_line, last_line = lines.agg(F.min("line_id"), F.max("line_id")).first()
+    if first_line is None:
+        if latest:
+            return
+        first_line = last_line = 0  # an empty first load still creates the collection
     seq = F.col("line_id") - first_line + after_seq + 1
     documents = parse_lines(lines).withColumns({"seq": seq, "_id": F.lpad(F.hex(seq), 24, "0")})
     with collection.new_batch(last_seq=after_seq + 1 + last_line - first_line) as batch:
@@ -34,16 +42,10 @@ def append_lines(
         collection.write_files(batch)
 
 
-def append_new_files(
-    lines: DataFrame, collection: BookingCollection, format: str = "parquet", after_seq: int = 0
-) -> None:
+def append_new_files(lines: DataFrame, collection: BookingCollection, after_seq: int = 0) -> None:
     """Load the lines of the files whose names the collection has not seen. Safe to run again."""
-    if collection.latest():
-        loaded = collection.loaded_files().select("file_name").distinct()
-        lines = look_up(lines, loaded, ["file_name"], "line_id", "anti").select(*lines.columns)
-        if lines.isEmpty():
-            return
-    append_lines(lines, collection, format, after_seq)
+    loaded = collection.loaded_files() if collection.latest() else None
+    append_lines(without_files(lines, loaded), collection, after_seq=after_seq)
 
 
 def ingest_csv(
@@ -53,10 +55,13 @@ def ingest_csv(
     only_new: bool = False,
     format: str = "parquet",
 ) -> BookingCollection:
-    """Append the booking CSV files at ``source`` to the collection at ``destination``."""
+    """Append the booking CSV files at ``source`` to the collection at ``destination``.
+
+    With ``only_new``, files whose names were loaded before are skipped, so reruns double nothing.
+    """
     collection = BookingCollection(spark, destination)
-    append = append_new_files if only_new else append_lines
-    append(read_lines(spark, source), collection, format)
+    loaded = collection.loaded_files() if only_new else None
+    append_lines(read_lines(spark, source, skip=loaded), collection, format)
     return collection
 
 

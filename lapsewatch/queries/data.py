@@ -7,6 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.operators.features import training_examples
+from lapsewatch.schema import BOOKINGS, CSV_LINES, SCORE_HISTORY
+from lapsewatch.sources.replay import replay_as_stream
 from lapsewatch.workspace import materialize
 
 # The moment that all ready-made queries treat as now.
@@ -23,6 +25,12 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def stream(spark: SparkSession, data_dir: str, name: str, batches: int = 3) -> DataFrame:
+    """One table of the data folder, replayed as a stream."""
+    layouts = {"bookings": BOOKINGS, "booking_csv_lines": CSV_LINES, "score_history": SCORE_HISTORY}
+    return replay_as_stream(spark, table_path(data_dir, name), layouts[name], batches)
+
+
 def customers_and_bookings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The labelled customer table and the bookings."""
     return table(spark, data_dir, "churn_customers"), table(spark, data_dir, "bookings")

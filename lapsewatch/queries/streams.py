@@ -10,8 +10,8 @@ from lapsewatch.queries.data import (
     STATUS_COUNTS_SQL,
     TIMED_BOOKINGS_SQL,
     days_sql,
+    stream,
     table,
-    table_path,
     time_sql,
 )
 from lapsewatch.queries.evaluation import F1_SQL, RUN_COUNTS_SQL
@@ -19,18 +19,13 @@ from lapsewatch.queries.features import TRENDS_SQL
 from lapsewatch.queries.loading import ACCEPTED_LINES_SQL
 from lapsewatch.queries.training import saved_forest
 from lapsewatch.schema import BOOKING_FIELDS
-from lapsewatch.sources.replay import replay_as_stream
 from lapsewatch.streaming import bookings, customers, metrics
 from lapsewatch.workspace import new_folder
 
 
-def _stream(spark: SparkSession, data_dir: str, name: str = "bookings") -> DataFrame:
-    return replay_as_stream(spark, table_path(data_dir, name))
-
-
 def stream_ingest_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load arriving CSV lines into a typed table, each line exactly once."""
-    lines = _stream(spark, data_dir, "booking_csv_lines")
+    lines = stream(spark, data_dir, "booking_csv_lines")
     collection = bookings.ingest_lines(lines, new_folder(spark, "streamed-bookings"))
     return collection.documents().select("line_id", "file_name", *BOOKING_FIELDS)
 
@@ -43,14 +38,14 @@ TYPED_LINES_SQL = f"""
 
 def stream_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each known customer's booking counts, dates and spend current."""
-    known = table(spark, data_dir, "churn_customers")
-    return customers.customer_totals(_stream(spark, data_dir), known, new_folder(spark, "totals"))
+    arriving, known = stream(spark, data_dir, "bookings"), table(spark, data_dir, "churn_customers")
+    return customers.customer_totals(arriving, known, new_folder(spark, "totals"))
 
 
 def stream_trend_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each customer's trends current while bookings arrive out of order."""
-    known = table(spark, data_dir, "churn_customers")
-    return customers.trend_features(_stream(spark, data_dir), known, new_folder(spark, "trends"))
+    arriving, known = stream(spark, data_dir, "bookings"), table(spark, data_dir, "churn_customers")
+    return customers.trend_features(arriving, known, new_folder(spark, "trends"))
 
 
 COUNTED_TRENDS_SQL = f"""
@@ -60,7 +55,8 @@ COUNTED_TRENDS_SQL = f"""
 
 def stream_activity_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track spells of activity: when the inactivity rule marks customers, and when they return."""
-    return bookings.activity_spells(_stream(spark, data_dir), new_folder(spark, "spells"), AS_OF)
+    arriving = stream(spark, data_dir, "bookings")
+    return bookings.activity_spells(arriving, new_folder(spark, "spells"), AS_OF)
 
 
 ACTIVITY_SPELLS_SQL = f"""
@@ -82,7 +78,8 @@ ACTIVITY_SPELLS_SQL = f"""
 
 def stream_daily_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily counts of bookings by status, ignoring rows that were loaded twice."""
-    return bookings.daily_status_counts(_stream(spark, data_dir), new_folder(spark, "daily-counts"))
+    arriving = stream(spark, data_dir, "bookings")
+    return bookings.daily_status_counts(arriving, new_folder(spark, "daily-counts"))
 
 
 DAILY_STATUS_COUNTS_SQL = f"""
@@ -96,7 +93,7 @@ DAILY_STATUS_COUNTS_SQL = f"""
 def stream_score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a forest, then rescore customers with it whenever new bookings of theirs arrive."""
     return customers.rescore_customers(
-        _stream(spark, data_dir),
+        stream(spark, data_dir, "bookings"),
         table(spark, data_dir, "churn_customers"),
         saved_forest(spark, data_dir),
         new_folder(spark, "streamed-scores"),
@@ -106,7 +103,7 @@ def stream_score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each scoring run's confusion counts and F1 current as outcomes arrive."""
-    score_log = _stream(spark, data_dir, "score_history")
+    score_log = stream(spark, data_dir, "score_history")
     return metrics.run_metrics(score_log, new_folder(spark, "run-metrics"))
 
 

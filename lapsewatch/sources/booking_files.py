@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.csv_text import field_text, has_line_break, split_fields, typed_value
 from lapsewatch.operators.ordering import first_per_key
+from lapsewatch.operators.skew import look_up
 from lapsewatch.schema import BOOKING_FIELDS, CSV_LINES, ddl, require_columns
 from lapsewatch.sources import files
 from lapsewatch.sources.stored import Batch, BatchLog
@@ -21,18 +22,33 @@ _REJECTED_LINES = {**CSV_LINES, "reason": "string"}
 _LOADED_FILES = {"file_name": "string", "total_lines": "bigint", "skipped_lines": "bigint"}
 
 
-def read_lines(spark: SparkSession, source: str) -> DataFrame:
-    """``line_id``, ``file_name`` and ``line_text`` of CSV files, or of a Parquet table of lines."""
+def read_lines(spark: SparkSession, source: str, skip: DataFrame | None = None) -> DataFrame:
+    """``line_id``, ``file_name`` and ``line_text`` of CSV files, or of a Parquet table of lines.
+
+    Files whose ``file_name`` is in ``skip`` are left out; CSV files are then not even opened.
+    """
     if format_of(spark, source) == "parquet":
         lines = spark.read.parquet(source)
         require_columns(lines, CSV_LINES, "the table of delivered lines")
-        return lines.select(*CSV_LINES)
-    # The scan reports names as in a URI, where a plus sign stands for itself.
-    file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    lines = spark.read.text(source).select(
-        file_name.alias("file_name"), F.col("value").alias("line_text")
-    )
-    return with_file_order(lines, "line_id")
+        return without_files(lines.select(*CSV_LINES), skip)
+    # A scan reports names as in a URI, where a plus sign stands for itself.
+    listed_name = F.col("_metadata.file_name")
+    file_name = F.url_decode(F.replace(listed_name, F.lit("+"), F.lit("%2B"))).alias("file_name")
+    text = spark.read.text(source)
+    if skip is not None:
+        listing = spark.read.load(source, "binaryFile").select(file_name, listed_name.alias("new"))
+        # These names are a part of the listing that Spark already holds to plan the scan.
+        new = listing.join(skip, "file_name", "anti").collect()
+        text = text.where(listed_name.isin([row.new for row in new]))
+    return with_file_order(text.select(file_name, F.col("value").alias("line_text")), "line_id")
+
+
+def without_files(lines: DataFrame, skip: DataFrame | None) -> DataFrame:
+    """The lines whose ``file_name`` is not in ``skip``."""
+    if skip is None:
+        return lines
+    names = skip.select("file_name").distinct()
+    return look_up(lines, names, ["file_name"], "line_id", "anti").select(*lines.columns)
 
 
 def _is_skipped() -> Column:

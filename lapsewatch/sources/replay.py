@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewatch.schema import ddl, require_columns
 from lapsewatch.sources.tables import export_table
 from lapsewatch.workspace import new_folder
 
@@ -28,15 +30,18 @@ def arrival_batches(
     ]
 
 
-def replay_as_stream(spark: SparkSession, path: str, batches: int = 3) -> DataFrame:
-    """A Parquet table as a stream of several batches.
+def replay_as_stream(
+    spark: SparkSession, path: str, layout: Mapping[str, str], batches: int = 3
+) -> DataFrame:
+    """A Parquet table with the declared layout, as a stream of several batches.
 
     A folder with enough files is read in place. Any other table is first copied in more pieces.
     """
     table = spark.read.parquet(path)
+    require_columns(table, layout, path)
     if len(table.inputFiles()) < batches:
         pieces = batches * max(1, table.rdd.getNumPartitions())
         path = new_folder(spark, "replay")
-        table = export_table(table.repartition(pieces), path)
+        table = export_table(table.select(*layout).repartition(pieces), path)
     files_per_batch = max(1, len(table.inputFiles()) // batches)
-    return spark.readStream.load(path, "parquet", table.schema, maxFilesPerTrigger=files_per_batch)
+    return spark.readStream.load(path, "parquet", ddl(layout), maxFilesPerTrigger=files_per_batch)

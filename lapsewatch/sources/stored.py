@@ -38,15 +38,18 @@ class BatchLog:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        # A commit never changes, so a long-running stream reads each note once.
+        self._notes: dict[str, dict | None] = {}
 
     def newest_first(self) -> Iterator[Batch]:
         """The committed batches, read lazily from the newest back."""
         for name in reversed(files.list_names(self.spark, self.path)):
             if match := _BATCH_FOLDER.fullmatch(name):
                 folder = f"{self.path}/{name}"
-                notes = files.read_note(self.spark, f"{folder}/{_COMMIT_NOTE}")
-                if notes is not None:
-                    yield Batch(int(match[1]), folder, notes)
+                if self._notes.get(name) is None:
+                    self._notes[name] = files.read_note(self.spark, f"{folder}/{_COMMIT_NOTE}")
+                if self._notes[name] is not None:
+                    yield Batch(int(match[1]), folder, self._notes[name])
 
     def latest(self) -> Batch | None:
         """The newest committed batch; None if nothing is stored yet."""
@@ -135,7 +138,9 @@ class KeyedTable:
         """
         newest = last_per_key(rows, self.keys, F.struct(*version))
         if self.log.latest():
-            stored = self.read().select(*self.keys, F.struct(*version).alias("_stored"))
+            # The semi join lets Spark filter the table by a small batch instead of shuffling it.
+            matching = self.read().join(rows.select(*self.keys).distinct(), self.keys, "semi")
+            stored = matching.select(*self.keys, F.struct(*version).alias("_stored"))
             is_newer = F.col("_stored").isNull() | (F.struct(*version) > F.col("_stored"))
             newest = newest.join(stored, self.keys, "left").where(is_newer)
         self.upsert(newest.select(*rows.columns))

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from lapsewatch.plans import merges, tables
 from lapsewatch.queries import evaluation, features, loading, streams
-from lapsewatch.queries.data import customers_and_bookings, table, table_path
+from lapsewatch.queries.data import customers_and_bookings, stream, table
 from lapsewatch.schema import BOOKING_FIELDS, BOOKINGS, ddl
-from lapsewatch.sources.replay import arrival_batches, replay_as_stream
+from lapsewatch.sources.replay import arrival_batches
 from lapsewatch.sources.stored import BatchLog
 from lapsewatch.streaming.bookings import activity_spells, daily_status_counts, ingest_lines
 from lapsewatch.streaming.customers import customer_totals, trend_features
@@ -73,17 +73,17 @@ STREAMS = {
     "trends": ("bookings", trend_features, streams.COUNTED_TRENDS_SQL),
     "spells": (
         "bookings",
-        lambda stream, _, path: activity_spells(stream, path, AS_OF),
+        lambda rows, _, path: activity_spells(rows, path, AS_OF),
         streams.ACTIVITY_SPELLS_SQL,
     ),
     "days": (
         "bookings",
-        lambda stream, _, path: daily_status_counts(stream, path),
+        lambda rows, _, path: daily_status_counts(rows, path),
         streams.DAILY_STATUS_COUNTS_SQL,
     ),
     "metrics": (
         "score_history",
-        lambda stream, _, path: run_metrics(stream, path),
+        lambda rows, _, path: run_metrics(rows, path),
         streams.RUN_METRICS_SQL,
     ),
 }
@@ -92,8 +92,8 @@ STREAMS = {
 @pytest.mark.parametrize("name", STREAMS)
 def test_streams_resume_after_stops_on_either_side_of_a_commit(spark, awkward_dir, tmp_path, name):
     source, job, sql = STREAMS[name]
-    stream = replay_as_stream(spark, table_path(awkward_dir, source), batches=4)
-    arguments = stream, table(spark, awkward_dir, "churn_customers"), str(tmp_path)
+    arriving = stream(spark, awkward_dir, source, batches=4)
+    arguments = arriving, table(spark, awkward_dir, "churn_customers"), str(tmp_path)
     with stopped_at_commit(2):
         job(*arguments)
     with stopped_at_commit(1, after=True):
@@ -110,8 +110,8 @@ def test_a_late_booking_joins_two_spells(spark, tmp_path):
         if days:
             arrived = bookings_of(spark, [{"user_id": 1, "booking_date": day} for day in days])
             arrived.write.mode("append").parquet(str(landing))
-        stream = spark.readStream.schema(ddl(BOOKINGS)).parquet(str(landing))
-        spells = activity_spells(stream, str(tmp_path / "spells"), AS_OF).orderBy("spell_start")
+        rows = spark.readStream.schema(ddl(BOOKINGS)).parquet(str(landing))
+        spells = activity_spells(rows, str(tmp_path / "spells"), AS_OF).orderBy("spell_start")
         return [(row.booking_rows, row.spell_state) for row in spells.collect()]
 
     assert spells_after() == []

@@ -1,5 +1,6 @@
 """Loading booking files and customer documents: quarantines, reruns and restarts."""
 
+import gzip
 from decimal import Decimal
 
 import pytest
@@ -69,6 +70,17 @@ def test_only_new_files_are_loaded_even_after_a_stop(spark, landing, tmp_path, a
     }
 
 
+def test_loaded_files_are_not_opened_again(spark, tmp_path):
+    landing, destination = tmp_path / "landing", str(tmp_path / "collection")
+    landing.mkdir()
+    (landing / "old.csv.gz").write_bytes(gzip.compress(SOUND[0].encode()))
+    ingest.ingest_csv(spark, str(landing), destination, only_new=True)
+    (landing / "old.csv.gz").write_bytes(b"no longer readable")
+    (landing / "new.csv").write_text(SOUND[1])
+    collection = ingest.ingest_csv(spark, str(landing), destination, only_new=True)
+    assert by_key(collection.documents(), "seq", key="booking_id") == {1: 1, 2: 2}
+
+
 def test_unusable_documents_are_quarantined_with_a_reason(spark, tmp_path):
     # Made-up bodies, three of them corrupted on purpose.
     bodies = ['{"user_id": 1, "Churn_Label": 1.0}', '{"user_id": "2"}', '{"user_id": 3', "[]"]

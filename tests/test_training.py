@@ -17,10 +17,9 @@ from lapsewatch.operators.features import feature_table
 from lapsewatch.operators.sampling import train_and_holdout
 from lapsewatch.plans import scoring, training
 from lapsewatch.queries import preparation
-from lapsewatch.queries.data import customers_and_bookings, stored_examples, table_path
+from lapsewatch.queries.data import customers_and_bookings, stored_examples, stream
 from lapsewatch.queries.training import fit_logistic
 from lapsewatch.schema import MODEL_INPUTS, SchemaError
-from lapsewatch.sources.replay import replay_as_stream
 from lapsewatch.streaming.customers import rescore_customers
 from lapsewatch.workspace import materialize
 from tests.helpers import AS_OF, assert_same, by_key, pairwise_auc
@@ -141,8 +140,8 @@ def test_scoring_needs_no_label_and_copes_with_awkward_customers(
     assert rows.churn_probability.between(0, 1).all()
     assert (rows.churn_prediction == (rows.churn_probability > 0.5)).all()
 
-    stream = replay_as_stream(spark, table_path(awkward_dir, "bookings"))
-    streamed = rescore_customers(stream, unlabelled, stack[0], f"{tmp_path}/streamed", AS_OF)
+    arriving = stream(spark, awkward_dir, "bookings")
+    streamed = rescore_customers(arriving, unlabelled, stack[0], f"{tmp_path}/streamed", AS_OF)
     assert_same(streamed.select(scores.columns), scores)
 
 
@@ -176,6 +175,12 @@ def test_the_one_input_that_decides_the_label_is_named_first(spark, examples):
     assert by_key(reasons, "feature", "feature_value") == expected
 
 
+def test_a_model_that_never_splits_relies_on_nothing(spark, examples):
+    model = fit_model(materialize(examples.orderBy("user_id").limit(3)), BOOSTED)
+    shares = by_key(inspection.feature_importance(spark, model), "importance", key="feature")
+    assert shares == dict.fromkeys(MODEL_INPUTS, 0)
+
+
 def test_the_loss_curve_ends_at_the_models_log_loss(examples):
     sides = train_and_holdout(examples)
     model = fit_model(sides[0], BOOSTED)
