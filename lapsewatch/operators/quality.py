@@ -96,8 +96,8 @@ def check_bookings(bookings: DataFrame, customers: DataFrame, as_of: datetime) -
             "_service_at": booking_time(bookings, "service_date"),
         }
     )
-    failures = [F.when(fails, name) for name, fails in _booking_checks(as_of).items()]
-    failed_checks = F.array_compact(F.array(*failures))
+    failures = [F.when(fails, name).otherwise("") for name, fails in _booking_checks(as_of).items()]
+    failed_checks = F.array_remove(F.array(*failures), "")
     return marked.select(*bookings.columns, failed_checks.alias("failed_checks"))
 
 
