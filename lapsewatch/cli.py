@@ -21,6 +21,7 @@ from lapsewatch.operators.quality import profile_table
 from lapsewatch.plans import ingest, merges, scoring, tables, training
 from lapsewatch.plans.workflow import ChurnWorkflow
 from lapsewatch.policy import SEED
+from lapsewatch.queries.catalogue import ready_made_queries
 from lapsewatch.schema import BOOKINGS, CSV_LINES, SCORE_HISTORY, ddl
 from lapsewatch.session import start_session
 from lapsewatch.sources.booking_files import read_lines
@@ -35,6 +36,7 @@ _OPTIONS = {
     "as_of": {"type": datetime.fromisoformat, "help": "the moment taken as now, without a zone"},
     "seed": {"type": int, "help": "seed of all random draws"},
     "format": {"choices": ["parquet", "orc", "json", "csv"], "help": "format of the output"},
+    "output": {"help": "export the result to this folder instead of showing its first rows"},
     "only_new": {"action": "store_true", "help": "skip files whose names were loaded before"},
     "trials": {"type": int, "help": "number of trials in the parameter search"},
     "time_limit": {"type": float, "help": "seconds after which no trial is begun"},
@@ -201,6 +203,24 @@ def stream_metrics(spark, score_log, table):
     run_metrics(_arriving(spark, score_log, SCORE_HISTORY), table)
 
 
+def list_queries(_):
+    """Describe the ready-made queries."""
+    for name, function in ready_made_queries().items():
+        print(f"{name}: {function.__doc__}")
+
+
+def query(spark, name, data_dir, *, output=None, format="parquet"):
+    """Run a ready-made query on a data folder."""
+    queries = ready_made_queries()
+    if name not in queries:
+        raise ValueError(f"there is no query '{name}'; see list-queries")
+    result = queries[name](spark, data_dir)
+    if output:
+        export_table(result, output, format)
+    else:
+        result.show(truncate=False)
+
+
 _COMMANDS = (
     ingest_files,
     load_documents,
@@ -225,6 +245,8 @@ _COMMANDS = (
     stream_trends,
     stream_scores,
     stream_metrics,
+    list_queries,
+    query,
 )
 
 

@@ -16,9 +16,9 @@ from lapsewatch.workspace import materialize
 # A key with fewer rows than this is never split.
 MIN_SLICE_ROWS_SETTING = "spark.lapsewatch.minSliceRows"
 MIN_SLICE_ROWS = 50_000
-# A lookup table of a few narrow columns is broadcast up to this many rows.
-MAX_BROADCAST_ROWS_SETTING = "spark.lapsewatch.maxBroadcastRows"
-MAX_BROADCAST_ROWS = 1_000_000
+# A lookup table is broadcast up to this measured size.
+MAX_BROADCAST_BYTES_SETTING = "spark.lapsewatch.maxBroadcastBytes"
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 # However large a table is, its hot keys are cut into about this many slices at most. That bounds
 # the sample, and every table that has a row per hot key or per slice.
@@ -71,18 +71,26 @@ def _salted(
     )
 
 
+def _measured_bytes(table: DataFrame) -> int:
+    """The size of a flat table: eight bytes for each row and field, plus the text."""
+    texts = [name for name, data_type in table.dtypes if data_type == "string"]
+    lengths = (F.coalesce(F.octet_length(name), F.lit(0)) for name in texts)
+    row_bytes = sum(lengths, F.lit(8 * (len(table.columns) + 1)))
+    return table.agg(F.sum(row_bytes)).first()[0] or 0
+
+
 def look_up(
     many: DataFrame, one: DataFrame, keys: Sequence[str], row_id: str, how: str = "inner"
 ) -> DataFrame:
-    """Join rows to a narrow table with one row per key: 'inner', 'left', 'semi' or 'anti'.
+    """Join rows to a flat table with one row per key: 'inner', 'left', 'semi' or 'anti'.
 
-    The table is broadcast if a count shows it to be small. Otherwise hot keys are salted by
+    The table is broadcast if it measures small enough. Otherwise hot keys are salted by
     ``row_id``, a column that is unique within a key.
     """
     keys = list(keys)
     one = materialize(one)
-    limit = int(many.sparkSession.conf.get(MAX_BROADCAST_ROWS_SETTING, str(MAX_BROADCAST_ROWS)))
-    if one.count() <= limit:
+    limit = int(many.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, str(MAX_BROADCAST_BYTES)))
+    if _measured_bytes(one) <= limit:
         return many.join(F.broadcast(one), keys, how)
     hot = _hot_keys(many, keys, row_id)
     if hot is None:

@@ -6,10 +6,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapsewatch.models.classifiers import Forest, fit_model
+from lapsewatch.models.store import save_model
 from lapsewatch.operators.features import training_examples
 from lapsewatch.schema import BOOKINGS, CSV_LINES, SCORE_HISTORY
 from lapsewatch.sources.replay import replay_as_stream
-from lapsewatch.workspace import materialize
+from lapsewatch.workspace import materialize, new_folder
 
 # The moment that all ready-made queries treat as now.
 AS_OF = datetime(2024, 12, 31)
@@ -51,6 +53,13 @@ def stored_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(examples(spark, data_dir))
 
 
+def saved_forest(spark: SparkSession, data_dir: str) -> str:
+    """Train a forest on all examples, save it, and return its folder."""
+    folder = new_folder(spark, "forest-model")
+    save_model(spark, fit_model(stored_examples(spark, data_dir), Forest()), folder)
+    return folder
+
+
 AS_OF_SQL = f"TIMESTAMP '{AS_OF}'"
 
 

@@ -10,6 +10,7 @@ from lapsewatch.queries.data import (
     STATUS_COUNTS_SQL,
     TIMED_BOOKINGS_SQL,
     days_sql,
+    saved_forest,
     stream,
     table,
     time_sql,
@@ -17,7 +18,6 @@ from lapsewatch.queries.data import (
 from lapsewatch.queries.evaluation import F1_SQL, RUN_COUNTS_SQL
 from lapsewatch.queries.features import TRENDS_SQL
 from lapsewatch.queries.loading import ACCEPTED_LINES_SQL
-from lapsewatch.queries.training import saved_forest
 from lapsewatch.schema import BOOKING_FIELDS
 from lapsewatch.streaming import bookings, customers, metrics
 from lapsewatch.workspace import new_folder

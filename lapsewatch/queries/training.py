@@ -8,7 +8,7 @@ from lapsewatch.models import inspection, tuning
 from lapsewatch.models.boosting import Boosted
 from lapsewatch.models.classifiers import Forest, fit_model, training_vectors
 from lapsewatch.models.stacking import BASE_BOOSTED, Stack
-from lapsewatch.models.store import load_report, save_model
+from lapsewatch.models.store import load_report
 from lapsewatch.operators.sampling import train_and_holdout
 from lapsewatch.plans import scoring, training
 from lapsewatch.plans.workflow import ChurnWorkflow
@@ -17,6 +17,7 @@ from lapsewatch.queries.data import (
     customers_and_bookings,
     examples,
     profiles_and_bookings,
+    saved_forest,
     stored_examples,
     table,
 )
@@ -24,13 +25,6 @@ from lapsewatch.schema import KEY, LABEL
 from lapsewatch.workspace import new_folder
 
 
-def saved_forest(spark: SparkSession, data_dir: str) -> str:
-    """Train a forest on all examples, save it, and return its folder."""
-    folder = new_folder(spark, "forest-model")
-    save_model(spark, fit_model(stored_examples(spark, data_dir), Forest()), folder)
-    return folder
-
-
 def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the logistic base model to convergence and show each input's weight."""
     return training.train_logistic(examples(spark, data_dir), new_folder(spark, "logistic-model"))

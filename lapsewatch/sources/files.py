@@ -28,6 +28,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    """The total size of the files in a folder."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def write_note(spark: SparkSession, path: str, content: Mapping) -> None:
     """Create a small JSON file that appears whole or not at all."""
     file_system, location = _locate(spark, path)

@@ -11,7 +11,6 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -72,6 +71,7 @@ class BatchLog:
         """Commit the rows as one batch of Parquet files."""
         with self.new_batch(number, schema=rows.schema.toNullable().toDDL(), **notes) as batch:
             rows.write.parquet(batch.folder)
+            batch.notes["bytes"] = files.size_in_bytes(self.spark, batch.folder)
 
     def read(self, batches: Sequence[Batch] | None = None) -> DataFrame:
         """The rows that ``append`` committed, in all batches or in the given ones."""
@@ -85,17 +85,15 @@ class BatchLog:
 class KeyedTable:
     """A table in which later batches replace the rows of the keys they hold.
 
-    A batch normally stores only its changes, so its cost does not grow with the table. Every
-    ``snapshot_every`` batches the whole table is written instead, which keeps reading cheap.
-    Keys must not be null.
+    A batch normally stores only its changes, so its cost does not grow with the table. Once the
+    changes outweigh the last full snapshot, and ``min_changes`` batches of them have gathered, the
+    next batch is a new snapshot. That keeps reading cheap. Keys must not be null.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = 10
-    ):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], min_changes: int = 10):
         self.log = BatchLog(spark, path)
         self.keys = list(keys)
-        self.snapshot_every = snapshot_every
+        self.min_changes = min_changes
 
     def _current_batches(self) -> list[Batch]:
         """The last snapshot, then the changes made since."""
@@ -113,23 +111,21 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The table as of its last complete batch."""
         batches = self._current_batches()
-        snapshot = self.log.read(batches[:1])
+        snapshot = self.log.read(batches[:1]).drop("_batch")
         if len(batches) == 1:
             return snapshot
-        numbered = (
-            self.log.read([batch]).withColumn("_batch", F.lit(batch.number))
-            for batch in batches[1:]
-        )
         is_newest = F.col("_batch") == F.max("_batch").over(Window.partitionBy(*self.keys))
-        changes = reduce(DataFrame.unionByName, numbered).withColumn("_is_newest", is_newest)
+        changes = self.log.read(batches[1:]).withColumn("_is_newest", is_newest)
         return self._replaced(snapshot, changes.where("_is_newest").drop("_batch", "_is_newest"))
 
     def upsert(self, changes: DataFrame, number: int | None = None, **notes) -> None:
         """Insert the rows of new keys, and replace all stored rows of the other keys given."""
-        stored = len(self._current_batches())
-        is_due = stored >= self.snapshot_every
+        number = self.log.next_number() if number is None else number
+        sizes = [batch.notes["bytes"] for batch in self._current_batches()]
+        is_due = len(sizes) > self.min_changes and sum(sizes[1:]) >= sizes[0]
         rows = self._replaced(self.read(), changes) if is_due else changes
-        self.log.append(rows, number, is_snapshot=is_due or not stored, keys=self.keys, **notes)
+        notes.update(is_snapshot=is_due or not sizes, keys=self.keys)
+        self.log.append(rows.withColumn("_batch", F.lit(number)), number, **notes)
 
     def merge_newer(self, rows: DataFrame, version: Sequence[str]) -> None:
         """Upsert each key's row with the highest ``version``, unless the stored one is as high.

@@ -102,15 +102,16 @@ def with_file_order(scanned: DataFrame, name: str) -> DataFrame:
     """Number the rows of a file scan from 1, by file path and place in the file.
 
     Generated ids are consecutive within a file split, so counting each split's rows is enough to
-    number all rows without shuffling them.
+    number all rows without sorting them. The scan is materialized because a second one may split
+    the files differently, for instance after the cluster has lost an executor.
     """
     split = ["_file", "_offset"]
-    placed = scanned.select(
-        "*",
+    place = [
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_offset"),
         F.monotonically_increasing_id().alias("_row"),
-    )
+    ]
+    placed = materialize(scanned.select("*", *place))
     splits = placed.groupBy(*split).agg(F.count("*").alias("rows"), F.max("_row").alias("last_row"))
     ordered = in_order(materialize(splits), [], [F.col(part) for part in split], running=["rows"])
     shifts = ordered.select(*split, (F.col("running_rows") - F.col("last_row")).alias("_shift"))

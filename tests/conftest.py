@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from lapsewatch.operators.skew import MAX_BROADCAST_ROWS_SETTING, MIN_SLICE_ROWS_SETTING
+from lapsewatch.operators.skew import MAX_BROADCAST_BYTES_SETTING, MIN_SLICE_ROWS_SETTING
 from lapsewatch.session import start_session
 from tests import awkward_data
 from tests.helpers import settings
@@ -49,7 +49,7 @@ def as_on_a_cluster(spark):
     """Make small tables take the paths of large ones: sliced, salted and never broadcast."""
     large = {
         MIN_SLICE_ROWS_SETTING: "1",
-        MAX_BROADCAST_ROWS_SETTING: "0",
+        MAX_BROADCAST_BYTES_SETTING: "0",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.session.timeZone": "America/New_York",

@@ -1,5 +1,7 @@
 """Merges, refreshes and streams give the batch result, however cut, repeated or stopped."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import pytest
@@ -14,7 +16,16 @@ from lapsewatch.sources.stored import BatchLog
 from lapsewatch.streaming.bookings import activity_spells, daily_status_counts, ingest_lines
 from lapsewatch.streaming.customers import customer_totals, trend_features
 from lapsewatch.streaming.metrics import run_metrics
-from tests.helpers import AS_OF, assert_same, bookings_of, run_sql, stopped_at_commit
+from lapsewatch.streaming.runner import INTERVAL_SETTING
+from tests.helpers import (
+    AS_OF,
+    assert_same,
+    bookings_of,
+    by_key,
+    run_sql,
+    settings,
+    stopped_at_commit,
+)
 
 
 @pytest.mark.parametrize(
@@ -102,6 +113,24 @@ def test_streams_resume_after_stops_on_either_side_of_a_commit(spark, awkward_di
     assert len(list(BatchLog(spark, str(tmp_path)).newest_first())) == 4
 
 
+def test_with_an_interval_a_stream_keeps_running(spark, tmp_path):
+    landing, path = str(tmp_path / "landing"), str(tmp_path / "totals")
+    booking = bookings_of(spark, [{"user_id": 0}]).coalesce(1).write.mode("append")
+    booking.parquet(landing)
+    arriving = spark.readStream.schema(ddl(BOOKINGS)).parquet(landing)
+    with settings(spark, {INTERVAL_SETTING: "100 milliseconds"}), ThreadPoolExecutor() as pool:
+        job = pool.submit(customer_totals, arriving, spark.range(1).toDF("user_id"), path)
+        while not (job.done() or BatchLog(spark, path).latest()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            booking.parquet(landing)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert by_key(job.result(), "total_bookings") == {0: 2}
+
+
 def test_a_late_booking_joins_two_spells(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()

@@ -104,14 +104,24 @@ def test_an_export_never_replaces_other_files(spark, tmp_path):
 
 
 def test_keyed_table_follows_a_dict_through_changes_and_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["user_id"], snapshot_every=3)
+    table = KeyedTable(spark, str(tmp_path), ["user_id"], min_changes=2)
     expected = {}
-    for batch in range(7):
+    for batch in range(6):
         changes = {user: batch for user in range(batch, 20, batch + 1)}
-        table.upsert(small_table(spark, changes.items(), "user_id long, batch int"))
+        table.upsert(small_table(spark, changes.items(), "user_id long, batch int").coalesce(1))
         expected |= changes
         assert sorted(map(tuple, table.read().collect())) == sorted(expected.items())
     assert by_key(open_table(spark, str(tmp_path)), "batch") == expected
+    snapshots = [batch.number for batch in table.log.newest_first() if batch.notes["is_snapshot"]]
+    assert snapshots == [3, 0]
+
+
+def test_small_changes_do_not_rewrite_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], min_changes=1)
+    for rows in (100_000, 1, 1, 1):
+        table.upsert(spark.range(rows).withColumn("value", F.xxhash64("id", F.lit(rows))))
+    assert [batch.notes["is_snapshot"] for batch in table.log.newest_first()].count(True) == 1
+    assert table.read().count() == 100_000
 
 
 def test_a_failed_upsert_leaves_the_last_complete_table(spark, tmp_path):

@@ -66,6 +66,15 @@ def test_commands_chain_through_csv_exports_and_stored_tables(spark, small_dir,
     assert open_table(spark, f"{tmp_path}/features").columns == built.columns
 
 
+def test_ready_made_queries_are_listed_and_run_by_name(spark, small_dir, tmp_path, capsys):
+    run("list-queries")
+    assert f"service_usage: {features.service_usage.__doc__}" in capsys.readouterr().out
+    run("query", "service_usage", small_dir, "--output", tmp_path)
+    assert_same(open_table(spark, str(tmp_path)), run_sql(small_dir, features.SERVICE_USAGE_SQL))
+    with pytest.raises(SystemExit, match="no query 'table'"):
+        run("query", "table", small_dir)
+
+
 def test_bad_input_ends_with_a_plain_message(spark, small_dir, tmp_path):
     inputs = table_path(small_dir, "user_profiles"), table_path(small_dir, "bookings")
     with pytest.raises(SystemExit, match="customer table lacks required columns: app_logins"):
