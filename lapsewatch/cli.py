@@ -51,6 +51,13 @@ def _arriving(spark, folder, layout=BOOKINGS):
     return spark.readStream.schema(ddl(layout)).parquet(folder)
 
 
+def _deliver(result, output, format="parquet"):
+    if output:
+        export_table(result, output, format)
+    else:
+        result.show(truncate=False)
+
+
 def ingest_files(spark, source, destination, *, only_new=False, format="parquet"):
     """Append booking CSV files to a collection, setting malformed lines aside."""
     collection = ingest.ingest_csv(spark, source, destination, only_new, format)
@@ -107,9 +114,10 @@ def features(spark, customers, bookings, destination, *, as_of=None):
     tables.build_feature_table(*inputs, destination, resolve_as_of(as_of))
 
 
-def refresh_features(spark, customers, bookings, table, *, as_of=None):
+def refresh_features(spark, customers, bookings, table, *, as_of=None, output=None):
     """Update stored booking features for the customers who have booked since the last refresh."""
     tables.refresh_feature_table(*_inputs(spark, customers, bookings), table, resolve_as_of(as_of))
+    _deliver(tables.read_refreshed_features(spark, table), output)
 
 
 def train_boosted(
@@ -214,11 +222,7 @@ def query(spark, name, data_dir, *, output=None, format="parquet"):
     queries = ready_made_queries()
     if name not in queries:
         raise ValueError(f"there is no query '{name}'; see list-queries")
-    result = queries[name](spark, data_dir)
-    if output:
-        export_table(result, output, format)
-    else:
-        result.show(truncate=False)
+    _deliver(queries[name](spark, data_dir), output, format)
 
 
 _COMMANDS = (

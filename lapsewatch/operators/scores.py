@@ -22,10 +22,15 @@ def valid_scores(score_log: DataFrame) -> DataFrame:
     return score_log.where(F.col("probability").between(0, 1))
 
 
+def with_outcomes(score_log: DataFrame) -> DataFrame:
+    """The valid records whose outcome is known."""
+    return valid_scores(score_log).where(F.col("outcome").isin(0, 1))
+
+
 def settled_scores(score_log: DataFrame, *keep: str) -> DataFrame:
-    """The valid records with a known outcome, once each. A retried write repeats the whole row."""
-    known = valid_scores(score_log).where(F.col("outcome").isin(0, 1))
-    return known.select("score_id", *RUN, "probability", "outcome", *keep).distinct()
+    """The records ``with_outcomes``, once each. A retried write repeats the whole row."""
+    records = with_outcomes(score_log).select("score_id", *RUN, "probability", "outcome", *keep)
+    return records.distinct()
 
 
 def customer_scores(score_log: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.operators.quality import check_bookings, count_failures
@@ -15,6 +15,7 @@ from lapsewatch.sources.booking_files import (
     without_files,
 )
 from lapsewatch.sources.documents import parse_documents
+from lapsewatch.sources.tables import accepted_rows, write_sorted_out
 
 
 def append_lines(
@@ -79,17 +80,10 @@ def file_report(collection: BookingCollection) -> DataFrame:
     )
 
 
-def _write_sorted_out(rows: DataFrame, is_rejected: Column, destination: str) -> DataFrame:
-    """Write a new folder with ``outcome=accepted`` and ``outcome=rejected`` in it; read it back."""
-    rows = rows.withColumn("outcome", F.when(is_rejected, "rejected").otherwise("accepted"))
-    rows.write.parquet(destination, partitionBy="outcome")
-    return rows.sparkSession.read.schema(rows.schema).parquet(destination)
-
-
 def load_customer_documents(documents: DataFrame, destination: str) -> DataFrame:
     """Store raw customer documents as a typed table and a quarantine; return the typed table."""
-    stored = _write_sorted_out(parse_documents(documents), F.col("reason").isNotNull(), destination)
-    return stored.where(F.col("outcome") == "accepted").drop("reason", "body", "outcome")
+    stored = write_sorted_out(parse_documents(documents), F.col("reason").isNotNull(), destination)
+    return accepted_rows(stored).drop("reason", "body")
 
 
 def validate_bookings(
@@ -97,4 +91,4 @@ def validate_bookings(
 ) -> DataFrame:
     """Store sound bookings apart from those that fail a check; return the failures per check."""
     checked = check_bookings(bookings, customers, as_of)
-    return count_failures(_write_sorted_out(checked, F.size("failed_checks") > 0, destination))
+    return count_failures(write_sorted_out(checked, F.size("failed_checks") > 0, destination))

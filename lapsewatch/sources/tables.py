@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -89,7 +89,12 @@ def format_of(spark: SparkSession, path: str) -> str | None:
 
 
 def scan_table(spark: SparkSession, path: str) -> DataFrame:
-    """A file or folder of files, read in the format that their names show, or else as Parquet."""
+    """A file or folder of files, read in the format that their names show, or else as Parquet.
+
+    If the folder holds a quarantine, that is left out.
+    """
+    if {"outcome=accepted", "outcome=rejected"} & set(files.list_names(spark, path)):
+        return accepted_rows(spark.read.parquet(path))
     format = format_of(spark, path) or "parquet"
     if format == "csv":
         return scan_csv(spark, path, multi_line=True)
@@ -119,6 +124,18 @@ def with_file_order(scanned: DataFrame, name: str) -> DataFrame:
     return look_up(placed, shifts, split, "_row").select(number, *map(quoted, scanned.columns))
 
 
+def write_sorted_out(rows: DataFrame, is_rejected: Column, path: str) -> DataFrame:
+    """Write a new folder with ``outcome=accepted`` and ``outcome=rejected`` in it; read it back."""
+    rows = rows.withColumn("outcome", F.when(is_rejected, "rejected").otherwise("accepted"))
+    rows.write.parquet(path, partitionBy="outcome")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def accepted_rows(sorted_out: DataFrame) -> DataFrame:
+    """A table made by ``write_sorted_out``, without its quarantine."""
+    return sorted_out.where(F.col("outcome") == "accepted").drop("outcome")
+
+
 def _require_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse a destination that holds anything but the files of an earlier export."""
     own = ("part-", "_SUCCESS", "_temporary")

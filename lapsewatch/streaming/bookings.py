@@ -16,6 +16,7 @@ from lapsewatch.operators.customers import booking_time, with_times
 from lapsewatch.schema import BOOKING_FIELDS, KEY, require_booking_columns
 from lapsewatch.sources.booking_files import BookingCollection, parse_lines
 from lapsewatch.sources.stored import KeyedTable
+from lapsewatch.streaming.counting import count_distinct_rows
 from lapsewatch.streaming.runner import run_stream
 
 
@@ -37,21 +38,20 @@ def daily_status_counts(bookings: DataFrame, path: str) -> DataFrame:
     # The state holds a digest of each row instead of the row, whose notes can be long.
     digest = F.unhex(F.sha2(F.to_json(F.struct(*BOOKING_FIELDS)), 256)).alias("digest")
     day = booking_time(bookings, "booking_date").cast("date").alias("booking_day")
-    counts = (
-        bookings.select(digest, day, "booking_status", "discount_applied", "final_payment")
-        .where(F.col("booking_day").isNotNull())
-        .dropDuplicates(["digest"])
-        .groupBy("booking_day")
-        .agg(
+    rows = bookings.select(digest, day, "booking_status", "discount_applied", "final_payment")
+
+    def count(new: DataFrame) -> DataFrame:
+        return new.groupBy("booking_day").agg(
             F.count("*").alias("booking_rows"),
             *aggregates.status_counts(),
             F.count_if(F.col("discount_applied") > 0).alias("discounted_count"),
-            aggregates.total_spend("final_payment").alias("total_payment"),
+            F.sum("final_payment").alias("exact_payment"),
         )
-    )
+
     table = KeyedTable(bookings.sparkSession, path, ["booking_day"])
-    run_stream(counts, table.log, table.upsert, "update")
-    return table.read()
+    total = {"total_payment": F.coalesce(F.col("exact_payment").cast("double"), F.lit(0.0))}
+    dated = rows.where(F.col("booking_day").isNotNull())
+    return count_distinct_rows(dated, table, count, total).drop("exact_payment")
 
 
 def activity_spells(bookings: DataFrame, path: str, as_of: datetime) -> DataFrame:

@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from lapsewatch.operators.metrics import accuracy, binary_f1, confusion_counts
-from lapsewatch.operators.scores import RUN, settled_scores
+from lapsewatch.operators.scores import RUN, with_outcomes
 from lapsewatch.sources.stored import KeyedTable
-from lapsewatch.streaming.runner import run_stream
+from lapsewatch.streaming.counting import count_distinct_rows
 
 
 def run_metrics(score_log: DataFrame, path: str) -> DataFrame:
     """Keep each run's confusion counts, F1 and accuracy. A repeat never counts, however late."""
-    counts = confusion_counts(settled_scores(score_log), RUN)
-    measured = counts.withColumns({"f1": binary_f1(), "accuracy": accuracy()})
-    table = KeyedTable(score_log.sparkSession, path, RUN)
-    run_stream(measured, table.log, table.upsert, "update")
-    return table.read()
+    records = with_outcomes(score_log).select("score_id", *RUN, "probability", "outcome")
+    return count_distinct_rows(
+        records,
+        KeyedTable(score_log.sparkSession, path, RUN),
+        count=lambda new: confusion_counts(new, RUN),
+        derived={"f1": binary_f1(), "accuracy": accuracy()},
+    )

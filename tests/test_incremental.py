@@ -14,6 +14,7 @@ from lapsewatch.schema import BOOKING_FIELDS, BOOKINGS, ddl
 from lapsewatch.sources.replay import arrival_batches
 from lapsewatch.sources.stored import BatchLog
 from lapsewatch.streaming.bookings import activity_spells, daily_status_counts, ingest_lines
+from lapsewatch.streaming.counting import with_first_arrivals
 from lapsewatch.streaming.customers import customer_totals, trend_features
 from lapsewatch.streaming.metrics import run_metrics
 from lapsewatch.streaming.runner import INTERVAL_SETTING
@@ -131,6 +132,20 @@ def test_with_an_interval_a_stream_keeps_running(spark, tmp_path):
     assert by_key(job.result(), "total_bookings") == {0: 2}
 
 
+def test_copies_are_combined_before_the_shuffle_and_new_only_once(spark, tmp_path, capsys):
+    landing = str(tmp_path / "landing")
+    for ids in ("0L", "id % 2"):
+        copies = spark.range(50_000, numPartitions=1).selectExpr(f"{ids} AS id")
+        copies.write.mode("append").parquet(landing)
+    arriving = spark.readStream.load(landing, "parquet", "id long", maxFilesPerTrigger=1)
+    writer = with_first_arrivals(arriving).writeStream.trigger(availableNow=True)
+    query = writer.start(format="memory", outputMode="update", queryName="arrivals")
+    query.awaitTermination()
+    assert sorted(spark.table("arrivals").collect()) == [(0, False), (0, True), (1, True)]
+    query.explain()
+    assert "partial_min" in capsys.readouterr().out.split("Exchange")[-1]
+
+
 def test_a_late_booking_joins_two_spells(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()

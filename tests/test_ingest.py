@@ -110,3 +110,4 @@ def test_each_booking_is_stored_once_as_sound_or_with_its_failures(spark, tmp_pa
         1: ("accepted", []),
         2: ("rejected", ["unknown_user_id", "repeated_booking_id", "negative_amount"]),
     }
+    assert [row.seq for row in open_table(spark, destination).collect()] == [1]
