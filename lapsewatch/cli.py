@@ -261,6 +261,7 @@ def _parser() -> argparse.ArgumentParser:
         summary = command.__doc__
         sub = commands.add_parser(_dashed(command.__name__), help=summary, description=summary)
         sub.set_defaults(command=command)
+        sub.add_argument("--conf", action="append", default=[], help="a Spark setting: name=value")
         _, *parameters = inspect.signature(command).parameters.values()
         for parameter in parameters:
             if parameter.kind is not parameter.KEYWORD_ONLY:
@@ -285,7 +286,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("lapsewatch").setLevel(logging.INFO)
     command = arguments.pop("command")
+    settings = {name: value for name, _, value in (s.partition("=") for s in arguments.pop("conf"))}
     try:
-        command(start_session(), **arguments)
+        command(start_session(settings), **arguments)
     except (ValueError, FileNotFoundError, FileExistsError, AnalysisException) as error:
         raise SystemExit(f"lapsewatch: {error}") from error

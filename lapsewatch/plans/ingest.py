@@ -17,6 +17,19 @@ from lapsewatch.sources.booking_files import (
 from lapsewatch.sources.documents import parse_documents
 from lapsewatch.sources.tables import accepted_rows, write_sorted_out
 
+# Line ids become ``seq`` with their gaps, sparing a shuffle, unless that would use up its range.
+_WIDEST_ID_SPAN = 2**44
+
+
+def _numbered(lines: DataFrame) -> tuple[DataFrame, int]:
+    """Add ``position``, which rises from 1 in line order, and give its highest value too."""
+    first, last = lines.agg(F.min("line_id"), F.max("line_id")).first()
+    if first is None:
+        return lines.withColumn("position", F.col("line_id")), 0
+    if last - first < _WIDEST_ID_SPAN:
+        return lines.withColumn("position", F.col("line_id") - first + 1), last - first + 1
+    return in_order(lines, [], [F.col("line_id")]).drop("group_rows"), lines.count()
+
 
 def append_lines(
     lines: DataFrame, collection: BookingCollection, format: str = "parquet", after_seq: int = 0
@@ -28,18 +41,16 @@ def append_lines(
     if format == "csv":
         raise ValueError("a collection is stored as parquet, orc or json, which keep text exactly")
     if latest := collection.latest():
-        if latest.notes["format"] != format:
-            raise ValueError(f"{collection.path} is stored as {latest.notes['format']}")
+        if latest.notes.get("format") != format or "last_seq" not in latest.notes:
+            raise ValueError(f"{collection.path} is not a {format} collection loaded from files")
         after_seq = max(after_seq, latest.notes["last_seq"])
-    first_line, last_line = lines.agg(F.min("line_id"), F.max("line_id")).first()
-    if first_line is None:
-        if latest:
-            return
-        first_line = last_line = 0  # an empty first load still creates the collection
-    seq = F.col("line_id") - first_line + after_seq + 1
+    lines, last_position = _numbered(lines)
+    if latest and not last_position:
+        return
+    seq = F.col("position") + after_seq
     documents = parse_lines(lines).withColumns({"seq": seq, "_id": F.lpad(F.hex(seq), 24, "0")})
-    with collection.new_batch(last_seq=after_seq + 1 + last_line - first_line) as batch:
-        collection.write_lines(batch, documents, format)
+    with collection.new_batch(last_seq=after_seq + last_position) as batch:
+        collection.write_lines(batch, documents.drop("position"), format)
         collection.write_files(batch)
 
 

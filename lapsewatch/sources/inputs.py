@@ -4,10 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapsewatch.operators.customers import with_times
 from lapsewatch.sources.booking_files import BookingCollection
 from lapsewatch.sources.stored import BatchLog, KeyedTable
 from lapsewatch.sources.tables import scan_table, with_file_order
 
+# A Spark date pattern for booking dates that are not written as yyyy-MM-dd[ HH:mm:ss].
+DATE_FORMAT_SETTING = "spark.lapsewatch.dateFormat"
+# Whether an unreadable booking date fails the job instead of becoming null.
+STRICT_DATES_SETTING = "spark.lapsewatch.strictDates"
+
 
 def open_table(spark: SparkSession, path: str) -> DataFrame:
     """Whatever table lies at the path."""
@@ -22,10 +28,12 @@ def open_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def open_in_order(spark: SparkSession, path: str) -> DataFrame:
-    """A table of bookings or customers. If it has no ``seq``, file order gives one."""
+    """Bookings or customers under the date settings. Without ``seq``, file order gives one."""
     table = open_table(spark, path)
-    if "seq" in table.columns:
-        return table
-    if "line_id" in table.columns:
-        return table.withColumnRenamed("line_id", "seq")
-    return with_file_order(table, "seq")
+    if {"seq", "line_id"}.isdisjoint(table.columns):
+        table = with_file_order(table, "seq")
+    elif "seq" not in table.columns:
+        table = table.withColumnRenamed("line_id", "seq")
+    strict = spark.conf.get(STRICT_DATES_SETTING, "false") == "true"
+    pattern = spark.conf.get(DATE_FORMAT_SETTING, None)
+    return with_times(table, pattern, strict) if pattern or strict else table

@@ -50,12 +50,16 @@ def _case_sensitive(spark: SparkSession) -> Iterator[None]:
 
 
 def scan_csv(
-    spark: SparkSession, path: str, schema: str | None = None, multi_line: bool = False
+    spark: SparkSession, path: str, schema: str | None = None, multi_line: bool | None = None
 ) -> DataFrame:
     """CSV files with a header, under plain column names. Without a schema, types are inferred.
 
-    ``multi_line`` allows line breaks inside quoted values, but then files cannot be split.
+    ``multi_line`` allows line breaks inside quoted values, but then a file cannot be split over
+    tasks. Left open, it is turned on only if some line leaves a quote unclosed.
     """
+    if multi_line is None:
+        leaves_quote_open = F.regexp_count("value", F.lit('"')).bitwiseAND(1) == 1
+        multi_line = not spark.read.text(path).where(leaves_quote_open).isEmpty()
     options = {**_CSV_OPTIONS, "multiLine": multi_line}
     if schema is None:
         with _case_sensitive(spark):
@@ -97,7 +101,7 @@ def scan_table(spark: SparkSession, path: str) -> DataFrame:
         return accepted_rows(spark.read.parquet(path))
     format = format_of(spark, path) or "parquet"
     if format == "csv":
-        return scan_csv(spark, path, multi_line=True)
+        return scan_csv(spark, path)
     if format == "json":
         return scan_documents(spark, path)
     return with_plain_names(spark.read.load(path, format))

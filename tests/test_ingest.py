@@ -6,8 +6,11 @@ from decimal import Decimal
 import pytest
 
 from lapsewatch.plans import ingest
+from lapsewatch.schema import CSV_LINES, ddl
+from lapsewatch.sources.booking_files import BookingCollection
 from lapsewatch.sources.documents import read_documents
 from lapsewatch.sources.inputs import open_table
+from lapsewatch.workspace import small_table
 from tests.awkward_data import HEADER
 from tests.helpers import AS_OF, bookings_of, by_key, stopped_at_commit
 
@@ -81,6 +84,13 @@ def test_loaded_files_are_not_opened_again(spark, tmp_path):
     assert by_key(collection.documents(), "seq", key="booking_id") == {1: 1, 2: 2}
 
 
+def test_line_ids_may_span_all_64_bits(spark, tmp_path):
+    rows = [(2**63 - 1, "a.csv", SOUND[1]), (-(2**63), "a.csv", SOUND[0])]
+    collection = BookingCollection(spark, str(tmp_path))
+    ingest.append_lines(small_table(spark, rows, ddl(CSV_LINES)), collection, after_seq=10)
+    assert by_key(collection.documents(), "seq", key="booking_id") == {1: 11, 2: 12}
+
+
 def test_unusable_documents_are_quarantined_with_a_reason(spark, tmp_path):
     # Made-up bodies, three of them corrupted on purpose.
     bodies = ['{"user_id": 1, "Churn_Label": 1.0}', '{"user_id": "2"}', '{"user_id": 3', "[]"]

@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 
 from lapsewatch.operators.columns import rename_columns
 from lapsewatch.schema import SchemaError
-from lapsewatch.sources.inputs import open_in_order, open_table
+from lapsewatch.sources.inputs import (
+    DATE_FORMAT_SETTING,
+    STRICT_DATES_SETTING,
+    open_in_order,
+    open_table,
+)
 from lapsewatch.sources.stored import KeyedTable
 from lapsewatch.sources.tables import export_table, scan_csv, scan_documents, with_file_order
 from lapsewatch.workspace import CHECKPOINT_SETTING, new_folder, small_table
@@ -43,6 +48,26 @@ def test_csv_types_are_inferred_and_headings_made_plain(spark, tmp_path):
     }
 
 
+def test_a_csv_file_is_split_over_tasks_unless_values_hold_line_breaks(spark, tmp_path):
+    path = tmp_path / "notes.csv"
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        for note, is_split in (("a, b", True), ("a\nb", False)):
+            path.write_text("id,note\n" + f'1,"{note}"\n' * 1000)
+            notes = scan_csv(spark, str(path))
+            assert notes.collect() == [(1, note)] * 1000
+            assert (notes.rdd.getNumPartitions() > 1) == is_split
+
+
+def test_booking_dates_follow_the_date_settings(spark, tmp_path):
+    (tmp_path / "bookings.csv").write_text("User_ID,Booking_Date\n1,03/04/2024\n2,soon\n")
+    with settings(spark, {DATE_FORMAT_SETTING: "dd/MM/yyyy"}):
+        dates = by_key(open_in_order(spark, str(tmp_path)), "booking_date")
+        assert dates == {1: datetime(2024, 4, 3), 2: None}
+        with settings(spark, {STRICT_DATES_SETTING: "true"}):
+            with pytest.raises(Exception, match="unreadable date: 'soon'"):
+                open_in_order(spark, str(tmp_path)).collect()
+
+
 def test_documents_give_the_union_of_their_keys(spark, tmp_path):
     documents = [
         {"_id": "a", "User_ID": 1, "last_booking_date": "2024-01-01"},
