@@ -11,6 +11,15 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# MLlib gives a forest's split statistics 256 MB; the growing trees need room as well.
+_HEAP_PER_FIT = 400 * 2**20
+
+
+def affordable_fits(spark: SparkSession) -> int:
+    """How many large fits the application's heap can hold at once."""
+    heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    return max(1, heap // _HEAP_PER_FIT)
+
 
 def side_by_side(
     spark: SparkSession, work: Callable, items: Sequence, at_once: int | None = None

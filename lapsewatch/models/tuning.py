@@ -14,6 +14,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import groupby, product, takewhile
 from statistics import fmean
+from threading import Semaphore
 
 from pyspark.ml import Model
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.models.boosting import Boosted, first_trees
 from lapsewatch.models.classifiers import Classifier, Forest, leaver_probability, training_vectors
-from lapsewatch.models.concurrency import side_by_side
+from lapsewatch.models.concurrency import affordable_fits, side_by_side
 from lapsewatch.operators.metrics import binary_f1, confusion_counts
 from lapsewatch.operators.sampling import stratified_folds
 from lapsewatch.policy import FOLDS, SEED
@@ -197,19 +198,25 @@ def search(
     time_limit: float | None = None,
     at_once: int = 2,
 ) -> list[Trial]:
-    """Cross-validate the candidates in order. After ``time_limit`` seconds no fit is begun."""
+    """Cross-validate the candidates in order. After ``time_limit`` seconds no trial is begun.
+
+    The folds of ``at_once`` trials are fitted side by side, as far as memory allows.
+    """
     if not candidates:
         raise ValueError("a search needs at least one trial")
     spark = folds[0].train.sparkSession
     deadline = time.monotonic() + (math.inf if time_limit is None else time_limit)
     families = [list(family) for _, family in groupby(candidates, _shared_fit)]
+    fits = affordable_fits(spark)
+    room = Semaphore(fits)
 
     def try_family(family: list[Classifier]) -> list[Trial]:
         if family is not families[0] and time.monotonic() > deadline:
             return []
 
         def score(fold: Fold) -> list[float]:
-            return [fold.evaluate(model).f1 for model in _fit_family(family, fold.train)]
+            with room:
+                return [fold.evaluate(model).f1 for model in _fit_family(family, fold.train)]
 
         by_candidate = zip(*side_by_side(spark, score, folds))
         trials = [Trial(candidate, f1) for candidate, f1 in zip(family, by_candidate)]
@@ -217,6 +224,7 @@ def search(
             logger.info("F1 %.4f with %s", trial.mean_f1, trial.classifier)
         return trials
 
+    at_once = max(1, min(at_once, fits // len(folds)))
     finished = takewhile(bool, side_by_side(spark, try_family, families, at_once))
     return [trial for trials in finished for trial in trials]
 
