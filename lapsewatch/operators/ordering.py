@@ -44,6 +44,7 @@ def in_order(
     order: Sequence[Column],
     running: Sequence[str] = (),
     previous: Sequence[str] = (),
+    row_weight: int = 1,
 ) -> DataFrame:
     """What a window over each group would give, exactly, even if one group holds most rows.
 
@@ -54,15 +55,16 @@ def in_order(
 
     A group too large for one task is cut into consecutive slices. The window runs in each slice,
     and a table with one row per slice carries counts and last values across the cuts. ``rows`` is
-    read up to four times, so materialize it first unless it is a plain scan.
+    read up to four times, so materialize it first unless it is a plain scan. ``row_weight`` says
+    how many ordinary rows a wide one is worth, so that slices of wide rows are shorter.
     """
     if not keys:
         whole = rows.withColumn("_group", F.lit(0))
-        return in_order(whole, ["_group"], order, running, previous).drop("_group")
+        return in_order(whole, ["_group"], order, running, previous, row_weight).drop("_group")
 
     keys = list(keys)
     place = F.struct(*(column.alias(f"part_{number}") for number, column in enumerate(order)))
-    sliced = _with_slices(rows, keys, place, order[-1])
+    sliced = _with_slices(rows, keys, place, order[-1], row_weight)
     if sliced is None:
         return _windowed(rows, keys, order, running, previous)
 
@@ -109,10 +111,10 @@ def _windowed(
 
 
 def _with_slices(
-    rows: DataFrame, keys: list[str], place: Column, row_id: Column
+    rows: DataFrame, keys: list[str], place: Column, row_id: Column, row_weight: int
 ) -> DataFrame | None:
     """Add ``_slice``: rising with ``place`` in hot groups, null in others. None if none is hot."""
-    sample = slice_sample(rows, [*keys, row_id])
+    sample = slice_sample(rows, [*keys, row_id], row_weight)
     if sample is None:
         return None
     number = F.row_number().over(Window.partitionBy(*keys).orderBy("_place"))

@@ -27,14 +27,17 @@ SAMPLES_PER_SLICE = 32
 _SLICES_PER_PARTITION = 4
 
 
-def slice_sample(rows: DataFrame, identity: Sequence[Column | str]) -> DataFrame | None:
+def slice_sample(
+    rows: DataFrame, identity: Sequence[Column | str], row_weight: int = 1
+) -> DataFrame | None:
     """A sample in which ``SAMPLES_PER_SLICE`` rows stand for one slice; None if one slice does.
 
     A slice is a quarter of an average shuffle partition. Rows are picked by a hash of ``identity``:
-    unlike ``sample``, such a filter runs at the scan, before any dates are parsed.
+    unlike ``sample``, such a filter runs at the scan, before any dates are parsed. A wide row
+    counts as ``row_weight`` ordinary ones towards the smallest slice.
     """
     settings = rows.sparkSession.conf
-    smallest = int(settings.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
+    smallest = int(settings.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS))) / row_weight
     total = rows.count()
     if total <= smallest:
         return None
