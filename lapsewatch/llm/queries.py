@@ -5,12 +5,26 @@ The folder holds ``documents``, ``benchmark``, ``pages`` and ``embeddings`` as `
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewatch.llm import warc
+from lapsewatch.llm.decontamination import find_benchmark_passages
 from lapsewatch.llm.jaccard_join import near_duplicate_groups
+from lapsewatch.llm.language_id import fit_language_model, identify_languages
+from lapsewatch.llm.neighbours import build_index, nearest_neighbours
+from lapsewatch.llm.packing import pack_along_curve
+from lapsewatch.llm.resharding import ShardSet, equal_capacities, reshard
 from lapsewatch.llm.substring_dedup import remove_repeated_passages
 from lapsewatch.llm.suffix_dedup import remove_repeated_bytes
+from lapsewatch.workspace import new_folder
+
+SHARDS = 40
+# The vocabulary in the folder that TOKENIZER_DIR names, and the id that ends a document.
+TOKENIZER_NAME = "byte_bpe_50k.json"
+END_ID = 1
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -18,6 +32,14 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def tokenizer_file(folder: str | None = None) -> str:
+    """The path of the standard vocabulary, by default in the folder that TOKENIZER_DIR names."""
+    folder = folder or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise RuntimeError(f"set TOKENIZER_DIR to the folder that holds {TOKENIZER_NAME}")
+    return os.path.join(folder, TOKENIZER_NAME)
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the words lost to 13-word windows of earlier ones, and a digest of the rest."""
     cleaned = remove_repeated_passages(table(spark, data_dir, "documents")).fillna("", "text")
@@ -26,8 +48,31 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
 
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document lies after the table's files are resharded into 40 of equal size."""
+    old = ShardSet.of_table(spark, f"{data_dir}/documents.parquet", SHARDS)
+    new = reshard(spark, old, equal_capacities(old, SHARDS), new_folder(spark, "shards"))
+    text = F.coalesce("document.text", F.lit("")).cast("binary")
+    return new.read(spark).select(
+        "document.doc_id",
+        "size",
+        F.crc32(text).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum."""
+    pieces = pack_along_curve(table(spark, data_dir, "documents"), tokenizer_file(), END_ID)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near copies: 5-word shingles, a Jaccard similarity of 0.8 or more."""
+    """Each document's group of near copies: 5-word shingles, Jaccard similarity of 0.8 or more."""
     return near_duplicate_groups(table(spark, data_dir, "documents"))
 
 
@@ -40,3 +85,31 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's record, read back from web archives that hold every payload once."""
+    folder = new_folder(spark, "archives")
+    index = warc.write_archives(table(spark, data_dir, "pages"), folder)
+    records = warc.read_records(index, folder)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that never saw the fifth of them marked ``held_out``."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    documents = table(spark, data_dir, "documents")
+    found = identify_languages(documents, fit_language_model(documents.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that hold a benchmark item, with the item and the passage."""
+    documents, benchmark = (table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_benchmark_passages(documents, benchmark)
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all vectors, for each vector whose id is divisible by 50."""
+    embeddings = table(spark, data_dir, "embeddings")
+    return nearest_neighbours(build_index(embeddings), embeddings.where("vec_id % 50 = 0"))
