@@ -79,7 +79,7 @@ def fitting(bounds: np.ndarray, length: int) -> np.ndarray:
 def winnow(
     grams: np.ndarray, width: int, wanted: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Let each ``wanted`` position pick, of the next ``width`` grams, the first with the least hash.
+    """Let each ``wanted`` position pick the first least hash among the next ``width`` grams.
 
     The pick depends on those grams alone, so equal passages pick the same place within them. Gives
     the picked positions, each with the first and last position that picked it.

@@ -1,7 +1,7 @@
 """One-bit codes of randomly rotated vectors, from which inner products are estimated with a bound.
 
-Follows Gao and Long, "RaBitQ: Quantizing High-Dimensional Vectors with a Theoretical Error Bound for
-Approximate Nearest Neighbor Search" (2024).
+Follows Gao and Long, "RaBitQ: Quantizing High-Dimensional Vectors with a Theoretical Error Bound
+for Approximate Nearest Neighbor Search" (2024).
 """
 
 from __future__ import annotations
@@ -48,8 +48,9 @@ class QueryCode:
 class BitCodes:
     """The signs of rotated vectors, one column of ``words`` each, with their correction scalars.
 
-    ``scale`` turns a sum of signed query coordinates into an unbiased estimate, and ``error`` bounds
-    that estimate's standard deviation for a unit query. ``ones`` counts each code's set bits.
+    ``scale`` turns a sum of signed query coordinates into an unbiased estimate, and ``error``
+    bounds that estimate's standard deviation for a unit query. ``ones`` counts each code's set
+    bits.
     """
 
     words: np.ndarray

@@ -126,7 +126,8 @@ def _total_counts(bucket: pa.Table) -> dict:
 def counts_of(hashes: np.ndarray, findings: pa.Table, buckets: int) -> np.ndarray:
     """How often each of a block's hashes occurs in the corpus, up to ``MAX_COUNT``.
 
-    A collision can raise a count, alike in all blocks, but a count of 1 proves that a key is unique.
+    A collision can raise a count, alike in all blocks, but a count of 1 proves that a key is
+    unique.
     """
     high = spread(findings, "bucket", "key").astype(np.int64) << 32
     repeated = pa.array(high | flat(findings, "key").view(np.uint32))

@@ -92,13 +92,13 @@ def format_conversations(
 ) -> DataFrame:
     """Render rows of (``conv_id``, ``turn``, ``role``, ``text``), with roles and texts escaped.
 
-    Gives ``conv_id``, ``first_turn`` (from 0), ``n_turns``, the ``text`` and its ``loss_spans`` (code
-    points from 0, end excluded). A conversation is one row unless it exceeds ``part_bytes``. Then it
-    comes in parts of whole turns, made by different tasks, that join up by ``first_turn``.
+    Gives ``conv_id``, ``first_turn`` (from 0), ``n_turns``, the ``text`` and its ``loss_spans``
+    (code points from 0, end excluded). A conversation is one row unless it exceeds ``part_bytes``.
+    Then it comes in parts of whole turns, made by different tasks, that join up by ``first_turn``.
 
     A null role or text is empty, and long texts stay whole. Null turn numbers come last, ties go by
-    role and then text, and a repeated row is rendered each time. Rows without a ``conv_id`` are left
-    out, other columns are ignored, and an empty table gives no rows.
+    role and then text, and a repeated row is rendered each time. Rows without a ``conv_id`` are
+    left out, other columns are ignored, and an empty table gives no rows.
     """
     rows = (
         turns.select(F.col("conv_id").cast("long"), "turn", "role", "text")
@@ -111,7 +111,8 @@ def format_conversations(
     placed = in_order(rows, ["conv_id"], order, ["bytes"], ["role"], _TURN_WEIGHT)
     part = F.floor((F.col("running_bytes") - F.col("bytes")) / part_bytes).alias("part")
     message = F.struct("position", "group_rows", "previous_role", "role", "text")
-    parts = placed.groupBy("conv_id", part).agg(F.sort_array(F.collect_list(message)).alias("turns"))
+    in_turn = F.sort_array(F.collect_list(message)).alias("turns")
+    parts = placed.groupBy("conv_id", part).agg(in_turn)
 
     def render(records: Iterator[dict]) -> Iterator[tuple]:
         compiled = template.compiled()

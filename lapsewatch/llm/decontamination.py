@@ -4,10 +4,10 @@ A window of about an item's size slides over every document, a word at a time. I
 up among the items' fingerprints, and each hit is verified by the exact weighted Jaccard similarity
 of the shingles. The corpus is only scanned, never shuffled.
 
-Item lengths are rounded down to a ladder of window sizes, by less than a fifth, and an item is filed
-under each of its own windows of that size. So the cost follows the number of rungs and not of
-lengths, and a copy that differs only in case, punctuation or spacing is always found, at distance 0.
-An edited copy is found if one of its windows lies within the radius, which SimHash makes likely.
+Item lengths are rounded down to a ladder of window sizes, by less than a fifth, and an item is
+filed under each of its own windows of that size. So the cost follows the number of rungs and not of
+lengths, and a copy that differs only in case, punctuation or spacing is always found, at distance
+0. An edited copy is found if one of its windows lies within the radius, which SimHash makes likely.
 """
 
 from __future__ import annotations
@@ -40,6 +40,8 @@ _ASCII_SPACING = bytes(value if value > 127 or chr(value).isalnum() else 32 for
 # A shingle's weight is its length in these units: long words are rare and prove more than "of the".
 _BYTES_PER_WEIGHT = 8
 _WINDOWS_AT_ONCE = 2**15
+# The negated similarity and the distance that no passage can beat.
+_EXACT_COPY = -1, 0
 
 
 def find_benchmark_passages(
@@ -52,10 +54,10 @@ def find_benchmark_passages(
 ) -> DataFrame:
     """One row for each document and benchmark item that it holds, with its best passage.
 
-    The columns are ``doc_id``, ``item_id``, ``similarity``, the Hamming ``distance`` that led there,
-    and the passage's ``first_word`` and ``end_word`` (from 0, end excluded). Words are runs of
-    letters and digits, compared without case. The benchmark goes to the executors ``index_bytes``
-    of text at a time, and the corpus is scanned once for each such part.
+    The columns are ``doc_id``, ``item_id``, ``similarity``, the Hamming ``distance`` that led
+    there, and the passage's ``first_word`` and ``end_word`` (from 0, end excluded). Words are runs
+    of letters and digits, compared without case. The benchmark goes to the executors
+    ``index_bytes`` of text at a time, and the corpus is scanned once for each such part.
 
     A null text, or one shorter than a shingle, matches nothing on either side. Long texts are read
     whole. Of equally similar passages the nearest, then the first, is given. Repeated documents are
@@ -107,7 +109,8 @@ class _Shingles:
     def of(cls, texts: Sequence[str | None], length: int) -> _Shingles:
         words = Words.of([_normalized(text) for text in texts])
         letters = arrays.bounds_of(words.ends - words.starts + 1)
-        weights = np.clip((letters[length:] - letters[:-length]) // _BYTES_PER_WEIGHT, 1, MAX_WEIGHT)
+        sizes = letters[length:] - letters[:-length]
+        weights = np.clip(sizes // _BYTES_PER_WEIGHT, 1, MAX_WEIGHT)
         starts = words.bounds[:-1]
         ends = np.maximum(starts, words.bounds[1:] - length + 1)
         return cls(arrays.gram_hashes(words.hashes(), length), weights, starts, ends)
@@ -161,32 +164,37 @@ class _Matcher:
                 found.append(rows[base + window + size <= corpus.ends[text]])
             yield from np.unique(np.concatenate(found), axis=0).tolist()
 
-    def _verify(self, corpus: _Shingles, start: int, text: int, item: int) -> tuple[float, int, int]:
-        """The similarity of the item-sized window, trimmed to its first and last common shingle."""
+    def _passages(self, corpus: _Shingles, start: int, text: int, item: int) -> Iterator[tuple]:
+        """The similarity, start and end of the item-sized window, trimmed to its common shingles.
+
+        A hit on an edited copy may lie a few words off, so a wider window is tried as well.
+        """
         first, last = self._shingles.starts[item], self._shingles.ends[item]
-        wanted = self._shingles.weighted(first, last)
-        start, end = max(start, corpus.starts[text]), min(start + last - first, corpus.ends[text])
-        common = [at for at, one in enumerate(corpus.hashes[start:end].tolist(), start) if one in wanted]
-        if not common:
-            return 0.0, start, start
-        found = corpus.weighted(common[0], common[-1] + 1)
-        shared = sum(weight for shingle, weight in found.items() if shingle in wanted)
-        return shared / sum((wanted | found).values()), common[0], common[-1] + self.shingle_words
+        wanted, origin = self._shingles.weighted(first, last), corpus.starts[text]
+        for slack in (0, (last - first) // 4):
+            low = max(start - slack, origin)
+            window = corpus.hashes[low : min(start + last - first + slack, corpus.ends[text])]
+            if common := [at for at, one in enumerate(window.tolist(), low) if one in wanted]:
+                found = corpus.weighted(common[0], common[-1] + 1)
+                shared = sum(weight for shingle, weight in found.items() if shingle in wanted)
+                similarity = shared / sum((wanted | found).values())
+                yield similarity, common[0] - origin, common[-1] + self.shingle_words - origin
 
     def matches(self, batch: pa.RecordBatch) -> dict:
         """The best verified passage for each document of a batch and each item."""
         corpus = _Shingles.of(batch["text"].to_pylist(), self.shingle_words)
         best: dict[tuple[int, int], tuple] = {}
         for distance, start, text, item in self._candidates(corpus):
-            so_far = best.get((text, item), (0,))
-            if so_far[:2] != (-1, 0):
-                similarity, *passage = self._verify(corpus, start, text, item)
-                if similarity >= self.min_similarity and similarity > 0:
-                    best[text, item] = min(so_far, (-similarity, distance, *passage))
+            if best.get((text, item), ())[:2] == _EXACT_COPY:
+                continue
+            for similarity, *words in self._passages(corpus, start, text, item):
+                if similarity >= self.min_similarity:
+                    standing = -similarity, distance, *words
+                    best[text, item] = min(standing, best.get((text, item), standing))
         doc_ids = batch["doc_id"].to_pylist()
         rows = [
-            (doc_ids[text], self.items[item][0], -negated, distance, *(passage - corpus.starts[text]))
-            for (text, item), (negated, distance, *passage) in best.items()
+            (doc_ids[text], self.items[item][0], -negated, *rest)
+            for (text, item), (negated, *rest) in best.items()
         ]
         names = "doc_id", "item_id", "similarity", "distance", "first_word", "end_word"
         return {name: [row[place] for row in rows] for place, name in enumerate(names)}

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -108,7 +109,7 @@ def _part(ways: Column, *salt: Column | str) -> Column:
 
 
 def _home_tiles(candidates: DataFrame, tile_weight: int) -> DataFrame:
-    """A tile per least shingle. A crowded one is split in two ways, whose links connect its parts."""
+    """A tile per least shingle. A crowded one is split in two ways, which joins its parts."""
     ways = F.ceil(F.sum("weight") / tile_weight).alias("ways")
     crowded = candidates.groupBy("home").agg(ways).where("ways > 1")
     splits = F.when(F.col("ways").isNull(), F.lit([0])).otherwise(F.lit([1, 2]))
@@ -246,10 +247,12 @@ class _Join:
             "shingles": shared.tobytes(),
         }
 
+    def _counts(self, point: bytes) -> np.ndarray:
+        return np.frombuffer(point, f"<u{len(point) // self.hash_groups}")
+
     def _survivors(self, members: list[dict], labels: np.ndarray) -> Iterator[tuple]:
         """Each probe with the members of other groups that the tree cannot rule out."""
-        encoded = [member["point"] for member in members]
-        points = np.stack([np.frombuffer(one, f"<u{len(one) // self.hash_groups}") for one in encoded])
+        points = np.stack([self._counts(member["point"]) for member in members])
         sizes = np.array([member["n_shingles"] for member in members])
         tree = CountTree(points, sizes)
         for probe, member in enumerate(members):
@@ -265,8 +268,8 @@ class _Join:
         for probe, partners in self._survivors(members, labels):
             survives[partners] = True
             survives[probe] |= len(partners) > 0
-        for number in np.flatnonzero(survives):
-            yield tuple(members[number][name] for name in ("tile", "doc_id", "component_id", "probes"))
+        for member in compress(members, survives):
+            yield member["tile"], member["doc_id"], member["component_id"], member["probes"]
 
     def link(self, tile: Iterator[dict]) -> Iterator[tuple[int, int]]:
         """Verify a tile's surviving pairs, and link each group to the least one that it joins."""
@@ -275,8 +278,8 @@ class _Join:
         labels = before.copy()
         for probe, partners in self._survivors(members, labels):
             for partner in partners:
-                if labels[probe] != labels[partner] and self._similar(members[probe], members[partner]):
-                    least, other = sorted(labels[[probe, partner]])
+                least, other = sorted((labels[probe], labels[partner]))
+                if least != other and self._similar(members[probe], members[partner]):
                     labels[labels == other] = least
         return zip(before[before != labels].tolist(), labels[before != labels].tolist())
 

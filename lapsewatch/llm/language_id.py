@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 
 from lapsewatch.llm import arrays
 from lapsewatch.llm.scripts import SCRIPTS, ScriptWords
-from lapsewatch.llm.tasks import BATCH_BYTES, identified_texts, map_batches, map_groups, with_carried
+from lapsewatch.llm.tasks import (
+    BATCH_BYTES,
+    columns_of,
+    identified_texts,
+    map_batches,
+    map_groups,
+    with_carried,
+)
 from lapsewatch.workspace import small_table
 
 UNDETERMINED = "und"
@@ -95,7 +102,7 @@ def fit_language_model(labelled: DataFrame, sample_bytes: int = 4 * 2**20) -> La
     is_drawn = (F.col("draw") / 2.0**64 + 0.5) * F.col("bytes") < sample_bytes
     sample = rows.join(F.broadcast(totals), "lang").where(is_drawn | F.expr("draw = first_draw"))
     schema = "lang string, grams binary, letters binary"
-    counted = sorted(map_groups(sample.select("lang", "text"), ["lang"], [], _count, schema).collect())
+    counted = sorted(map_groups(sample, ["lang"], [], _count, schema).collect())
 
     def shares(name: str, size: int) -> np.ndarray:
         counts = np.array([np.frombuffer(row[name]) for row in counted]).reshape(-1, size).T
@@ -171,7 +178,7 @@ def identify_languages(
         known = shared.value
         readable = batch["text"].fill_null("").to_pylist() if known.languages else [""] * len(batch)
         found = _label_texts(known, ScriptWords.of(readable), switch_penalty)
-        return dict(zip(batch.column_names, batch.columns)) | found
+        return columns_of(batch) | found
 
     # Every character is scored for every language, so more languages mean smaller batches.
     batch_bytes = BATCH_BYTES * 8 // max(8, len(model.languages))

@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,7 @@ from lapsewatch.policy import SEED
 _PAGE_VALUES = 2**18
 _PAGES = (
     "dimensions int, page_key bigint, vec_ids array<bigint>, centre array<double>, "
-    "words array<bigint>, ones array<int>, scale array<double>, error array<double>, "
-    "vectors array<{element}>"
+    "words array<bigint>, ones array<int>, scale array<double>, error array<double>"
 )
 _FOUND = "query_id bigint, vec_id bigint, score double"
 # Covers the rounding of an estimate that has no other error, as for a page of equal vectors.
@@ -61,11 +61,11 @@ def _matrix(values: np.ndarray, dimensions: int) -> tuple[np.ndarray, np.ndarray
 def build_index(embeddings: DataFrame, min_bits: int = 256, seed: int = SEED) -> VectorIndex:
     """Code every usable row of (``vec_id``, ``embedding``), in one pass and without any training.
 
-    A code has a bit per dimension, or ``min_bits`` if that is more. Rows without an id take no part,
-    nor do vectors that are null, empty, zero or hold a null or non-finite component.
+    A code has a bit per dimension, or ``min_bits`` if that is more. Rows without an id take no
+    part, nor do vectors that are null, empty, zero or hold a null or non-finite component.
     """
     share_library(embeddings.sparkSession)
-    schema = _PAGES.format(element=embeddings.schema["embedding"].dataType.elementType.simpleString())
+    schema = f"{_PAGES}, vectors {embeddings.schema['embedding'].dataType.simpleString()}"
     layout = arrow_layout(schema)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,7 +77,8 @@ def build_index(embeddings: DataFrame, min_bits: int = 256, seed: int = SEED) ->
                     page = _page(rows.slice(start, size), rotation(dimensions, min_bits, seed))
                     yield pa.RecordBatch.from_pylist([page], layout)
 
-    return VectorIndex(stored(_usable(embeddings).mapInArrow(encode, schema), "codes"), min_bits, seed)
+    pages = stored(_usable(embeddings).mapInArrow(encode, schema), "codes")
+    return VectorIndex(pages, min_bits, seed)
 
 
 def _page(rows: pa.RecordBatch, rotate: np.ndarray) -> dict:
@@ -142,6 +143,13 @@ def nearest_neighbours(
     )
 
 
+class _Query(NamedTuple):
+    query_id: int
+    vector: np.ndarray
+    norm: float
+    code: QueryCode
+
+
 @dataclass(frozen=True)
 class _Page:
     ids: np.ndarray
@@ -178,20 +186,22 @@ class _TileSearch:
         dimensions, query_ids = queries["dimensions"][0].as_py(), queries["vec_id"].to_numpy()
         vectors, norms = _matrix(pc.list_flatten(queries["embedding"]).to_numpy(), dimensions)
         rotate = rotation(dimensions, self.min_bits, self.seed)
-        codes = [QueryCode.of(vector @ rotate / norm) for vector, norm in zip(vectors, norms)]
+        asking = [
+            _Query(query_id, vector, norm, QueryCode.of(vector @ rotate / norm))
+            for query_id, vector, norm in zip(query_ids, vectors, norms)
+        ]
         best = [(np.empty(0, np.int64), np.empty(0))] * len(queries)
         for number in range(len(pages)):
             page = _Page.read(pages, number)
-            best = [self._improve(page, *one) for one in zip(best, query_ids, vectors, norms, codes)]
+            best = [self._improve(page, so_far, query) for so_far, query in zip(best, asking)]
         ids, scores = zip(*best)
-        asking = np.repeat(query_ids, [len(found) for found in ids])
-        return pa.table([asking, np.concatenate(ids), np.concatenate(scores)], schema=self.layout)
+        askers = np.repeat(query_ids, [len(found) for found in ids])
+        return pa.table([askers, np.concatenate(ids), np.concatenate(scores)], schema=self.layout)
 
-    def _improve(
-        self, page: _Page, best: tuple, query_id: int, query: np.ndarray, norm: float, code: QueryCode
-    ) -> tuple[np.ndarray, np.ndarray]:
+    def _improve(self, page: _Page, best: tuple, asking: _Query) -> tuple[np.ndarray, np.ndarray]:
         """A query's best ids and scores, after reranking what the bounds cannot rule out."""
         ids, scores = best
+        query_id, query, norm, code = asking
         estimate = page.centre @ query / norm + page.codes.inner_products(code)
         margin = self.deviations * page.codes.error + _ROUNDING
         others = page.ids != query_id

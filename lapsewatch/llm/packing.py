@@ -44,9 +44,9 @@ def pack_along_curve(
 ) -> DataFrame:
     """Cut the tokenized documents, each followed by ``end_id``, into pieces of sequences.
 
-    A piece has its ``doc_id``, its ``start`` and ``length`` among the document's ``doc_tokens``, its
-    ``ids`` as little-endian 32-bit numbers, its ``sequence_id`` (from 0) and ``offset`` there, and
-    the document's ``curve_key``. Only the submitting machine reads ``tokenizer_file``.
+    A piece has its ``doc_id``, its ``start`` and ``length`` among the document's ``doc_tokens``,
+    its ``ids`` as little-endian 32-bit numbers, its ``sequence_id`` (from 0) and ``offset`` there,
+    and the document's ``curve_key``. Only the submitting machine reads ``tokenizer_file``.
 
     A null text counts as empty and gives the end id alone. A long text runs over many sequences.
     Ties on the curve go by ``doc_id``, and a repeated row is packed each time. Rows without an id

@@ -5,14 +5,13 @@ the new capacities says how many bytes each shard hands to which other. Files th
 their shard keeps stay where they are. The rows of the others are grouped into blocks, the blocks
 are dealt out to follow the flow, and only those files are written anew. No old file is changed.
 
-Planning holds one entry per file, some hundred per shard and one number per pair of shards. It suits
-up to a few thousand shards, whatever their size.
+Planning holds one entry per file, some hundred per shard and one number per pair of shards. It
+suits up to a few thousand shards, whatever their size.
 """
 
 from __future__ import annotations
 
 import heapq
-import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Sequence
@@ -136,7 +135,8 @@ def reshard(
     kept, affected, flow = _keep_whole_files(old.files, flow)
     if affected:
         rows = ShardSet(old.schema, affected).read(spark)
-        rows, block_sizes = _in_blocks(rows, flow.sum(axis=1), sizes.sum() / len(capacities))
+        rows = _in_blocks(rows, flow.sum(axis=1), sizes.sum() / len(capacities))
+        block_sizes = rows.groupBy(*_BLOCK).sum("size").collect()
         kept += _rewrite(rows, _deal_blocks(block_sizes, flow), f"{folder}/rows", file_bytes)
     manifest = {"schema": old.schema.jsonValue(), "files": kept}
     files.write_note(spark, f"{folder}/{_MANIFEST}", manifest)
@@ -159,25 +159,22 @@ def _by_shard(values: np.ndarray, shard: str) -> Column:
     return F.lit(values)[F.col(shard)]
 
 
-def _in_blocks(rows: DataFrame, sizes: np.ndarray, shard_bytes: float) -> tuple[DataFrame, list]:
-    """Add ``block`` by text and, in oversized blocks, ``part`` by id; and give all their sizes."""
+def _in_blocks(rows: DataFrame, sizes: np.ndarray, shard_bytes: float) -> DataFrame:
+    """Add ``block`` by text, and ``part`` by row where the copies of a text fill half a shard."""
     block_bytes = shard_bytes / _BLOCKS_PER_SHARD
+    rows = rows.withColumn("content", F.xxhash64("document.text"))
+    oversized = (
+        rows.groupBy("shard", "content")
+        .agg(F.ceil(F.sum("size") / block_bytes).alias("parts"))
+        .where(F.col("parts") > _BLOCKS_PER_SHARD // 2)
+    )
     ways = _by_shard(np.ceil(sizes / block_bytes).astype(np.int64), "shard")
-    rows = rows.withColumns(
-        {"block": F.pmod(F.xxhash64("document.text"), ways), "part": F.lit(0).cast("long")}
+    return look_up(rows, oversized, ["shard", "content"], "slot", "left").withColumns(
+        {
+            "block": F.pmod("content", ways),
+            "part": F.pmod(F.xxhash64("slot"), F.coalesce("parts", F.lit(1))),
+        }
     )
-    measured = rows.groupBy(*_BLOCK).sum("size").collect()
-    oversized = [
-        (shard, block, math.ceil(size / block_bytes))
-        for shard, block, _, size in measured
-        if size > shard_bytes / 2
-    ]
-    if not oversized:
-        return rows, measured
-    parts = small_table(rows.sparkSession, oversized, "shard int, block bigint, parts bigint")
-    part = F.pmod(F.xxhash64("document.doc_id", "slot"), F.coalesce("parts", F.lit(1)))
-    rows = look_up(rows, parts, ["shard", "block"], "slot", "left").withColumn("part", part)
-    return rows, rows.groupBy(*_BLOCK).sum("size").collect()
 
 
 def _deal_blocks(block_sizes: Sequence[tuple], flow: np.ndarray) -> list[tuple]:

@@ -67,8 +67,8 @@ class ScriptWords:
     """The runs of letters and marks of one script in a batch of texts, in lower case.
 
     Word ``i`` lies at characters ``starts[i]`` to ``ends[i]`` of its text and is the distinct word
-    ``kinds[i]``; ``bounds`` delimits the texts in words. The distinct words are ``characters`` cut at
-    ``character_bounds``, and each has a script number and a count of letters.
+    ``kinds[i]``; ``bounds`` delimits the texts in words. The distinct words are ``characters`` cut
+    at ``character_bounds``, and each has a script number and a count of letters.
     """
 
     starts: np.ndarray

@@ -15,7 +15,9 @@ _SLICE = 2048
 _BLOCKS, _BLOCK_VALUES = 4, 2**16
 
 
-def window_fingerprints(hashes: np.ndarray, weights: np.ndarray, sizes: Sequence[int]) -> np.ndarray:
+def window_fingerprints(
+    hashes: np.ndarray, weights: np.ndarray, sizes: Sequence[int]
+) -> np.ndarray:
     """For each size and start, the SimHash of that many weighted hashes; 0 where they run out.
 
     A bit is set if the hashes that have it outweigh the others. Running sums per bit serve all
@@ -60,7 +62,7 @@ class HammingIndex:
             self._tables.append((counts > 0, starts, counts, filed))
 
     def search(self, probes: np.ndarray) -> np.ndarray:
-        """Rows of (distance, probe number, fingerprint number), once per block that finds a pair."""
+        """Rows of (distance, probe number, fingerprint number), once per matching block."""
         found = []
         for block, (is_used, starts, counts, filed) in zip(_blocks_of(probes), self._tables):
             hits = np.flatnonzero(is_used.take(block))

@@ -62,7 +62,8 @@ def remove_repeated_passages(
         raise ValueError("an anchor needs at least one word and must fit into a window")
     texts = identified_texts(documents, keep)
     corpus = Blocks.of(texts)
-    job = _SeedAndExtend(window_words, anchor_words, min(hot_anchor, blocks.MAX_COUNT), corpus.count)
+    hot = min(hot_anchor, blocks.MAX_COUNT)
+    job = _SeedAndExtend(window_words, anchor_words, hot, corpus.count)
     anchor_counts = corpus.count_keys(job.anchor_hashes)
     seeds = corpus.visit(anchor_counts, job.shared_seeds, _SEEDS)
     repeats = blocks.per_bucket(seeds, job.extend, _REPEATS)
@@ -112,7 +113,7 @@ class _SeedAndExtend:
         )
 
     def shared_seeds(self, block: pa.Table, anchor_counts: pa.Table) -> dict:
-        """The passages around shared anchors. Of equal ones, only the earliest document's travels."""
+        """The passages around shared anchors. Of equal ones, only the earliest travels."""
         words = Words.of(utf8(block["text"]))
         keys, at, start, last = self._shared_anchors(words, anchor_counts)
         end = last + self.window

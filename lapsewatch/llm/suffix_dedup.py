@@ -1,8 +1,9 @@
 """Removing every copy of long repeated byte strings, by a distributed merge sort of suffixes.
 
-1. *Sample.* The suffix array is sparse. Each string of the minimum length picks, by its content, one
-   suffix that starts in its first half, so equal strings pick suffixes with the same *head*: the
-   first half-length of bytes. Suffixes whose head occurs once can match nothing and are set aside.
+1. *Sample.* The suffix array is sparse. Each string of the minimum length picks, by its content,
+   one suffix that starts in its first half, so equal strings pick suffixes with the same *head*:
+   the first half-length of bytes. Suffixes whose head occurs once can match nothing and are set
+   aside.
 2. *Sort and exchange.* Each block sorts its suffixes into one front-coded run per bucket. The head
    decides the bucket, as only the order among suffixes that may match matters.
 3. *Merge.* A loser tree merges a bucket's runs, and yields their common prefixes as it goes.

@@ -135,7 +135,7 @@ def write_table(rows: DataFrame, path: str, *partition_by: str) -> None:
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute the rows once into the shared folder. Unlike a checkpoint, columns read separately."""
+    """Compute the rows once into the shared folder. Columns can then be read apart."""
     path = new_folder(rows.sparkSession, purpose)
     write_table(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -54,7 +54,7 @@ _OPERATIONS: dict[str, Callable] = {
 
 
 def fold_constants(node: Node, constants: Mapping[str, object]) -> Node:
-    """Work out all that does not depend on a conversation, and drop branches that cannot be taken."""
+    """Work out all that does not depend on a conversation, and drop dead branches."""
     if node.kind == "for":
         constants = {name: constants[name] for name in constants.keys() - {node.value, "loop"}}
     children = tuple(fold_constants(child, constants) for child in node.children)

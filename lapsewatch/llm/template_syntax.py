@@ -1,10 +1,10 @@
 """The syntax of chat templates: a small, sandboxed part of the Jinja language.
 
 Tags are ``{{ value }}``, ``{% if %}`` with ``elif`` and ``else``, ``{% for name in messages %}``,
-``{% generation %}`` and ``{# comments #}``. A ``-`` inside a tag's bracket strips the white space on
-that side. Values are built from strings, whole numbers, ``true``, ``false``, ``none``, lists, names,
-``a.b``, ``a[b]``, ``a | filter``, ``% + - ~``, comparisons, ``in``, ``not``, ``and``, ``or`` and
-``a if b else c``. There are no calls, assignments or other loops.
+``{% generation %}`` and ``{# comments #}``. A ``-`` inside a tag's bracket strips the white space
+on that side. Values are built from strings, whole numbers, ``true``, ``false``, ``none``, lists,
+names, ``a.b``, ``a[b]``, ``a | filter``, ``% + - ~``, comparisons, ``in``, ``not``, ``and``, ``or``
+and ``a if b else c``. There are no calls, assignments or other loops.
 """
 
 from __future__ import annotations
@@ -16,13 +16,21 @@ from dataclasses import dataclass
 
 _STRING = r"""(?:'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*")"""
 _TAG = re.compile(
-    rf"\{{(?:#.*?#|(?P<kind>[{{%])(?P<left>-?)(?P<code>(?:{_STRING}|[^'\"])*?)(?P<right>-?)[}}%])\}}",
+    rf"\{{(?:#.*?#|(?P<kind>[{{%])(?P<left>-?)"
+    rf"(?P<code>(?:{_STRING}|[^'\"])*?)(?P<right>-?)[}}%])\}}",
     re.DOTALL,
 )
 _TOKEN = re.compile(rf"{_STRING}|\w+|[=!<>]=|\S", re.DOTALL)
 _LITERALS = {"true": True, "false": False, "none": None}
 # Operators from the loosest to the tightest binding.
-_LEVELS = (("or",), ("and",), ("not",), ("==", "!=", "<", "<=", ">", ">=", "in"), ("~", "+", "-"), ("%",))
+_LEVELS = (
+    ("or",),
+    ("and",),
+    ("not",),
+    ("==", "!=", "<", "<=", ">", ">=", "in"),
+    ("~", "+", "-"),
+    ("%",),
+)
 
 
 class TemplateError(ValueError):

@@ -1,8 +1,8 @@
 """Web archives that are read through their index.
 
-Writing gives ``.warc.gz`` files and a Parquet index with each record's file, offset, length, URL and
-digest. To read, filter the index like any table. The selected byte ranges are sorted and coalesced,
-so a few records cost a few requests, and all records cost one sequential pass.
+Writing gives ``.warc.gz`` files and a Parquet index with each record's file, offset, length, URL
+and digest. To read, filter the index like any table. The selected byte ranges are sorted and
+coalesced, so a few records cost a few requests, and all records cost one sequential pass.
 
 Executors open the archives with PyArrow, so the folder must be on a file system that it supports,
 such as HDFS, S3, GCS or a shared mount. Every task attempt writes files under names of its own, and
@@ -49,8 +49,8 @@ def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
         .agg(F.max("page_id").alias("original"), F.count("content").alias("copies"))
         .where("copies > 1")
     )
-    refers_to = F.nullif("original", "page_id").alias("refers_to")
-    return look_up(keyed, repeated, ["content"], "page_id", "left").select(*pages.columns, refers_to)
+    matched = look_up(keyed, repeated, ["content"], "page_id", "left")
+    return matched.select(*pages.columns, F.nullif("original", "page_id").alias("refers_to"))
 
 
 def write_archives(
@@ -154,7 +154,7 @@ def read_records(
 
 
 def restore_pages(selected: DataFrame, folder: str) -> DataFrame:
-    """``page_id``, ``url`` and ``html`` of the selected index rows. Each payload is fetched once."""
+    """``page_id``, ``url`` and ``html`` of the selected index rows, fetching each payload once."""
     keys = ["holder", "payload_digest"]
     holder = F.coalesce("refers_to", "page_id")
     wanted = selected.withColumn("holder", holder)

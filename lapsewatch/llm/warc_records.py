@@ -16,7 +16,7 @@ _BLANK_LINE = b"\r\n\r\n"
 
 @dataclass(frozen=True)
 class Record:
-    """A page's record. A revisit has no payload, but still states that payload's size and digest."""
+    """A page's record. A revisit has no payload, but still states its size and digest."""
 
     page_id: int
     url: str
@@ -56,8 +56,8 @@ def _split_head(content: bytes) -> tuple[dict[str, str], bytes]:
 
 def encode_record(record: Record, date: str) -> bytes:
     """The bytes to append to a ``.warc.gz`` file."""
-    http_fields = {"Content-Type": "text/html; charset=utf-8", "Content-Length": record.payload_bytes}
-    block = _head("HTTP/1.1 200 OK", http_fields) + (record.payload or b"")
+    http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": record.payload_bytes}
+    block = _head("HTTP/1.1 200 OK", http) + (record.payload or b"")
     fields = {
         "WARC-Type": record.record_type,
         "WARC-Record-ID": _record_id(record.page_id),

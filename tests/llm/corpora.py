@@ -33,7 +33,8 @@ def with_clashing_columns(rows):
 
 def documents_of(spark, rows):
     """A table of (doc_id, text) in three partitions, with extra columns whose names clash."""
-    return with_clashing_columns(small_table(spark, rows, "doc_id bigint, text string")).repartition(3)
+    table = small_table(spark, rows, "doc_id bigint, text string")
+    return with_clashing_columns(table).repartition(3)
 
 
 def stored_rows(data_dir, name, *columns):

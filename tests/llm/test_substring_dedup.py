@@ -39,7 +39,9 @@ def test_equals_brute_force(spark, rows, hot_anchor):
 @pytest.mark.parametrize("window, anchor", [(1, 1), (5, 5), (30, 2)])
 def test_other_lengths(spark, window, anchor):
     rows = patchwork(3, 80)
-    assert cleaned(spark, rows, window_words=window, anchor_words=anchor) == brute_force(rows, window)
+    assert cleaned(spark, rows, window_words=window, anchor_words=anchor) == brute_force(
+        rows, window
+    )
 
 
 def test_keeps_layout_nulls_and_carried_columns(spark):
