@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences, with the operators of ``lapsewatch.llm``.
 
-Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder. Its result
-is written as Parquet to the shared folder and read again by the next stage. All but the last return
-the columns that they were given, whatever those are named. Rows without a ``doc_id`` go in every
-stage, texts are read whole, and an empty table gives an empty one.
+Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder. Its
+result is written as Parquet to the shared folder and read again by the next stage. All but the last
+return the columns that they were given, whatever those are named. Rows without a ``doc_id`` go in
+every stage, texts are read whole, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ MIN_LANGUAGE_SCORE = 0.3
 
 
 def _filtered(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """``doc_id`` and the whole row as ``carried``, for ids in ('semi') or not in ('anti') a table."""
+    """``doc_id`` and the whole row as ``carried``, after a 'semi' or 'anti' join with ``ids``."""
     rows = identified_texts(docs, docs.columns).drop("text")
     return look_up(rows, ids.select("doc_id").distinct(), ["doc_id"], "doc_id", how)
 
@@ -61,7 +61,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages of 13 words or more that a smaller id holds, and bring ``n_chars`` up to date.
+    """Cut out passages of 13 words or more that a smaller id holds, and update ``n_chars``.
 
     A document that loses all its words goes. Null texts stay, and so do rows repeated under one id.
     """
