@@ -192,13 +192,6 @@ def cohort_retention(customers: DataFrame, bookings: DataFrame) -> DataFrame:
     )
 
 
-def _silences(customers: DataFrame, days: DataFrame, as_of: datetime) -> DataFrame:
-    """To one row per customer and ``day``, add ``next_day``: when they booked again, if ever."""
-    next_day = F.lead("day").over(Window.partitionBy(KEY).orderBy("day"))
-    past = days.where(F.col("day") < as_of.date())
-    return only_known(past, customers).withColumn("next_day", next_day)
-
-
 def return_curve(customers: DataFrame, bookings: DataFrame, as_of: datetime) -> DataFrame:
     """The share of silences that have ended in a booking after each number of days.
 
@@ -209,7 +202,8 @@ def return_curve(customers: DataFrame, bookings: DataFrame, as_of: datetime) ->
     days = customer_bookings(bookings, "booking_date").select(KEY, day).distinct()
     length = F.datediff(F.coalesce("next_day", F.lit(as_of.date())), "day").alias("idle_days")
     by_length = (
-        _silences(customers, days, as_of)
+        only_known(days.where(F.col("day") < as_of.date()), customers)
+        .withColumn("next_day", F.lead("day").over(Window.partitionBy(KEY).orderBy("day")))
         .groupBy(length)
         .agg(F.count("*").alias("silences"), F.count("next_day").alias("returned"))
     )
@@ -226,18 +220,26 @@ def lapse_after_status(
 ) -> DataFrame:
     """How often customers lapse after a booking day, by the status of that day's last booking.
 
-    Days too recent for ``idle_days`` to have passed are left out, even if a booking followed.
+    As in the churn rule, a silence is measured in whole 24-hour days from that booking to the next.
+    Bookings too recent for ``idle_days`` to have passed are left out, even if another followed.
     """
     last_status = F.max_by("booking_status", F.struct("booking_date", "seq"))
     days = (
         customer_bookings(bookings, "seq", "booking_date", "booking_status")
+        .where(F.col("booking_date") < moment(as_of))
         .groupBy(KEY, F.col("booking_date").cast("date").alias("day"))
-        .agg(segment_name(last_status).alias("booking_status"))
+        .agg(
+            segment_name(last_status).alias("booking_status"),
+            F.min("booking_date").alias("earliest"),
+            F.max("booking_date").alias("latest"),
+        )
     )
-    lapsed = 1 - flag(F.datediff("next_day", "day") <= idle_days)
+    following = F.lead("earliest").over(Window.partitionBy(KEY).orderBy("day"))
+    lapsed = 1 - flag(elapsed_days(F.col("latest"), F.col("following")) <= idle_days)
     return (
-        _silences(customers, days, as_of)
-        .where(F.datediff(F.lit(as_of.date()), "day") > idle_days)
+        only_known(days, customers)
+        .withColumn("following", following)
+        .where(elapsed_days(F.col("latest"), moment(as_of)) > idle_days)
         .groupBy("booking_status")
         .agg(
             F.count("*").alias("booking_days"),

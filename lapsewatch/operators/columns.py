@@ -20,13 +20,16 @@ def drop_columns(table: DataFrame, names: Iterable[str]) -> DataFrame:
     return table.drop(*names)
 
 
-def rename_columns(table: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Rename by exact spelling, so that names differing only in case stay apart."""
-    names = [mapping.get(name, name) for name in table.columns]
+def _without_clashes(names: list[str]) -> list[str]:
     clashes = sorted(name for name, count in Counter(map(str.lower, names)).items() if count > 1)
     if clashes:
         raise SchemaError(f"several columns would be called {', '.join(clashes)}")
-    return table.toDF(*names)
+    return names
+
+
+def rename_columns(table: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
+    """Rename by exact spelling, so that names differing only in case stay apart."""
+    return table.toDF(*_without_clashes([mapping.get(name, name) for name in table.columns]))
 
 
 def plain_name(heading: str) -> str:
@@ -34,18 +37,23 @@ def plain_name(heading: str) -> str:
     return _HEADINGS.get(heading) or re.sub(r"\W+", "_", heading.lower()).rstrip("_")
 
 
-def with_plain_names(table: DataFrame) -> DataFrame:
-    """Give every column its plain name.
+def plain_names(headings: Sequence[str]) -> list[str]:
+    """The plain names of a table's headings; an empty heading is named by its place.
 
     A labelled sheet holds both the hand-kept ``last_booking_date`` and the computed
     ``Last_Booking_Date``; the former then becomes ``profile_last_booking_date``.
     """
-    mapping = {name: plain_name(name) for name in table.columns}
+    mapping = {name: plain_name(name) for name in headings}
     if {"last_booking_date", "Last_Booking_Date"} <= mapping.keys():
         mapping["last_booking_date"] = "profile_last_booking_date"
     if {"feedback_score", "Feedback_Score"} <= mapping.keys():
         mapping["Feedback_Score"] = "copied_feedback_score"
-    return rename_columns(table, mapping)
+    return _without_clashes([mapping[name] or f"_c{place}" for place, name in enumerate(headings)])
+
+
+def with_plain_names(table: DataFrame) -> DataFrame:
+    """Give every column its plain name."""
+    return table.toDF(*plain_names(table.columns))
 
 
 def select_features(

@@ -111,11 +111,16 @@ def merge_features(base: DataFrame, *others: DataFrame) -> DataFrame:
     return reduce(lambda merged, other: merged.join(other, KEY, "left"), others, base)
 
 
+def customer_attributes(customers: DataFrame, names: Sequence[str] = ATTRIBUTES) -> DataFrame:
+    """The ``first_rows`` as models read them, with null in place of NaN and infinities."""
+    return map_floats(first_rows(customers, names), finite)
+
+
 def attach_attributes(
     features: DataFrame, customers: DataFrame, names: Sequence[str] = ATTRIBUTES
 ) -> DataFrame:
     """Add ``seq`` and attributes from each customer's first row; unknown customers drop out."""
-    return features.join(map_floats(first_rows(customers, names), finite), KEY)
+    return features.join(customer_attributes(customers, names), KEY)
 
 
 def attach_labels(

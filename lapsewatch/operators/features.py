@@ -23,8 +23,8 @@ from lapsewatch.operators.customers import (
     customer_bookings,
     merge_features,
 )
-from lapsewatch.operators.ordering import in_order
-from lapsewatch.operators.trends import split_history, trend_inputs
+from lapsewatch.operators.ordering import aggregate_in_order
+from lapsewatch.operators.trends import summarise_history, trend_inputs
 from lapsewatch.policy import HIGH_VALUE_SPEND, STATUS_COLUMNS
 from lapsewatch.schema import ATTRIBUTES, BOOKING_INPUTS, KEY, LABEL
 
@@ -94,22 +94,21 @@ def service_usage(history: DataFrame, order: Column) -> DataFrame:
     )
 
 
-def lasting_features(bookings: DataFrame) -> DataFrame:
+def lasting_features(bookings: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The booking inputs that only new bookings can change, with ``last_booking_date``."""
-    return (
-        split_history(bookings, *_MEASURED)
-        .groupBy(KEY)
-        .agg(
-            F.max("booking_date").alias("last_booking_date"),
-            aggregates.avg_booking_gap(),
-            aggregates.total_bookings(),
-            *aggregates.status_counts(["Cancelled"]),
-            aggregates.total_spend("price"),
-            aggregates.avg_spend_per_booking("price"),
-            aggregates.last_spend_amount("price", F.col("position")),
-            aggregates.unique_service_types(),
-            *trend_inputs(),
-        )
+    return summarise_history(
+        bookings,
+        _MEASURED,
+        F.max("booking_date").alias("last_booking_date"),
+        aggregates.avg_booking_gap(),
+        aggregates.total_bookings(),
+        *aggregates.status_counts(["Cancelled"]),
+        aggregates.total_spend("price"),
+        aggregates.avg_spend_per_booking("price"),
+        aggregates.last_spend_amount("price", F.col("position")),
+        aggregates.unique_service_types(),
+        *trend_inputs(),
+        per=per,
     )
 
 
@@ -157,10 +156,9 @@ def booking_summary(
         "booking_status",
     )
     loaded = F.col("seq")
-    totals = (
-        in_order(history, [KEY], [loaded], previous=["booking_date"])
-        .groupBy(KEY)
-        .agg(
+
+    def summarise(ordered: DataFrame) -> DataFrame:
+        return ordered.groupBy(KEY).agg(
             aggregates.total_bookings(),
             *aggregates.booking_date_range(),
             aggregates.days_since_last_booking(as_of),
@@ -171,7 +169,8 @@ def booking_summary(
             aggregates.discount_usage_frequency(),
             *aggregates.status_counts(),
         )
-    )
+
+    totals = aggregate_in_order(history, [KEY], [loaded], ["booking_date"], summarise)
     merged = merge_features(customers, totals, service_usage(history, loaded))
     zero_without_bookings = [
         "total_bookings",

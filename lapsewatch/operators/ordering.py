@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.operators.skew import SAMPLES_PER_SLICE, slice_sample
+from lapsewatch.workspace import materialize
 
 
 def first_per_key(
@@ -62,12 +64,44 @@ def in_order(
         whole = rows.withColumn("_group", F.lit(0))
         return in_order(whole, ["_group"], order, running, previous, row_weight).drop("_group")
 
-    keys = list(keys)
-    place = F.struct(*(column.alias(f"part_{number}") for number, column in enumerate(order)))
-    sliced = _with_slices(rows, keys, place, order[-1], row_weight)
-    if sliced is None:
+    cuts = _cuts(rows, keys, order, row_weight)
+    if cuts is None:
         return _windowed(rows, keys, order, running, previous)
+    return _windowed_in_slices(rows, cuts, keys, order, running, previous)
 
+
+def aggregate_in_order(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    previous: Sequence[str],
+    aggregate: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """``aggregate`` of the rows ``in_order``, for a function that groups them by the same keys.
+
+    Hot groups are set apart and sliced. All others are shuffled once, for window and aggregate
+    both.
+    """
+    cuts = _cuts(rows, keys, order)
+    if cuts is None:
+        return aggregate(_windowed(rows, keys, order, (), previous))
+    hot_keys = F.broadcast(cuts.table.select(*keys))
+    ordinary, hot = (rows.join(hot_keys, list(keys), how) for how in ("anti", "semi"))
+    return aggregate(_windowed(ordinary, keys, order, (), previous)).unionByName(
+        aggregate(_windowed_in_slices(materialize(hot), cuts, keys, order, (), previous))
+    )
+
+
+def _windowed_in_slices(
+    rows: DataFrame,
+    cuts: _Cuts,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    running: Sequence[str],
+    previous: Sequence[str],
+) -> DataFrame:
+    place = _place(order)
+    sliced = _with_slices(rows, cuts, keys, place)
     local = _windowed(sliced, [*keys, "_slice"], order, running, previous)
     carried = _carried_into_slices(sliced, keys, place, running, previous)
     corrected = {
@@ -110,16 +144,27 @@ def _windowed(
     return rows.withColumns(added)
 
 
-def _with_slices(
-    rows: DataFrame, keys: list[str], place: Column, row_id: Column, row_weight: int
-) -> DataFrame | None:
-    """Add ``_slice``: rising with ``place`` in hot groups, null in others. None if none is hot."""
-    sample = slice_sample(rows, [*keys, row_id], row_weight)
+class _Cuts(NamedTuple):
+    """Each hot group's places at which a new slice begins, and the most that any group has."""
+
+    table: DataFrame
+    most: int
+
+
+def _place(order: Sequence[Column]) -> Column:
+    return F.struct(*(column.alias(f"part_{number}") for number, column in enumerate(order)))
+
+
+def _cuts(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], row_weight: int = 1
+) -> _Cuts | None:
+    """Where to cut the hot groups; None if no group is hot."""
+    sample = slice_sample(rows, [*keys, order[-1]], row_weight)
     if sample is None:
         return None
     number = F.row_number().over(Window.partitionBy(*keys).orderBy("_place"))
     cuts = (
-        sample.select(*keys, place.alias("_place"))
+        sample.select(*keys, _place(order).alias("_place"))
         .withColumn("_is_cut", number % SAMPLES_PER_SLICE == 0)
         .where("_is_cut")
         .groupBy(*keys)
@@ -130,12 +175,15 @@ def _with_slices(
     if not found.num_rows:
         return None
     pinned = rows.sparkSession.createDataFrame(found, cuts.schema)
-    most_cuts = pc.max(pc.list_value_length(found["_cuts"])).as_py()
+    return _Cuts(pinned, pc.max(pc.list_value_length(found["_cuts"])).as_py())
+
 
+def _with_slices(rows: DataFrame, cuts: _Cuts, keys: Sequence[str], place: Column) -> DataFrame:
+    """Add ``_slice``: rising with ``place`` in hot groups, null in others."""
     # A binary search for the number of cuts at or before the row, one projection per bit.
-    sliced = rows.join(F.broadcast(pinned), keys, "left")
+    sliced = rows.join(F.broadcast(cuts.table), list(keys), "left")
     sliced = sliced.withColumn("_slice", F.when(F.col("_cuts").isNotNull(), 0))
-    for bit in reversed(range(most_cuts.bit_length())):
+    for bit in reversed(range(cuts.most.bit_length())):
         further = F.col("_slice") + 2**bit
         reached = F.try_element_at("_cuts", further) <= place
         sliced = sliced.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))

@@ -25,15 +25,13 @@ from lapsewatch.schema import KEY, LABEL
 
 def declining_customers(customers: DataFrame, bookings: DataFrame, as_of: datetime) -> DataFrame:
     """The customers who spend less or book less often than they used to, and their idle time."""
-    measured = (
-        trends.split_history(bookings, "price", "booking_date")
-        .groupBy(KEY)
-        .agg(
-            trends.spend_change_rate(),
-            trends.booking_frequency_change(),
-            aggregates.days_since_last_booking(as_of),
-            aggregates.total_spend("price"),
-        )
+    measured = trends.summarise_history(
+        bookings,
+        ["price", "booking_date"],
+        trends.spend_change_rate(),
+        trends.booking_frequency_change(),
+        aggregates.days_since_last_booking(as_of),
+        aggregates.total_spend("price"),
     )
     cheaper, rarer = F.col("spend_change_rate") < 1, F.col("booking_frequency_change") < 1
     decline = F.when(cheaper & rarer, "both").when(cheaper, "spend").otherwise("frequency")

@@ -1,17 +1,19 @@
 """Trends: how the recent half of a customer's history differs from the early half.
 
-``split_history`` marks the halves; the other functions are aggregates over its rows.
+``split_history`` marks the halves, and ``summarise_history`` applies aggregates to such rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.dates import elapsed_days
 from lapsewatch.functions.numbers import exact_mean, flag, guarded_ratio, mean_is_lower
 from lapsewatch.operators.customers import customer_bookings
-from lapsewatch.operators.ordering import in_order
+from lapsewatch.operators.ordering import aggregate_in_order, in_order
 from lapsewatch.policy import MIN_TREND_ROWS
 from lapsewatch.schema import KEY
 
@@ -33,10 +35,28 @@ def service_gaps(history: DataFrame) -> DataFrame:
     return history.withColumn("gap_days", gap).drop("previous_service_date")
 
 
+def _with_halves(ordered: DataFrame) -> DataFrame:
+    is_early = F.col("position") * 2 <= F.col("group_rows")
+    return service_gaps(ordered).withColumn("is_early", is_early)
+
+
 def split_history(bookings: DataFrame, *names: str) -> DataFrame:
     """The ordered history with its gaps and ``is_early``. A middle or only booking is recent."""
-    history = service_gaps(order_history(bookings, *names))
-    return history.withColumn("is_early", F.col("position") * 2 <= F.col("group_rows"))
+    return _with_halves(order_history(bookings, *names))
+
+
+def summarise_history(
+    bookings: DataFrame, names: Sequence[str], *aggregates: Column, per: Sequence[str] = ()
+) -> DataFrame:
+    """Aggregates over each customer's ``split_history``, apart for each value of ``per``."""
+    keys = [KEY, *per]
+    return aggregate_in_order(
+        customer_bookings(bookings, "seq", "service_date", *names, *per),
+        keys,
+        service_order(),
+        ["service_date"],
+        lambda ordered: _with_halves(ordered).groupBy(*keys).agg(*aggregates),
+    )
 
 
 def _halves(value: Column) -> tuple[Column, Column]:

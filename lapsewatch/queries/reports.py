@@ -178,8 +178,10 @@ def return_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _SILENCES = f"""(
-    SELECT *, lead(day) OVER (PARTITION BY user_id ORDER BY day) AS next_day
+    SELECT *, lead(earliest) OVER (PARTITION BY user_id ORDER BY day) AS next_time,
+           next_time::DATE AS next_day
     FROM (SELECT user_id, booking_date::DATE AS day,
+                 min(booking_date) AS earliest, max(booking_date) AS latest,
                  last(booking_status ORDER BY booking_date, seq) AS last_status
           FROM {_SHEET_BOOKINGS} WHERE booking_date < {AS_OF_SQL} GROUP BY ALL))"""
 
@@ -200,9 +202,10 @@ def lapse_after_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LAPSES_BY_STATUS_SQL = f"""
     SELECT coalesce(last_status, '(none)') AS booking_status, count(*) AS booking_days,
-           count(*) FILTER (next_day IS NULL OR next_day - day > 200) AS lapsed_count,
+           count(*) FILTER (next_time IS NULL OR {days_sql("latest", "next_time")} > 200)
+               AS lapsed_count,
            lapsed_count / booking_days AS lapse_rate
-    FROM {_SILENCES} WHERE {AS_OF_SQL}::DATE - day > 200 GROUP BY 1"""
+    FROM {_SILENCES} WHERE {days_sql("latest", AS_OF_SQL)} > 200 GROUP BY 1"""
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:

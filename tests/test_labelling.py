@@ -7,21 +7,42 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.draws import random_choice, random_int
 from lapsewatch.operators.features import SUMMARY_COLUMNS
-from lapsewatch.operators.labelling import PLACEHOLDERS, add_generated_columns
+from lapsewatch.operators.labelling import add_generated_columns
 from lapsewatch.operators.sampling import stratified_folds, stratified_split
 from lapsewatch.queries import features, labels, quality
 from lapsewatch.schema import PROFILE_COLUMNS
 from tests.helpers import assert_same, by_key
 
+# The values that each placeholder column takes, or the two ends of its interval.
+EXPECTED_DRAWS = {
+    "app_logins_per_month": range(1, 20),
+    "browsing_history_depth": range(1, 10),
+    "search_queries_performed": range(1, 50),
+    "click_through_rate": (0.01, 0.5),
+    "referral_usage": range(5),
+    "social_media_engagement": range(20),
+    "time_spent_on_platform_min": range(5, 40),
+    "last_feedback_score": (1, 5),
+    "negative_reviews_count": range(10),
+    "complaints_raised": range(5),
+    "issue_resolution_time": (1, 10),
+    "customer_support_contacts": range(20),
+    "booking_frequency_change": (-0.5, 0.5),
+    "spend_change_rate": (-0.5, 0.5),
+    "service_type_change": ["None", "Beauty", "Home Cleaning", "Repair"],
+    "unsubscribed_notifications": range(2),
+    "downgrade_service_usage": range(2),
+}
+
 
 def test_draws_are_uniform_and_independent(spark):
     count = 20_000
     drawn = add_generated_columns(spark.range(count).toDF("user_id")).toPandas()
-    for name, (draw, *limits) in PLACEHOLDERS.items():
-        if draw in (random_choice, random_int):
-            values = sorted(limits[0] if draw is random_choice else range(*limits))
+    assert list(drawn) == ["user_id", *EXPECTED_DRAWS]
+    for name, limits in EXPECTED_DRAWS.items():
+        if not isinstance(limits, tuple):
+            values = sorted(limits)
             shares = drawn[name].value_counts(normalize=True, dropna=False).sort_index()
             assert list(shares.index) == values
             found = shares.cumsum().to_numpy()

@@ -1,14 +1,16 @@
 """The physical plans stay in the JVM, read little and shuffle the bookings once."""
 
 import re
+from itertools import takewhile
 
 import pytest
 
 from lapsewatch.operators.features import booking_features, feature_table
 from lapsewatch.operators.labelling import labelled_table
+from lapsewatch.operators.skew import MIN_SLICE_ROWS_SETTING
 from lapsewatch.queries import evaluation, features, quality, reports
 from lapsewatch.queries.data import customers_and_bookings, profiles_and_bookings, table
-from tests.helpers import AS_OF
+from tests.helpers import AS_OF, settings
 
 
 @pytest.fixture
@@ -29,6 +31,15 @@ def test_booking_features_take_one_pruned_scan_and_one_shuffle(spark, small_dir,
     assert not re.search("notes|final_payment|discount_applied", plan)
 
 
+def test_a_hot_customer_costs_the_others_no_further_shuffle(spark, small_dir, capsys):
+    with settings(spark, {MIN_SLICE_ROWS_SETTING: "1"}):
+        booking_features(table(spark, small_dir, "bookings"), AS_OF).explain()
+    _, *branches = capsys.readouterr().out.partition("Union")[2].splitlines()
+    ordinary = "\n".join(takewhile(lambda line: line.lstrip().startswith(":"), branches))
+    assert "LeftAnti" in ordinary and ordinary.count("Exchange hashpartitioning") == 1
+    assert "".join(branches).count("FileScan") == 1
+
+
 def test_score_filters_reach_the_scan(spark, small_dir, plan_of):
     plan = plan_of(evaluation.confusion_matrix(spark, small_dir))
     assert "LessThanOrEqual(probability,1.0)" in plan and "In(outcome" in plan
