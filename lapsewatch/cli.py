@@ -1,29 +1,24 @@
-"""The command line: one command per job.
-
-Each command below is a function of the session and its arguments. Plain parameters become
-positional arguments, and those after ``*`` become the options described in ``_OPTIONS``.
-"""
+"""The command line: one command per job."""
 
 from __future__ import annotations
 
-import argparse
-import inspect
-import logging
 from collections.abc import Sequence
-from datetime import datetime
-
-from pyspark.errors import AnalysisException
+from datetime import date, datetime
 
+from lapsewatch.command_line import build_parser, run_command
 from lapsewatch.functions.dates import resolve_as_of
+from lapsewatch.models.boosting import Boosted
+from lapsewatch.models.calibration import recalibrate_scores
+from lapsewatch.models.concurrency import CONCURRENT_FITS
+from lapsewatch.models.store import promote
 from lapsewatch.models.tuning import BoostedSearch, ForestSearch
 from lapsewatch.operators.features import training_examples
 from lapsewatch.operators.quality import profile_table
-from lapsewatch.plans import ingest, merges, scoring, tables, training
+from lapsewatch.plans import backfill, ingest, merges, outcomes, release, scoring, tables, training
 from lapsewatch.plans.workflow import ChurnWorkflow
 from lapsewatch.policy import SEED
 from lapsewatch.queries.catalogue import ready_made_queries
 from lapsewatch.schema import BOOKINGS, CSV_LINES, SCORE_HISTORY, ddl
-from lapsewatch.session import start_session
 from lapsewatch.sources.booking_files import read_lines
 from lapsewatch.sources.documents import read_documents
 from lapsewatch.sources.inputs import open_in_order, open_table
@@ -40,6 +35,9 @@ _OPTIONS = {
     "only_new": {"action": "store_true", "help": "skip files whose names were loaded before"},
     "trials": {"type": int, "help": "number of trials in the parameter search"},
     "time_limit": {"type": float, "help": "seconds after which no trial is begun"},
+    "concurrent_fits": {"type": int, "help": "models that a search fits at the same time"},
+    "first_month": {"type": date.fromisoformat, "help": "a day in the first month, as yyyy-mm-dd"},
+    "last_month": {"type": date.fromisoformat, "help": "a day in the last month, as yyyy-mm-dd"},
 }
 
 
@@ -120,6 +118,12 @@ def refresh_features(spark, customers, bookings, table, *, as_of=None, output=No
     _deliver(tables.read_refreshed_features(spark, table), output)
 
 
+def backfill_snapshots(spark, customers, bookings, table, *, first_month, last_month, as_of=None):
+    """Store each customer's booking features at every month start, with what happened next."""
+    inputs = _inputs(spark, customers, bookings)
+    backfill.backfill_snapshots(*inputs, table, first_month, last_month, resolve_as_of(as_of))
+
+
 def train_boosted(
     spark,
     customers,
@@ -130,10 +134,12 @@ def train_boosted(
     seed=SEED,
     trials=BoostedSearch.trials,
     time_limit=BoostedSearch.time_limit,
+    concurrent_fits=CONCURRENT_FITS,
 ):
     """Tune, train, evaluate and save the boosted classifier."""
     examples = training_examples(*_inputs(spark, customers, bookings), resolve_as_of(as_of))
-    training.train_boosted(examples, model, BoostedSearch(trials, time_limit), seed)
+    space = BoostedSearch(trials, time_limit, concurrent_fits=concurrent_fits)
+    training.train_boosted(examples, model, space, seed)
 
 
 def train_stacked(
@@ -146,13 +152,31 @@ def train_stacked(
     seed=SEED,
     trials=ForestSearch.trials,
     time_limit=ForestSearch.time_limit,
+    concurrent_fits=CONCURRENT_FITS,
 ):
     """Tune, train, evaluate and save the stacked classifier; 0 trials keep the default forest."""
     examples = training_examples(*_inputs(spark, customers, bookings), resolve_as_of(as_of))
-    space = ForestSearch(trials, time_limit) if trials else None
+    space = ForestSearch(trials, time_limit, concurrent_fits=concurrent_fits) if trials else None
     training.train_stacked(examples, model, space, seed=seed)
 
 
+def retrain(spark, customers, documents, bookings, model, *, as_of=None, seed=SEED):
+    """Retrain with newer customer documents, and promote the new model only if it does better."""
+    known, booked = _inputs(spark, customers, bookings)
+    inputs = known, open_table(spark, documents), booked
+    release.retrain_and_promote(*inputs, model, resolve_as_of(as_of), Boosted(seed=seed), seed)
+
+
+def promote_version(spark, model, version):
+    """Let a saved version of a model serve, for instance to roll back."""
+    promote(spark, model, int(version))
+
+
+def export_model(spark, model, destination):
+    """Copy the serving model to a folder that any Spark application loads in one step."""
+    release.export_model(spark, model, destination)
+
+
 def score(spark, model, customers, bookings, destination, *, as_of=None):
     """Give every customer with bookings a churn probability and prediction."""
     inputs = _inputs(spark, customers, bookings)
@@ -166,6 +190,17 @@ def explain(spark, model, customers, bookings, destination, *, as_of=None, forma
     export_table(reasons, destination, format)
 
 
+def resolve_outcomes(spark, score_log, bookings, table, *, as_of=None):
+    """Fill in from later bookings what became of every logged score."""
+    inputs = open_table(spark, score_log), *_inputs(spark, bookings)
+    outcomes.refresh_outcomes(*inputs, table, resolve_as_of(as_of))
+
+
+def recalibrate(spark, score_log, *, output=None, format="parquet"):
+    """Correct each model's latest probabilities by the outcomes of its earlier runs."""
+    _deliver(recalibrate_scores(open_table(spark, score_log)), output, format)
+
+
 def workflow(spark, source, bookings, profiles, folder, *, as_of, seed=SEED, trials=0):
     """Run or resume the whole chain from delivered files to scores."""
     inputs = read_lines(spark, source), *_inputs(spark, bookings, profiles)
@@ -237,10 +272,16 @@ _COMMANDS = (
     label,
     features,
     refresh_features,
+    backfill_snapshots,
     train_boosted,
     train_stacked,
+    retrain,
+    promote_version,
+    export_model,
     score,
     explain,
+    resolve_outcomes,
+    recalibrate,
     workflow,
     stream_ingest,
     stream_daily_counts,
@@ -254,40 +295,7 @@ _COMMANDS = (
 )
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="lapsewatch", description="Customer-churn jobs on Spark.")
-    commands = parser.add_subparsers(required=True, metavar="command")
-    for command in _COMMANDS:
-        summary = command.__doc__
-        sub = commands.add_parser(_dashed(command.__name__), help=summary, description=summary)
-        sub.set_defaults(command=command)
-        sub.add_argument("--conf", action="append", default=[], help="a Spark setting: name=value")
-        _, *parameters = inspect.signature(command).parameters.values()
-        for parameter in parameters:
-            if parameter.kind is not parameter.KEYWORD_ONLY:
-                sub.add_argument(parameter.name)
-            else:
-                sub.add_argument(
-                    f"--{_dashed(parameter.name)}",
-                    default=parameter.default,
-                    required=parameter.default is parameter.empty,
-                    **_OPTIONS[parameter.name],
-                )
-    return parser
-
-
-def _dashed(name: str) -> str:
-    return name.replace("_", "-")
-
-
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. Bad input ends with a one-line message instead of a traceback."""
-    arguments = vars(_parser().parse_args(argv))
-    logging.basicConfig(format="%(message)s")
-    logging.getLogger("lapsewatch").setLevel(logging.INFO)
-    command = arguments.pop("command")
-    settings = {name: value for name, _, value in (s.partition("=") for s in arguments.pop("conf"))}
-    try:
-        command(start_session(settings), **arguments)
-    except (ValueError, FileNotFoundError, FileExistsError, AnalysisException) as error:
-        raise SystemExit(f"lapsewatch: {error}") from error
+    """Run one command."""
+    parser = build_parser("lapsewatch", "Customer-churn jobs on Spark.", _COMMANDS, _OPTIONS)
+    run_command(parser, argv)

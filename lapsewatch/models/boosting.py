@@ -1,38 +1,26 @@
-"""Boosted trees with log loss, grown by MLlib's distributed tree learner.
-
-``GBTClassifier`` runs one Spark job per level of every tree, 1,500 jobs for 300 trees of depth 5,
-and takes plain gradient steps after an unshrunk first tree. Here each step fits regression trees to
-the Newton direction of the loss (LogitBoost; Friedman, Hastie and Tibshirani, 2000), and the trees
-of one step are grown in the same jobs. The result is still a stock ``GBTClassificationModel``.
-"""
+"""Gradient-boosted trees with log loss. Each tree is fitted to what all earlier ones left over."""
 
 from __future__ import annotations
 
+import json
+import re
 from dataclasses import dataclass
-from random import Random
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from lapsewatch.models.ensembles import BoostedModel, ForestRegressor, sum_of_trees
+from lapsewatch.models.ensembles import BoostedClassifier, BoostedModel
 from lapsewatch.policy import SEED
 from lapsewatch.schema import LABEL
-from lapsewatch.workspace import materialize
-
-# Added to each row's curvature. It bounds the step for rows that are confidently wrong, and does
-# the work of a penalty on leaf values, which MLlib lacks.
-_DAMPING = 0.02
+from lapsewatch.workspace import shared_folder
 
 
 @dataclass(frozen=True)
 class Boosted:
-    """Settings for boosted trees. Every tree enters the model with weight ``learning_rate``.
+    """Settings for boosted trees.
 
-    Each tree draws ``row_share`` of the rows with replacement, and each split ``input_share`` of
-    the inputs. Leavers weigh ``positive_weight``.
-
-    Trees of one step see the same residuals. A step holds up to ``trees_per_step`` of them, but
-    never so many that their weights add up to more than one full Newton step. With 1, every tree
-    sees the corrections of all earlier ones, at many times the number of Spark jobs.
+    Each tree draws ``row_share`` of the rows without replacement, so 1 uses every row once. Each
+    split draws ``input_share`` of the inputs. Leavers weigh ``positive_weight``.
     """
 
     trees: int = 300
@@ -41,50 +29,47 @@ class Boosted:
     row_share: float = 0.8
     input_share: float = 0.8
     positive_weight: float = 1.2
-    min_leaf_rows: int = 10
-    trees_per_step: int = 25
+    min_leaf_rows: int = 1
     seed: int = SEED
 
     def __post_init__(self):
         if not 0 < self.learning_rate <= 1:
             raise ValueError(f"the learning rate must lie in (0, 1], not {self.learning_rate}")
-        if min(self.trees, self.trees_per_step) < 1:
-            raise ValueError("a model and each of its steps need at least one tree")
+        if self.trees < 1:
+            raise ValueError("a model needs at least one tree")
 
     def fit(self, vectors: DataFrame) -> BoostedModel:
-        """Boost from even odds until there are ``trees`` trees."""
-        per_step = min(self.trees_per_step, int(1 / self.learning_rate))
-        learner = ForestRegressor(
-            labelCol="direction",
+        """Bin the rows once and boost. Only each row's running margin is ever checkpointed."""
+        shared_folder(vectors.sparkSession)
+        weight = F.when(F.col(LABEL) == 1, float(self.positive_weight)).otherwise(1.0)
+        return BoostedClassifier(
+            labelCol=LABEL,
             weightCol="weight",
-            numTrees=per_step,
+            maxIter=self.trees,
             maxDepth=self.max_depth,
+            stepSize=self.learning_rate,
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(float(self.input_share)),
             minInstancesPerNode=self.min_leaf_rows,
-            maxBins=64,
-        )
-        moved = f"log_odds + {per_step * self.learning_rate}D * prediction AS log_odds"
-        seeds = Random(self.seed)
-        rows = vectors.selectExpr(LABEL, "features", "0D AS log_odds")
-        steps = []
-        for _ in range(0, self.trees, per_step):
-            if steps:
-                rows = materialize(steps[-1].transform(rows).selectExpr(LABEL, "features", moved))
-            steps.append(learner.setSeed(seeds.getrandbits(31)).fit(self._newton_targets(rows)))
-        return sum_of_trees(steps, self.trees, self.learning_rate / 2)
+            seed=self.seed,
+        ).fit(vectors.withColumn("weight", weight))
 
-    def _newton_targets(self, rows: DataFrame) -> DataFrame:
-        """A weighted regression whose leaf means are summed residual over summed curvature."""
-        probability = "1 / (1 + exp(-log_odds))"
-        curvature = f"({probability} * (1 - {probability}) + {_DAMPING}D)"
-        return rows.selectExpr(
-            "features",
-            f"({LABEL} - {probability}) / {curvature} AS direction",
-            f"IF({LABEL} = 1, {self.positive_weight}D, 1D) * {curvature} AS weight",
-        )
 
+def staged_probabilities(model: BoostedModel, leaves: str, counts: list[int]) -> list[Column]:
+    """The class-1 probabilities that the fit would give had it stopped after so many trees.
 
-def first_trees(model: BoostedModel, count: int) -> BoostedModel:
-    """The model that the same fit would have given had it stopped after ``count`` trees."""
-    return sum_of_trees([model], min(count, model.getNumTrees), model.treeWeights[0])
+    ``leaves`` is the model's leaf column as an array. Leaves are numbered in the order in which the
+    model's description lists their values.
+    """
+    described = re.split(r"Tree \d+ \(weight", model.toDebugString)[1:]
+    values = [
+        [weight * float(value) for value in re.findall(r"Predict: (\S+)", tree)]
+        for tree, weight in zip(described, model.treeWeights, strict=True)
+    ]
+    table = F.from_json(F.lit(json.dumps(values)), "array<array<double>>")
+    steps = F.zip_with(table, leaves, lambda tree, leaf: tree[leaf.cast("int")])
+    margins = (
+        F.aggregate(F.slice(steps, 1, count), F.lit(0.0), lambda total, step: total + step)
+        for count in counts
+    )
+    return [1 / (1 + F.exp(-2 * margin)) for margin in margins]

@@ -25,6 +25,8 @@ from lapsewatch.workspace import materialize
 
 # Tells MLlib that there are two classes, even if the rows at hand show only one.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+# The number of tasks in each pass over the training rows. Unset, it follows from their number.
+TRAINING_TASKS_SETTING = "spark.lapsewatch.trainingTasks"
 _MAX_ROWS_PER_TASK = 1_000_000
 _MIN_ROWS_PER_TASK = 2_000
 
@@ -83,9 +85,10 @@ def laid_out(vectors: DataFrame, rows: int) -> DataFrame:
     """Materialize training rows in an order that depends on nothing but their keys.
 
     MLlib samples per partition, so only then does a seed give the same model again. Every level of
-    every tree costs one task per partition, which is why their number grows slowly at first.
+    every tree costs one task per partition, so by default their number grows slowly at first.
     """
-    partitions = math.ceil(max(1, math.sqrt(rows / _MIN_ROWS_PER_TASK), rows / _MAX_ROWS_PER_TASK))
+    by_size = math.ceil(max(1, math.sqrt(rows / _MIN_ROWS_PER_TASK), rows / _MAX_ROWS_PER_TASK))
+    partitions = int(vectors.sparkSession.conf.get(TRAINING_TASKS_SETTING, str(by_size)))
     labelled = vectors.withMetadata(LABEL, _TWO_CLASSES)
     return materialize(labelled.repartition(partitions, KEY).sortWithinPartitions(KEY))
 

@@ -11,25 +11,19 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# MLlib gives a forest's split statistics 256 MB; the growing trees need room as well.
-_HEAP_PER_FIT = 400 * 2**20
-
-
-def affordable_fits(spark: SparkSession) -> int:
-    """How many large fits the application's heap can hold at once."""
-    heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
-    return max(1, heap // _HEAP_PER_FIT)
+# How many fits, or other chains of jobs, are submitted at once unless the caller says otherwise.
+CONCURRENT_FITS = 10
 
 
 def side_by_side(
-    spark: SparkSession, work: Callable, items: Sequence, at_once: int | None = None
+    spark: SparkSession, work: Callable, items: Sequence, at_once: int = CONCURRENT_FITS
 ) -> list:
     """``work(item)`` for each item, started and returned in order.
 
     The threads only submit jobs. They inherit the caller's job group, so cancelling it stops them,
     and after a failure no further item is started.
     """
-    pool = ThreadPoolExecutor(at_once or max(1, len(items)))
+    pool = ThreadPoolExecutor(at_once)
     try:
         started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in started]

@@ -2,15 +2,13 @@
 
 When PySpark lists a new model's parameters it reads every attribute that is not a plain property,
 the cached ``trees`` included. That costs hundreds of calls to the JVM per tree, and it holds the
-interpreter lock that concurrent fits need. These classes differ from MLlib's in nothing else.
+interpreter lock that concurrent fits need. These classes differ from MLlib's in nothing else: were
+PySpark to stop calling the hook that they override, fits would only get slower.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.ml import classification, regression
-from pyspark.sql import SparkSession
+from pyspark.ml import classification
 
 
 class _TreesOnDemand:
@@ -27,8 +25,11 @@ class ForestModel(_TreesOnDemand, classification.RandomForestClassificationModel
     """A fitted ``ForestClassifier``."""
 
 
-class RegressionForestModel(_TreesOnDemand, regression.RandomForestRegressionModel):
-    """A fitted ``ForestRegressor``."""
+class BoostedClassifier(classification.GBTClassifier):
+    """MLlib's gradient-boosted classifier."""
+
+    def _create_model(self, java_model) -> BoostedModel:
+        return BoostedModel(java_model)
 
 
 class ForestClassifier(classification.RandomForestClassifier):
@@ -36,28 +37,3 @@ class ForestClassifier(classification.RandomForestClassifier):
 
     def _create_model(self, java_model) -> ForestModel:
         return ForestModel(java_model)
-
-
-class ForestRegressor(regression.RandomForestRegressor):
-    """MLlib's random forest regressor."""
-
-    def _create_model(self, java_model) -> RegressionForestModel:
-        return RegressionForestModel(java_model)
-
-
-def sum_of_trees(
-    ensembles: Sequence[RegressionForestModel | BoostedModel], count: int, weight: float
-) -> BoostedModel:
-    """The first ``count`` trees as one model, by a constructor MLlib offers on the JVM only."""
-    gateway = SparkSession.active().sparkContext._gateway
-    mllib = gateway.jvm.org.apache.spark.ml
-    trees = gateway.new_array(mllib.regression.DecisionTreeRegressionModel, count)
-    filled = 0
-    for ensemble in ensembles:
-        taken = min(ensemble.getNumTrees, count - filled)
-        gateway.jvm.System.arraycopy(ensemble._java_obj.trees(), 0, trees, filled, taken)
-        filled += taken
-    weights = gateway.new_array(gateway.jvm.double, count)
-    gateway.jvm.java.util.Arrays.fill(weights, float(weight))
-    joined = mllib.classification.GBTClassificationModel(ensembles[0].uid, trees, weights)
-    return BoostedModel(joined)

@@ -92,7 +92,7 @@ def permutation_importance(model: PipelineModel, holdout: DataFrame, seed: int =
 
     Customers are put in a random order, and each takes one input at a time from the customer before
     (the first takes none, which reads as missing). Unlike split gain, this gives no credit to
-    inputs that only helped to fit noise.
+    inputs that only helped to fit noise. With one class in the hold-out, the figures are null.
     """
     inputs = inputs_of(model.stages[0])
     shuffle = [random_order(F.col(KEY), "permutation", seed), F.col(KEY)]
@@ -106,11 +106,12 @@ def permutation_importance(model: PipelineModel, holdout: DataFrame, seed: int =
         .withColumns(swapped)
     )
     scored = as_scored(predict(model, variants, keep=["feature", LABEL]))
-    areas = dict(roc_auc(scored, ["feature"]).select("feature", "auc").dropna().collect())
-    intact = areas.pop(_NOTHING_SWAPPED, None)
-    ranked = sorted(areas, key=lambda name: (areas[name], name))
-    return small_table(
-        holdout.sparkSession,
-        [(name, areas[name], intact - areas[name], rank) for rank, name in enumerate(ranked, 1)],
-        "feature string, shuffled_auc double, auc_lost double, importance_rank int",
-    )
+    measured = dict(roc_auc(scored, ["feature"]).select("feature", "auc").collect())
+    intact, areas = measured.get(_NOTHING_SWAPPED), {name: measured.get(name) for name in inputs}
+    ranked = sorted(inputs, key=lambda name: (areas[name] or 0, name))
+    rows = [
+        (name, areas[name], None if intact is None else intact - areas[name], rank)
+        for rank, name in enumerate(ranked, 1)
+    ]
+    layout = "feature string, shuffled_auc double, auc_lost double, importance_rank int"
+    return small_table(holdout.sparkSession, rows, layout)

@@ -1,8 +1,8 @@
 """Turning raw inputs into numbers: fill, then standardise numbers and code categories.
 
 MLlib's own stages give other results: its median is approximate, its scaler uses the sample
-deviation and its indexer has no code -1. So the statistics are fitted here and written as literals
-into a stock ``SQLTransformer``. A saved model therefore loads in any Spark application.
+deviation and its indexer has no code -1. So the statistics are fitted here and handed to stock
+stages that only apply them. A saved model therefore loads in any Spark application.
 """
 
 from __future__ import annotations
@@ -12,19 +12,18 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from lapsewatch.operators.columns import one_row_per_value, split_by_type
+from lapsewatch.operators.ordering import in_order
+from lapsewatch.operators.skew import look_up
 from lapsewatch.operators.statistics import exact_medians, moments
-from lapsewatch.schema import KEY, MODEL_INPUTS, SchemaError, quoted
-from lapsewatch.workspace import small_table
+from lapsewatch.schema import KEY, MODEL_INPUTS, quoted
+from lapsewatch.workspace import materialize, small_table
 
-# Category lists travel inside the model, so their total length is bounded. Text with more distinct
-# values than this is an identifier, for which ordinal codes mean nothing.
-MAX_CATEGORIES = 100_000
-
-_PREPARED = "prepared_"
+_FILLED, _PLACE, _PREPARED = "filled_", "place_", "prepared_"
 _STATISTICS = (
     "feature string, kind string, output_no int, fill_number double, mean_value double, "
     "scale_value double, fill_text string, categories array<string>"
@@ -75,10 +74,17 @@ class CategoricalInput:
             return _text(None)
         return f"coalesce({quoted(self.name)}, {_text(self.fill)})"
 
+    def indexer(self) -> StringIndexerModel:
+        """A stage that looks up the filled value's place among the categories in a hash table."""
+        columns = _FILLED + self.name, _PLACE + self.name
+        return StringIndexerModel.from_labels(list(self.categories), *columns, "keep")
+
     def prepared(self) -> str:
-        """SQL for the filled value's place among the categories; -1 if training never saw it."""
-        known = ", ".join(map(_text, self.categories or [None]))
-        return f"CAST(array_position(array({known}), {self.filled()}) - 1 AS INT)"
+        """SQL for the place that the indexer found; -1 if training never saw the value."""
+        if self.fill is None:
+            return _number(None)
+        place = quoted(_PLACE + self.name)
+        return f"IF({place} < {len(self.categories)}, {place}, -1D)"
 
 
 def _after_filling(measured: Row, median: float) -> NumericInput:
@@ -106,14 +112,19 @@ def fit_numeric(train: DataFrame, names: Sequence[str]) -> list[NumericInput]:
     return [fitted.get(name, NumericInput(name)) for name in names]
 
 
+def _category_counts(train: DataFrame, names: Sequence[str]) -> DataFrame:
+    return one_row_per_value(train, names, "string").dropna().groupBy("feature", "value").count()
+
+
 def fit_categorical(train: DataFrame, names: Sequence[str]) -> list[CategoricalInput]:
-    """The categories of each column and the most frequent one, the smallest on ties."""
+    """The categories of each column and the most frequent one, the smallest on ties.
+
+    The lists become part of the model, which must load on its own. To code a column with more
+    values than a model can carry, use ``ordinal_encode``.
+    """
     if not names:
         return []
-    counted = one_row_per_value(train, names, "string").dropna().groupBy("feature", "value").count()
-    rows = counted.take(MAX_CATEGORIES + 1)
-    if len(rows) > MAX_CATEGORIES:
-        raise SchemaError(f"more than {MAX_CATEGORIES} categories in {', '.join(names)}")
+    rows = _category_counts(train, names).collect()
     fitted = []
     for name in names:
         counts = {value: count for feature, value, count in rows if feature == name}
@@ -144,13 +155,24 @@ def standard_scale(train: DataFrame, names: Sequence[str]) -> SQLTransformer:
 
 def impute_most_frequent(train: DataFrame, names: Sequence[str]) -> SQLTransformer:
     """A transformer that fills the gaps in text columns with the most frequent training value."""
-    return _replacing({one.name: one.filled() for one in fit_categorical(train, names)})
+    most_frequent = F.min_by("value", F.struct(-F.col("count"), "value"))
+    fills = dict(_category_counts(train, names).groupBy("feature").agg(most_frequent).collect())
+    return _replacing({name: CategoricalInput(name, fills.get(name)).filled() for name in names})
+
 
+def ordinal_encode(train: DataFrame, rows: DataFrame, code_names: Mapping[str, str]) -> DataFrame:
+    """Fill the text columns of a table with one row per customer, and add each one's code.
 
-def ordinal_encode(train: DataFrame, code_names: Mapping[str, str]) -> SQLTransformer:
-    """A transformer that adds each text column's code, after filling, under the given name."""
-    fitted = fit_categorical(train, list(code_names))
-    return _adding({code_names[one.name]: one.prepared() for one in fitted})
+    A code is the value's place among the sorted training values, or -1 if training never saw it.
+    The codes are ranked and joined as a table, so there may be any number of categories.
+    """
+    coded = impute_most_frequent(train, list(code_names)).transform(rows)
+    for name, code in code_names.items():
+        categories = materialize(train.select(name).dropna().distinct())
+        places = in_order(categories, [], [F.col(name)]).selectExpr(name, f"position - 1 AS {code}")
+        known = F.when(F.col(name).isNotNull(), F.coalesce(code, F.lit(-1))).cast("int")
+        coded = look_up(coded, places, [name], KEY, "left").withColumn(code, known)
+    return coded
 
 
 @dataclass(frozen=True)
@@ -167,13 +189,14 @@ class Preprocessor:
 
     def pipeline(self) -> PipelineModel:
         """Stages that add a prepared column per input and the ``features`` vector."""
-        expressions = {
-            _PREPARED + one.name: f"CAST({one.prepared()} AS DOUBLE)"
-            for one in (*self.numeric, *self.categorical)
-        }
+        prepared = {_PREPARED + one.name: one.prepared() for one in self.numeric}
+        prepared |= {_PREPARED + one.name: one.prepared() for one in self.categorical}
+        coded = [one for one in self.categorical if one.fill is not None]
+        filling = [_adding({_FILLED + one.name: one.filled() for one in coded})] if coded else []
+        indexers = [one.indexer() for one in coded]
         used = [_PREPARED + name for name in self.used_inputs]
         assembler = VectorAssembler(inputCols=used, outputCol="features")
-        return PipelineModel([_adding(expressions), assembler])
+        return PipelineModel([*filling, *indexers, _adding(prepared), assembler])
 
     def statistics(self, spark: SparkSession) -> DataFrame:
         """One row per input, with everything that was fitted for it."""

@@ -12,17 +12,16 @@ import random
 import time
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import groupby, product, takewhile
+from itertools import batched, groupby, product, takewhile
 from statistics import fmean
-from threading import Semaphore
 
-from pyspark.ml import Model
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.models.boosting import Boosted, first_trees
+from lapsewatch.models.boosting import Boosted, staged_probabilities
 from lapsewatch.models.classifiers import Classifier, Forest, leaver_probability, training_vectors
-from lapsewatch.models.concurrency import affordable_fits, side_by_side
+from lapsewatch.models.concurrency import CONCURRENT_FITS, side_by_side
 from lapsewatch.operators.metrics import binary_f1, confusion_counts
 from lapsewatch.operators.sampling import stratified_folds
 from lapsewatch.policy import FOLDS, SEED
@@ -65,12 +64,18 @@ class Fold:
     train: DataFrame
     test: DataFrame
 
-    def evaluate(self, model: Model) -> Row:
-        """The confusion counts and F1 of a classifier on the test side."""
-        scored = model.transform(self.test).select(
-            leaver_probability().alias("probability"), F.col(LABEL).alias("outcome")
-        )
-        return confusion_counts(scored).withColumn("f1", binary_f1()).first()
+    def evaluate(self, family: Sequence[Classifier]) -> list[Row]:
+        """The confusion counts and F1 on the test side, for classifiers that can share one fit."""
+        if len(set(family)) == 1:
+            scored = family[0].fit(self.train).transform(self.test)
+            probabilities = [leaver_probability()] * len(family)
+        else:
+            counts = [member.trees for member in family]
+            longest = replace(family[0], trees=max(counts)).fit(self.train).setLeafCol("leaves")
+            scored = longest.transform(self.test).withColumn("leaves", vector_to_array("leaves"))
+            probabilities = staged_probabilities(longest, "leaves", counts)
+        sides = (scored.select(one, LABEL).toDF("probability", "outcome") for one in probabilities)
+        return [confusion_counts(side).withColumn("f1", binary_f1()).first() for side in sides]
 
 
 @dataclass(frozen=True)
@@ -103,13 +108,14 @@ class BoostedSearch:
     row_share: tuple[float, float] = (0.6, 1.0)
     input_share: tuple[float, float] = (0.6, 1.0)
     positive_weight: tuple[float, float] = (1.0, 2.0)
+    concurrent_fits: int = CONCURRENT_FITS
 
     def candidates(self, seed: int) -> list[Boosted]:
-        """Seeded picks. Each draw is tried at every number of trees, which costs only one fit."""
+        """Seeded picks, with all six parameters drawn anew for each trial."""
         dice = random.Random(seed)
-        picks = []
-        while len(picks) < self.trials:
-            drawn = Boosted(
+        return [
+            Boosted(
+                trees=dice.choice(self.trees),
                 max_depth=dice.randint(*self.max_depth),
                 learning_rate=_log_uniform(dice, *self.learning_rate),
                 row_share=dice.uniform(*self.row_share),
@@ -117,8 +123,8 @@ class BoostedSearch:
                 positive_weight=dice.uniform(*self.positive_weight),
                 seed=seed,
             )
-            picks += [replace(drawn, trees=trees) for trees in self.trees]
-        return picks[: self.trials]
+            for _ in range(self.trials)
+        ]
 
 
 @dataclass(frozen=True)
@@ -131,6 +137,8 @@ class ForestSearch:
     max_depth: tuple[int, int] = (3, 20)
     min_leaf_rows: tuple[int, int] = (1, 10)
     inputs_per_split: Sequence[str] = ("sqrt", "log2", "all")
+    # A large forest takes about 400 MB of the application's heap while it grows.
+    concurrent_fits: int = CONCURRENT_FITS
 
     def candidates(self, seed: int) -> list[Forest]:
         """Seeded picks. Size and depth are drawn on a log scale, as their effect levels off."""
@@ -171,7 +179,7 @@ def cross_validate(folds: Sequence[Fold], classifier: Classifier) -> DataFrame:
 
     def validate(number: int) -> tuple:
         fold = folds[number]
-        return number, fold.train.count(), *fold.evaluate(classifier.fit(fold.train))
+        return number, fold.train.count(), *fold.evaluate([classifier])[0]
 
     return small_table(
         spark,
@@ -185,70 +193,64 @@ def _shared_fit(candidate: Classifier) -> Classifier:
     return replace(candidate, trees=1) if isinstance(candidate, Boosted) else candidate
 
 
-def _fit_family(family: Sequence[Classifier], vectors: DataFrame) -> list[Model]:
-    if not isinstance(family[0], Boosted):
-        return [family[0].fit(vectors)] * len(family)
-    longest = max(family, key=lambda candidate: candidate.trees).fit(vectors)
-    return [first_trees(longest, candidate.trees) for candidate in family]
-
-
 def search(
     folds: Sequence[Fold],
     candidates: Sequence[Classifier],
     time_limit: float | None = None,
-    at_once: int = 2,
+    concurrent_fits: int = CONCURRENT_FITS,
 ) -> list[Trial]:
-    """Cross-validate the candidates in order. After ``time_limit`` seconds no trial is begun.
+    """Cross-validate the candidates in order, with ``concurrent_fits`` fits running at a time.
 
-    The folds of ``at_once`` trials are fitted side by side, as far as memory allows.
+    After ``time_limit`` seconds no trial is begun, but the first and all begun ones are finished.
     """
     if not candidates:
         raise ValueError("a search needs at least one trial")
-    spark = folds[0].train.sparkSession
     deadline = time.monotonic() + (math.inf if time_limit is None else time_limit)
     families = [list(family) for _, family in groupby(candidates, _shared_fit)]
-    fits = affordable_fits(spark)
-    room = Semaphore(fits)
-
-    def try_family(family: list[Classifier]) -> list[Trial]:
-        if family is not families[0] and time.monotonic() > deadline:
-            return []
-
-        def score(fold: Fold) -> list[float]:
-            with room:
-                return [fold.evaluate(model).f1 for model in _fit_family(family, fold.train)]
-
-        by_candidate = zip(*side_by_side(spark, score, folds))
-        trials = [Trial(candidate, f1) for candidate, f1 in zip(family, by_candidate)]
-        for trial in trials:
-            logger.info("F1 %.4f with %s", trial.mean_f1, trial.classifier)
-        return trials
-
-    at_once = max(1, min(at_once, fits // len(folds)))
-    finished = takewhile(bool, side_by_side(spark, try_family, families, at_once))
-    return [trial for trials in finished for trial in trials]
+    is_begun = {0: True}
+
+    def score(job: tuple[int, Fold]) -> list[float] | None:
+        number, fold = job
+        if not is_begun.setdefault(number, time.monotonic() <= deadline):
+            return None
+        scores = [result.f1 for result in fold.evaluate(families[number])]
+        logger.info("F1 %.4f on a fold with %s", scores[-1], families[number][-1])
+        return scores
+
+    jobs = list(product(range(len(families)), folds))
+    scores = side_by_side(folds[0].train.sparkSession, score, jobs, concurrent_fits)
+    return [
+        Trial(candidate, fold_f1)
+        for family, by_fold in zip(families, takewhile(all, batched(scores, len(folds))))
+        for candidate, fold_f1 in zip(family, zip(*by_fold))
+    ]
 
 
 def tune_boosted(
     train: DataFrame, space: BoostedSearch = BoostedSearch(), seed: int = SEED
 ) -> list[Trial]:
     """A random search for boosted trees, on shuffled folds."""
-    return search(prepare_folds(train, seed=seed), space.candidates(seed), space.time_limit)
+    folds = prepare_folds(train, seed=seed)
+    return search(folds, space.candidates(seed), space.time_limit, space.concurrent_fits)
 
 
 def tune_forest(
     train: DataFrame, space: ForestSearch = ForestSearch(), seed: int = SEED
 ) -> list[Trial]:
     """A random search for a forest, on folds in row order."""
-    return search(prepare_folds(train, shuffle=False), space.candidates(seed), space.time_limit)
+    folds = prepare_folds(train, shuffle=False)
+    return search(folds, space.candidates(seed), space.time_limit, space.concurrent_fits)
 
 
 def grid_search(
-    train: DataFrame, grid: Mapping[str, Sequence] = BOOSTED_GRID, base: Boosted = Boosted()
+    train: DataFrame,
+    grid: Mapping[str, Sequence] = BOOSTED_GRID,
+    base: Boosted = Boosted(),
+    concurrent_fits: int = CONCURRENT_FITS,
 ) -> list[Trial]:
     """Try every combination of the grid's values, on shuffled folds; ``base`` gives the rest."""
     candidates = [replace(base, **dict(zip(grid, values))) for values in product(*grid.values())]
-    return search(prepare_folds(train, seed=base.seed), candidates)
+    return search(prepare_folds(train, seed=base.seed), candidates, None, concurrent_fits)
 
 
 def best_trial(trials: Sequence[Trial]) -> Trial:

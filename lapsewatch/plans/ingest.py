@@ -1,4 +1,7 @@
-"""Jobs that take in booking files and customer documents, and set bad input aside."""
+"""Jobs that take in booking files and customer documents, and set bad input aside.
+
+Each commits its output as one batch, so it can run again after a stop or on newer input.
+"""
 
 from __future__ import annotations
 
@@ -16,20 +19,7 @@ from lapsewatch.sources.booking_files import (
     without_files,
 )
 from lapsewatch.sources.documents import parse_documents
-from lapsewatch.sources.tables import accepted_rows, write_sorted_out
-
-# Line ids become ``seq`` with their gaps, sparing a shuffle, unless that would use up its range.
-_WIDEST_ID_SPAN = 2**44
-
-
-def _numbered(lines: DataFrame) -> tuple[DataFrame, int]:
-    """Add ``position``, which rises from 1 in line order, and give its highest value too."""
-    first, last = lines.agg(F.min("line_id"), F.max("line_id")).first()
-    if first is None:
-        return lines.withColumn("position", F.col("line_id")), 0
-    if last - first < _WIDEST_ID_SPAN:
-        return lines.withColumn("position", F.col("line_id") - first + 1), last - first + 1
-    return in_order(lines, [], [F.col("line_id")]).drop("group_rows"), lines.count()
+from lapsewatch.sources.stored import accepted_rows, write_sorted_out
 
 
 def append_lines(
@@ -37,7 +27,7 @@ def append_lines(
 ) -> None:
     """Load delivered lines as one batch. Nothing is deduplicated: loading twice doubles the rows.
 
-    Documents get a ``seq`` above ``after_seq`` and above all stored ones, in line order.
+    Lines are numbered in order, on from ``after_seq`` or the last stored one, to give ``seq``.
     """
     if format == "csv":
         raise ValueError("a collection is stored as parquet, orc or json, which keep text exactly")
@@ -45,12 +35,13 @@ def append_lines(
         if latest.notes.get("format") != format or "last_seq" not in latest.notes:
             raise ValueError(f"{collection.path} is not a {format} collection loaded from files")
         after_seq = max(after_seq, latest.notes["last_seq"])
-    lines, last_position = _numbered(lines)
-    if latest and not last_position:
+    line_count = lines.count()
+    if latest and not line_count:
         return
+    numbered = in_order(lines, [], [F.col("line_id")]).drop("group_rows")
     seq = F.col("position") + after_seq
-    documents = parse_lines(lines).withColumns({"seq": seq, "_id": F.lpad(F.hex(seq), 24, "0")})
-    with collection.new_batch(last_seq=after_seq + last_position) as batch:
+    documents = parse_lines(numbered).withColumns({"seq": seq, "_id": F.lpad(F.hex(seq), 24, "0")})
+    with collection.new_batch(last_seq=after_seq + line_count) as batch:
         collection.write_lines(batch, documents.drop("position"), format)
         collection.write_files(batch)
 

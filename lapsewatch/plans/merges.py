@@ -17,7 +17,7 @@ from lapsewatch.operators.ordering import last_per_key
 from lapsewatch.operators.scores import SCORE_VERSION, customer_scores
 from lapsewatch.plans.ingest import load_customer_documents
 from lapsewatch.schema import ATTRIBUTES, BOOKING_FIELDS, KEY, LABEL, require_booking_columns
-from lapsewatch.sources.stored import BatchLog, KeyedTable
+from lapsewatch.sources.stored import KeyedTable
 
 
 def merge_bookings(spark: SparkSession, batches: Iterable[DataFrame], path: str) -> DataFrame:
@@ -50,16 +50,15 @@ def merge_customer_documents(customers: DataFrame, documents: DataFrame, path: s
     table = KeyedTable(spark, path, [KEY])
     if not table.log.latest():
         start = map_floats(first_rows(customers, columns), nan_to_null)
-        table.upsert(start.withColumn("origin", F.lit("kept")))
-    with BatchLog(spark, f"{path}/deliveries").new_batch() as delivery:
-        accepted = load_customer_documents(documents, delivery.folder)
+        table.write(start.withColumn("origin", F.lit("kept")))
+    accepted = load_customer_documents(documents, f"{path}/deliveries")
 
     newest = last_per_key(accepted.select(KEY, "seq", *columns), [KEY], "seq")
-    stored = table.read().select(KEY, "origin", F.col("seq").alias("stored_seq"))
+    stored = table.read(accepted).select(KEY, "origin", F.col("seq").alias("stored_seq"))
     before = F.col("origin")
     # The ``seq`` of a kept row counts the customer table's rows, so any document is newer.
     is_newer = before.isNull() | (before == "kept") | (F.col("seq") > F.col("stored_seq"))
     origin = F.when(before.isin("kept", "updated"), "updated").otherwise("inserted")
     changes = newest.join(stored, KEY, "left").where(is_newer).withColumn("origin", origin)
-    table.upsert(changes.drop("stored_seq"))
+    table.write(changes.drop("stored_seq"))
     return table.read().drop("seq")

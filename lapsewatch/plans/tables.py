@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.operators.customers import bookings_of, only_known
+from lapsewatch.operators.customers import bookings_of, customer_bookings, only_known
 from lapsewatch.operators.features import (
     HISTORY_COLUMNS,
     feature_table,
@@ -17,8 +17,8 @@ from lapsewatch.operators.features import (
 )
 from lapsewatch.operators.labelling import label_distribution, labelled_table
 from lapsewatch.policy import SEED
-from lapsewatch.schema import KEY, require_booking_columns
-from lapsewatch.sources.stored import KeyedTable
+from lapsewatch.schema import KEY, require_columns
+from lapsewatch.sources.stored import BucketedTable, KeyedTable
 from lapsewatch.sources.tables import export_table
 
 logger = logging.getLogger(__name__)
@@ -49,27 +49,52 @@ def build_feature_table(
 def refresh_feature_table(
     customers: DataFrame, bookings: DataFrame, path: str, as_of: datetime
 ) -> None:
-    """Bring the stored booking features up to date with ``bookings``, which only ever grows.
+    """Bring the stored booking features up to date with the bookings that have arrived.
 
-    Each commit records the highest ``seq`` it covers. Only customers with later bookings, or not
-    stored yet, are recomputed and written. Idle time is not stored: it follows from the last
-    booking date and the commit's as-of time, so it advances for everyone at no cost.
+    ``bookings`` may be the new batch or the whole table: only rows above the highest ``seq`` seen
+    so far are taken. They join a history that is kept by customer, and only their customers are
+    recomputed. Idle time is not stored: it follows from the last booking date and the latest as-of
+    time, so it advances for everyone at no cost. Applying an earlier batch again changes nothing.
     """
-    require_booking_columns(bookings, [KEY, *HISTORY_COLUMNS])
-    table = KeyedTable(bookings.sparkSession, path, [KEY])
-    history = bookings.select(KEY, *HISTORY_COLUMNS)
-    (last_seq,) = history.agg(F.max("seq")).first()
+    spark, arrived = bookings.sparkSession, customer_bookings(bookings, *HISTORY_COLUMNS)
+    table, history = KeyedTable(spark, path, [KEY]), BucketedTable(spark, f"{path}/history", [KEY])
+    _remember_customers(customers, _known_customers(spark, path))
+
+    kept_up_to = _note(history, "last_seq")
+    new = _after(arrived, kept_up_to)
+    (last_seq,) = new.agg(F.coalesce(F.max("seq"), F.lit(kept_up_to))).first()
+    history.write(new, last_seq=last_seq)
+
+    # After a stop between the two commits, the features lag the history by more than this batch.
+    computed_up_to = _note(table, "last_seq")
+    touched = new if computed_up_to == kept_up_to else _after(history.read(), computed_up_to)
+    changes = lasting_features(bookings_of(history.read(touched), touched))
+    latest_time = max(as_of.isoformat(), _note(table, "as_of") or "")
+    table.write(changes, last_seq=last_seq, as_of=latest_time)
+
+
+def _note(table: BucketedTable, name: str):
     latest = table.log.latest()
-    if latest and latest.notes["last_seq"] is not None:
-        booked_since = history.where(F.col("seq") > latest.notes["last_seq"]).select(KEY)
-        not_stored = customers.select(KEY).distinct().join(table.read(), KEY, "anti")
-        history = bookings_of(history, booked_since.union(not_stored))
-    changes = only_known(lasting_features(history), customers)
-    table.upsert(changes, last_seq=last_seq, as_of=as_of.isoformat())
+    return latest.notes[name] if latest else None
+
+
+def _after(bookings: DataFrame, seq: int | None) -> DataFrame:
+    return bookings if seq is None else bookings.where(F.col("seq") > seq)
+
+
+def _known_customers(spark: SparkSession, path: str) -> BucketedTable:
+    return BucketedTable(spark, f"{path}/customers", [KEY])
+
+
+def _remember_customers(customers: DataFrame, known: BucketedTable) -> None:
+    """Features are kept for all who book, so one who is entered late needs no recomputing."""
+    require_columns(customers, [KEY], "the customer table")
+    ids = customers.select(KEY).dropna().distinct()
+    known.write(ids.join(known.read(ids), KEY, "anti") if known.log.latest() else ids)
 
 
 def read_refreshed_features(spark: SparkSession, path: str) -> DataFrame:
-    """The 11 booking features as of the last complete refresh."""
+    """The known customers' 11 booking features as of the last complete refresh."""
     table = KeyedTable(spark, path, [KEY])
-    stored = table.read()
-    return features_as_of(stored, datetime.fromisoformat(table.log.latest().notes["as_of"]))
+    stored = only_known(table.read(), _known_customers(spark, path).read())
+    return features_as_of(stored, datetime.fromisoformat(_note(table, "as_of")))

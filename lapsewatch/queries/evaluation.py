@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
+from lapsewatch.models import calibration
 from lapsewatch.operators import metrics, scores
 from lapsewatch.operators.scores import RUN
 from lapsewatch.plans.merges import merge_scores
-from lapsewatch.queries.data import CUSTOMERS_SQL, table
+from lapsewatch.plans.outcomes import refresh_outcomes
+from lapsewatch.queries.data import AS_OF, AS_OF_SQL, CUSTOMERS_SQL, TIMED_BOOKINGS_SQL, table
 from lapsewatch.sources.replay import arrival_batches
 from lapsewatch.workspace import new_folder
 
@@ -253,3 +257,27 @@ FIRST_SCORES_SQL = f"""
     SELECT user_id, (row_number() OVER (ORDER BY user_id))::INT AS preview_no, churn_probability,
            churn_prediction
     FROM ({LATEST_SCORES_SQL}) QUALIFY preview_no <= 10"""
+
+
+def resolve_score_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep what became of every logged score, refreshed a quarter ago and again now."""
+    inputs = _score_log(spark, data_dir), table(spark, data_dir, "bookings")
+    path = new_folder(spark, "score-outcomes")
+    refresh_outcomes(*inputs, path, AS_OF - timedelta(days=91))
+    return refresh_outcomes(*inputs, path, AS_OF)
+
+
+SCORE_OUTCOMES_SQL = f"""
+    SELECT score_id, user_id, model_name, scored_at,
+           max(booking_date) FILTER (booking_date < scored_at) AS previous_booking_date,
+           min(booking_date) FILTER (booking_date >= scored_at) AS next_booking_date,
+           CASE WHEN next_booking_date < scored_at + INTERVAL 200 DAYS THEN 0
+                WHEN scored_at + INTERVAL 200 DAYS <= {AS_OF_SQL} THEN 1 END AS went_idle
+    FROM score_history
+    LEFT JOIN (FROM {TIMED_BOOKINGS_SQL} WHERE booking_date < {AS_OF_SQL}) USING (user_id)
+    GROUP BY score_id, user_id, model_name, scored_at"""
+
+
+def recalibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's latest probabilities, corrected by how often such scores meant leaving."""
+    return calibration.recalibrate_scores(_score_log(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lapsewatch.operators import features, trends
 from lapsewatch.operators.customers import customer_bookings, only_known
 from lapsewatch.operators.skew import look_up
-from lapsewatch.plans import tables
+from lapsewatch.plans import backfill, tables
 from lapsewatch.queries.data import (
     AS_OF,
     AS_OF_SQL,
@@ -140,11 +140,8 @@ def spend_change_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each customer pays more or less per booking in the recent half of their history."""
     customers, bookings = customers_and_bookings(spark, data_dir)
     early, recent = trends.half_means("price")
-    rates = (
-        trends.split_history(bookings, "price")
-        .groupBy(KEY)
-        .agg(early.alias("early_mean"), recent.alias("recent_mean"), trends.spend_change_rate())
-    )
+    means = early.alias("early_mean"), recent.alias("recent_mean")
+    rates = trends.summarise_history(bookings, ["price"], *means, trends.spend_change_rate())
     return only_known(rates, customers)
 
 
@@ -159,12 +156,8 @@ def booking_frequency_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each customer books more or less often in the recent half of their history."""
     customers, bookings = customers_and_bookings(spark, data_dir)
     early, recent = trends.half_means("gap_days")
-    change = trends.booking_frequency_change()
-    changes = (
-        trends.split_history(bookings)
-        .groupBy(KEY)
-        .agg(early.alias("early_gap"), recent.alias("recent_gap"), change)
-    )
+    gaps = early.alias("early_gap"), recent.alias("recent_gap")
+    changes = trends.summarise_history(bookings, [], *gaps, trends.booking_frequency_change())
     return only_known(changes, customers)
 
 
@@ -178,14 +171,12 @@ FREQUENCY_CHANGE_SQL = f"""
 def downgrade_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each customer has moved to cheaper bookings or to lower service tiers."""
     customers, bookings = customers_and_bookings(spark, data_dir)
-    flags = (
-        trends.split_history(bookings, "price", "service_id")
-        .groupBy(KEY)
-        .agg(
-            trends.downgrade_by_price(),
-            trends.downgrade_by_service_id(),
-            trends.downgrade_service_usage(),
-        )
+    flags = trends.summarise_history(
+        bookings,
+        ["price", "service_id"],
+        trends.downgrade_by_price(),
+        trends.downgrade_by_service_id(),
+        trends.downgrade_service_usage(),
     )
     return only_known(flags, customers)
 
@@ -201,10 +192,10 @@ def refresh_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the stored booking features once a day as batches of bookings arrive."""
     customers, bookings = customers_and_bookings(spark, data_dir)
     path = new_folder(spark, "refreshed-features")
-    arrivals = arrival_batches(bookings, "seq", cumulative=True)
-    for number, arrived_so_far in enumerate(arrivals, 1):
+    arrivals = arrival_batches(bookings, "seq")
+    for number, arrived in enumerate(arrivals, 1):
         as_of = AS_OF - timedelta(days=len(arrivals) - number)
-        tables.refresh_feature_table(customers, arrived_so_far, path, as_of)
+        tables.refresh_feature_table(customers, arrived, path, as_of)
     return tables.read_refreshed_features(spark, path)
 
 
@@ -246,3 +237,10 @@ FINITE_ATTRIBUTES_SQL = ", ".join(
 FEATURE_TABLE_SQL = f"""
     SELECT * FROM ({BOOKING_FEATURES_SQL})
     JOIN (SELECT user_id, {FINITE_ATTRIBUTES_SQL} FROM {CUSTOMERS_SQL}) USING (user_id)"""
+
+
+def backfill_training_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every customer's booking features at each month start, and what followed."""
+    customers, bookings = customers_and_bookings(spark, data_dir)
+    path, months = new_folder(spark, "snapshots"), (date(2022, 2, 1), AS_OF.date())
+    return backfill.backfill_snapshots(customers, bookings, path, *months, AS_OF)

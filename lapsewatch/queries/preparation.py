@@ -108,10 +108,8 @@ def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers' categories, filled with the most frequent one and coded; -1 marks unseen ones."""
     codes = {"preferred_time_slots": "time_slot_code", "subscription_status": "subscription_code"}
     customers = _attributes(spark, data_dir, list(codes))
-    train = customers.where(is_labelled())
-    filled = preprocessing.impute_most_frequent(train, list(codes)).transform(customers)
-    shown = [name for text_and_code in codes.items() for name in text_and_code]
-    return preprocessing.ordinal_encode(train, codes).transform(filled).select(KEY, *shown)
+    coded = preprocessing.ordinal_encode(customers.where(is_labelled()), customers, codes)
+    return coded.select(KEY, *(name for text_and_code in codes.items() for name in text_and_code))
 
 
 CODED_CATEGORIES_SQL = f"""

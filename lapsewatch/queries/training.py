@@ -1,16 +1,25 @@
-"""Queries that tune, train, inspect and apply models. They save models in the shared folder."""
+"""Queries that tune, train, inspect and apply models. They save models in the shared folder.
+
+Where a query takes settings after the data folder, the defaults are the full ones.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapsewatch.models import inspection, tuning
 from lapsewatch.models.boosting import Boosted
 from lapsewatch.models.classifiers import Forest, fit_model, training_vectors
+from lapsewatch.models.concurrency import side_by_side
 from lapsewatch.models.stacking import BASE_BOOSTED, Stack
 from lapsewatch.models.store import load_report
+from lapsewatch.models.tuning import BOOSTED_GRID, BoostedSearch, ForestSearch
+from lapsewatch.operators.features import feature_table
 from lapsewatch.operators.sampling import train_and_holdout
-from lapsewatch.plans import scoring, training
+from lapsewatch.plans import release, scoring, training
 from lapsewatch.plans.workflow import ChurnWorkflow
 from lapsewatch.queries.data import (
     AS_OF,
@@ -22,7 +31,7 @@ from lapsewatch.queries.data import (
     table,
 )
 from lapsewatch.schema import KEY, LABEL
-from lapsewatch.workspace import new_folder
+from lapsewatch.workspace import materialize, new_folder
 
 
 def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,21 +45,25 @@ def fit_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_fixed(examples(spark, data_dir), folder, Forest())
 
 
-def fit_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_boosted(spark: SparkSession, data_dir: str, boosted: Boosted = Boosted()) -> DataFrame:
     """Train 300 boosted trees without a search, and predict the held-out customers."""
     folder = new_folder(spark, "boosted-model")
-    return training.train_fixed(examples(spark, data_dir), folder, Boosted())
+    return training.train_fixed(examples(spark, data_dir), folder, boosted)
 
 
-def boosting_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosting_loss_curve(
+    spark: SparkSession, data_dir: str, boosted: Boosted = Boosted()
+) -> DataFrame:
     """Training and hold-out log loss tree by tree, to see how many trees are worth their cost."""
     train, holdout = train_and_holdout(examples(spark, data_dir))
-    return inspection.loss_curve(fit_model(train, Boosted()), train, holdout)
+    return inspection.loss_curve(fit_model(train, boosted), train, holdout)
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importance(
+    spark: SparkSession, data_dir: str, boosted: Boosted = Boosted()
+) -> DataFrame:
     """The 25 inputs, ranked by how much the boosted model relies on them."""
-    model = fit_model(stored_examples(spark, data_dir), Boosted())
+    model = fit_model(stored_examples(spark, data_dir), boosted)
     return inspection.feature_importance(spark, model)
 
 
@@ -60,52 +73,66 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.permutation_importance(fit_model(train, Forest()), holdout)
 
 
-def cross_validate_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_validate_boosted(
+    spark: SparkSession, data_dir: str, boosted: Boosted = BASE_BOOSTED
+) -> DataFrame:
     """The boosted classifier's F1 on five folds, with the preprocessing refitted in each."""
-    return tuning.cross_validate(tuning.prepare_folds(examples(spark, data_dir)), BASE_BOOSTED)
+    return tuning.cross_validate(tuning.prepare_folds(examples(spark, data_dir)), boosted)
 
 
-def stack_out_of_fold(spark: SparkSession, data_dir: str) -> DataFrame:
+def stack_out_of_fold(spark: SparkSession, data_dir: str, stack: Stack = Stack()) -> DataFrame:
     """Each labelled customer's base-model probabilities, from models that never saw them."""
     _, vectors = training_vectors(stored_examples(spark, data_dir))
-    scored = Stack().out_of_fold(vectors)
+    scored = stack.out_of_fold(vectors)
     return scored.select(KEY, LABEL, "fold", "logistic_probability", "boosted_probability")
 
 
-def tune_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_boosted(
+    spark: SparkSession, data_dir: str, space: BoostedSearch = BoostedSearch()
+) -> DataFrame:
     """Search six boosted-tree parameters: 50 trials, none begun after ten minutes."""
     train, _ = train_and_holdout(examples(spark, data_dir))
-    return tuning.trials_table(spark, tuning.tune_boosted(train))
+    return tuning.trials_table(spark, tuning.tune_boosted(train, space))
 
 
-def tune_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_forest(
+    spark: SparkSession, data_dir: str, space: ForestSearch = ForestSearch()
+) -> DataFrame:
     """Search random-forest parameters in 30 trials, for the stack's final model."""
     train, _ = train_and_holdout(examples(spark, data_dir))
-    return tuning.trials_table(spark, tuning.tune_forest(train))
+    return tuning.trials_table(spark, tuning.tune_forest(train, space))
 
 
-def grid_search_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
+def grid_search_boosted(
+    spark: SparkSession, data_dir: str, grid: Mapping[str, Sequence] = BOOSTED_GRID
+) -> DataFrame:
     """Score 27 combinations of depth, rate and tree count, and refit and save the best."""
     folder = new_folder(spark, "grid-model")
-    training.train_from_grid(examples(spark, data_dir), folder)
+    training.train_from_grid(examples(spark, data_dir), folder, grid)
     trials = load_report(spark, folder, "trials")
     return trials.select("max_depth", "learning_rate", "trees", "fold_f1", "mean_f1", "is_best")
 
 
-def train_boosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_boosted_model(
+    spark: SparkSession, data_dir: str, space: BoostedSearch = BoostedSearch()
+) -> DataFrame:
     """Tune, train, evaluate and save the boosted classifier; return its hold-out predictions."""
-    return training.train_boosted(examples(spark, data_dir), new_folder(spark, "boosted-model"))
+    folder = new_folder(spark, "boosted-model")
+    return training.train_boosted(examples(spark, data_dir), folder, space)
 
 
-def train_stacked_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_stacked_model(
+    spark: SparkSession, data_dir: str, space: ForestSearch = ForestSearch(), stack: Stack = Stack()
+) -> DataFrame:
     """Tune, train, evaluate and save the stacked classifier; return its hold-out predictions."""
-    return training.train_stacked(examples(spark, data_dir), new_folder(spark, "stacked-model"))
+    folder = new_folder(spark, "stacked-model")
+    return training.train_stacked(examples(spark, data_dir), folder, space, stack)
 
 
-def score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_customers(spark: SparkSession, data_dir: str, stack: Stack = Stack()) -> DataFrame:
     """Train and save a stack with the default forest, then load it and score every customer."""
     folder = new_folder(spark, "stacked-model")
-    training.train_stacked(examples(spark, data_dir), folder, space=None)
+    training.train_stacked(examples(spark, data_dir), folder, None, stack)
     customers, bookings = customers_and_bookings(spark, data_dir)
     return scoring.score_customers(folder, customers, bookings, new_folder(spark, "scores"), AS_OF)
 
@@ -116,13 +143,40 @@ def explain_customer_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.explain_customers(folder, *customers_and_bookings(spark, data_dir), AS_OF)
 
 
-def forward_churn_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def forward_churn_backtest(
+    spark: SparkSession, data_dir: str, boosted: Boosted = training.FORECASTER
+) -> DataFrame:
     """Predict who goes idle in the last 200 days, from nothing but earlier bookings."""
-    return training.forward_backtest(*customers_and_bookings(spark, data_dir), AS_OF)
+    return training.forward_backtest(*customers_and_bookings(spark, data_dir), AS_OF, boosted)
 
 
-def run_churn_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_churn_workflow(spark: SparkSession, data_dir: str, stack: Stack = Stack()) -> DataFrame:
     """Run the whole chain, from the delivered files to every customer's score."""
     profiles, bookings = profiles_and_bookings(spark, data_dir)
-    lines = table(spark, data_dir, "booking_csv_lines")
-    return ChurnWorkflow(lines, bookings, profiles, new_folder(spark, "workflow"), AS_OF).run()
+    lines, folder = table(spark, data_dir, "booking_csv_lines"), new_folder(spark, "workflow")
+    return ChurnWorkflow(lines, bookings, profiles, folder, AS_OF, stack=stack).run()
+
+
+def export_whole_models(
+    spark: SparkSession, data_dir: str, boosted: Boosted = Boosted(), stack: Stack = Stack()
+) -> DataFrame:
+    """Save the boosted and the stacked model whole, and score everyone with a copy of each."""
+    labelled = stored_examples(spark, data_dir)
+    features = materialize(feature_table(*customers_and_bookings(spark, data_dir), AS_OF))
+    classifiers = {"boosted": boosted, "stacked": stack}
+
+    def export(name: str) -> DataFrame:
+        folders = new_folder(spark, f"{name}-model"), new_folder(spark, f"{name}-export")
+        scores = release.train_and_export(labelled, features, classifiers[name], *folders)
+        return scores.select(F.lit(name).alias("model_name"), "*")
+
+    return DataFrame.unionByName(*side_by_side(spark, export, list(classifiers)))
+
+
+def retrain_and_promote(
+    spark: SparkSession, data_dir: str, boosted: Boosted = Boosted()
+) -> DataFrame:
+    """Retrain on newly merged customer records, and replace the serving model only if that pays."""
+    customers, bookings = customers_and_bookings(spark, data_dir)
+    documents, folder = table(spark, data_dir, "customer_documents"), new_folder(spark, "models")
+    return release.retrain_and_promote(customers, documents, bookings, folder, AS_OF, boosted)

@@ -11,11 +11,6 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # No booking is ever too late to count, so streaming state only grows: keep it off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # The JVM never compiles a longer method, which the widest projections would otherwise give.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Searches and streams run the same few hundred generated classes over and over.

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import logging
+import re
 from collections.abc import Mapping
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +19,8 @@ from lapsewatch.sources.stored import Batch, BatchLog
 from lapsewatch.sources.tables import format_of, with_file_order
 from lapsewatch.workspace import materialize, small_table
 
+logger = logging.getLogger(__name__)
+
 HEADER_START = "Booking_ID,"
 
 _REJECTED_LINES = {**CSV_LINES, "reason": "string"}
@@ -25,22 +30,34 @@ _LOADED_FILES = {"file_name": "string", "total_lines": "bigint", "skipped_lines"
 def read_lines(spark: SparkSession, source: str, skip: DataFrame | None = None) -> DataFrame:
     """``line_id``, ``file_name`` and ``line_text`` of CSV files, or of a Parquet table of lines.
 
-    Files whose ``file_name`` is in ``skip`` are left out; CSV files are then not even opened.
+    A file is named by its path below the source folder, so with ``landing/*`` the files
+    ``monday/bookings.csv`` and ``tuesday/bookings.csv`` are two. Files whose name is in ``skip``
+    are left out, and not even opened unless they are younger than a new one.
     """
     if format_of(spark, source) == "parquet":
         lines = spark.read.parquet(source)
         require_columns(lines, CSV_LINES, "the table of delivered lines")
         return without_files(lines.select(*CSV_LINES), skip)
-    # A scan reports names as in a URI, where a plus sign stands for itself.
-    listed_name = F.col("_metadata.file_name")
-    file_name = F.url_decode(F.replace(listed_name, F.lit("+"), F.lit("%2B"))).alias("file_name")
-    text = spark.read.text(source)
+    file_name, text = _name_below(spark, source).alias("file_name"), spark.read.text(source)
     if skip is not None:
-        listing = spark.read.load(source, "binaryFile").select(file_name, listed_name.alias("new"))
-        # These names are a part of the listing that Spark already holds to plan the scan.
-        new = listing.join(skip, "file_name", "anti").collect()
-        text = text.where(listed_name.isin([row.new for row in new]))
-    return with_file_order(text.select(file_name, F.col("value").alias("line_text")), "line_id")
+        written = F.unix_micros("_metadata.file_modification_time")
+        listing = spark.read.load(source, "binaryFile").select(file_name, written.alias("written"))
+        unseen = listing.join(skip, "file_name", "anti")
+        oldest, new = unseen.agg(F.min("written"), F.count("*")).first()
+        logger.info("%d new files; %d skipped as loaded before", new, listing.count() - new)
+        text = text.where(written >= F.lit(oldest))
+    lines = text.select(file_name, F.col("value").alias("line_text"))
+    return without_files(with_file_order(lines, "line_id"), skip)
+
+
+def _name_below(spark: SparkSession, source: str) -> Column:
+    """A scanned file's path below the last folder of ``source`` that has no wildcard in it."""
+    fixed = re.sub(r"[^/]*[*?\[{].*", "", source) or "."
+    depth = urlsplit(files.full_uri(spark, fixed)).path.rstrip("/").count("/")
+    above = rf"^[^:]+:(//[^/]*)?+(/[^/]+){{0,{depth}}}/"
+    below = F.regexp_replace("_metadata.file_path", above, "")
+    # A scan reports names as in a URI, where a plus sign stands for itself.
+    return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
 
 
 def without_files(lines: DataFrame, skip: DataFrame | None) -> DataFrame:

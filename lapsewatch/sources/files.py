@@ -40,6 +40,14 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def copy_folder(spark: SparkSession, source: str, destination: str) -> None:
+    """Copy a small folder, such as a saved model, to a path at which nothing lies yet."""
+    if exists(spark, destination):
+        raise FileExistsError(f"{destination} already exists")
+    places = *_locate(spark, source), *_locate(spark, destination)
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*places, False, spark._jsc.hadoopConfiguration())
+
+
 def write_note(spark: SparkSession, path: str, content: Mapping) -> None:
     """Create a small JSON file that appears whole or not at all."""
     file_system, location = _locate(spark, path)

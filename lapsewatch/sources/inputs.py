@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.operators.customers import with_times
 from lapsewatch.sources.booking_files import BookingCollection
-from lapsewatch.sources.stored import BatchLog, KeyedTable
+from lapsewatch.sources.stored import (
+    BatchLog,
+    BucketedTable,
+    KeyedTable,
+    accepted_rows,
+    read_months,
+    read_sorted_out,
+)
 from lapsewatch.sources.tables import scan_table, with_file_order
 
 # A Spark date pattern for booking dates that are not written as yyyy-MM-dd[ HH:mm:ss].
@@ -17,14 +24,20 @@ STRICT_DATES_SETTING = "spark.lapsewatch.strictDates"
 
 def open_table(spark: SparkSession, path: str) -> DataFrame:
     """Whatever table lies at the path."""
-    latest = BatchLog(spark, path).latest()
+    log = BatchLog(spark, path)
+    latest = log.latest()
     if latest is None:
         return scan_table(spark, path)
-    if "keys" in latest.notes:
-        return KeyedTable(spark, path, latest.notes["keys"]).read()
     if "documents" in latest.notes:
         return BookingCollection(spark, path).documents()
-    return BatchLog(spark, path).read()
+    if "sorted_out" in latest.notes:
+        return accepted_rows(read_sorted_out(log))
+    if "months" in latest.notes:
+        return read_months(log)
+    if "keys" not in latest.notes:
+        raise ValueError(f"{path} holds no table")
+    kind = KeyedTable if latest.notes["kind"] == KeyedTable.__name__ else BucketedTable
+    return kind(spark, path, latest.notes["keys"]).read()
 
 
 def open_in_order(spark: SparkSession, path: str) -> DataFrame:

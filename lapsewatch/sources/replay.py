@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from itertools import pairwise
 
@@ -9,25 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.schema import ddl, require_columns
-from lapsewatch.sources.tables import export_table
 from lapsewatch.workspace import new_folder
 
 
-def arrival_batches(
-    rows: DataFrame, order: str, batches: int = 2, cumulative: bool = False
-) -> list[DataFrame]:
-    """All rows, cut into equal ranges of a whole-number column that is never null.
-
-    With ``cumulative``, each batch also holds the earlier ones: the table as it stood by then.
-    """
+def arrival_batches(rows: DataFrame, order: str, batches: int = 2) -> list[DataFrame]:
+    """All rows, cut into equal ranges of a whole-number column that is never null."""
     low, high = rows.agg(F.min(order), F.max(order)).first()
     if low is None:
         return [rows]
     edges = sorted({low + (high - low + 1) * step // batches for step in range(batches + 1)})
-    return [
-        rows.where(F.col(order).between(low if cumulative else start, end - 1))
-        for start, end in pairwise(edges)
-    ]
+    return [rows.where(F.col(order).between(start, end - 1)) for start, end in pairwise(edges)]
 
 
 def replay_as_stream(
@@ -35,13 +27,14 @@ def replay_as_stream(
 ) -> DataFrame:
     """A Parquet table with the declared layout, as a stream of several batches.
 
-    A folder with enough files is read in place. Any other table is first copied in more pieces.
+    A folder with enough files is read in place. Any other is first copied into more files.
     """
     table = spark.read.parquet(path)
     require_columns(table, layout, path)
-    if len(table.inputFiles()) < batches:
-        pieces = batches * max(1, table.rdd.getNumPartitions())
+    if len(table.inputFiles()) < max(batches, 2):
+        rows_per_file = math.ceil(table.count() / batches)
         path = new_folder(spark, "replay")
-        table = export_table(table.select(*layout).repartition(pieces), path)
+        table.select(*layout).write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+        table = spark.read.parquet(path)
     files_per_batch = max(1, len(table.inputFiles()) // batches)
     return spark.readStream.load(path, "parquet", ddl(layout), maxFilesPerTrigger=files_per_batch)

@@ -11,13 +11,20 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lapsewatch.operators.ordering import last_per_key
 from lapsewatch.sources import files
 
+# The number of hash buckets of a new table. A batch reads only the buckets that its keys fall into.
+BUCKETS_SETTING = "spark.lapsewatch.buckets"
+BUCKETS = 16
+
 _COMMIT_NOTE = "_commit.json"
 _BATCH_FOLDER = re.compile(r"batch-(\d{12})-[0-9a-f]+")
 
@@ -32,7 +39,7 @@ class Batch:
 
 
 class BatchLog:
-    """A table that batches are appended to."""
+    """The numbered batches in a folder."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -67,27 +74,52 @@ class BatchLog:
         yield batch
         files.write_note(self.spark, f"{batch.folder}/{_COMMIT_NOTE}", batch.notes)
 
-    def append(self, rows: DataFrame, number: int | None = None, **notes) -> None:
-        """Commit the rows as one batch of Parquet files."""
-        with self.new_batch(number, schema=rows.schema.toNullable().toDDL(), **notes) as batch:
-            rows.write.parquet(batch.folder)
-            batch.notes["bytes"] = files.size_in_bytes(self.spark, batch.folder)
 
-    def read(self, batches: Sequence[Batch] | None = None) -> DataFrame:
-        """The rows that ``append`` committed, in all batches or in the given ones."""
-        batches = list(self.newest_first()) if batches is None else batches
-        if not batches:
-            raise FileNotFoundError(f"no table is stored at {self.path}")
-        reader = self.spark.read.schema(batches[0].notes["schema"])
-        return reader.parquet(*(batch.folder for batch in batches))
+def write_sorted_out(rows: DataFrame, is_rejected: Column, path: str) -> DataFrame:
+    """Commit a batch that holds ``outcome=accepted`` and ``outcome=rejected``, and read it back."""
+    rows = rows.withColumn("outcome", F.when(is_rejected, "rejected").otherwise("accepted"))
+    log = BatchLog(rows.sparkSession, path)
+    with log.new_batch(sorted_out=rows.schema.toNullable().toDDL()) as batch:
+        rows.write.parquet(batch.folder, partitionBy="outcome")
+    return read_sorted_out(log)
+
+
+def read_sorted_out(log: BatchLog) -> DataFrame:
+    """What the last complete ``write_sorted_out`` stored."""
+    batch = log.latest()
+    return log.spark.read.schema(batch.notes["sorted_out"]).parquet(batch.folder)
+
+
+def accepted_rows(sorted_out: DataFrame) -> DataFrame:
+    """A table made by ``write_sorted_out``, without its quarantine."""
+    return sorted_out.where(F.col("outcome") == "accepted").drop("outcome")
+
+
+def write_months(rows: DataFrame, log: BatchLog, first: date, last: date) -> None:
+    """Commit rows in place of all whose first column, a date, lies from ``first`` to ``last``."""
+    schema = rows.schema.toNullable().toDDL()
+    with log.new_batch(months=[str(first), str(last)], schema=schema) as batch:
+        rows.hint("rebalance", rows.columns[0]).write.parquet(batch.folder, None, rows.columns[0])
 
 
-class KeyedTable:
-    """A table in which later batches replace the rows of the keys they hold.
+def read_months(log: BatchLog) -> DataFrame:
+    """Each month as the last complete ``write_months`` that covered it left it."""
+    parts, is_replaced = [], F.lit(False)
+    for batch in log.newest_first():
+        schema = StructType.fromDDL(batch.notes["schema"])
+        stored = log.spark.read.schema(schema).parquet(batch.folder)
+        parts.append(stored.where(~is_replaced).select(*schema.names))
+        first, last = map(date.fromisoformat, batch.notes["months"])
+        is_replaced |= F.col(schema[0].name).between(first, last)
+    return reduce(DataFrame.unionByName, parts)
 
-    A batch normally stores only its changes, so its cost does not grow with the table. Once the
-    changes outweigh the last full snapshot, and ``min_changes`` batches of them have gathered, the
-    next batch is a new snapshot. That keeps reading cheap. Keys must not be null.
+
+class BucketedTable:
+    """A table that rows are appended to, stored by a hash bucket of their keys and sorted by key.
+
+    A batch normally stores only its own rows. Once more than ``min_changes`` batches have gathered,
+    it also takes in the newest ones, back to the last that its successors outweigh. So reading
+    stays cheap, and a row is rewritten only when the data around it has doubled.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], min_changes: int = 10):
@@ -95,48 +127,106 @@ class KeyedTable:
         self.keys = list(keys)
         self.min_changes = min_changes
 
-    def _current_batches(self) -> list[Batch]:
-        """The last snapshot, then the changes made since."""
-        batches = []
+    def _live_batches(self) -> list[Batch]:
+        """The batches that no later one has taken in, oldest first."""
+        live: list[Batch] = []
         for batch in self.log.newest_first():
-            batches.insert(0, batch)
+            if not live or batch.number < live[0].notes["since"]:
+                live.insert(0, batch)
             if batch.notes["is_snapshot"]:
                 break
-        return batches
-
-    def _replaced(self, table: DataFrame, changes: DataFrame) -> DataFrame:
-        kept = table.join(changes.select(*self.keys), self.keys, "anti")
-        return kept.unionByName(changes).select(*table.columns)
-
-    def read(self) -> DataFrame:
-        """The table as of its last complete batch."""
-        batches = self._current_batches()
-        snapshot = self.log.read(batches[:1]).drop("_batch")
+        return live
+
+    def _bucket_count(self) -> int:
+        latest = self.log.latest()
+        configured = int(self.log.spark.conf.get(BUCKETS_SETTING, str(BUCKETS)))
+        return latest.notes["bucket_count"] if latest else configured
+
+    def _bucket(self, schema: str) -> Column:
+        """Keys are hashed with the table's own types, whatever types the caller's rows have."""
+        types = StructType.fromDDL(schema)
+        keys = (F.col(name).cast(types[name].dataType) for name in self.keys)
+        return F.pmod(F.xxhash64(*keys), F.lit(self._bucket_count()))
+
+    def _scan(self, batches: Sequence[Batch], buckets: set[int] | None) -> DataFrame:
+        folders = [
+            f"{batch.folder}/_bucket={bucket}"
+            for batch in batches
+            for bucket in batch.notes["buckets"]
+            if buckets is None or bucket in buckets
+        ]
+        return self.log.spark.read.schema(batches[-1].notes["schema"]).parquet(*folders)
+
+    def _rows(self, batches: Sequence[Batch], buckets: set[int] | None = None) -> DataFrame:
+        return self._scan(batches, buckets).drop("_batch")
+
+    def _followed_by(self, earlier: DataFrame, later: DataFrame) -> DataFrame:
+        return earlier.unionByName(later)
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The table as of its last complete batch, or only the buckets of the keys in ``near``."""
+        batches = self._live_batches()
+        if not batches:
+            raise FileNotFoundError(f"no table is stored at {self.log.path}")
+        if near is None:
+            return self._rows(batches)
+        touched = near.select(self._bucket(batches[-1].notes["schema"])).distinct().collect()
+        return self._rows(batches, {bucket for (bucket,) in touched})
+
+    def write(self, rows: DataFrame, number: int | None = None, **notes) -> None:
+        """Commit the rows as one batch, with the given notes."""
+        number = self.log.next_number() if number is None else number
+        live = self._live_batches()
+        sizes = [batch.notes["bytes"] for batch in live]
+        outweighed = [place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])]
+        taken = live[outweighed[0] :] if outweighed and len(live) > self.min_changes else []
+        if taken:
+            rows = self._followed_by(self._rows(taken), rows)
+        rows = rows.withColumn("_batch", F.lit(number))
+        notes.update(
+            kind=type(self).__name__,
+            keys=self.keys,
+            schema=rows.schema.toNullable().toDDL(),
+            bucket_count=self._bucket_count(),
+            since=taken[0].notes["since"] if taken else number,
+            is_snapshot=taken == live,
+        )
+        bucketed = rows.withColumn("_bucket", self._bucket(notes["schema"]))
+        # Rebalancing splits the bucket of a hot key over several tasks.
+        placed = bucketed.hint("rebalance", "_bucket")
+        with self.log.new_batch(number, **notes) as batch:
+            writer = placed.sortWithinPartitions("_bucket", *self.keys).write
+            writer.parquet(batch.folder, partitionBy="_bucket")
+            names = files.list_names(self.log.spark, batch.folder)
+            batch.notes["buckets"] = [int(name.partition("=")[2]) for name in names if "=" in name]
+            batch.notes["bytes"] = files.size_in_bytes(self.log.spark, batch.folder)
+
+
+class KeyedTable(BucketedTable):
+    """A table in which a batch replaces all rows of the keys it holds. Keys must not be null."""
+
+    def _followed_by(self, earlier: DataFrame, later: DataFrame) -> DataFrame:
+        kept = earlier.join(later.select(*self.keys), self.keys, "anti")
+        return kept.unionByName(later).select(*earlier.columns)
+
+    def _rows(self, batches: Sequence[Batch], buckets: set[int] | None = None) -> DataFrame:
+        oldest = self._scan(batches[:1], buckets).drop("_batch")
         if len(batches) == 1:
-            return snapshot
+            return oldest
         is_newest = F.col("_batch") == F.max("_batch").over(Window.partitionBy(*self.keys))
-        changes = self.log.read(batches[1:]).withColumn("_is_newest", is_newest)
-        return self._replaced(snapshot, changes.where("_is_newest").drop("_batch", "_is_newest"))
-
-    def upsert(self, changes: DataFrame, number: int | None = None, **notes) -> None:
-        """Insert the rows of new keys, and replace all stored rows of the other keys given."""
-        number = self.log.next_number() if number is None else number
-        sizes = [batch.notes["bytes"] for batch in self._current_batches()]
-        is_due = len(sizes) > self.min_changes and sum(sizes[1:]) >= sizes[0]
-        rows = self._replaced(self.read(), changes) if is_due else changes
-        notes.update(is_snapshot=is_due or not sizes, keys=self.keys)
-        self.log.append(rows.withColumn("_batch", F.lit(number)), number, **notes)
+        changes = self._scan(batches[1:], buckets).withColumn("_is_newest", is_newest)
+        return self._followed_by(oldest, changes.where("_is_newest").drop("_batch", "_is_newest"))
 
     def merge_newer(self, rows: DataFrame, version: Sequence[str]) -> None:
-        """Upsert each key's row with the highest ``version``, unless the stored one is as high.
+        """Write each key's row with the highest ``version``, unless the stored one is as high.
 
         So neither the order of batches nor merging one again changes the result.
         """
         newest = last_per_key(rows, self.keys, F.struct(*version))
         if self.log.latest():
-            # The semi join lets Spark filter the table by a small batch instead of shuffling it.
-            matching = self.read().join(rows.select(*self.keys).distinct(), self.keys, "semi")
+            # The semi join lets Spark filter the buckets by a small batch, sparing a shuffle.
+            matching = self.read(rows).join(rows.select(*self.keys).distinct(), self.keys, "semi")
             stored = matching.select(*self.keys, F.struct(*version).alias("_stored"))
             is_newer = F.col("_stored").isNull() | (F.struct(*version) > F.col("_stored"))
             newest = newest.join(stored, self.keys, "left").where(is_newer)
-        self.upsert(newest.select(*rows.columns))
+        self.write(newest.select(*rows.columns))

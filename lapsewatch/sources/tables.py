@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
+import csv
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lapsewatch.functions.numbers import nan_to_null
-from lapsewatch.operators.columns import map_floats, with_plain_names
+from lapsewatch.operators.columns import map_floats, plain_names, with_plain_names
 from lapsewatch.operators.ordering import in_order
 from lapsewatch.operators.skew import look_up
-from lapsewatch.schema import quoted
+from lapsewatch.schema import SchemaError, ddl, quoted
 from lapsewatch.sources import files
 from lapsewatch.workspace import materialize
 
@@ -35,40 +34,70 @@ _EXPORT_OPTIONS = {
 # A CSV file whose values may hold line breaks is read by one task, so exports come in many files.
 _ROWS_PER_CSV_FILE = 1_000_000
 _NESTED = (T.ArrayType, T.MapType, T.StructType)
-
-
-@contextmanager
-def _case_sensitive(spark: SparkSession) -> Iterator[None]:
-    """Let a reader accept headings that differ only in case, until they have been renamed."""
-    setting = "spark.sql.caseSensitive"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
+# Whether the CSV files that a job opens may hold line breaks inside quoted values.
+CSV_MULTI_LINE_SETTING = "spark.lapsewatch.csvMultiLine"
+_MALFORMED = "_malformed_record"
 
 
 def scan_csv(
-    spark: SparkSession, path: str, schema: str | None = None, multi_line: bool | None = None
+    spark: SparkSession, path: str, schema: str | None = None, multi_line: bool = False
 ) -> DataFrame:
     """CSV files with a header, under plain column names. Without a schema, types are inferred.
 
-    ``multi_line`` allows line breaks inside quoted values, but then a file cannot be split over
-    tasks. Left open, it is turned on only if some line leaves a quote unclosed.
+    A schema is matched to the header by name. ``multi_line`` allows line breaks inside quoted
+    values, but then a file cannot be split over tasks. The files are checked before any row is
+    returned, so none is lost or mislabelled: headers that differ, an unclosed quote, a wrong number
+    of fields or a value that does not fit its type is a ``SchemaError`` that names the file.
     """
-    if multi_line is None:
-        leaves_quote_open = F.regexp_count("value", F.lit('"')).bitwiseAND(1) == 1
-        multi_line = not spark.read.text(path).where(leaves_quote_open).isEmpty()
+    _require_closed_quotes(spark, path, multi_line)
     options = {**_CSV_OPTIONS, "multiLine": multi_line}
+    names = _common_header(spark, path)
     if schema is None:
-        with _case_sensitive(spark):
-            inferred = with_plain_names(spark.read.csv(path, inferSchema=True, **options))
-        schema = ", ".join(
-            f"{quoted(name)} {'timestamp_ntz' if data_type == 'timestamp' else data_type}"
-            for name, data_type in inferred.dtypes
-        )
-    return map_floats(spark.read.csv(path, schema, **options), nan_to_null)
+        inferred = spark.read.csv(path, inferSchema=True, **options).dtypes
+        kinds = ("timestamp_ntz" if kind == "timestamp" else kind for _, kind in inferred)
+        wanted = dict(zip(names, kinds))
+    else:
+        wanted = {one.name: one.dataType.simpleString() for one in T.StructType.fromDDL(schema)}
+        names = names or list(wanted)
+        if missing := [name for name in wanted if name not in names]:
+            raise SchemaError(f"the header of {path} lacks {', '.join(missing)}")
+    layout = {name: wanted.get(name, "string") for name in names}
+    _require_well_formed(spark, path, layout, options)
+    rows = spark.read.csv(path, ddl(layout), mode="FAILFAST", **options)
+    return map_floats(rows.select(*map(quoted, wanted)), nan_to_null)
+
+
+def _require_closed_quotes(spark: SparkSession, path: str, multi_line: bool) -> None:
+    quotes = F.regexp_count("value", F.lit('"')).alias("quotes")
+    counted = spark.read.text(path).select("_metadata.file_path", quotes)
+    if multi_line:
+        counted = counted.groupBy("file_path").agg(F.sum("quotes").alias("quotes"))
+    if unclosed := counted.where("quotes % 2 = 1").first():
+        hint = "" if multi_line else f"; if values span lines, set {CSV_MULTI_LINE_SETTING}"
+        raise SchemaError(f"{unclosed.file_path} leaves a quote unclosed{hint}")
+
+
+def _common_header(spark: SparkSession, path: str) -> list[str]:
+    """The plain names in the first line of every file, which must be the same in all."""
+    opening = spark.read.text(path).where("_metadata.file_block_start = 0 AND trim(value) != ''")
+    place = F.monotonically_increasing_id().alias("place")
+    lines = opening.select("_metadata.file_path", "value", place)
+    headers = lines.groupBy("file_path").agg(F.min_by("value", "place").alias("header"))
+    layouts = {}
+    for header, file in headers.groupBy("header").agg(F.min("file_path")).toLocalIterator():
+        headings = next(csv.reader([header.removeprefix("\N{BYTE ORDER MARK}")]))
+        layouts[tuple(plain_names(headings))] = file
+        if len(layouts) > 1:
+            raise SchemaError(f"the headers of {' and '.join(sorted(layouts.values()))} differ")
+    return list(next(iter(layouts), ()))
+
+
+def _require_well_formed(spark: SparkSession, path: str, layout: dict, options: dict) -> None:
+    schema = ddl(layout | {_MALFORMED: "string"})
+    rows = spark.read.csv(path, schema, columnNameOfCorruptRecord=_MALFORMED, **options)
+    # All columns are asked for, as the reader checks only those that it has to parse.
+    if bad := rows.select("_metadata.file_path", "*").where(f"{_MALFORMED} IS NOT NULL").first():
+        raise SchemaError(f"{bad[0]} holds a malformed record: {bad[_MALFORMED]!r:.200}")
 
 
 def scan_documents(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -76,9 +105,11 @@ def scan_documents(spark: SparkSession, path: str, schema: str | None = None) ->
 
     Without a schema, the columns are the union of all documents' keys.
     """
-    with _case_sensitive(spark):
-        as_spelled = spark.read.json(path, schema)
-        spelled, plain = as_spelled.schema, with_plain_names(as_spelled).schema
+    # Keys may differ only in case. A session of its own accepts that and disturbs no other query.
+    case_sensitive = spark.newSession()
+    case_sensitive.conf.set("spark.sql.caseSensitive", "true")
+    as_spelled = case_sensitive.read.json(path, schema)
+    spelled, plain = as_spelled.schema, with_plain_names(as_spelled).schema
     # A JSON scan would confuse keys that differ only in case; a struct cast renames by position.
     document = F.from_json("value", spelled, {"mode": "FAILFAST"}).cast(plain)
     lines = spark.read.text(path).where(F.trim("value") != "")
@@ -93,15 +124,11 @@ def format_of(spark: SparkSession, path: str) -> str | None:
 
 
 def scan_table(spark: SparkSession, path: str) -> DataFrame:
-    """A file or folder of files, read in the format that their names show, or else as Parquet.
-
-    If the folder holds a quarantine, that is left out.
-    """
-    if {"outcome=accepted", "outcome=rejected"} & set(files.list_names(spark, path)):
-        return accepted_rows(spark.read.parquet(path))
+    """A file or folder of files, read in the format that their names show, or else as Parquet."""
     format = format_of(spark, path) or "parquet"
     if format == "csv":
-        return scan_csv(spark, path)
+        multi_line = spark.conf.get(CSV_MULTI_LINE_SETTING, "false") == "true"
+        return scan_csv(spark, path, multi_line=multi_line)
     if format == "json":
         return scan_documents(spark, path)
     return with_plain_names(spark.read.load(path, format))
@@ -128,18 +155,6 @@ def with_file_order(scanned: DataFrame, name: str) -> DataFrame:
     return look_up(placed, shifts, split, "_row").select(number, *map(quoted, scanned.columns))
 
 
-def write_sorted_out(rows: DataFrame, is_rejected: Column, path: str) -> DataFrame:
-    """Write a new folder with ``outcome=accepted`` and ``outcome=rejected`` in it; read it back."""
-    rows = rows.withColumn("outcome", F.when(is_rejected, "rejected").otherwise("accepted"))
-    rows.write.parquet(path, partitionBy="outcome")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def accepted_rows(sorted_out: DataFrame) -> DataFrame:
-    """A table made by ``write_sorted_out``, without its quarantine."""
-    return sorted_out.where(F.col("outcome") == "accepted").drop("outcome")
-
-
 def _require_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse a destination that holds anything but the files of an earlier export."""
     own = ("part-", "_SUCCESS", "_temporary")

@@ -64,9 +64,9 @@ def activity_spells(bookings: DataFrame, path: str, as_of: datetime) -> DataFram
     def update(batch: DataFrame, number: int) -> None:
         stretches = booking_stretches(batch)
         if table.log.latest():
-            stored = table.read().join(batch.select(KEY).distinct(), KEY, "semi")
+            stored = table.read(batch).join(batch.select(KEY).distinct(), KEY, "semi")
             stretches = stretches.unionByName(stored)
-        table.upsert(join_into_spells(stretches), number)
+        table.write(join_into_spells(stretches), number)
 
     run_stream(bookings.select(KEY, "booking_date"), table.log, update)
     return with_spell_state(table.read(), as_of)

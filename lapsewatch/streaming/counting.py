@@ -34,11 +34,11 @@ def count_distinct_rows(
         counts = count(batch.where("is_new"))
         if table.log.latest():
             counts = materialize(counts)
-            stored = table.read().select(*counts.columns).join(counts, table.keys, "semi")
+            stored = table.read(counts).select(*counts.columns).join(counts, table.keys, "semi")
             summed = counts.drop(*table.keys).dtypes
             sums = [F.sum(name).cast(data_type).alias(name) for name, data_type in summed]
             counts = counts.unionByName(stored).groupBy(*table.keys).agg(*sums)
-        table.upsert(counts.withColumns(dict(derived)), number)
+        table.write(counts.withColumns(dict(derived)), number)
 
     run_stream(with_first_arrivals(stream), table.log, add, "update")
     return table.read()

@@ -12,11 +12,18 @@ from lapsewatch.functions import aggregates
 from lapsewatch.models.classifiers import predict
 from lapsewatch.models.store import load_model
 from lapsewatch.operators import trends
-from lapsewatch.operators.customers import bookings_of, customer_bookings, only_known
-from lapsewatch.operators.features import HISTORY_COLUMNS, feature_table
-from lapsewatch.schema import KEY
-from lapsewatch.sources.stored import BatchLog, KeyedTable
+from lapsewatch.operators.customers import bookings_of, customer_attributes, customer_bookings
+from lapsewatch.operators.features import HISTORY_COLUMNS, booking_features
+from lapsewatch.schema import KEY, require_columns
+from lapsewatch.sources.stored import BucketedTable, KeyedTable
 from lapsewatch.streaming.runner import run_stream
+from lapsewatch.workspace import materialize
+
+
+def _known_ids(customers: DataFrame) -> DataFrame:
+    """Each customer's id, read once for all batches of a stream."""
+    require_columns(customers, [KEY], "the customer table")
+    return materialize(customers.select(KEY).distinct())
 
 
 def customer_totals(bookings: DataFrame, customers: DataFrame, path: str) -> DataFrame:
@@ -34,10 +41,10 @@ def customer_totals(bookings: DataFrame, customers: DataFrame, path: str) -> Dat
             aggregates.unique_service_types(),
         )
     )
-    table = KeyedTable(bookings.sparkSession, path, [KEY])
+    table, known = KeyedTable(bookings.sparkSession, path, [KEY]), _known_ids(customers)
 
     def store(changed: DataFrame, number: int) -> None:
-        table.upsert(only_known(changed, customers), number)
+        table.write(changed.join(known, KEY), number)
 
     run_stream(totals, table.log, store, "update")
     return table.read()
@@ -50,16 +57,16 @@ def _recompute_changed(
 
     One late booking can move others between the early and the recent half, so no summary of fixed
     size will do as state. The history is kept as a table instead: unlike a state row, a large
-    customer's part of it can be split over many tasks.
+    customer's part of it can be split over many tasks. Only the touched buckets of it are read.
     """
     spark = bookings.sparkSession
-    table, history = KeyedTable(spark, path, [KEY]), BatchLog(spark, f"{path}/history")
+    table, history = KeyedTable(spark, path, [KEY]), BucketedTable(spark, f"{path}/history", [KEY])
 
     def update(batch: DataFrame, number: int) -> None:
-        if number >= history.next_number():
-            history.append(batch, number)
-        touched = history.read([history.latest()])
-        table.upsert(compute(bookings_of(history.read(), touched)), number)
+        batch = materialize(batch)
+        if number >= history.log.next_number():
+            history.write(batch, number)
+        table.write(compute(bookings_of(history.read(batch), batch)), number)
 
     run_stream(bookings, table.log, update)
     return table.read()
@@ -67,12 +74,11 @@ def _recompute_changed(
 
 def trend_features(bookings: DataFrame, customers: DataFrame, path: str) -> DataFrame:
     """Keep each known customer's spend, frequency and downgrade trends."""
-    measured = ("price", "service_id")
+    measured, known = ("price", "service_id"), _known_ids(customers)
 
     def compute(history: DataFrame) -> DataFrame:
-        halves = trends.split_history(history, *measured).groupBy(KEY)
-        found = halves.agg(F.count("*").alias("booking_rows"), *trends.trend_inputs())
-        return only_known(found, customers)
+        figures = F.count("*").alias("booking_rows"), *trends.trend_inputs()
+        return trends.summarise_history(history, measured, *figures).join(known, KEY)
 
     needed = customer_bookings(bookings, "seq", "service_date", *measured)
     return _recompute_changed(needed, path, compute)
@@ -83,9 +89,10 @@ def rescore_customers(
 ) -> DataFrame:
     """Score a customer again with the saved model whenever bookings of theirs arrive."""
     model = load_model(bookings.sparkSession, model_folder)
+    attributes = materialize(customer_attributes(customers))
 
     def compute(history: DataFrame) -> DataFrame:
-        features = feature_table(customers, history, as_of)
+        features = booking_features(history, as_of).join(attributes, KEY)
         return predict(model, features, keep=["total_bookings", "days_since_last_booking"])
 
     return _recompute_changed(customer_bookings(bookings, *HISTORY_COLUMNS), path, compute)

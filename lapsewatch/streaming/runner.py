@@ -3,14 +3,40 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lapsewatch.sources.stored import BatchLog
 from lapsewatch.workspace import small_table
 
 # With an interval such as "1 minute" here, streams keep running. Without, they catch up and end.
 INTERVAL_SETTING = "spark.lapsewatch.streamInterval"
+# No row is ever too late to count, so streaming state only grows: it is kept off the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_starting = Lock()
+
+
+def _start(writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
+    """Start with RocksDB state unless the session has made its own choice.
+
+    A stream copies the session's settings as it starts, so they are put back at once.
+    """
+    with _starting:
+        unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, _STATE_SETTINGS[name])
+        try:
+            return writer.start()
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 def run_stream(
@@ -35,13 +61,13 @@ def run_stream(
 
     interval = log.spark.conf.get(INTERVAL_SETTING, None)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    query = (
+    writer = (
         stream.writeStream.foreachBatch(write_once)
         .outputMode(output_mode)
         .option("checkpointLocation", f"{log.path}/_checkpoint")
         .trigger(**trigger)
-        .start()
     )
+    query = _start(writer, stream.sparkSession)
     try:
         query.awaitTermination()
     finally:

@@ -4,11 +4,12 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 
-from lapsewatch.models.boosting import Boosted, first_trees
-from lapsewatch.models.classifiers import laid_out, leaver_probability
+from lapsewatch.models.boosting import Boosted, staged_probabilities
+from lapsewatch.models.classifiers import TRAINING_TASKS_SETTING, laid_out, leaver_probability
 from lapsewatch.workspace import small_table
+from tests.helpers import settings
 
 ROWS = 4000
 
@@ -34,51 +35,54 @@ def probabilities(model, vectors):
     return np.array([row[0] for row in scored.collect()])
 
 
-def newton_tree(inputs, residual, curvature, depth):
-    """Each row's leaf value in the tree that is best by second-order gain."""
+def regression_tree(inputs, target, weight, depth):
+    """Each row's leaf value in the tree that greedily lowers the weighted squared error most."""
 
     def gain(side):
-        parts = (side, ~side)
-        return sum(residual[part].sum() ** 2 / (curvature[part].sum() + 1) for part in parts)
+        return sum(
+            (weight * target)[part].sum() ** 2 / weight[part].sum() for part in (side, ~side)
+        )
 
     sides = [column <= level for column in inputs.T for level in np.unique(column)[:-1]]
-    values = np.full(len(inputs), residual.sum() / (curvature.sum() + 1))
+    values = np.full(len(inputs), np.average(target, weights=weight))
     if depth and sides:
         best = max(sides, key=gain)
         for part in (best, ~best):
-            values[part] = newton_tree(inputs[part], residual[part], curvature[part], depth - 1)
+            values[part] = regression_tree(inputs[part], target[part], weight[part], depth - 1)
     return values
 
 
-def boost_one_by_one(inputs, labels, settings):
-    weight = np.where(labels == 1, settings.positive_weight, 1)
-    log_odds = np.zeros(len(labels))
-    for _ in range(settings.trees):
-        chance = 1 / (1 + np.exp(-log_odds))
-        moments = weight * (labels - chance), weight * chance * (1 - chance)
-        log_odds += settings.learning_rate * newton_tree(inputs, *moments, settings.max_depth)
-    return 1 / (1 + np.exp(-log_odds))
+def boost_one_by_one(inputs, labels, boosted):
+    signs, weight = 2 * labels - 1, np.where(labels == 1, boosted.positive_weight, 1)
+    margin = regression_tree(inputs, signs, weight, boosted.max_depth)
+    for _ in range(1, boosted.trees):
+        residual = 4 * signs / (1 + np.exp(2 * signs * margin))
+        margin += boosted.learning_rate * regression_tree(
+            inputs, residual, weight, boosted.max_depth
+        )
+    return 1 / (1 + np.exp(-2 * margin))
 
 
-@pytest.mark.parametrize(
-    "settings",
-    [
-        Boosted(trees=100, max_depth=3, learning_rate=0.05, positive_weight=2),
-        Boosted(trees=45, max_depth=3, learning_rate=0.1, row_share=1, input_share=1),
-        Boosted(trees=4, max_depth=3, learning_rate=0.3, input_share=1, trees_per_step=1),
-    ],
-)
-def test_probabilities_follow_tree_by_tree_boosting(sample, vectors, settings):
-    model = settings.fit(vectors)
-    assert model.getNumTrees == settings.trees
-    difference = probabilities(model, vectors) - boost_one_by_one(*sample, settings)
-    assert np.abs(difference).mean() < 0.025
+def test_every_tree_sees_fresh_residuals_and_every_row_once(sample, vectors):
+    boosted = Boosted(25, 3, 0.1, row_share=1, input_share=1, positive_weight=2)
+    found = probabilities(boosted.fit(vectors), vectors)
+    assert found == pytest.approx(boost_one_by_one(*sample, boosted), abs=1e-9)
 
 
 def test_the_first_trees_of_a_long_fit_are_a_short_fit(vectors):
-    long = Boosted(trees=30, max_depth=2, learning_rate=0.1)
-    cut, short = first_trees(long.fit(vectors), 13), replace(long, trees=13).fit(vectors)
-    assert probabilities(cut, vectors) == pytest.approx(probabilities(short, vectors), abs=1e-12)
+    long = Boosted(trees=12, max_depth=4, learning_rate=0.1)
+    model = long.fit(vectors).setLeafCol("leaves")
+    scored = model.transform(vectors).withColumn("leaves", vector_to_array("leaves"))
+    staged = scored.orderBy("user_id").select(staged_probabilities(model, "leaves", [5, 12]))
+    cut, whole = np.array(staged.collect()).T
+    short = replace(long, trees=5).fit(vectors)
+    assert cut == pytest.approx(probabilities(short, vectors), abs=1e-12)
+    assert whole == pytest.approx(probabilities(model, vectors), abs=1e-12)
+
+
+def test_the_number_of_training_tasks_can_be_set(spark, vectors):
+    with settings(spark, {TRAINING_TASKS_SETTING: "7"}):
+        assert laid_out(vectors, ROWS).rdd.getNumPartitions() == 7
 
 
 @pytest.mark.parametrize("wrong", [{"learning_rate": 0}, {"learning_rate": 2}, {"trees": 0}])

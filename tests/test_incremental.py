@@ -3,14 +3,17 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from lapsewatch.plans import merges, tables
+from lapsewatch.plans.outcomes import refresh_outcomes
 from lapsewatch.queries import evaluation, features, loading, streams
 from lapsewatch.queries.data import customers_and_bookings, stream, table
 from lapsewatch.schema import BOOKING_FIELDS, BOOKINGS, ddl
+from lapsewatch.sources.inputs import open_table
 from lapsewatch.sources.replay import arrival_batches
 from lapsewatch.sources.stored import BatchLog
 from lapsewatch.streaming.bookings import activity_spells, daily_status_counts, ingest_lines
@@ -63,16 +66,57 @@ def test_refresh_survives_stops_and_picks_up_new_customers(spark, awkward_dir, t
     founders = customers.where(F.col("user_id") < 40)
     yesterday = AS_OF - timedelta(days=1)
     tables.refresh_feature_table(founders, arrival_batches(bookings, "seq", 3)[0], path, yesterday)
-    with stopped_at_commit(1):
-        tables.refresh_feature_table(founders, bookings, path, yesterday)
+    for commit in (1, 2, 3):
+        with stopped_at_commit(commit):
+            tables.refresh_feature_table(founders, bookings, path, yesterday)
     tables.refresh_feature_table(founders, bookings, path, yesterday)
     tables.refresh_feature_table(customers, bookings, path, yesterday)
     tables.refresh_feature_table(customers, bookings, path, AS_OF)
 
     expected = run_sql(awkward_dir, features.BOOKING_FEATURES_SQL)
     assert_same(tables.read_refreshed_features(spark, path), expected)
-    log = BatchLog(spark, path)
-    assert log.read([log.latest()]).isEmpty()
+    assert BatchLog(spark, path).latest().notes["buckets"] == []
+
+
+def test_replaying_an_earlier_batch_changes_no_row(spark, awkward_dir, tmp_path):
+    customers, bookings = customers_and_bookings(spark, awkward_dir)
+    first, second = zip(arrival_batches(bookings, "seq"), (AS_OF - timedelta(days=9), AS_OF))
+    for batch, as_of in (first, second, first):
+        tables.refresh_feature_table(customers, batch, str(tmp_path), as_of)
+    expected = run_sql(awkward_dir, features.BOOKING_FEATURES_SQL)
+    assert_same(tables.read_refreshed_features(spark, str(tmp_path)), expected)
+
+
+def test_a_batch_of_one_customer_reads_one_bucket_of_the_history(spark, small_dir, tmp_path):
+    customers, bookings = customers_and_bookings(spark, small_dir)
+    tables.refresh_feature_table(customers, bookings, str(tmp_path), AS_OF)
+    batch = bookings_of(spark, [{"seq": 2**60, "user_id": 7}])
+    with patch.object(tables, "bookings_of", wraps=tables.bookings_of) as recomputed:
+        tables.refresh_feature_table(customers, batch, str(tmp_path), AS_OF)
+    history, _ = recomputed.call_args.args
+    assert len({file.split("/")[-2] for file in history.inputFiles()}) == 1
+
+
+def test_outcomes_settle_over_time_and_never_reopen(spark, awkward_dir, tmp_path):
+    inputs = table(spark, awkward_dir, "score_history"), table(spark, awkward_dir, "bookings")
+
+    def refresh(days_ago):
+        return refresh_outcomes(*inputs, str(tmp_path), AS_OF - timedelta(days=days_ago))
+
+    early = refresh(300).toArrow()
+    with stopped_at_commit(1):
+        refresh(0)
+    assert_same(open_table(spark, str(tmp_path)), early)
+    for days_ago in (0, 0, 300):
+        assert_same(refresh(days_ago), run_sql(awkward_dir, evaluation.SCORE_OUTCOMES_SQL))
+    assert BatchLog(spark, str(tmp_path)).latest().notes["buckets"] == []
+
+
+def test_a_default_session_keeps_stream_state_off_the_heap(spark, small_dir, tmp_path):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    run_metrics(stream(spark, small_dir, "score_history", batches=1), str(tmp_path))
+    assert "RocksDB" in (tmp_path / "_checkpoint/offsets/0").read_text()
+    assert spark.conf.get(provider, None) is None
 
 
 def _ingested(lines, _, path):

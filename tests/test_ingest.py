@@ -1,15 +1,17 @@
 """Loading booking files and customer documents: quarantines, reruns and restarts."""
 
 import gzip
+import os
 from decimal import Decimal
 
 import pytest
 
 from lapsewatch.plans import ingest
 from lapsewatch.schema import CSV_LINES, ddl
-from lapsewatch.sources.booking_files import BookingCollection
+from lapsewatch.sources.booking_files import BookingCollection, read_lines
 from lapsewatch.sources.documents import read_documents
 from lapsewatch.sources.inputs import open_table
+from lapsewatch.sources.stored import BatchLog, read_sorted_out
 from lapsewatch.workspace import small_table
 from tests.awkward_data import HEADER
 from tests.helpers import AS_OF, bookings_of, by_key, stopped_at_commit
@@ -79,11 +81,24 @@ def test_loaded_files_are_not_opened_again(spark, tmp_path):
     (landing / "old.csv.gz").write_bytes(gzip.compress(SOUND[0].encode()))
     ingest.ingest_csv(spark, str(landing), destination, only_new=True)
     (landing / "old.csv.gz").write_bytes(b"no longer readable")
+    os.utime(landing / "old.csv.gz", (1, 1))
     (landing / "new.csv").write_text(SOUND[1])
     collection = ingest.ingest_csv(spark, str(landing), destination, only_new=True)
     assert by_key(collection.documents(), "seq", key="booking_id") == {1: 1, 2: 2}
 
 
+def test_files_of_one_name_in_two_folders_are_both_loaded_once(spark, tmp_path):
+    for day, line, written in (("monday", SOUND[0], 2000), ("tues day", SOUND[1], 1000)):
+        (tmp_path / "landing" / day).mkdir(parents=True)
+        (tmp_path / "landing" / day / "bookings.csv").write_text(line)
+        os.utime(tmp_path / "landing" / day / "bookings.csv", (written, written))
+        collection = ingest.ingest_csv(spark, f"{tmp_path}/landing/*", f"{tmp_path}/stored", True)
+    loaded = collection.documents().select("booking_id", "file_name").collect()
+    assert sorted(loaded) == [(1, "monday/bookings.csv"), (2, "tues day/bookings.csv")]
+    alone = read_lines(spark, f"{tmp_path}/landing/monday/bookings.csv")
+    assert alone.first().file_name == "bookings.csv"
+
+
 def test_line_ids_may_span_all_64_bits(spark, tmp_path):
     rows = [(2**63 - 1, "a.csv", SOUND[1]), (-(2**63), "a.csv", SOUND[0])]
     collection = BookingCollection(spark, str(tmp_path))
@@ -96,9 +111,13 @@ def test_unusable_documents_are_quarantined_with_a_reason(spark, tmp_path):
     bodies = ['{"user_id": 1, "Churn_Label": 1.0}', '{"user_id": "2"}', '{"user_id": 3', "[]"]
     source, destination = tmp_path / "new.jsonl", str(tmp_path / "typed")
     source.write_text("\n".join(bodies))
-    typed = ingest.load_customer_documents(read_documents(spark, str(source)), destination)
+    documents = read_documents(spark, str(source))
+    with stopped_at_commit(1):
+        ingest.load_customer_documents(documents, destination)
+    for _ in range(2):
+        typed = ingest.load_customer_documents(documents, destination)
     assert by_key(typed, "seq", "churn_label") == {1: (1, None)}
-    quarantine = spark.read.parquet(f"{destination}/outcome=rejected")
+    quarantine = read_sorted_out(BatchLog(spark, destination)).where("outcome = 'rejected'")
     assert by_key(quarantine, "body", "reason", key="seq") == {
         2: (bodies[1], "user_id is not a 64-bit integer"),
         3: (bodies[2], "not a JSON object"),
@@ -115,8 +134,13 @@ def test_each_booking_is_stored_once_as_sound_or_with_its_failures(spark, tmp_pa
     }
     bookings = bookings_of(spark, [sound, sound | {"booking_id": 1, "price": -1, "user_id": 9}])
     destination = str(tmp_path / "validated")
-    ingest.validate_bookings(bookings, spark.range(1).toDF("user_id"), destination, AS_OF)
-    assert by_key(spark.read.parquet(destination), "outcome", "failed_checks", key="seq") == {
+    arguments = bookings, spark.range(1).toDF("user_id"), destination, AS_OF
+    with stopped_at_commit(1):
+        ingest.validate_bookings(*arguments)
+    for _ in range(2):
+        ingest.validate_bookings(*arguments)
+    stored = read_sorted_out(BatchLog(spark, destination))
+    assert by_key(stored, "outcome", "failed_checks", key="seq") == {
         1: ("accepted", []),
         2: ("rejected", ["unknown_user_id", "repeated_booking_id", "negative_amount"]),
     }

@@ -54,7 +54,19 @@ def test_categories_are_sorted_ties_go_to_the_smallest_and_unseen_is_minus_one(s
     train = column(spark, ["b", "a", "b", "a", None], "string")
     rows = column(spark, ["a", "b", "z", None], "string")
     assert applied(preprocessing.impute_most_frequent(train, ["x"]), rows) == ["a", "b", "z", "a"]
-    assert applied(preprocessing.ordinal_encode(train, {"x": "n"}), rows, "n") == [0, 1, -1, 0]
+    coded = preprocessing.ordinal_encode(train, rows, {"x": "n"})
+    assert by_key(coded, "n") == {0: 0, 1: 1, 2: -1, 3: 0}
+    fitted = preprocessing.fit_preprocessor(train, ["x"]).pipeline()
+    assert applied(fitted, rows, "prepared_x") == [0, 1, -1, 0]
+
+
+def test_any_number_of_categories_is_coded(spark, as_on_a_cluster):
+    rows = spark.range(100_020).selectExpr("id AS user_id", "lpad(id, 6, '0') AS x")
+    train, expected = rows.where("user_id >= 10"), "greatest(user_id - 10, -1)"
+    coded = preprocessing.ordinal_encode(train, rows, {"x": "n"})
+    assert coded.where(f"n = {expected}").count() == 100_020
+    prepared = preprocessing.fit_preprocessor(train, ["x"]).pipeline().transform(rows)
+    assert prepared.where(f"prepared_x = {expected}").count() == 100_020
 
 
 def test_inputs_without_training_values_are_left_out_of_a_saved_preprocessor(spark, tmp_path):
@@ -74,6 +86,3 @@ def test_inputs_without_training_values_are_left_out_of_a_saved_preprocessor(spa
 def test_unusable_inputs_are_errors(spark):
     with pytest.raises(SchemaError, match="numbers or text: x"):
         preprocessing.fit_preprocessor(column(spark, [[1]], "array<int>"), ["x"])
-    identifiers = spark.range(preprocessing.MAX_CATEGORIES + 1).selectExpr("string(id) AS x")
-    with pytest.raises(SchemaError, match="categories in x"):
-        preprocessing.fit_preprocessor(identifiers, ["x"])

@@ -61,6 +61,7 @@ STATED_IN_SQL = {
     evaluation.risk_migration: evaluation.CHANGED_PREDICTIONS_SQL,
     evaluation.upsert_latest_scores: evaluation.LATEST_SCORES_SQL,
     evaluation.preview_scores: evaluation.FIRST_SCORES_SQL,
+    evaluation.resolve_score_outcomes: evaluation.SCORE_OUTCOMES_SQL,
     reports.declining_customers: reports.DECLINING_CUSTOMERS_SQL,
     reports.top_risk_customers: reports.CALL_LIST_SQL,
     reports.spend_at_risk: reports.SPEND_AT_RISK_SQL,

@@ -20,7 +20,7 @@ from lapsewatch.sources.inputs import (
     open_in_order,
     open_table,
 )
-from lapsewatch.sources.stored import KeyedTable
+from lapsewatch.sources.stored import BucketedTable, KeyedTable
 from lapsewatch.sources.tables import export_table, scan_csv, scan_documents, with_file_order
 from lapsewatch.workspace import CHECKPOINT_SETTING, new_folder, small_table
 from tests.awkward_data import ODD_TEXTS
@@ -53,11 +53,40 @@ def test_a_csv_file_is_split_over_tasks_unless_values_hold_line_breaks(spark, tm
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         for note, is_split in (("a, b", True), ("a\nb", False)):
             path.write_text("id,note\n" + f'1,"{note}"\n' * 1000)
-            notes = scan_csv(spark, str(path))
+            notes = scan_csv(spark, str(path), multi_line=not is_split)
             assert notes.collect() == [(1, note)] * 1000
             assert (notes.rdd.getNumPartitions() > 1) == is_split
 
 
+@pytest.mark.parametrize("multi_line", [False, True])
+@pytest.mark.parametrize(
+    "content, message",
+    # Made-up files, each corrupted on purpose.
+    [
+        ('User_ID,Notes\n1,"never closed\n' + "2,fine\n" * 50, "b.csv leaves a quote unclosed"),
+        ("Notes,User_ID\n7,1\n", "headers of .*a.csv and .*b.csv differ"),
+        ("User_ID,Notes\nseven,fine\n", "b.csv holds a malformed record: 'seven,fine"),
+        ("User_ID,Notes\n1,one,too many\n", "b.csv holds a malformed record"),
+        ("User_ID,Notes\n1\n", "b.csv holds a malformed record"),
+    ],
+    ids=["unclosed quote", "reordered header", "word for a number", "long line", "short line"],
+)
+def test_a_bad_csv_file_is_a_clear_error(spark, tmp_path, content, message, multi_line):
+    (tmp_path / "a.csv").write_text("User_ID,Notes\n1,fine\n")
+    (tmp_path / "b.csv").write_text(content)
+    with pytest.raises(SchemaError, match=message):
+        scan_csv(spark, str(tmp_path), "user_id bigint, notes string", multi_line)
+
+
+def test_a_schema_is_matched_to_the_header_by_name(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Booking_ID,Extra,User_ID\n10,x,1\n", encoding="utf-8-sig")
+    (tmp_path / "b.csv").write_text('"booking_id",extra,user_id\r\n20,x,2\r\n')
+    rows = scan_csv(spark, str(tmp_path), "user_id bigint, booking_id bigint")
+    assert sorted(rows.collect()) == [(1, 10), (2, 20)]
+    with pytest.raises(SchemaError, match="lacks price"):
+        scan_csv(spark, str(tmp_path), "user_id bigint, price double")
+
+
 def test_booking_dates_follow_the_date_settings(spark, tmp_path):
     (tmp_path / "bookings.csv").write_text("User_ID,Booking_Date\n1,03/04/2024\n2,soon\n")
     with settings(spark, {DATE_FORMAT_SETTING: "dd/MM/yyyy"}):
@@ -133,7 +162,7 @@ def test_keyed_table_follows_a_dict_through_changes_and_snapshots(spark, tmp_pat
     expected = {}
     for batch in range(6):
         changes = {user: batch for user in range(batch, 20, batch + 1)}
-        table.upsert(small_table(spark, changes.items(), "user_id long, batch int").coalesce(1))
+        table.write(small_table(spark, changes.items(), "user_id long, batch int").coalesce(1))
         expected |= changes
         assert sorted(map(tuple, table.read().collect())) == sorted(expected.items())
     assert by_key(open_table(spark, str(tmp_path)), "batch") == expected
@@ -144,20 +173,31 @@ def test_keyed_table_follows_a_dict_through_changes_and_snapshots(spark, tmp_pat
 def test_small_changes_do_not_rewrite_a_large_table(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"], min_changes=1)
     for rows in (100_000, 1, 1, 1):
-        table.upsert(spark.range(rows).withColumn("value", F.xxhash64("id", F.lit(rows))))
+        table.write(spark.range(rows).withColumn("value", F.xxhash64("id", F.lit(rows))))
     assert [batch.notes["is_snapshot"] for batch in table.log.newest_first()].count(True) == 1
     assert table.read().count() == 100_000
 
 
+def test_an_appended_table_is_compacted_and_read_by_bucket(spark, tmp_path):
+    table = BucketedTable(spark, str(tmp_path), ["id"], min_changes=2)
+    for batch in range(8):
+        table.write(spark.range(200).withColumn("batch", F.lit(batch)))
+    assert open_table(spark, str(tmp_path)).distinct().count() == table.read().count() == 1600
+    near = table.read(spark.sql("SELECT 7 AS id"))
+    assert sorted(row.batch for row in near.where("id = 7").collect()) == list(range(8))
+    batches, buckets, _ = map(set, zip(*(file.split("/")[-3:] for file in near.inputFiles())))
+    assert len(batches) <= 3 and len(buckets) == 1
+
+
 def test_a_failed_upsert_leaves_the_last_complete_table(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"])
     with pytest.raises(FileNotFoundError):
         table.read()
     before = spark.range(100).withColumn("value", F.lit("old"))
-    table.upsert(before)
+    table.write(before)
     breaking = F.when(F.col("id") < 99, "new").otherwise(F.raise_error("executor lost"))
     with pytest.raises(Exception, match="executor lost"):
-        table.upsert(before.withColumn("value", breaking))
+        table.write(before.withColumn("value", breaking))
     assert_same(table.read(), before)
 
 

@@ -146,7 +146,7 @@ def test_scoring_needs_no_label_and_copes_with_awkward_customers(
 
 
 def test_a_missing_model_or_input_is_a_clear_error(spark, examples, stack, tmp_path):
-    with pytest.raises(FileNotFoundError, match="no classifier has been saved"):
+    with pytest.raises(FileNotFoundError, match="no model has been saved"):
         store.load_model(spark, str(tmp_path))
     with pytest.raises(SchemaError, match="total_spend"):
         scoring.score_features(stack[0], examples.drop("total_spend"), str(tmp_path))
@@ -176,11 +176,17 @@ def test_the_one_input_that_decides_the_label_is_named_first(spark, examples):
 
 
 def test_a_model_that_never_splits_relies_on_nothing(spark, examples):
-    model = fit_model(materialize(examples.orderBy("user_id").limit(3)), BOOSTED)
+    model = fit_model(materialize(examples.orderBy("user_id").limit(1)), BOOSTED)
     shares = by_key(inspection.feature_importance(spark, model), "importance", key="feature")
     assert shares == dict.fromkeys(MODEL_INPUTS, 0)
 
 
+def test_a_hold_out_of_one_class_still_lists_every_input(spark, examples, stack):
+    model, stayers = store.load_model(spark, stack[0]), examples.where("churn_label = 0")
+    lost = by_key(inspection.permutation_importance(model, stayers), "auc_lost", key="feature")
+    assert lost == dict.fromkeys(MODEL_INPUTS)
+
+
 def test_the_loss_curve_ends_at_the_models_log_loss(examples):
     sides = train_and_holdout(examples)
     model = fit_model(sides[0], BOOSTED)
@@ -218,11 +224,17 @@ def test_picks_vary_within_their_ranges_and_repeat_with_the_seed(space):
     picks = space.candidates(42)
     assert len(set(picks)) == space.trials
     assert picks == space.candidates(42) != space.candidates(43)
-    for name in vars(space).keys() - {"trials", "time_limit"}:
+    for name in vars(space).keys() - {"trials", "time_limit", "concurrent_fits"}:
         values, allowed = {getattr(pick, name) for pick in picks}, getattr(space, name)
         assert len(values) > 2 and min(allowed) <= min(values) and max(values) <= max(allowed)
 
 
+def test_boosted_trials_share_no_draw():
+    picks = tuning.BoostedSearch().candidates(42)
+    for name in ("learning_rate", "row_share", "input_share", "positive_weight"):
+        assert len({getattr(pick, name) for pick in picks}) == 50
+
+
 def test_the_earliest_of_equal_trials_is_best(spark):
     trials = [tuning.Trial(FOREST, scores) for scores in [(0.1, 0.2), (0.5, 1.0), (1.0, 0.5)]]
     marked = by_key(tuning.trials_table(spark, trials), "is_best", key="trial")

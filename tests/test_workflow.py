@@ -14,7 +14,8 @@ from lapsewatch.queries import features
 from lapsewatch.queries.data import AS_OF_SQL, days_sql, table, table_path, time_sql
 from lapsewatch.queries.loading import ACCEPTED_LINES_SQL
 from lapsewatch.sources.inputs import open_table
-from tests.helpers import AS_OF, assert_same, run_sql, stopped_at_commit
+from lapsewatch.sources.tables import CSV_MULTI_LINE_SETTING
+from tests.helpers import AS_OF, assert_same, run_sql, settings, stopped_at_commit
 
 SMALL_STACK = Stack(Forest(5, 3), Logistic(max_iterations=5), Boosted(5, 2), folds=2)
 
@@ -55,7 +56,8 @@ def test_commands_chain_through_csv_exports_and_stored_tables(spark, small_dir,
     bookings = table_path(small_dir, "bookings")
     customers = table_path(small_dir, "churn_customers")
     run("export", bookings, tmp_path / "csv")
-    run("features", customers, tmp_path / "csv", tmp_path / "features", *as_of)
+    with settings(spark, {CSV_MULTI_LINE_SETTING: "true"}):
+        run("features", customers, tmp_path / "csv", tmp_path / "features", *as_of)
     built = open_table(spark, f"{tmp_path}/features")
     assert_same(built, run_sql(small_dir, features.FEATURE_TABLE_SQL))
 
