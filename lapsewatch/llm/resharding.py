@@ -69,6 +69,12 @@ class ShardSet:
         listed = tuple(ShardFile(*file) for file in manifest["files"])
         return cls(StructType.fromJson(manifest["schema"]), listed)
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str, max_shards: int) -> ShardSet:
+        """The shards that a folder's manifest names, or else the files of a plain table."""
+        has_manifest = files.exists(spark, f"{path}/{_MANIFEST}")
+        return cls.load(spark, path) if has_manifest else cls.of_table(spark, path, max_shards)
+
     def sizes(self, shards: int = 0) -> np.ndarray:
         """The size of each shard, for at least ``shards`` of them."""
         sizes = np.zeros(max([shards, *(file.shard + 1 for file in self.files)]), np.int64)

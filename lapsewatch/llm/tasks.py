@@ -30,7 +30,7 @@ def share_library(spark: SparkSession) -> None:
     """Let a local session's workers import this package. A cluster gets it from ``--py-files``."""
     context = spark.sparkContext
     paths = context.environment.get("PYTHONPATH", "").split(os.pathsep)
-    if context.master.partition("[")[0] == "local" and _PACKAGE_HOME not in paths:
+    if context.master.startswith("local") and _PACKAGE_HOME not in paths:
         context.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*paths, _PACKAGE_HOME]))
 
 

@@ -11,6 +11,7 @@ only the index says which files count. What a lost executor leaves behind is the
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
@@ -35,6 +36,11 @@ _NO_URL = "about:blank"
 _SPLIT_BYTES = 32 * 2**20
 
 
+def _arrow_uri(spark: SparkSession, folder: str) -> str:
+    """The folder as PyArrow names it, which differs from Hadoop only in the scheme for S3."""
+    return re.sub(r"^s3[an]:", "s3:", files.full_uri(spark, folder))
+
+
 def _about(record: Record, url: str | None) -> tuple:
     stated = record.payload_bytes, record.payload_digest, record.record_type, record.refers_to
     return record.page_id, url, *stated
@@ -71,7 +77,7 @@ def write_archives(
     empty table gives an empty index and no archive.
     """
     spark = pages.sparkSession
-    uri = files.full_uri(spark, folder)
+    uri = _arrow_uri(spark, folder)
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
 
     def write(rows: Iterator[dict]) -> Iterator[tuple]:
@@ -133,7 +139,7 @@ def read_records(
     Ranges at most ``max_gap`` bytes apart are fetched together, up to ``max_read`` bytes at a time.
     A record that is damaged, or is not the one that the index names, fails the job.
     """
-    uri = files.full_uri(selected.sparkSession, folder)
+    uri = _arrow_uri(selected.sparkSession, folder)
 
     def read(entries: Iterator[dict]) -> Iterator[tuple]:
         file_system, root = FileSystem.from_uri(uri)
