@@ -34,7 +34,7 @@ def _filtered(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are in no language that ``lang`` labels.
 
-    The label of a document plays no part in its own verdict, so one with a null ``lang`` may stay.
+    A document is judged by its text alone, so one with a null or wrong ``lang`` may stay.
     If no document is labelled there is nothing to judge by, and every text with a letter stays.
     Repeated rows share their fate.
     """
