@@ -46,6 +46,7 @@ def loss_curve(model: PipelineModel, train: DataFrame, holdout: DataFrame) -> Da
 
     def losses(examples: DataFrame) -> list[float]:
         vectors = preprocessor.transform(examples).withColumnRenamed(LABEL, boosted.getLabelCol())
+        vectors = vectors.withColumn(boosted.getWeightCol(), F.lit(1.0))
         # MLlib's logistic loss is twice the natural-log loss.
         return [loss / 2 for loss in boosted.evaluateEachIteration(vectors)]
 
