@@ -37,10 +37,12 @@ def share_library(spark: SparkSession) -> None:
 def identified_texts(documents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """``doc_id`` and ``text`` of the rows that have an id, and a struct ``carried`` of ``keep``.
 
-    No other column is taken along, so none can clash with an operator's own.
+    No other column is taken along, so none can clash with an operator's own. Bytes that are not
+    UTF-8 become the replacement character.
     """
     carried = [F.struct(*map(quoted, keep)).alias("carried")] if keep else []
-    columns = [F.col("doc_id").cast("long"), F.col("text").cast("string"), *carried]
+    text = F.make_valid_utf8(F.col("text").cast("string")).alias("text")
+    columns = [F.col("doc_id").cast("long"), text, *carried]
     return documents.select(*columns).where("doc_id IS NOT NULL")
 
 

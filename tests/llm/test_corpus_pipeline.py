@@ -33,20 +33,44 @@ def test_each_stage_removes_its_own_kind_and_nothing_else(spark, tmp_path):
     folder = data_folder(spark, tmp_path, [*texts.items(), (3, text(5)), (None, text(9))])
     trimmed = {30: text(6, 7)}
     expected = [
-        clean | near_copies | repeating | leaking,
-        clean | repeating | leaking,
-        clean | trimmed | leaking,
-        clean | trimmed,
+        [*(clean | near_copies | repeating | leaking).items(), (3, text(5))],
+        (clean | repeating | leaking).items(),
+        (clean | trimmed | leaking).items(),
+        (clean | trimmed).items(),
     ]
     docs = given = table(spark, folder, "documents")
     for (name, stage), kept in zip(corpus_pipeline.STAGES, expected):
         docs = stored(stage(spark, docs, folder), name)
         rows = sorted(docs.collect())
         assert docs.dtypes == given.dtypes
-        assert [row[:2] for row in rows] == sorted(kept.items())
+        assert [row[:2] for row in rows] == sorted(kept)
         assert all(row.n_chars == len(row.text) and row.carried == "clash" for row in rows)
     pieces = corpus_pipeline.pack_sequences(spark, docs, folder)
-    assert {row.doc_id for row in pieces.collect()} == expected[-1].keys()
+    assert {row.doc_id for row in pieces.collect()} == dict(expected[-1]).keys()
+
+
+@pytest.mark.parametrize(
+    "name, dropped",
+    [
+        ("language_id", [1, 2, 3, 15]),
+        ("ngram_jaccard_join", [5, 5, 6, 7, 9, 2**63 - 1]),
+        ("substring_dedup", [5, 5, 9]),
+        ("benchmark_decontamination", []),
+        ("packing", []),
+    ],
+)
+def test_each_stage_alone_on_awkward_rows(spark, tmp_path, name, dropped):
+    folder = data_folder(spark, tmp_path, awkward_rows())
+    # A made-up corruption: document 10 ends in half a character.
+    corrupted = F.expr("IF(doc_id = 10, text || string(X'C3'), text)")
+    gaps = {column: F.expr(f"IF(doc_id % 2 = 1, {column}, NULL)") for column in ("lang", "n_chars")}
+    docs = table(spark, folder, "documents").withColumns(
+        {"text": corrupted, "a.b": F.lit(1), **gaps}
+    )
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
+    result = result.where("start = 0") if name == "packing" else result
+    kept = [doc_id for (doc_id,) in result.select("doc_id").collect()]
+    assert sorted(kept + dropped) == sorted(key for key, _ in awkward_rows() if key is not None)
 
 
 @pytest.mark.parametrize(
