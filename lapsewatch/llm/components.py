@@ -1,7 +1,7 @@
 """Connected components of a graph that is too large for one machine.
 
 Follows Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Neighbourhoods are
-reduced by aggregates and never gathered, so a node may have any number of links.
+reduced by aggregates and joined with salt, so a node may have any number of links.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.tasks import stored
+from lapsewatch.operators.skew import look_up
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -38,12 +39,12 @@ def _least_parents(edges: DataFrame, node: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's children on to its least parent."""
-    joined = edges.join(_least_parents(edges, "parent"), "parent", "left")
+    joined = look_up(edges, _least_parents(edges, "parent"), ["parent"], "child", "left")
     return joined.select("child", F.coalesce("least", "parent").alias("parent"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node, and its other parents, to its least parent."""
-    joined = edges.join(_least_parents(edges, "child"), "child")
+    joined = look_up(edges, _least_parents(edges, "child"), ["child"], "parent")
     moved = F.when(F.col("parent") == F.col("least"), F.col("child")).otherwise(F.col("parent"))
     return joined.select(moved.alias("child"), F.col("least").alias("parent")).distinct()

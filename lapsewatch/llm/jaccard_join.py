@@ -81,10 +81,11 @@ def near_duplicate_groups(
     groups = connected_components(map_groups(at_home, ["tile"], ["doc_id"], job.link, _LINKS))
     remaining = _links_between_groups(job, candidates, groups, tile_weight)
 
-    sizes = profiles.select("digest", "n_shingles").distinct()
-    copy_links = copies.join(sizes.where("n_shingles > 0"), "digest").select("doc_id", "original")
+    copied = profiles.join(copies.select("digest").distinct(), "digest")
+    copies = look_up(copies, copied.select("digest", "n_shingles").distinct(), ["digest"], "doc_id")
+    copy_links = copies.where("n_shingles > 0").select("doc_id", "original")
     components = connected_components(groups.union(remaining).union(copy_links))
-    sized = listed.join(sizes, "digest").select("doc_id", "n_shingles")
+    sized = profiles.select("doc_id", "n_shingles").union(copies.select("doc_id", "n_shingles"))
     return _with_component(sized, components)
 
 
@@ -95,7 +96,7 @@ def _later_copies(listed: DataFrame) -> DataFrame:
         .agg(F.min("doc_id").alias("original"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
-    later = listed.join(repeated, "digest").where("doc_id != original")
+    later = look_up(listed, repeated, ["digest"], "doc_id").where("doc_id != original")
     return stored(later.select("doc_id", "digest", "original"), "copies")
 
 
@@ -143,6 +144,8 @@ def _open_cells(entries: DataFrame) -> DataFrame:
         cells.where("total > largest.weight AND early > 0")
         .groupBy("members", "total", "early", "largest")
         .agg(F.min("shingle").alias("shingle"))
+        .withColumn("outside", F.col("total") - F.col("largest.weight"))
+        .selectExpr("shingle", "total", "early", "outside", "largest.component_id AS largest")
     )
 
 
@@ -159,11 +162,9 @@ def _prefix_tiles(candidates: DataFrame, groups: DataFrame, tile_weight: int) ->
         .select("*", F.posexplode("prefix").alias("place", "shingle"))
         .withColumn("is_early", F.col("place") < F.col("short_prefix"))
     )
-    outside = F.col("total") - F.col("largest.weight")
-    is_outsider = F.col("component_id") != F.col("largest.component_id")
-    probes = F.when(outside <= F.col("early"), is_outsider).otherwise(F.col("is_early"))
+    probes = F.expr("IF(outside <= early, component_id != largest, is_early)")
     rows = F.ceil(F.col("total") / tile_weight)
-    columns = F.ceil(F.least(outside, "early") / tile_weight)
+    columns = F.ceil(F.least("outside", "early") / tile_weight)
     as_member = F.transform(
         F.sequence(F.lit(0), columns - 1), lambda column: F.xxhash64("shingle", _part(rows), column)
     )
@@ -171,7 +172,7 @@ def _prefix_tiles(candidates: DataFrame, groups: DataFrame, tile_weight: int) ->
         F.sequence(F.lit(0), rows - 1), lambda row: F.xxhash64("shingle", row, _part(columns))
     )
     tiles = F.when(probes, F.array_union(as_member, as_probe)).otherwise(as_member)
-    return entries.join(_open_cells(entries), "shingle").select(
+    return look_up(entries, _open_cells(entries), ["shingle"], "doc_id").select(
         F.explode(tiles).alias("tile"), "doc_id", "component_id", probes.alias("probes")
     )
 
