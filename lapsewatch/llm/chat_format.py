@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,13 +20,14 @@ from lapsewatch.operators.ordering import in_order
 _TURN_OVERHEAD = 64
 _TURN_WEIGHT = 10
 _ESCAPED = re.compile(r"\\(?:\\|\(([0-9]+)\))")
+_LOSS_SPANS = "loss_spans array<struct<start: bigint, end: bigint>>"
 _FORMATTED = (
-    "conv_id bigint, first_turn bigint, n_turns bigint, text string, "
-    "loss_spans array<struct<start: bigint, end: bigint>>"
+    "conv_id bigint, first_turn bigint, n_turns bigint, is_whole boolean, "
+    f"text string, {_LOSS_SPANS}"
 )
-_READ_BACK = (
-    "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
-    "formatted_chars bigint"
+_DIGESTS = (
+    "digests struct<n_turns: bigint, turns_sha256: string, loss_chars: bigint, "
+    "loss_sha256: string, formatted_chars: bigint>"
 )
 
 
@@ -92,9 +94,10 @@ def format_conversations(
 ) -> DataFrame:
     """Render rows of (``conv_id``, ``turn``, ``role``, ``text``), with roles and texts escaped.
 
-    Gives ``conv_id``, ``first_turn`` (from 0), ``n_turns``, the ``text`` and its ``loss_spans``
-    (code points from 0, end excluded). A conversation is one row unless it exceeds ``part_bytes``.
-    Then it comes in parts of whole turns, made by different tasks, that join up by ``first_turn``.
+    Gives ``conv_id``, ``first_turn`` (from 0), ``n_turns``, ``is_whole``, the ``text`` and its
+    ``loss_spans`` (code points from 0, end excluded). A conversation above ``part_bytes`` is not
+    whole. It comes in parts of complete turns, made by different tasks, that join by
+    ``first_turn``.
 
     A null role or text is empty, and long texts stay whole. Null turn numbers come last, ties go by
     role and then text, and a repeated row is rendered each time. Rows without a ``conv_id`` are
@@ -117,9 +120,9 @@ def format_conversations(
     def render(records: Iterator[dict]) -> Iterator[tuple]:
         compiled = template.compiled()
         for record in records:
-            pieces = _pieces(template, compiled, record["turns"])
-            first_turn = record["turns"][0]["position"] - 1
-            yield record["conv_id"], first_turn, len(record["turns"]), *_text_and_spans(pieces)
+            held = record["turns"]
+            place = held[0]["position"] - 1, len(held), len(held) == held[0]["group_rows"]
+            yield record["conv_id"], *place, *_text_and_spans(_pieces(template, compiled, held))
 
     return map_rows(parts, render, _FORMATTED)
 
@@ -159,11 +162,11 @@ def read_back(formatted: DataFrame, turn_pattern: re.Pattern = TAGGED_TURN) -> D
     """Recover each conversation from its formatted text alone, as counts and digests for an audit.
 
     ``turns_sha256`` covers each turn's role, a line feed, its text and a line feed. ``loss_chars``
-    and ``loss_sha256`` cover the unescaped text under the loss mask. A digest cannot be split, so
-    the parts of a long conversation stream through one task, a part at a time.
+    and ``loss_sha256`` cover the unescaped text under the loss mask. A whole conversation is read
+    where it lies. A digest cannot be split, so the parts of any other stream through one task.
     """
 
-    def digest(parts: Iterator[dict]) -> Iterator[tuple]:
+    def digest(parts: Iterable[dict]) -> tuple:
         turns, loss = hashlib.sha256(), hashlib.sha256()
         n_turns = loss_chars = formatted_chars = 0
         for part in parts:
@@ -175,7 +178,21 @@ def read_back(formatted: DataFrame, turn_pattern: re.Pattern = TAGGED_TURN) -> D
                 learned = unescape(part["text"][span["start"] : span["end"]])
                 loss.update(learned.encode())
                 loss_chars += len(learned)
-        digests = turns.hexdigest(), loss_chars, loss.hexdigest()
-        yield part["conv_id"], n_turns, *digests, formatted_chars
+        return n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
 
-    return map_groups(formatted, ["conv_id"], ["first_turn"], digest, _READ_BACK)
+    def digest_whole_ones(parts: Iterator[dict]) -> Iterator[tuple]:
+        for part in parts:
+            if part["is_whole"]:
+                yield part["conv_id"], 0, None, None, digest([part])
+            else:
+                yield part["conv_id"], part["first_turn"], part["text"], part["loss_spans"], None
+
+    def digest_the_rest(parts: Iterator[dict]) -> Iterator[tuple]:
+        first = next(parts)
+        yield first["conv_id"], first["digests"] or digest(chain([first], parts))
+
+    layout = f"conv_id bigint, first_turn bigint, text string, {_LOSS_SPANS}, {_DIGESTS}"
+    begun = map_rows(formatted, digest_whole_ones, layout)
+    result = f"conv_id bigint, {_DIGESTS}"
+    digested = map_groups(begun, ["conv_id"], ["first_turn"], digest_the_rest, result)
+    return digested.select("conv_id", "digests.*")
