@@ -39,7 +39,7 @@ _SMOOTHING = 0.01
 # No single word speaks against a candidate by more than this, in natural-log units.
 _MAX_WORD_EVIDENCE = 6.0
 _RESULT = (
-    "doc_id bigint, lang_pred string, score double, "
+    "doc_id bigint, text string, lang_pred string, score double, "
     "spans array<struct<start: bigint, end: bigint, lang: string>>"
 )
 
@@ -160,7 +160,7 @@ def identify_languages(
     switch_penalty: float = 12.0,
     keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Each row's ``doc_id``, main language ``lang_pred``, ``score`` and labelled ``spans``.
+    """Each row's ``doc_id``, ``text``, main language ``lang_pred``, ``score`` and ``spans``.
 
     Only the text decides. The main language is the one whose spans hold most letters, the first by
     name on ties. The score is its share of the letters times its probability within those spans.
