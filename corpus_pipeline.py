@@ -8,7 +8,7 @@ every stage, texts are read whole, and an empty table gives an empty one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.decontamination import find_benchmark_passages
@@ -31,6 +31,18 @@ def _filtered(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     return look_up(rows, ids.select("doc_id").distinct(), ["doc_id"], "doc_id", how)
 
 
+def _beside_text(docs: DataFrame) -> list[str]:
+    return [name for name in docs.columns if name != "text"]
+
+
+def _shaped_like(docs: DataFrame, rows: DataFrame, **changed: Column) -> DataFrame:
+    """The columns of ``docs``, from an operator's ``text`` and what it ``carried`` beside it."""
+    changed["text"] = F.col("text")
+    return rows.select(
+        *(changed.get(name, rows.carried[name]).alias(name) for name in docs.columns)
+    )
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are in no language that ``lang`` labels.
 
@@ -41,8 +53,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = fit_language_model(docs)
     if not model.languages:
         return docs.where(F.col("doc_id").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    found = identify_languages(docs, model, keep=docs.columns)
-    return found.where(F.col("score") >= MIN_LANGUAGE_SCORE).select("carried.*")
+    found = identify_languages(docs, model, keep=_beside_text(docs))
+    return _shaped_like(docs, found.where(F.col("score") >= MIN_LANGUAGE_SCORE))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,13 +77,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document that loses all its words goes. Null texts stay, and so do rows repeated under one id.
     """
-    cleaned = remove_repeated_passages(docs, keep=[name for name in docs.columns if name != "text"])
-    columns = {name: F.col("carried")[name] for name in docs.columns} | {"text": F.col("text")}
-    if "n_chars" in columns:
-        length = F.char_length("text").cast(docs.schema["n_chars"].dataType)
-        columns["n_chars"] = F.when(F.col("n_removed") > 0, length).otherwise(columns["n_chars"])
+    cleaned = remove_repeated_passages(docs, keep=_beside_text(docs))
     kept = cleaned.where("n_removed = 0 OR n_removed < n_words")
-    return kept.select(*(column.alias(name) for name, column in columns.items()))
+    if "n_chars" not in docs.columns:
+        return _shaped_like(docs, kept)
+    length = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+    n_chars = F.when(F.col("n_removed") > 0, length).otherwise(F.col("carried.n_chars"))
+    return _shaped_like(docs, kept, n_chars=n_chars)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
