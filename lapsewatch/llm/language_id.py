@@ -89,11 +89,13 @@ class LanguageModel:
 def fit_language_model(labelled: DataFrame, sample_bytes: int = 4 * 2**20) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of rows that have both.
 
-    Each language is learned from a sample of whole texts, of ``sample_bytes`` on average, or from
-    all its texts if there are fewer. A hash of ``doc_id`` draws the sample, which is never empty.
+    Each language is learned from a sample of whole texts, of at most ``sample_bytes`` on average,
+    or from all its texts if there are fewer. A hash of the text draws the sample, which is never
+    empty. Copies count once, so no group of them can outgrow the sample or outvote the other texts.
     """
-    rows = labelled.select(F.col("lang").cast("string"), "text", F.xxhash64("doc_id").alias("draw"))
-    rows = rows.where("lang IS NOT NULL AND text != ''")
+    text = F.make_valid_utf8(F.col("text").cast("string")).alias("text")
+    rows = labelled.select(F.col("lang").cast("string"), text)
+    rows = rows.where("lang IS NOT NULL AND text != ''").withColumn("draw", F.xxhash64("text"))
     measures = F.sum(F.octet_length("text")).alias("bytes"), F.min("draw").alias("first_draw")
     totals = rows.groupBy("lang").agg(*measures).take(MAX_LANGUAGES + 1)
     if len(totals) > MAX_LANGUAGES:
@@ -101,6 +103,7 @@ def fit_language_model(labelled: DataFrame, sample_bytes: int = 4 * 2**20) -> La
     totals = small_table(rows.sparkSession, totals, "lang string, bytes bigint, first_draw bigint")
     is_drawn = (F.col("draw") / 2.0**64 + 0.5) * F.col("bytes") < sample_bytes
     sample = rows.join(F.broadcast(totals), "lang").where(is_drawn | F.expr("draw = first_draw"))
+    sample = sample.select("lang", "text").distinct()
     schema = "lang string, grams binary, letters binary"
     counted = sorted(map_groups(sample, ["lang"], [], _count, schema).collect())
 

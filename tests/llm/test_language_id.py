@@ -88,6 +88,24 @@ def test_a_tiny_sample_still_covers_every_language(spark, small_dir):
     assert set(fit_language_model(documents, sample_bytes=1).languages) == languages
 
 
+@pytest.mark.parametrize("copy_ids", [range(10, 3010), [7] * 3000, [None] * 3000])
+def test_a_large_group_of_copies_teaches_no_more_than_one_text(spark, copy_ids):
+    rows = [(number, *pair) for number, pair in enumerate(SENTENCES.items())]
+    copies = [(doc_id, "en", "click here to accept all cookies") for doc_id in copy_ids]
+    once, often = (
+        fit_language_model(small_table(spark, rows + added, LABELLED))
+        for added in (copies[:1], copies)
+    )
+    assert np.array_equal(once.log_probabilities, often.log_probabilities)
+
+
+def test_a_labelled_text_may_be_invalid_utf8(spark):
+    # A made-up corruption: the text ends in half a character.
+    rows = small_table(spark, [(1, "en", SENTENCES["en"])], LABELLED)
+    corrupted = rows.selectExpr("lang", "text || string(X'C3') AS text")
+    assert fit_language_model(corrupted).languages == ("en",)
+
+
 def test_held_out_accuracy(spark, medium_dir):
     truth = dict(stored_rows(medium_dir, "documents", "doc_id", "lang"))
     report = queries.document_languages(spark, medium_dir).collect()
