@@ -1,6 +1,7 @@
 """Ready-made corpus jobs as functions of ``(spark, data_dir)``, each giving a compact report.
 
 The folder holds ``documents``, ``benchmark``, ``pages`` and ``embeddings`` as ``<name>.parquet``.
+The ``_SQL`` constants state a report by its plain definition, for checking it with DuckDB.
 """
 
 from __future__ import annotations
@@ -48,6 +49,31 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
 
+REPEATED_PASSAGES_SQL = r"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, doc_id,
+           regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words
+    FROM documents WHERE doc_id IS NOT NULL
+), placed AS (
+    SELECT row_no, doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
+), windows AS (
+    SELECT *, count(*) OVER ahead = 13 AS is_full, string_agg(word, ' ') OVER ahead AS passage
+    FROM placed
+    WINDOW ahead AS (PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)
+), judged AS (
+    SELECT *, is_full AND min(doc_id) OVER (PARTITION BY passage) < doc_id AS is_repeat FROM windows
+), covered AS (
+    SELECT row_no, place, word, bool_or(is_repeat) OVER behind AS is_removed
+    FROM judged WINDOW behind AS (PARTITION BY row_no ORDER BY place ROWS 12 PRECEDING)
+)
+SELECT doc_id, count(word) AS n_words, count(word) FILTER (is_removed) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT is_removed), ''))
+           AS kept_sha256
+FROM texts LEFT JOIN covered USING (row_no)
+GROUP BY row_no, doc_id
+"""
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document lies after the table's files are resharded into 40 of equal size."""
     old = ShardSet.of_table(spark, f"{data_dir}/documents.parquet", SHARDS)
@@ -78,6 +104,40 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(table(spark, data_dir, "documents"))
 
 
+NEAR_DUPLICATE_GROUPS_SQL = r"""
+WITH RECURSIVE texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+'
+    ) AS words
+    FROM documents WHERE doc_id IS NOT NULL
+), placed AS (
+    SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
+), shingles AS MATERIALIZED (
+    SELECT DISTINCT row_no, string_agg(word, ' ') OVER ahead AS shingle
+    FROM placed
+    WINDOW ahead AS (PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    QUALIFY place = 1 OR count(*) OVER ahead = 5
+), sizes AS MATERIALIZED (
+    SELECT row_no, doc_id, count(shingle) AS n_shingles
+    FROM texts LEFT JOIN shingles USING (row_no) GROUP BY ALL
+), common AS (
+    SELECT a.row_no AS one, b.row_no AS other, count(*) AS shared
+    FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
+), links AS MATERIALIZED (
+    SELECT a.doc_id, b.doc_id AS partner_id
+    FROM common JOIN sizes a ON a.row_no = one JOIN sizes b ON b.row_no = other
+    WHERE 100 * shared >= 80 * (a.n_shingles + b.n_shingles - shared)
+), reached(doc_id, origin) AS (
+    SELECT doc_id, doc_id FROM sizes
+    UNION SELECT partner_id, origin FROM reached JOIN links USING (doc_id)
+)
+SELECT doc_id, n_shingles, min(origin) AS component_id
+FROM sizes JOIN reached USING (doc_id)
+GROUP BY row_no, doc_id, n_shingles
+"""
+
+
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the bytes lost to repeats of 400 bytes or more, and a digest of the rest."""
     return remove_repeated_bytes(table(spark, data_dir, "documents")).select(
@@ -97,6 +157,24 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+# Every five hexadecimal digits of a digest are four letters of the base32 alphabet.
+ARCHIVED_PAGES_SQL = """
+WITH digested AS (
+    SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS digits,
+           nullif(max(page_id) OVER (PARTITION BY payload), page_id) AS refers_to
+    FROM (SELECT page_id, coalesce(html, '') AS payload FROM pages WHERE page_id IS NOT NULL)
+)
+SELECT page_id, payload_bytes,
+       array_to_string([
+           'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[
+               1 + (('0x' || substr(digits, 1 + n // 4 * 5, 5))::BIGINT >> (15 - n % 4 * 5)) % 32
+           ] FOR n IN range(32)
+       ], '') AS payload_digest,
+       IF(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
+FROM digested
+"""
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that never saw the fifth of them marked ``held_out``."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
