@@ -7,7 +7,8 @@ of the shingles. The corpus is only scanned, never shuffled.
 Item lengths are rounded down to a ladder of window sizes, by less than a fifth, and an item is
 filed under each of its own windows of that size. So the cost follows the number of rungs and not of
 lengths, and a copy that differs only in case, punctuation or spacing is always found, at distance
-0. An edited copy is found if one of its windows lies within the radius, which SimHash makes likely.
+0. An edited copy is found if one of its windows lies within the radius. To make that likely, the
+fingerprints are made of word pairs: a changed word disturbs two of those, but five shingles.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +39,9 @@ _MATCHES = (
 # Kana and ideographs are words by themselves; beyond ASCII, all but letters and digits is space.
 _BEYOND_ASCII = re.compile(r"([\u3040-\u30ff\u3400-\u9fff])|[^\x00-\x7f\w]")
 _ASCII_SPACING = bytes(value if value > 127 or chr(value).isalnum() else 32 for value in range(256))
-# A shingle's weight is its length in these units: long words are rare and prove more than "of the".
-_BYTES_PER_WEIGHT = 8
+# A shingle weighs by the mean length of its words: long ones are rare and prove more than "of the".
+_WEIGHT_PER_BYTE = 5 / 8
+_FINGERPRINT_WORDS = 2
 _WINDOWS_AT_ONCE = 2**15
 # The negated similarity and the distance that no passage can beat.
 _EXACT_COPY = -1, 0
@@ -106,14 +109,15 @@ class _Shingles:
     ends: np.ndarray
 
     @classmethod
-    def of(cls, texts: Sequence[str | None], length: int) -> _Shingles:
+    def of(cls, texts: Sequence[str | None], lengths: Sequence[int]) -> Iterator[_Shingles]:
         words = Words.of([_normalized(text) for text in texts])
         letters = arrays.bounds_of(words.ends - words.starts + 1)
-        sizes = letters[length:] - letters[:-length]
-        weights = np.clip(sizes // _BYTES_PER_WEIGHT, 1, MAX_WEIGHT)
-        starts = words.bounds[:-1]
-        ends = np.maximum(starts, words.bounds[1:] - length + 1)
-        return cls(arrays.gram_hashes(words.hashes(), length), weights, starts, ends)
+        hashes, starts = words.hashes(), words.bounds[:-1]
+        for length in lengths:
+            sizes = letters[length:] - letters[:-length]
+            weights = np.clip(sizes * _WEIGHT_PER_BYTE / length, 1, MAX_WEIGHT).astype(np.int16)
+            ends = np.maximum(starts, words.bounds[1:] - length + 1)
+            yield cls(arrays.gram_hashes(hashes, length), weights, starts, ends)
 
     def fingerprints(self, start: int, end: int, sizes: Sequence[int]) -> np.ndarray:
         return window_fingerprints(self.hashes[start:end], self.weights[start:end], sizes)
@@ -122,6 +126,13 @@ class _Shingles:
         return dict(zip(self.hashes[start:end].tolist(), self.weights[start:end].tolist()))
 
 
+class _Split(NamedTuple):
+    """The same texts as word pairs to fingerprint, and as shingles to verify."""
+
+    pairs: _Shingles
+    shingles: _Shingles
+
+
 @dataclass
 class _Matcher:
     """Only the items' texts travel. Each worker builds the index when it first needs it."""
@@ -131,20 +142,25 @@ class _Matcher:
     min_similarity: float
     radius: int
 
+    def _split(self, texts: Sequence[str | None]) -> _Split:
+        lengths = min(_FINGERPRINT_WORDS, self.shingle_words), self.shingle_words
+        return _Split(*_Shingles.of(texts, lengths))
+
     @cached_property
-    def _shingles(self) -> _Shingles:
-        return _Shingles.of([text for _, text in self.items], self.shingle_words)
+    def _benchmark(self) -> _Split:
+        return self._split([text for _, text in self.items])
 
     @cached_property
     def _indexes(self) -> dict[int, tuple[HammingIndex, np.ndarray]]:
         """By window size, the index and each fingerprint's (item, offset in it)."""
         prints, places = defaultdict(list), defaultdict(list)
-        for item, (start, end) in enumerate(zip(self._shingles.starts, self._shingles.ends)):
-            if start < end:
-                size = window_size(end - start)
-                windows = end - start - size + 1
-                prints[size].append(self._shingles.fingerprints(start, end, [size])[0, :windows])
-                places[size] += [(item, offset) for offset in range(windows)]
+        pairs, shingles = self._benchmark
+        for item in np.flatnonzero(shingles.starts < shingles.ends):
+            start, end = pairs.starts[item], pairs.ends[item]
+            size = window_size(end - start)
+            windows = end - start - size + 1
+            prints[size].append(pairs.fingerprints(start, end, [size])[0, :windows])
+            places[size] += [(item, offset) for offset in range(windows)]
         return {
             size: (HammingIndex(np.concatenate(prints[size]), self.radius), np.array(places[size]))
             for size in prints
@@ -169,8 +185,9 @@ class _Matcher:
 
         A hit on an edited copy may lie a few words off, so a wider window is tried as well.
         """
-        first, last = self._shingles.starts[item], self._shingles.ends[item]
-        wanted, origin = self._shingles.weighted(first, last), corpus.starts[text]
+        items = self._benchmark.shingles
+        first, last = items.starts[item], items.ends[item]
+        wanted, origin = items.weighted(first, last), corpus.starts[text]
         for slack in (0, (last - first) // 4):
             low = max(start - slack, origin)
             window = corpus.hashes[low : min(start + last - first + slack, corpus.ends[text])]
@@ -182,9 +199,9 @@ class _Matcher:
 
     def matches(self, batch: pa.RecordBatch) -> dict:
         """The best verified passage for each document of a batch and each item."""
-        corpus = _Shingles.of(batch["text"].to_pylist(), self.shingle_words)
+        pairs, corpus = self._split(batch["text"].to_pylist())
         best: dict[tuple[int, int], tuple] = {}
-        for distance, start, text, item in self._candidates(corpus):
+        for distance, start, text, item in self._candidates(pairs):
             if best.get((text, item), ())[:2] == _EXACT_COPY:
                 continue
             for similarity, *words in self._passages(corpus, start, text, item):

@@ -70,10 +70,21 @@ def test_lightly_edited_copies_are_found_with_their_exact_similarity(spark):
     items = {key: [f"{word:x<7}" for word in prose(key, 100)] for key in range(60)}
     rows = [(key, " ".join([*words[:50], "changed", *words[51:]])) for key, words in items.items()]
     found = matches(spark, rows, [(key, " ".join(words)) for key, words in items.items()])
-    assert len(found) >= 54
+    assert len(found) >= 59
     assert all(row.doc_id == row.item_id and row.similarity == 91 / 101 for row in found)
 
 
+def test_nine_in_ten_copies_just_above_the_threshold_are_found(spark):
+    items = {key: [f"{word:x<7}" for word in prose(key, 50)] for key in range(300)}
+    rows = [
+        (key, " ".join([*prose(1000, 20), *words[:25], "changed", *words[26:], *prose(1001, 20)]))
+        for key, words in items.items()
+    ]
+    found = matches(spark, rows, [(key, " ".join(words)) for key, words in items.items()])
+    assert len(found) >= 270
+    assert all(row.doc_id == row.item_id and row.similarity == 41 / 51 for row in found)
+
+
 def test_awkward_rows_and_empty_tables(spark):
     passage = " ".join(prose(1, 150)[20:50])
     items = [
