@@ -5,6 +5,11 @@ and cogroups the findings with the block again. Two things keep that cheap. Ever
 same shuffle of the texts, which Spark reuses. And all that one block has for one bucket travels as
 one row of arrays, with equal keys already combined, so a key that fills a third of the corpus costs
 its bucket one entry per block.
+
+With very many blocks that is not enough: a row would hold a single key, and a common key would
+still bring its bucket millions of entries. The n blocks then talk through n *relays*, each of which
+serves sqrt(n) blocks and sqrt(n) buckets and combines equal keys once more. No group then gets more
+than sqrt(n) entries for a key. Relays change the route, never the result.
 """
 
 from __future__ import annotations
@@ -26,7 +31,13 @@ from lapsewatch.llm.tasks import BATCH_BYTES, arrow_layout, as_table, share_libr
 # Counts of keys stop growing here.
 MAX_COUNT = 2**15 - 1
 _MIN_BLOCK_BYTES = 2**18
+# The text in a block, and the most blocks that reach their buckets without relays.
+BLOCK_BYTES_SETTING = "spark.lapsewatch.blockBytes"
+MAX_DIRECT_BLOCKS_SETTING = "spark.lapsewatch.maxDirectBlocks"
+_MAX_DIRECT_BLOCKS = 2**14
 _KEY_COUNTS = "block int, bucket int, key array<int>, count array<smallint>"
+# Between a block and a relay, each key names its bucket in its upper half.
+_RELAYED_COUNTS = "block int, relay int, key array<bigint>, count array<smallint>"
 
 
 @dataclass(frozen=True)
@@ -35,10 +46,12 @@ class Blocks:
 
     There are as many buckets as blocks. Work on a block always sees its rows in the same order, so
     a position in its texts, laid end to end, means the same at every visit and after any retry.
+    A relay serves ``fan`` blocks and as many buckets; there are none if that is 0.
     """
 
     rows: DataFrame
     count: int
+    fan: int
 
     @classmethod
     def of(cls, texts: DataFrame, total_bytes: int | None = None) -> Blocks:
@@ -49,25 +62,24 @@ class Blocks:
             total_bytes = texts.agg(F.sum(row_bytes())).first()[0] or 0
         tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
         for_all_tasks = min(tasks, total_bytes // _MIN_BLOCK_BYTES)
-        count = max(2, for_all_tasks, math.ceil(total_bytes / BATCH_BYTES))
+        block_bytes = int(spark.conf.get(BLOCK_BYTES_SETTING, str(BATCH_BYTES)))
+        count = max(2, for_all_tasks, math.ceil(total_bytes / block_bytes))
+        is_direct = count <= int(spark.conf.get(MAX_DIRECT_BLOCKS_SETTING, str(_MAX_DIRECT_BLOCKS)))
+        fan = 0 if is_direct else math.ceil(math.sqrt(count))
         block = F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int")
-        return cls(texts.withColumn("block", block), count)
+        return cls(texts.withColumn("block", block), count, fan)
 
     def visit(
-        self,
-        findings: DataFrame,
-        work: Callable[[pa.Table, pa.Table], dict],
-        schema: str | StructType,
+        self, findings: DataFrame | None, work: Callable[..., dict], schema: str | StructType
     ) -> DataFrame:
-        """Apply ``work`` to each block's rows and the findings about that block."""
-        layout = arrow_layout(schema)
+        """Apply ``work`` to each block's rows and, if there are any, the findings about them."""
 
-        def run(block, found):
-            return as_table(work(_in_fixed_order(block), found), layout)
+        def in_order(block: pa.Table, *found: pa.Table) -> dict:
+            return work(_in_fixed_order(block), *found)
 
-        # Fresh column identities, as the findings descend from the same rows.
-        rows = self.rows.toDF(*self.rows.columns)
-        return rows.groupBy("block").cogroup(findings.groupBy("block")).applyInArrow(run, schema)
+        if findings is None:
+            return _per_group(self.rows, "block", in_order, schema)
+        return _per_pair(self.rows, findings, "block", in_order, schema)
 
     def count_keys(
         self, keys_of: Callable[..., np.ndarray], findings: DataFrame | None = None
@@ -76,22 +88,51 @@ class Blocks:
 
         ``keys_of`` gets a block's rows, and its ``findings`` if there are any.
         """
-        buckets, layout = self.count, arrow_layout(_KEY_COUNTS)
+        buckets, fan = self.count, self.fan
 
         def combine(block: pa.Table, *found: pa.Table) -> dict:
             keys = np.sort(_shortened(keys_of(block, *found), buckets))
             runs = run_bounds(keys)
             keys, counts = keys[runs[:-1]], np.minimum(np.diff(runs), MAX_COUNT)
-            return to_buckets(block, keys >> 32, key=keys.astype(np.int32), count=counts)
+            if not fan:
+                return to_buckets(block, keys >> 32, key=keys.astype(np.int32), count=counts)
+            relays = _relay_of(block["block"][0].as_py(), keys >> 32, fan)
+            return _sent(block, "block", "relay", relays, key=keys, count=counts)
 
-        def first_visit(block):
-            return as_table(combine(_in_fixed_order(block)), layout)
-
-        if findings is None:
-            combined = self.rows.groupBy("block").applyInArrow(first_visit, _KEY_COUNTS)
-        else:
+        if not fan:
             combined = self.visit(findings, combine, _KEY_COUNTS)
-        return per_bucket(combined, _total_counts, _KEY_COUNTS)
+            return per_bucket(combined, _total_counts, _KEY_COUNTS)
+        combined = self.visit(findings, combine, _RELAYED_COUNTS)
+        # To the buckets, each relay is one block.
+        subtotals = _per_group(combined, "relay", _subtotals, _KEY_COUNTS)
+        totals = per_bucket(subtotals, _total_counts, _KEY_COUNTS)
+        totals = totals.withColumnRenamed("block", "relay")
+        return _per_pair(combined, totals, "relay", _hand_back, _RELAYED_COUNTS)
+
+    def thinned(self, rows: DataFrame, thin: Callable[[pa.Table], dict]) -> DataFrame:
+        """What the blocks have for the buckets, after ``thin`` has worked on it in each relay."""
+        if not self.fan:
+            return rows
+        relay = F.expr(f"block div {self.fan} * {self.fan} + bucket div {self.fan}")
+        return _per_group(rows.withColumn("relay", relay), "relay", thin, rows.schema)
+
+
+def _relay_of(block: int, buckets: np.ndarray, fan: int) -> np.ndarray:
+    return block // fan * fan + buckets // fan
+
+
+def _per_group(rows: DataFrame, key: str, work: Callable, schema: str | StructType) -> DataFrame:
+    layout = arrow_layout(schema)
+    return rows.groupBy(key).applyInArrow(lambda group: as_table(work(group), layout), schema)
+
+
+def _per_pair(
+    rows: DataFrame, findings: DataFrame, key: str, work: Callable, schema: str | StructType
+) -> DataFrame:
+    layout = arrow_layout(schema)
+    # Fresh column identities, as the findings descend from the same rows.
+    pairs = rows.toDF(*rows.columns).groupBy(key).cogroup(findings.groupBy(key))
+    return pairs.applyInArrow(lambda own, found: as_table(work(own, found), layout), schema)
 
 
 def row_bytes():
@@ -113,36 +154,57 @@ def _shortened(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return bucket_of(hashes, buckets) << 32 | (hashes & LOW_HALF).view(np.int64)
 
 
+def _keys_in(rows: pa.Table) -> np.ndarray:
+    """The shortened hashes in rows of counts, with their buckets."""
+    if "bucket" not in rows.column_names:
+        return flat(rows, "key")
+    return spread(rows, "bucket", "key").astype(np.int64) << 32 | flat(rows, "key").view(np.uint32)
+
+
+def _summed(classes: np.ndarray, rows: pa.Table) -> np.ndarray:
+    return np.minimum(np.bincount(classes, flat(rows, "count")), MAX_COUNT).astype(np.int16)
+
+
+def _subtotals(relay: pa.Table) -> dict:
+    keys, classes = np.unique(_keys_in(relay), return_inverse=True)
+    senders = np.full(len(keys), relay["relay"][0].as_py())
+    return addressed(senders, keys >> 32, key=keys.astype(np.int32), count=_summed(classes, relay))
+
+
 def _total_counts(bucket: pa.Table) -> dict:
     keys = flat(bucket, "key")
     classes = class_numbers(keys)
-    totals = np.minimum(np.bincount(classes, flat(bucket, "count")), MAX_COUNT).astype(np.int16)
-    totals = totals[classes]
+    totals = _summed(classes, bucket)[classes]
     repeated = totals > 1
     blocks = spread(bucket, "block", "key")[repeated]
     return to_blocks(bucket, blocks, key=keys[repeated], count=totals[repeated])
 
 
+def _hand_back(relay: pa.Table, totals: pa.Table) -> dict:
+    keys = _keys_in(relay)
+    counts = _looked_up(keys, totals)
+    repeated = counts > 1
+    blocks = spread(relay, "block", "key")[repeated]
+    return _sent(relay, "relay", "block", blocks, key=keys[repeated], count=counts[repeated])
+
+
+def _looked_up(keys: np.ndarray, repeated: pa.Table) -> np.ndarray:
+    places = pc.index_in(keys, pa.array(_keys_in(repeated))).fill_null(-1).to_numpy()
+    return np.append(flat(repeated, "count"), np.int16(1))[places]
+
+
 def counts_of(hashes: np.ndarray, findings: pa.Table, buckets: int) -> np.ndarray:
     """How often each of a block's hashes occurs in the corpus, up to ``MAX_COUNT``.
 
     A collision can raise a count, alike in all blocks, but a count of 1 proves that a key is
     unique.
     """
-    high = spread(findings, "bucket", "key").astype(np.int64) << 32
-    repeated = pa.array(high | flat(findings, "key").view(np.uint32))
-    places = pc.index_in(_shortened(hashes, buckets), repeated).fill_null(-1).to_numpy()
-    return np.append(flat(findings, "count"), np.int16(1))[places]
+    return _looked_up(_shortened(hashes, buckets), findings)
 
 
 def per_bucket(rows: DataFrame, work: Callable[[pa.Table], dict], schema: str) -> DataFrame:
     """Apply ``work`` to all that the blocks have for each bucket."""
-    layout = arrow_layout(schema)
-
-    def run(bucket):
-        return as_table(work(bucket), layout)
-
-    return rows.groupBy("bucket").applyInArrow(run, schema)
+    return _per_group(rows, "bucket", work, schema)
 
 
 def _nested(groups: np.ndarray, columns: dict) -> tuple[np.ndarray, dict]:
@@ -158,16 +220,25 @@ def _nested(groups: np.ndarray, columns: dict) -> tuple[np.ndarray, dict]:
     return groups[runs[:-1]], arrays
 
 
+def _sent(rows: pa.Table, sender: str, receiver: str, targets: np.ndarray, **columns) -> dict:
+    targets, arrays = _nested(targets, columns)
+    return {sender: np.full(len(targets), rows[sender][0].as_py()), receiver: targets, **arrays}
+
+
 def to_buckets(block: pa.Table, buckets: np.ndarray, **columns) -> dict:
     """A block's entries as one row of arrays per bucket."""
-    buckets, arrays = _nested(buckets, columns)
-    return {"block": np.full(len(buckets), block["block"][0].as_py()), "bucket": buckets, **arrays}
+    return _sent(block, "block", "bucket", buckets, **columns)
 
 
 def to_blocks(bucket: pa.Table, blocks: np.ndarray, **columns) -> dict:
     """A bucket's entries as one row of arrays per block."""
-    blocks, arrays = _nested(blocks, columns)
-    return {"block": blocks, "bucket": np.full(len(blocks), bucket["bucket"][0].as_py()), **arrays}
+    return _sent(bucket, "bucket", "block", blocks, **columns)
+
+
+def addressed(blocks: np.ndarray, buckets: np.ndarray, **columns) -> dict:
+    """Entries of any blocks as one row of arrays per block and bucket."""
+    pairs, arrays = _nested(blocks.astype(np.int64) << 32 | buckets, columns)
+    return {"block": pairs >> 32, "bucket": pairs.astype(np.int32), **arrays}
 
 
 def flat(rows: pa.Table, name: str) -> np.ndarray:

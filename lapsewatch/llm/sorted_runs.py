@@ -29,6 +29,14 @@ def front_code(strings: Iterable[bytes]) -> Iterator[tuple[int, bytes]]:
         previous = string
 
 
+def front_decode(coded: Iterable[tuple[int, bytes]]) -> Iterator[bytes]:
+    """The whole strings of one front-coded run, or of several laid end to end."""
+    string = b""
+    for shared, rest in coded:
+        string = string[:shared] + rest
+        yield string
+
+
 def merge_runs(runs: Sequence[Iterable[tuple[int, bytes]]]) -> Iterator[tuple[int, int]]:
     """Merge front-coded runs, giving for each string its run and its common prefix with the last.
 

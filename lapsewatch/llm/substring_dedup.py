@@ -25,7 +25,7 @@ from lapsewatch.llm.blocks import Blocks, flat
 from lapsewatch.llm.tasks import columns_of, identified_texts, with_carried
 from lapsewatch.llm.words import Words, utf8
 
-# An entry without a passage is a repeat that its block has already found by itself.
+# An entry without a passage is a repeat that its block or a relay has already found.
 _SEEDS = (
     "block int, bucket int, doc_id array<bigint>, start array<int>, length array<int>, "
     "lead array<smallint>, passage array<binary>"
@@ -66,7 +66,7 @@ def remove_repeated_passages(
     job = _SeedAndExtend(window_words, anchor_words, hot, corpus.count)
     anchor_counts = corpus.count_keys(job.anchor_hashes)
     seeds = corpus.visit(anchor_counts, job.shared_seeds, _SEEDS)
-    repeats = blocks.per_bucket(seeds, job.extend, _REPEATS)
+    repeats = blocks.per_bucket(corpus.thinned(seeds, job.thin), job.extend, _REPEATS)
     return corpus.visit(repeats, _cut, with_carried(_RESULT, texts))
 
 
@@ -120,17 +120,25 @@ class _SeedAndExtend:
         edges = zip(words.starts[start].tolist(), words.ends[end - 1].tolist())
         passages = pa.array((words.data[left:right] for left, right in edges), pa.binary())
         doc_ids = block["doc_id"].to_numpy()[arrays.owners(words.bounds, start)]
-        settled = _has_earlier(arrays.class_numbers(passages), doc_ids)
-        anywhere = arrays.mix(doc_ids)
-        return blocks.to_buckets(
-            block,
-            blocks.bucket_of(np.where(settled, anywhere, keys), self.buckets),
-            doc_id=doc_ids,
-            start=start,
-            length=end - start,
-            lead=at - start,
-            passage=pc.if_else(settled, None, passages),
-        )
+        buckets, passages = self._settle(blocks.bucket_of(keys, self.buckets), passages, doc_ids)
+        placed = {"start": start, "length": end - start, "lead": at - start}
+        return blocks.to_buckets(block, buckets, doc_id=doc_ids, passage=passages, **placed)
+
+    def thin(self, relay: pa.Table) -> dict:
+        """The seeds of several blocks. Of equal passages, again only the earliest travels on."""
+        seeds = {name: flat(relay, name) for name in ("doc_id", "start", "length", "lead")}
+        origins, buckets = (blocks.spread(relay, name, "start") for name in ("block", "bucket"))
+        passages = pc.list_flatten(relay["passage"]).combine_chunks()
+        buckets, passages = self._settle(buckets, passages, seeds["doc_id"])
+        return blocks.addressed(origins, buckets, passage=passages, **seeds)
+
+    def _settle(
+        self, buckets: np.ndarray, passages: pa.Array, doc_ids: np.ndarray
+    ) -> tuple[np.ndarray, pa.Array]:
+        """Drop the passages that a smaller id holds whole. Their entries may go by any bucket."""
+        settled = _has_earlier(arrays.class_numbers(passages.fill_null(b"")), doc_ids)
+        anywhere = blocks.bucket_of(arrays.mix(doc_ids), self.buckets)
+        return np.where(settled, anywhere, buckets), pc.if_else(settled, None, passages)
 
     def extend(self, bucket: pa.Table) -> dict:
         """The span around each seed that lies in windows of an earlier document."""

@@ -14,9 +14,11 @@ Hashes only decide what meets. Matches are made on the bytes themselves, so the
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass
 from itertools import groupby
-from operator import itemgetter
+from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +28,10 @@ from pyspark.sql import functions as F
 
 from lapsewatch.llm import arrays, blocks
 from lapsewatch.llm.blocks import Blocks, flat
-from lapsewatch.llm.sorted_runs import front_code, merge_runs
+from lapsewatch.llm.sorted_runs import front_code, front_decode, merge_runs
 from lapsewatch.llm.tasks import identified_texts
 from lapsewatch.llm.words import hash_slices, utf8
 
-# An entry with ``settled`` bytes is no suffix, but a repeat that its block has found by itself.
 _RUNS = (
     "block int, bucket int, shared array<int>, rest array<binary>, before array<binary>, "
     "position array<int>, settled array<int>"
@@ -67,7 +68,7 @@ def remove_repeated_bytes(
     counts = heads.withColumn("of_heads", F.lit(True)).unionByName(
         strings.withColumn("of_heads", F.lit(False))
     )
-    runs = corpus.visit(counts, job.sorted_runs, _RUNS)
+    runs = corpus.thinned(corpus.visit(counts, job.sorted_runs, _RUNS), _thin)
     return corpus.visit(blocks.per_bucket(runs, job.merge, _REPEATS), _cut, _RESULT)
 
 
@@ -76,6 +77,65 @@ def _end_to_end(block: pa.Table) -> tuple[bytes, np.ndarray]:
     return b"".join(texts), arrays.bounds_of([len(text) for text in texts])
 
 
+class _Entry(NamedTuple):
+    """A suffix on its way to a bucket or, with ``settled`` bytes, a repeat already known."""
+
+    block: int
+    bucket: int
+    suffix: bytes
+    before: bytes
+    position: int
+    settled: int = 0
+
+    @classmethod
+    def repeat(cls, block: int, start: int, end: int) -> _Entry:
+        return cls(block, block, b"", b"", start, end - start)
+
+
+def _as_runs(entries: list[_Entry]) -> dict:
+    """One sorted, front-coded run for each block and bucket."""
+    entries = sorted(entries)
+    coded = [
+        suffix
+        for _, run in groupby(entries, attrgetter("block", "bucket"))
+        for suffix in front_code(entry.suffix for entry in run)
+    ]
+
+    def numbers(name: str) -> np.ndarray:
+        return np.fromiter(map(attrgetter(name), entries), np.int32)
+
+    return blocks.addressed(
+        numbers("block"),
+        numbers("bucket"),
+        shared=pa.array([shared for shared, _ in coded], pa.int32()),
+        rest=pa.array([rest for _, rest in coded], pa.binary()),
+        before=pa.array([entry.before for entry in entries], pa.binary()),
+        position=numbers("position"),
+        settled=numbers("settled"),
+    )
+
+
+def _thin(relay: pa.Table) -> dict:
+    """The runs of several blocks. Equal suffixes are all settled, and only one travels on."""
+    addresses = (blocks.spread(relay, name, "rest").tolist() for name in ("block", "bucket"))
+    suffixes = front_decode(zip(flat(relay, "shared"), flat(relay, "rest")))
+    details = (flat(relay, name).tolist() for name in ("before", "position", "settled"))
+    entries, equal = [], defaultdict(list)
+    for entry in map(_Entry, *addresses, suffixes, *details):
+        if entry.settled:
+            entries.append(entry)
+        else:
+            equal[entry.bucket, entry.before, entry.suffix].append(entry)
+    for (_, before, suffix), copies in equal.items():
+        entries.append(copies[0])
+        if len(copies) > 1:
+            entries += [
+                _Entry.repeat(copy.block, copy.position - len(before), copy.position + len(suffix))
+                for copy in copies
+            ]
+    return _as_runs(entries)
+
+
 @dataclass(frozen=True)
 class _Suffixes:
     """Suffixes at ``position``, each standing for the strings within ``data[start:end]``."""
@@ -157,29 +217,10 @@ class _SuffixSort:
         suffixes, copied = self._worth_sorting(data, bounds, counts)
         buckets = blocks.bucket_of(suffixes.key, self.buckets)
         places = np.stack([buckets, suffixes.start, suffixes.position, suffixes.end], 1).tolist()
-        entries = [(to, data[at:end], data[start:at], at, 0) for to, start, at, end in places]
-        own_bucket = block["block"][0].as_py()
-        for start, end in zip(*arrays.merge_spans(bounds, copied.start, copied.end)):
-            entries.append((own_bucket, b"", b"", start, end - start))
-        entries.sort()
-        coded = [
-            suffix
-            for _, run in groupby(entries, itemgetter(0))
-            for suffix in front_code(map(itemgetter(1), run))
-        ]
-
-        def column(rows: list[tuple], place: int, kind: pa.DataType) -> pa.Array:
-            return pa.array([row[place] for row in rows], kind)
-
-        return blocks.to_buckets(
-            block,
-            column(entries, 0, pa.int32()).to_numpy(),
-            shared=column(coded, 0, pa.int32()),
-            rest=column(coded, 1, pa.binary()),
-            before=column(entries, 2, pa.binary()),
-            position=column(entries, 3, pa.int32()),
-            settled=column(entries, 4, pa.int32()),
-        )
+        own = block["block"][0].as_py()
+        entries = [_Entry(own, to, data[at:end], data[low:at], at) for to, low, at, end in places]
+        spans = zip(*arrays.merge_spans(bounds, copied.start, copied.end))
+        return _as_runs(entries + [_Entry.repeat(own, *span) for span in spans])
 
     def merge(self, bucket: pa.Table) -> dict:
         """Merge a bucket's runs, and give the repeated span around each suffix."""
