@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from lapsewatch.llm import arrays, blocks
+from lapsewatch.llm import arrays, blocks, queries
 from lapsewatch.llm.blocks import BLOCK_BYTES_SETTING, MAX_DIRECT_BLOCKS_SETTING, Blocks
 from lapsewatch.llm.substring_dedup import remove_repeated_passages
 from lapsewatch.llm.suffix_dedup import remove_repeated_bytes
@@ -41,7 +41,7 @@ def at_buckets(monkeypatch):
     return seen
 
 
-def test_counts_are_exact_up_to_their_limit(spark):
+def test_counts_are_exact_up_to_their_limit(spark, as_on_a_cluster):
     numbers = {key: [key, key // 7, key % 3, *[10**6] * 100] for key in range(400)}
     rows = [(key, " ".join(map(str, own))) for key, own in numbers.items()]
 
@@ -62,7 +62,7 @@ def test_counts_are_exact_up_to_their_limit(spark):
 
 
 @CORPORA
-def test_repeated_passages_equal_brute_force(spark, rows, hot):
+def test_repeated_passages_equal_brute_force(spark, as_on_a_cluster, rows, hot):
     with through_relays(spark, rows):
         found = test_substring_dedup.cleaned(spark, rows, hot_anchor=hot)
     assert found == test_substring_dedup.brute_force(rows)
@@ -82,6 +82,14 @@ def test_near_duplicates_equal_brute_force(spark):
         assert test_jaccard_join.grouped(spark, rows) == test_jaccard_join.brute_force(rows)
 
 
+def test_texts_are_still_read_once(spark, small_dir):
+    with settings(spark, {MAX_DIRECT_BLOCKS_SETTING: "1"}):
+        result = queries.repeated_passages(spark, small_dir)
+    assert sorted(result.collect()) == sorted(queries.repeated_passages(spark, small_dir).collect())
+    plan = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("FileScan") == 1 and plan.count("ReusedExchange") == 3
+
+
 @pytest.mark.parametrize(
     "operator, travelling",
     [
