@@ -75,8 +75,8 @@ def _salted(
 
 
 def _measured_bytes(table: DataFrame) -> int:
-    """The size of a flat table: eight bytes for each row and field, plus the text."""
-    texts = [name for name, data_type in table.dtypes if data_type == "string"]
+    """The size of a flat table: eight bytes for each row and field, plus its text and bytes."""
+    texts = [name for name, data_type in table.dtypes if data_type in ("string", "binary")]
     lengths = (F.coalesce(F.octet_length(name), F.lit(0)) for name in texts)
     row_bytes = sum(lengths, F.lit(8 * (len(table.columns) + 1)))
     return table.agg(F.sum(row_bytes)).first()[0] or 0

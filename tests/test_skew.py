@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lapsewatch.operators.ordering import in_order
-from lapsewatch.operators.skew import left_join_to_many, look_up
+from lapsewatch.operators.skew import MAX_BROADCAST_BYTES_SETTING, left_join_to_many, look_up
 from tests.helpers import assert_same, settings
 
 ROWS = 30_000
@@ -56,6 +56,15 @@ def test_salted_lookup_equals_a_plain_join(spark, rows, how):
     assert largest_task_share(joined) < 0.1
 
 
+@pytest.mark.parametrize("data_type", ["string", "binary"])
+@pytest.mark.parametrize("length, is_broadcast", [(10, True), (1000, False)])
+def test_long_values_keep_a_table_from_being_broadcast(spark, data_type, length, is_broadcast):
+    one = spark.range(10).withColumn("found", F.lit("x" * length).cast(data_type))
+    with settings(spark, {MAX_BROADCAST_BYTES_SETTING: "5000"}):
+        joined = look_up(spark.range(100), one, ["id"], "id")
+    assert ("broadcast" in joined._jdf.queryExecution().analyzed().toString()) == is_broadcast
+
+
 def test_salted_outer_join_keeps_unmatched_rows_once(spark, rows):
     one = spark.range(-5, 500).selectExpr("id AS key", "id * 2 AS found")
     joined = left_join_to_many(one, rows, ["key"], "id")
