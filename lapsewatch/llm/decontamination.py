@@ -1,25 +1,24 @@
 """Finding benchmark items that have leaked into training documents.
 
-A window of about an item's size slides over every document, a word at a time. Its SimHash is looked
-up among the items' fingerprints, and each hit is verified by the exact weighted Jaccard similarity
-of the shingles. The corpus is only scanned, never shuffled.
-
-Item lengths are rounded down to a ladder of window sizes, by less than a fifth, and an item is
-filed under each of its own windows of that size. So the cost follows the number of rungs and not of
-lengths, and a copy that differs only in case, punctuation or spacing is always found, at distance
-0. An edited copy is found if one of its windows lies within the radius. To make that likely, the
-fingerprints are made of word pairs: a changed word disturbs two of those, but five shingles.
+A passage is a copy of an item if the weighted Jaccard similarity of their sets of shingles reaches
+a threshold. It can then lack only so much of the item's weight. Each item is filed under its rarest
+shingles, until those weigh more than that, so every copy holds one of them, however it was clipped
+or edited. Where a document holds one, its most similar passage is worked out exactly.
+
+The SimHash distance only describes a match. It cannot select the candidates, because no useful
+radius holds all copies above the threshold.
 """
 
 from __future__ import annotations
 
+import math
 import re
 import unicodedata
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
-from typing import NamedTuple
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.llm import arrays
-from lapsewatch.llm.simhash import MAX_WEIGHT, MAX_WINDOW, HammingIndex, window_fingerprints
+from lapsewatch.llm.simhash import MAX_WEIGHT, MAX_WINDOW, window_fingerprints
 from lapsewatch.llm.tasks import identified_texts, map_batches, stored
 from lapsewatch.llm.words import Words
 from lapsewatch.operators.ordering import in_order
@@ -42,9 +41,8 @@ _ASCII_SPACING = bytes(value if value > 127 or chr(value).isalnum() else 32 for
 # A shingle weighs by the mean length of its words: long ones are rare and prove more than "of the".
 _WEIGHT_PER_BYTE = 5 / 8
 _FINGERPRINT_WORDS = 2
-_WINDOWS_AT_ONCE = 2**15
-# The negated similarity and the distance that no passage can beat.
-_EXACT_COPY = -1, 0
+# A table over so many leading bits of a hash rules out most shingles without a search.
+_SIEVE_BITS = 22
 
 
 def find_benchmark_passages(
@@ -52,20 +50,19 @@ def find_benchmark_passages(
     benchmark: DataFrame,
     shingle_words: int = 5,
     min_similarity: float = 0.8,
-    radius: int = 7,
     index_bytes: int = 2**20,
 ) -> DataFrame:
     """One row for each document and benchmark item that it holds, with its best passage.
 
-    The columns are ``doc_id``, ``item_id``, ``similarity``, the Hamming ``distance`` that led
-    there, and the passage's ``first_word`` and ``end_word`` (from 0, end excluded). Words are runs
-    of letters and digits, compared without case. The benchmark goes to the executors
+    The columns are ``doc_id``, ``item_id``, ``similarity``, the Hamming ``distance`` of their
+    SimHashes, and the passage's ``first_word`` and ``end_word`` (from 0, end excluded). Words are
+    runs of letters and digits, compared without case. The benchmark goes to the executors
     ``index_bytes`` of text at a time, and the corpus is scanned once for each such part.
 
     A null text, or one shorter than a shingle, matches nothing on either side. Long texts are read
-    whole. Of equally similar passages the nearest, then the first, is given. Repeated documents are
-    reported each time, and repeated items once. Documents without an id are left out, but an item
-    may have none. Other columns are ignored, and an empty table gives no rows.
+    whole. Of equally similar passages a verbatim one, then the first, is given. Repeated documents
+    are reported each time, and repeated items once. Documents without an id are left out, but an
+    item may have none. Other columns are ignored, and an empty table gives no rows.
     """
     texts = identified_texts(documents)
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("text != ''").distinct()
@@ -76,7 +73,7 @@ def find_benchmark_passages(
 
     def scan_for(number: int) -> DataFrame:
         rows = items.where(F.col("part") == number).select("item_id", "text").collect()
-        matcher = _Matcher(list(map(tuple, rows)), shingle_words, min_similarity, radius)
+        matcher = _Matcher(list(map(tuple, rows)), shingle_words, min_similarity)
         shared = documents.sparkSession.sparkContext.broadcast(matcher)
         return map_batches(texts, lambda batch: shared.value.matches(batch), _MATCHES)
 
@@ -119,18 +116,82 @@ class _Shingles:
             ends = np.maximum(starts, words.bounds[1:] - length + 1)
             yield cls(arrays.gram_hashes(hashes, length), weights, starts, ends)
 
-    def fingerprints(self, start: int, end: int, sizes: Sequence[int]) -> np.ndarray:
-        return window_fingerprints(self.hashes[start:end], self.weights[start:end], sizes)
+    def fingerprints(self, start: int, end: int, size: int) -> np.ndarray:
+        prints = window_fingerprints(self.hashes[start:end], self.weights[start:end], [size])
+        return prints[0, : end - start - size + 1]
 
     def weighted(self, start: int, end: int) -> dict[int, int]:
         return dict(zip(self.hashes[start:end].tolist(), self.weights[start:end].tolist()))
 
 
-class _Split(NamedTuple):
-    """The same texts as word pairs to fingerprint, and as shingles to verify."""
+class _ItemIndex:
+    """Some items' shingles, with each item filed under enough of them that no copy lacks all."""
 
-    pairs: _Shingles
-    shingles: _Shingles
+    def __init__(self, shingles: _Shingles, items: Sequence[int], min_similarity: float):
+        self._shingles, self._min_similarity = shingles, min_similarity
+        self._wanted = {
+            item: shingles.weighted(shingles.starts[item], shingles.ends[item]) for item in items
+        }
+        uses = Counter(shingle for wanted in self._wanted.values() for shingle in wanted)
+        self._filed = defaultdict(list)
+        for item, wanted in self._wanted.items():
+            total = left = sum(wanted.values())
+            for shingle in sorted(wanted, key=uses.__getitem__):
+                self._filed[shingle].append(item)
+                left -= wanted[shingle]
+                if left / total < min_similarity:
+                    break
+        self._known = np.sort(np.fromiter(uses, np.uint64, len(uses)))
+        self._sieve = np.zeros(2**_SIEVE_BITS, bool)
+        self._sieve[self._known >> (64 - _SIEVE_BITS)] = True
+
+    def copies(self, corpus: _Shingles) -> Iterator[tuple]:
+        """(text, item, similarity, first shingle, end) of each text's best copy of each item."""
+        hits = np.flatnonzero(self._sieve[corpus.hashes >> (64 - _SIEVE_BITS)])
+        probes = corpus.hashes[hits]
+        hits = hits[self._known.take(np.searchsorted(self._known, probes), mode="clip") == probes]
+        texts = arrays.owners(corpus.starts, hits)
+        is_within = hits < corpus.ends[texts]
+        hits, texts = hits[is_within], texts[is_within]
+        for low, high in pairwise(arrays.run_bounds(texts)):
+            places = defaultdict(list)
+            for at, shingle in zip(hits[low:high].tolist(), corpus.hashes[hits[low:high]].tolist()):
+                places[shingle].append(at)
+            for item in {item for shingle in places for item in self._filed.get(shingle, ())}:
+                if passage := self._best_passage(corpus, places, item):
+                    yield texts[low], item, *passage
+
+    def _best_passage(self, corpus: _Shingles, places: dict, item: int) -> tuple | None:
+        """The similarity, start and end of the best copy in a text with shingles at ``places``."""
+        wanted = self._wanted[item]
+        total, held = sum(wanted.values()), [shingle for shingle in wanted if shingle in places]
+        if sum(wanted[shingle] for shingle in held) / total < self._min_similarity:
+            return None
+        whole = self._shingles.hashes[self._shingles.starts[item] : self._shingles.ends[item]]
+        common = {at: shingle for shingle in held for at in places[shingle]}
+        for start in places.get(whole.item(0), ()):
+            end = start + len(whole)
+            if end - 1 in common and np.array_equal(corpus.hashes[start:end], whole):
+                return 1.0, start, end
+
+        best, bar, ahead = None, self._min_similarity, sum(wanted[shingle] for shingle in held)
+        for start, first in sorted(common.items()):
+            # Taking in a common shingle never lowers the similarity, so only runs' starts count.
+            if start - 1 not in common:
+                seen, shared, union, end = set(), 0, total, start
+                while shared < ahead and ahead / union >= bar:
+                    shingle, weight = corpus.hashes.item(end), corpus.weights.item(end)
+                    end += 1
+                    if shingle in seen:
+                        continue
+                    seen.add(shingle)
+                    if shingle not in wanted:
+                        union += weight
+                    elif (shared := shared + weight) / union >= bar:
+                        best, bar = (shared / union, start, end), math.nextafter(shared / union, 2)
+            if places[first][-1] == start:
+                ahead -= wanted[first]
+        return best
 
 
 @dataclass
@@ -140,78 +201,41 @@ class _Matcher:
     items: list[tuple[int | None, str]]
     shingle_words: int
     min_similarity: float
-    radius: int
 
-    def _split(self, texts: Sequence[str | None]) -> _Split:
-        lengths = min(_FINGERPRINT_WORDS, self.shingle_words), self.shingle_words
-        return _Split(*_Shingles.of(texts, lengths))
+    def _split(self, texts: Sequence[str | None]) -> dict[int, _Shingles]:
+        """The texts' shingles by their number of words, to verify and to fingerprint."""
+        lengths = sorted({min(_FINGERPRINT_WORDS, self.shingle_words), self.shingle_words})
+        return dict(zip(lengths, _Shingles.of(texts, lengths)))
 
     @cached_property
-    def _benchmark(self) -> _Split:
+    def _benchmark(self) -> dict[int, _Shingles]:
         return self._split([text for _, text in self.items])
 
     @cached_property
-    def _indexes(self) -> dict[int, tuple[HammingIndex, np.ndarray]]:
-        """By window size, the index and each fingerprint's (item, offset in it)."""
-        prints, places = defaultdict(list), defaultdict(list)
-        pairs, shingles = self._benchmark
-        for item in np.flatnonzero(shingles.starts < shingles.ends):
-            start, end = pairs.starts[item], pairs.ends[item]
-            size = window_size(end - start)
-            windows = end - start - size + 1
-            prints[size].append(pairs.fingerprints(start, end, [size])[0, :windows])
-            places[size] += [(item, offset) for offset in range(windows)]
-        return {
-            size: (HammingIndex(np.concatenate(prints[size]), self.radius), np.array(places[size]))
-            for size in prints
-        }
-
-    def _candidates(self, corpus: _Shingles) -> Iterator[list[int]]:
-        """(distance, where the item would start, text, item) for each near window within a text."""
-        sizes = list(self._indexes)
-        for base in range(0, len(corpus.hashes) if sizes else 0, _WINDOWS_AT_ONCE):
-            prints = corpus.fingerprints(base, base + _WINDOWS_AT_ONCE + max(sizes) - 1, sizes)
-            found = []
-            for probes, (size, (index, places)) in zip(prints, self._indexes.items()):
-                distance, window, near = index.search(probes[:_WINDOWS_AT_ONCE]).T
-                text = arrays.owners(corpus.starts, base + window)
-                item, offset = places[near].T
-                rows = np.stack([distance, base + window - offset, text, item], axis=1)
-                found.append(rows[base + window + size <= corpus.ends[text]])
-            yield from np.unique(np.concatenate(found), axis=0).tolist()
-
-    def _passages(self, corpus: _Shingles, start: int, text: int, item: int) -> Iterator[tuple]:
-        """The similarity, start and end of the item-sized window, trimmed to its common shingles.
-
-        A hit on an edited copy may lie a few words off, so a wider window is tried as well.
-        """
-        items = self._benchmark.shingles
+    def _indexes(self) -> dict[int, _ItemIndex]:
+        """An index for each length of shingle."""
+        shingles = self._benchmark[self.shingle_words]
+        items = np.flatnonzero(shingles.starts < shingles.ends).tolist()
+        index = _ItemIndex(shingles, items, self.min_similarity)
+        return {self.shingle_words: index} if items else {}
+
+    def _distance(self, corpus: dict[int, _Shingles], start: int, end: int, item: int) -> int:
+        """The Hamming distance from the window that opens a passage to the item's nearest one."""
+        length = min(_FINGERPRINT_WORDS, self.shingle_words)
+        items, end = self._benchmark[length], end - length + 1
         first, last = items.starts[item], items.ends[item]
-        wanted, origin = items.weighted(first, last), corpus.starts[text]
-        for slack in (0, (last - first) // 4):
-            low = max(start - slack, origin)
-            window = corpus.hashes[low : min(start + last - first + slack, corpus.ends[text])]
-            if common := [at for at, one in enumerate(window.tolist(), low) if one in wanted]:
-                found = corpus.weighted(common[0], common[-1] + 1)
-                shared = sum(weight for shingle, weight in found.items() if shingle in wanted)
-                similarity = shared / sum((wanted | found).values())
-                yield similarity, common[0] - origin, common[-1] + self.shingle_words - origin
+        size = window_size(min(end - start, last - first))
+        opening = corpus[length].fingerprints(start, start + size, size)
+        return int(np.bitwise_count(opening ^ items.fingerprints(first, last, size)).min())
 
     def matches(self, batch: pa.RecordBatch) -> dict:
-        """The best verified passage for each document of a batch and each item."""
-        pairs, corpus = self._split(batch["text"].to_pylist())
-        best: dict[tuple[int, int], tuple] = {}
-        for distance, start, text, item in self._candidates(pairs):
-            if best.get((text, item), ())[:2] == _EXACT_COPY:
-                continue
-            for similarity, *words in self._passages(corpus, start, text, item):
-                if similarity >= self.min_similarity:
-                    standing = -similarity, distance, *words
-                    best[text, item] = min(standing, best.get((text, item), standing))
-        doc_ids = batch["doc_id"].to_pylist()
-        rows = [
-            (doc_ids[text], self.items[item][0], -negated, *rest)
-            for (text, item), (negated, *rest) in best.items()
-        ]
+        """The best passage for each document of a batch and each item that it holds."""
+        corpus, doc_ids = self._split(batch["text"].to_pylist()), batch["doc_id"].to_pylist()
+        rows = []
+        for length, index in self._indexes.items():
+            for text, item, similarity, start, end in index.copies(corpus[length]):
+                end, origin = end + length - 1, corpus[length].starts.item(text)
+                passage = self._distance(corpus, start, end, item), start - origin, end - origin
+                rows.append((doc_ids[text], self.items[item][0], similarity, *passage))
         names = "doc_id", "item_id", "similarity", "distance", "first_word", "end_word"
         return {name: [row[place] for row in rows] for place, name in enumerate(names)}

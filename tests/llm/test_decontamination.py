@@ -1,5 +1,6 @@
 """Fingerprints and their index against brute force, and made-up benchmark items in documents."""
 
+import random
 import re
 
 import numpy as np
@@ -85,13 +86,64 @@ def test_nine_in_ten_copies_just_above_the_threshold_are_found(spark):
     assert all(row.doc_id == row.item_id and row.similarity == 41 / 51 for row in found)
 
 
+def weighted_shingles(words):
+    grams = [" ".join(words[at : at + 5]) for at in range(len(words) - 4)]
+    return {gram: min(max((len(gram) + 1) // 8, 1), MAX_WEIGHT) for gram in grams}
+
+
+def similarity_of(words, item):
+    found, wanted = weighted_shingles(words), weighted_shingles(item)
+    return sum(found[gram] for gram in found if gram in wanted) / sum((found | wanted).values())
+
+
+def assert_equal_to_brute_force(spark, texts, items, threshold):
+    expected = {}
+    for doc_id, words in enumerate(texts):
+        spans = [(start, end) for end in range(len(words) + 1) for start in range(end - 4)]
+        for item_id, item in enumerate(items):
+            if similarity_of(words, item):
+                best = max(similarity_of(words[start:end], item) for start, end in spans)
+                if best >= threshold:
+                    expected[doc_id, item_id] = best
+    tables = (list(enumerate(map(" ".join, side))) for side in (texts, items))
+    found = matches(spark, *tables, min_similarity=threshold)
+    assert expected and sorted((row[:2], row[2]) for row in found) == sorted(expected.items())
+    for row in found:
+        passage = texts[row.doc_id][row.first_word : row.end_word]
+        assert similarity_of(passage, items[row.item_id]) == row.similarity
+
+
+@pytest.mark.parametrize("threshold", [0.6, 0.8])
+def test_clipped_copies_equal_brute_force(spark, threshold):
+    items, texts = [prose(length, length) for length in range(15, 61, 3)], []
+    for words in items:
+        cut = int((len(words) - 4) * (1 - threshold))
+        for clipped in (words[:-cut], words[cut:], words[: -cut - 2]):
+            texts += [clipped, prose(1000, 3) + clipped + prose(1001, 3)]
+    assert_equal_to_brute_force(spark, texts, items, threshold)
+
+
+@pytest.mark.parametrize("vocabulary, threshold", [(2, 0.5), (3, 0.7), (5000, 0.5)])
+def test_edited_and_repetitive_copies_equal_brute_force(spark, vocabulary, threshold):
+    dice, texts = random.Random(1), []
+    items = [prose(length, length, vocabulary) for length in (6, 15, 22, 30)]
+    # Made-up corruptions: words are put in, left out or replaced, and a piece is said twice.
+    for seed in range(40):
+        words = list(dice.choice(items))
+        at = dice.randrange(len(words))
+        words[at : at + dice.randrange(3)] = prose(seed, dice.randrange(5), vocabulary)
+        texts.append(words[: dice.randrange(9)] + words)
+    assert_equal_to_brute_force(spark, texts, items, threshold)
+
+
 def test_awkward_rows_and_empty_tables(spark):
     passage = " ".join(prose(1, 150)[20:50])
     items = [
         (1, None), (2, ""), (3, "short text"), (None, passage), (5, "la " * 20), (5, "la " * 20)
     ]
     found = sorted(row[:2] for row in matches(spark, awkward_rows(), items))
-    assert found == [(4, None), (5, None), (5, None), (6, None), (8, 5)]
+    # Document 9 is a clipped copy of item 5 with the very same set of shingles.
+    assert found == [(4, None), (5, None), (5, None), (6, None), (8, 5), (9, 5)]
     assert matches(spark, [], items) == matches(spark, awkward_rows(), []) == []
     assert matches(spark, [(1, None)], items) == []
 
