@@ -23,6 +23,8 @@ from lapsewatch.operators.skew import look_up
 
 # Low enough for a text that is written in two or three languages.
 MIN_LANGUAGE_SCORE = 0.3
+# Half of a text's words may be keys, addresses, names or foreign lines.
+MIN_LANGUAGE_FIT = 0.5
 
 
 def _filtered(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
@@ -47,6 +49,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop texts that are null, have no letter, or are in no language that ``lang`` labels.
 
     A document is judged by its text alone, so one with a null or wrong ``lang`` may stay.
+    Gibberish and other languages go if most of their words fit no labelled one. Two words are too
+    few to tell that by, and a language with very little labelled text is lenient.
     If no document is labelled there is nothing to judge by, and every text with a letter stays.
     Repeated rows share their fate.
     """
@@ -54,7 +58,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     if not model.languages:
         return docs.where(F.col("doc_id").isNotNull() & F.col("text").rlike(r"\p{L}"))
     found = identify_languages(docs, model, keep=_beside_text(docs))
-    return _shaped_like(docs, found.where(F.col("score") >= MIN_LANGUAGE_SCORE))
+    is_known = (F.col("score") >= MIN_LANGUAGE_SCORE) & (F.col("fit") >= MIN_LANGUAGE_FIT)
+    return _shaped_like(docs, found.where(is_known))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

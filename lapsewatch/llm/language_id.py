@@ -3,6 +3,9 @@
 A word's script narrows the candidates to the languages that are written in it. Naive Bayes over its
 character n-grams scores those. Viterbi then finds the best labelling of the whole text, paying a
 penalty for each switch, so a foreign sentence gets a span of its own and a stray name does not.
+
+That only compares the learned languages with each other. Whether a text is in any of them shows in
+how many of its words are as probable as the words that their language was learned from.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,8 +42,12 @@ _MIN_SCRIPT_SHARE = 0.02
 _SMOOTHING = 0.01
 # No single word speaks against a candidate by more than this, in natural-log units.
 _MAX_WORD_EVIDENCE = 6.0
+# This share of a language's own words lies below its floor of probability.
+_ODD_WORD_SHARE = 0.02
+# Every text is credited with so many fitting words, because an odd word or two prove nothing.
+_CREDITED_WORDS = 2
 _RESULT = (
-    "doc_id bigint, text string, lang_pred string, score double, "
+    "doc_id bigint, text string, lang_pred string, score double, fit double, "
     "spans array<struct<start: bigint, end: bigint, lang: string>>"
 )
 
@@ -60,30 +68,54 @@ def _gram_features(words: ScriptWords) -> tuple[list[np.ndarray], np.ndarray]:
     return features, bounds
 
 
+def _gram_sums(values: np.ndarray, features: list[np.ndarray], bounds: np.ndarray) -> np.ndarray:
+    """For each distinct word, the sum of the values of its features."""
+    return sum(np.add.reduceat(values.take(chosen, axis=0), bounds[:-1]) for chosen in features)
+
+
+def _gram_counts(bounds: np.ndarray) -> np.ndarray:
+    return sum(np.maximum(np.diff(bounds) - length + 1, 0) for length in _GRAM_LENGTHS)
+
+
+def _word_hashes(words: ScriptWords) -> np.ndarray:
+    lengths = np.diff(words.character_bounds)
+    places = arrays.ranges(np.zeros_like(lengths), lengths)
+    return np.add.reduceat(arrays.mix(places << 32 | words.characters), words.character_bounds[:-1])
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """Per language: the log probability of each hashed n-gram, and the scripts it is written in."""
+    """Per language: the log probability of each hashed n-gram, and the scripts it is written in.
+
+    A word fits a language if the mean log probability of its n-grams reaches that one's floor, or
+    if its hash is among the ``odd_words`` that the language's sample used more than once anyway.
+    """
 
     languages: tuple[str, ...]
     log_probabilities: np.ndarray
     written_in: np.ndarray
+    floors: np.ndarray
+    odd_words: tuple[np.ndarray, ...]
 
-    def word_scores(self, words: ScriptWords) -> np.ndarray:
-        """Each distinct word's score per language: 0 for the best, minus infinity if ruled out.
+    def word_scores(self, words: ScriptWords) -> tuple[np.ndarray, np.ndarray]:
+        """Each distinct word's score per language, and whether it fits that language.
 
-        A word in a script that no language uses speaks for none and against none.
+        The score is 0 for the best language and minus infinity for one that is ruled out. A word
+        in a script that no language uses speaks for none and against none, and fits none.
         """
         features, bounds = _gram_features(words)
-        scores = np.zeros((len(words.scripts), len(self.languages)), np.float32)
-        for chosen in features:
-            scores += np.add.reduceat(self.log_probabilities.take(chosen, axis=0), bounds[:-1])
+        scores = _gram_sums(self.log_probabilities, features, bounds)
+        fits = scores >= _gram_counts(bounds)[:, None].astype(np.float32) * self.floors
+        hashes = pa.array(_word_hashes(words))
+        for language, odd in enumerate(self.odd_words):
+            fits[:, language] |= pc.is_in(hashes, pa.array(odd)).to_numpy(zero_copy_only=False)
         # The grams overlap, so each character has been counted once per gram length.
         scores /= len(_GRAM_LENGTHS)
         candidates = self.written_in[words.scripts]
         best = scores.max(axis=1, keepdims=True, where=candidates, initial=-np.inf)
         scores = np.where(candidates, np.maximum(scores - best, -_MAX_WORD_EVIDENCE), -np.inf)
         scores[~candidates.any(axis=1)] = 0
-        return scores
+        return scores, fits & candidates
 
 
 def fit_language_model(labelled: DataFrame, sample_bytes: int = 4 * 2**20) -> LanguageModel:
@@ -104,7 +136,7 @@ def fit_language_model(labelled: DataFrame, sample_bytes: int = 4 * 2**20) -> La
     is_drawn = (F.col("draw") / 2.0**64 + 0.5) * F.col("bytes") < sample_bytes
     sample = rows.join(F.broadcast(totals), "lang").where(is_drawn | F.expr("draw = first_draw"))
     sample = sample.select("lang", "text").distinct()
-    schema = "lang string, grams binary, letters binary"
+    schema = "lang string, grams binary, letters binary, floor double, odd_words binary"
     counted = sorted(map_groups(sample, ["lang"], [], _count, schema).collect())
 
     def shares(name: str, size: int) -> np.ndarray:
@@ -116,11 +148,14 @@ def fit_language_model(labelled: DataFrame, sample_bytes: int = 4 * 2**20) -> La
     log_probabilities = np.zeros((_FEATURES + 1, len(counted)), np.float32)
     log_probabilities[:-1] = np.log((1 - _SMOOTHING) * grams + _SMOOTHING * overall)
     written_in = shares("letters", len(SCRIPTS)) >= _MIN_SCRIPT_SHARE
-    return LanguageModel(tuple(row.lang for row in counted), log_probabilities, written_in)
+    floors = np.array([row.floor for row in counted], np.float32)
+    odd_words = tuple(np.frombuffer(row.odd_words, np.uint64) for row in counted)
+    languages = tuple(row.lang for row in counted)
+    return LanguageModel(languages, log_probabilities, written_in, floors, odd_words)
 
 
 def _count(sample: Iterator[dict]) -> Iterator[tuple]:
-    """One language's counts of n-grams, and of letters by script."""
+    """One language's counts of n-grams and of letters by script, its floor and its odd words."""
     rows = list(sample)
     words = ScriptWords.of([row["text"] for row in rows])
     uses = np.bincount(words.kinds)
@@ -128,7 +163,14 @@ def _count(sample: Iterator[dict]) -> Iterator[tuple]:
     weights = np.repeat(uses, np.diff(bounds))
     grams = sum(np.bincount(chosen, weights, _FEATURES + 1)[:-1] for chosen in features)
     letters = np.bincount(words.scripts, uses * words.letters, len(SCRIPTS))
-    yield rows[0]["lang"], grams.astype(float).tobytes(), letters.astype(float).tobytes()
+    # Each gram is judged as if it had been left out, so a small sample gives a lenient floor.
+    left_out = np.maximum(grams - 1, 0) / max(grams.sum(), 1)
+    values = np.append(np.log((1 - _SMOOTHING) * left_out + _SMOOTHING / _FEATURES), 0)
+    means = _gram_sums(values, features, bounds) / _gram_counts(bounds)
+    floor = float(np.quantile(means[words.kinds], _ODD_WORD_SHARE)) if len(means) else 0.0
+    odd_words = _word_hashes(words)[(means < floor) & (uses > 1)]
+    counts = grams.astype(float).tobytes(), letters.astype(float).tobytes()
+    yield rows[0]["lang"], *counts, floor, odd_words.tobytes()
 
 
 def viterbi(scores: np.ndarray, bounds: np.ndarray, switch_penalty: float) -> np.ndarray:
@@ -163,12 +205,15 @@ def identify_languages(
     switch_penalty: float = 12.0,
     keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Each row's ``doc_id``, ``text``, main language ``lang_pred``, ``score`` and ``spans``.
+    """Each row's ``doc_id``, ``text``, language ``lang_pred``, ``score``, ``fit`` and ``spans``.
 
     Only the text decides. The main language is the one whose spans hold most letters, the first by
     name on ties. The score is its share of the letters times its probability within those spans.
     Spans count code points from 0, end excluded. ``keep`` columns come in a struct ``carried``.
 
+    The fit is the share of the words in known scripts that fit their span's language, with two more
+    counted as fitting, or 0 without such words. It is low in gibberish and unlearned languages.
+
     A text that is null or has no letter is ``und`` with score 0 and no spans, as is every text if
     the model knows no language. Letters of a script that the model never saw lower the score. Long
     texts are read whole, and a repeated row is returned each time. Rows without an id are left out,
@@ -191,8 +236,10 @@ def identify_languages(
 def _label_texts(model: LanguageModel, words: ScriptWords, switch_penalty: float) -> dict:
     count, languages = len(words.bounds) - 1, len(model.languages)
     if not len(words.kinds):
-        return {"lang_pred": [UNDETERMINED] * count, "score": [0.0] * count, "spans": [[]] * count}
-    scores = model.word_scores(words).take(words.kinds, axis=0)
+        unread = {"lang_pred": UNDETERMINED, "score": 0.0, "fit": 0.0, "spans": []}
+        return {name: [value] * count for name, value in unread.items()}
+    scores, fits = model.word_scores(words)
+    scores = scores.take(words.kinds, axis=0)
     labels = viterbi(scores, words.bounds, switch_penalty)
 
     text_of_word = np.repeat(np.arange(count), np.diff(words.bounds))
@@ -208,6 +255,9 @@ def _label_texts(model: LanguageModel, words: ScriptWords, switch_penalty: float
     np.add.at(evidence, text[is_main], np.add.reduceat(scores, firsts)[is_main])
     odds = np.exp(evidence - evidence.max(axis=1, keepdims=True))
     probability = odds[np.arange(count), main] / odds.sum(axis=1)
+    is_judged = (explained > 0)[words.kinds]
+    judged = np.bincount(text_of_word, is_judged, count)
+    fitting = np.bincount(text_of_word, is_judged & fits[words.kinds, labels], count)
 
     names, shown = pa.array([*model.languages, UNDETERMINED]), letters[text] > 0
     spans = pa.StructArray.from_arrays(
@@ -217,5 +267,6 @@ def _label_texts(model: LanguageModel, words: ScriptWords, switch_penalty: float
     return {
         "lang_pred": names.take(np.where(letters > 0, main, languages)),
         "score": probability * votes.max(axis=1) / np.maximum(letters, 1),
+        "fit": np.where(judged > 0, (fitting + _CREDITED_WORDS) / (judged + _CREDITED_WORDS), 0),
         "spans": pa.ListArray.from_arrays(offsets, spans.filter(shown)),
     }

@@ -49,6 +49,21 @@ def test_each_stage_removes_its_own_kind_and_nothing_else(spark, tmp_path):
     assert {row.doc_id for row in pieces.collect()} == dict(expected[-1]).keys()
 
 
+def test_gibberish_and_unlearned_languages_in_a_known_script_go(spark, medium_dir):
+    known = table(spark, medium_dir, "documents").select("doc_id", "text", "lang")
+    # Made up for the test: Finnish, Swahili and gibberish.
+    strange = [
+        "sää oli kaunis ja he kävelivät kaupungin läpi lastensa kanssa",
+        "hali ya hewa ilikuwa nzuri na walitembea mjini pamoja na watoto wao " * 20,
+        "xqzk vbnmw jjkpl qwrtz zzxcv plmkj wxyqk",
+    ]
+    added = [(-number, text, None) for number, text in enumerate(strange, 1)]
+    partly_labelled = known.withColumn("lang", F.expr("IF(doc_id % 2 = 0, lang, NULL)"))
+    docs = partly_labelled.union(small_table(spark, added, "doc_id long, text string, lang string"))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, medium_dir)
+    assert sorted(kept.select("doc_id").collect()) == sorted(known.select("doc_id").collect())
+
+
 @pytest.mark.parametrize(
     "name, dropped",
     [
