@@ -59,10 +59,11 @@ def find_benchmark_passages(
     runs of letters and digits, compared without case. The benchmark goes to the executors
     ``index_bytes`` of text at a time, and the corpus is scanned once for each such part.
 
-    A null text, or one shorter than a shingle, matches nothing on either side. Long texts are read
-    whole. Of equally similar passages a verbatim one, then the first, is given. Repeated documents
-    are reported each time, and repeated items once. Documents without an id are left out, but an
-    item may have none. Other columns are ignored, and an empty table gives no rows.
+    An item shorter than a shingle is one shingle of all its words, so it matches where they stand
+    in a row. A text without words matches nothing on either side. Long texts are read whole. Of
+    equally similar passages a verbatim one, then the first, is given. Repeated documents are
+    reported each time, and repeated items once. Documents without an id are left out, but an item
+    may have none. Other columns are ignored, and an empty table gives no rows.
     """
     texts = identified_texts(documents)
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("text != ''").distinct()
@@ -202,9 +203,18 @@ class _Matcher:
     shingle_words: int
     min_similarity: float
 
+    @cached_property
+    def _items_by_length(self) -> dict[int, list[int]]:
+        """The numbers of the items that have words, by the length of their shingles."""
+        groups = defaultdict(list)
+        for item, (_, text) in enumerate(self.items):
+            if words := len(_normalized(text).split()):
+                groups[min(words, self.shingle_words)].append(item)
+        return groups
+
     def _split(self, texts: Sequence[str | None]) -> dict[int, _Shingles]:
         """The texts' shingles by their number of words, to verify and to fingerprint."""
-        lengths = sorted({min(_FINGERPRINT_WORDS, self.shingle_words), self.shingle_words})
+        lengths = sorted({_FINGERPRINT_WORDS, *self._items_by_length})
         return dict(zip(lengths, _Shingles.of(texts, lengths)))
 
     @cached_property
@@ -214,14 +224,14 @@ class _Matcher:
     @cached_property
     def _indexes(self) -> dict[int, _ItemIndex]:
         """An index for each length of shingle."""
-        shingles = self._benchmark[self.shingle_words]
-        items = np.flatnonzero(shingles.starts < shingles.ends).tolist()
-        index = _ItemIndex(shingles, items, self.min_similarity)
-        return {self.shingle_words: index} if items else {}
+        return {
+            length: _ItemIndex(self._benchmark[length], items, self.min_similarity)
+            for length, items in self._items_by_length.items()
+        }
 
     def _distance(self, corpus: dict[int, _Shingles], start: int, end: int, item: int) -> int:
         """The Hamming distance from the window that opens a passage to the item's nearest one."""
-        length = min(_FINGERPRINT_WORDS, self.shingle_words)
+        length = min(_FINGERPRINT_WORDS, end - start)
         items, end = self._benchmark[length], end - length + 1
         first, last = items.starts[item], items.ends[item]
         size = window_size(min(end - start, last - first))

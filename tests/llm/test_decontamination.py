@@ -136,6 +136,19 @@ def test_edited_and_repetitive_copies_equal_brute_force(spark, vocabulary, thres
     assert_equal_to_brute_force(spark, texts, items, threshold)
 
 
+def test_items_shorter_than_a_shingle_match_as_a_whole(spark):
+    items = [(1, "Alpha"), (2, "beta gamma"), (3, "x, y, z"), (4, "one two three four"), (5, "?!")]
+    rows = [
+        (1, "ALPHA"),
+        (2, "alphabet, gamma beta"),
+        (3, "gamma one two three"),
+        (4, "so: One two-three four, x y z and beta gamma, beta gamma"),
+    ]
+    assert sorted(map(tuple, matches(spark, rows, items))) == [
+        (1, 1, 1, 0, 0, 1), (4, 2, 1, 0, 9, 11), (4, 3, 1, 0, 5, 8), (4, 4, 1, 0, 1, 5)
+    ]
+
+
 def test_awkward_rows_and_empty_tables(spark):
     passage = " ".join(prose(1, 150)[20:50])
     items = [
@@ -143,7 +156,9 @@ def test_awkward_rows_and_empty_tables(spark):
     ]
     found = sorted(row[:2] for row in matches(spark, awkward_rows(), items))
     # Document 9 is a clipped copy of item 5 with the very same set of shingles.
-    assert found == [(4, None), (5, None), (5, None), (6, None), (8, 5), (9, 5)]
+    assert found == [
+        (-(2**63), 3), (4, None), (5, None), (5, None), (6, None), (8, 5), (9, 5), (2**63 - 1, 3)
+    ]
     assert matches(spark, [], items) == matches(spark, awkward_rows(), []) == []
     assert matches(spark, [(1, None)], items) == []
 
