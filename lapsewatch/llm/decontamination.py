@@ -15,10 +15,11 @@ import math
 import re
 import unicodedata
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
-from itertools import pairwise
+from functools import cached_property, partial
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.llm import arrays
 from lapsewatch.llm.simhash import MAX_WEIGHT, MAX_WINDOW, window_fingerprints
-from lapsewatch.llm.tasks import identified_texts, map_batches, stored
+from lapsewatch.llm.tasks import BATCH_BYTES, identified_texts, map_batches, map_groups, stored
 from lapsewatch.llm.words import Words
 from lapsewatch.operators.ordering import in_order
 
@@ -43,6 +44,9 @@ _WEIGHT_PER_BYTE = 5 / 8
 _FINGERPRINT_WORDS = 2
 # A table over so many leading bits of a hash rules out most shingles without a search.
 _SIEVE_BITS = 22
+# The documents that meet a large benchmark together, and what each takes beside its text.
+_BLOCK_BYTES = 32 * 2**20
+_ROW_BYTES = 256
 
 
 def find_benchmark_passages(
@@ -56,8 +60,8 @@ def find_benchmark_passages(
 
     The columns are ``doc_id``, ``item_id``, ``similarity``, the Hamming ``distance`` of their
     SimHashes, and the passage's ``first_word`` and ``end_word`` (from 0, end excluded). Words are
-    runs of letters and digits, compared without case. The benchmark goes to the executors
-    ``index_bytes`` of text at a time, and the corpus is scanned once for each such part.
+    runs of letters and digits, compared without case. A benchmark of up to ``index_bytes`` of text
+    is broadcast. A larger one meets blocks of documents in a shuffle, in parts of that size.
 
     An item shorter than a shingle is one shingle of all its words, so it matches where they stand
     in a row. A text without words matches nothing on either side. Long texts are read whole. Of
@@ -71,15 +75,40 @@ def find_benchmark_passages(
     order = [F.xxhash64("item_id", "text")]
     part = F.floor((F.col("running_bytes") - 1) / index_bytes)
     items = stored(in_order(items, [], order, running=["bytes"]).withColumn("part", part), "items")
+    matcher_of = partial(_Matcher, shingle_words=shingle_words, min_similarity=min_similarity)
+    if not items.where("part > 0").isEmpty():
+        return _scan_in_blocks(texts, items, matcher_of)
+    matcher = matcher_of(list(map(tuple, items.select("item_id", "text").collect())))
+    shared = documents.sparkSession.sparkContext.broadcast(matcher)
+    return map_batches(texts, lambda batch: shared.value.matches(batch), _MATCHES)
 
-    def scan_for(number: int) -> DataFrame:
-        rows = items.where(F.col("part") == number).select("item_id", "text").collect()
-        matcher = _Matcher(list(map(tuple, rows)), shingle_words, min_similarity)
-        shared = documents.sparkSession.sparkContext.broadcast(matcher)
-        return map_batches(texts, lambda batch: shared.value.matches(batch), _MATCHES)
 
-    last = items.agg(F.max("part")).first()[0] or 0
-    return reduce(DataFrame.union, map(scan_for, range(last + 1)))
+def _scan_in_blocks(
+    texts: DataFrame, items: DataFrame, matcher_of: Callable[[list], _Matcher]
+) -> DataFrame:
+    """Hold one block of documents in a task while the benchmark's parts stream past it."""
+    texts = texts.withColumn("bytes", F.octet_length("text")).where("bytes > 0")
+    total = texts.agg(F.sum(F.col("bytes") + _ROW_BYTES)).first()[0] or 0
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = max(2, min(tasks, total // BATCH_BYTES), math.ceil(total / _BLOCK_BYTES))
+    texts = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
+    items = items.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+
+    def scan(block: Iterator[dict]) -> Iterator[tuple]:
+        batches = []
+        # Documents have no part, so they come first.
+        for part, rows in groupby(block, itemgetter("part")):
+            if part is None:
+                held = pa.RecordBatch.from_pylist(list(rows))
+                cuts = arrays.run_bounds(np.cumsum(held["bytes"].to_numpy()) // BATCH_BYTES)
+                batches = [held.slice(start, end - start) for start, end in pairwise(cuts)]
+                continue
+            matcher = matcher_of([(row["item_id"], row["text"]) for row in rows])
+            for batch in batches:
+                yield from zip(*matcher.matches(batch).values())
+
+    both = texts.unionByName(items, allowMissingColumns=True)
+    return map_groups(both, ["block"], ["part"], scan, _MATCHES)
 
 
 def window_size(shingles: int) -> int:

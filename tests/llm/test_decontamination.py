@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -149,6 +150,22 @@ def test_items_shorter_than_a_shingle_match_as_a_whole(spark):
     ]
 
 
+def test_a_large_benchmark_is_never_collected(spark, monkeypatch):
+    items = [(key, " ".join(prose(1, 150)[key : key + 30])) for key in range(40)]
+    items += [(None, "short text"), (50, "la " * 20), (51, "?!")]
+    expected = Counter(matches(spark, awkward_rows(), items))
+    frame, collected = type(spark.range(0)), []
+
+    def watched(rows, collect=frame.collect):
+        collected.extend(rows.columns)
+        return collect(rows)
+
+    monkeypatch.setattr(frame, "collect", watched)
+    assert expected and Counter(matches(spark, awkward_rows(), items, index_bytes=2000)) == expected
+    assert matches(spark, [], items, index_bytes=2000) == []
+    assert "text" not in collected
+
+
 def test_awkward_rows_and_empty_tables(spark):
     passage = " ".join(prose(1, 150)[20:50])
     items = [
