@@ -4,7 +4,7 @@ from unittest.mock import patch
 
 import pytest
 
-from lapsewatch.models import classifiers
+from lapsewatch.models import classifiers, tuning
 from lapsewatch.models.boosting import Boosted
 from lapsewatch.models.classifiers import Forest, fit_model, laid_out
 from lapsewatch.models.stacking import Stack
@@ -30,3 +30,8 @@ def test_fits_of_many_passes_take_fewer_tasks(examples, kind, tasks):
 def test_their_tasks_still_grow_with_the_rows(examples, rows, tasks):
     with patch.object(classifiers, "materialize", lambda table: table):
         assert laid_out(examples.limit(9), rows, many_passes=True).rdd.getNumPartitions() == tasks
+
+
+def test_the_folds_of_a_search_take_few_tasks(examples):
+    for fold in tuning.prepare_folds(examples, folds=2):
+        assert (fold.train.rdd.getNumPartitions(), fold.train.count()) == (3, 25_000)
