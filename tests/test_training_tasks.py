@@ -1,14 +1,16 @@
-"""How fits divide their rows among tasks."""
+"""How fits divide their rows among tasks, and how many run at once."""
 
 from unittest.mock import patch
 
 import pytest
 
-from lapsewatch.models import classifiers, tuning
+from lapsewatch.models import classifiers, stacking, tuning
 from lapsewatch.models.boosting import Boosted
-from lapsewatch.models.classifiers import Forest, fit_model, laid_out
+from lapsewatch.models.classifiers import TRAINING_TASKS_SETTING, Forest, fit_model, laid_out
+from lapsewatch.models.concurrency import fits_at_once
 from lapsewatch.models.stacking import Stack
 from lapsewatch.schema import MODEL_INPUTS
+from tests.helpers import settings
 
 
 @pytest.fixture(scope="module")
@@ -35,3 +37,15 @@ def test_their_tasks_still_grow_with_the_rows(examples, rows, tasks):
 def test_the_folds_of_a_search_take_few_tasks(examples):
     for fold in tuning.prepare_folds(examples, folds=2):
         assert (fold.train.rdd.getNumPartitions(), fold.train.count()) == (3, 25_000)
+
+
+def test_small_fits_run_as_many_at_once_as_allowed(examples):
+    assert [fits_at_once(examples.coalesce(1), allowed) for allowed in (1, 5)] == [1, 5]
+
+
+def test_only_two_folds_of_a_stack_run_when_each_fills_the_cluster(spark, examples):
+    large = {TRAINING_TASKS_SETTING: str(2 * spark.sparkContext.defaultParallelism)}
+    with settings(spark, large), patch.object(stacking, "side_by_side") as submit:
+        submit.return_value = [examples]
+        Stack().out_of_fold(examples.where("user_id < 100"))
+    assert submit.call_args.args[2:] == (range(5), 2)
