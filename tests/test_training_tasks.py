@@ -49,3 +49,13 @@ def test_only_two_folds_of_a_stack_run_when_each_fills_the_cluster(spark, exampl
         submit.return_value = [examples]
         Stack().out_of_fold(examples.where("user_id < 100"))
     assert submit.call_args.args[2:] == (range(5), 2)
+
+
+def test_only_two_folds_are_validated_at_once_when_each_fills_the_cluster(spark):
+    rows = spark.range(0, 100, numPartitions=2 * spark.sparkContext.defaultParallelism)
+    folds = [tuning.Fold(rows, rows)] * 5
+    with patch.object(tuning, "side_by_side", return_value=[]) as submit:
+        tuning.cross_validate(folds, Boosted())
+        tuning.search(folds, [Forest(), Forest(trees=200)])
+    submitted = [(len(call.args[2]), call.args[3]) for call in submit.call_args_list]
+    assert submitted == [(5, 2), (10, 2)]
