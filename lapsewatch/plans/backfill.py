@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lapsewatch.functions.dates import elapsed_days, moment, month_number, month_start
 from lapsewatch.operators.customers import customer_bookings, only_known
 from lapsewatch.operators.features import HISTORY_COLUMNS, lasting_features
+from lapsewatch.operators.ordering import Copies
 from lapsewatch.policy import IDLE_DAYS
 from lapsewatch.schema import BOOKING_INPUTS, KEY
 from lapsewatch.sources.stored import BatchLog, read_months, write_months
@@ -32,14 +33,14 @@ def monthly_snapshots(
     whether none followed within ``idle_days``, and is null if that time ends after ``as_of``.
 
     The halves of a history shift from month to month, so each booking is ordered once for every
-    later snapshot. Backfill a long range in parts to bound that work.
+    later snapshot, though shuffled only once. Backfill a long range in parts to bound that work.
     """
     history = customer_bookings(bookings, *HISTORY_COLUMNS).where("booking_date IS NOT NULL")
     history = materialize(history)
     month = month_number(F.col("booking_date"))
     start, end = F.greatest(month + 1, month_number(F.lit(first))), month_number(F.lit(last))
-    seen = history.withColumn(SNAPSHOT, F.explode(F.when(start <= end, F.sequence(start, end))))
-    features = lasting_features(seen, per=[SNAPSHOT])
+    seen_by = Copies(SNAPSHOT, F.sequence(start, end))
+    features = lasting_features(history.where(start <= end), copies=seen_by)
 
     # One date for each month in which a customer booked, so the calendar bounds these lists.
     returns = (

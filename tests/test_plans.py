@@ -1,16 +1,18 @@
 """The physical plans stay in the JVM, read little and shuffle the bookings once."""
 
 import re
+from datetime import date
 from itertools import takewhile
 
 import pytest
 
 from lapsewatch.operators.features import booking_features, feature_table
 from lapsewatch.operators.labelling import labelled_table
-from lapsewatch.operators.skew import MIN_SLICE_ROWS_SETTING
+from lapsewatch.operators.skew import MIN_SLICE_ROWS_SETTING, TASK_ROWS_SETTING
+from lapsewatch.plans.backfill import monthly_snapshots
 from lapsewatch.queries import evaluation, features, quality, reports
 from lapsewatch.queries.data import customers_and_bookings, profiles_and_bookings, table
-from tests.helpers import AS_OF, settings
+from tests.helpers import AS_OF, bookings_of, settings
 
 
 @pytest.fixture
@@ -60,3 +62,16 @@ def test_score_filters_reach_the_scan(spark, small_dir, plan_of):
 def test_no_python_no_pairs_and_no_single_task(spark, small_dir, as_on_a_cluster, plan_of, build):
     plan = plan_of(build(spark, small_dir))
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
+
+
+def test_bookings_are_copied_to_snapshots_after_a_shuffle_sized_for_the_copies(spark, capsys):
+    booked = [{"user_id": user, "booking_date": "2024-01-15"} for user in range(100)]
+    bookings, months = bookings_of(spark, booked), (date(2024, 2, 1), date(2024, 11, 1))
+    with settings(spark, {TASK_ROWS_SETTING: "40"}):
+        snapshots = monthly_snapshots(bookings, bookings, *months, AS_OF)
+    snapshots.explain()
+    _, _, below_window = capsys.readouterr().out.partition("Window")
+    after_copying, _, before_copying = below_window.partition("Generate explode")
+    assert "Exchange" not in after_copying
+    assert re.search(r"Exchange hashpartitioning\(user_id#\d+L, 25\)", before_copying)
+    assert snapshots.count() == 1000
