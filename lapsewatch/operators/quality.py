@@ -18,7 +18,7 @@ from lapsewatch.operators.customers import (
     merge_features,
     with_profile_names,
 )
-from lapsewatch.operators.skew import look_up
+from lapsewatch.operators.skew import aggregate_by_key, look_up
 from lapsewatch.policy import KNOWN_STATUSES
 from lapsewatch.schema import (
     BOOKING_AMOUNTS,
@@ -82,13 +82,10 @@ def check_bookings(bookings: DataFrame, customers: DataFrame, as_of: datetime) -
         .where(F.col("count").isNull())
         .select(KEY, F.lit(True).alias("_is_stranger"))
     )
-    repeated = (
-        bookings.where(F.col("booking_id").isNotNull())
-        .groupBy("booking_id")
-        .agg(F.min("seq").alias("_first_seq"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
-        .drop("copies")
-    )
+    ids = bookings.where(F.col("booking_id").isNotNull()).select("booking_id", "seq")
+    figures = F.min("seq").alias("_first_seq"), F.count("*").alias("copies")
+    per_id = aggregate_by_key(ids, ["booking_id"], "seq", *figures)
+    repeated = per_id.where(F.col("copies") > 1).drop("copies")
     marked = look_up(bookings, strangers, [KEY], "seq", "left")
     marked = look_up(marked, repeated, ["booking_id"], "seq", "left").withColumns(
         {
