@@ -12,7 +12,7 @@ from lapsewatch.operators.skew import MIN_SLICE_ROWS_SETTING, TASK_ROWS_SETTING
 from lapsewatch.plans.backfill import monthly_snapshots
 from lapsewatch.queries import evaluation, features, quality, reports
 from lapsewatch.queries.data import customers_and_bookings, profiles_and_bookings, table
-from tests.helpers import AS_OF, bookings_of, settings
+from tests.helpers import AS_OF, bookings_of, by_key, settings
 
 
 @pytest.fixture
@@ -42,6 +42,26 @@ def test_a_hot_customer_costs_the_others_no_further_shuffle(spark, small_dir, ca
     assert "".join(branches).count("FileScan") == 1
 
 
+@pytest.mark.parametrize("slice_rows", ["1", "1000"], ids=["sliced", "whole"])
+def test_services_are_counted_without_sets_in_the_aggregation(spark, capsys, slice_rows):
+    used = {
+        1: [None, *(number // 10 for number in range(200)), 0],
+        2: [7, None, 7, None, 8],
+        3: [None],
+        4: [7, 7],
+        5: [None] * 100,
+    }
+    booked = [{"user_id": user, "service_id": one} for user in used for one in used[user]]
+    with settings(spark, {MIN_SLICE_ROWS_SETTING: slice_rows}):
+        found = booking_features(bookings_of(spark, booked), AS_OF)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert ("Union" in plan) == (slice_rows == "1")
+    assert set(re.findall(r"(\w+Aggregate)\(.*count\(booking_id", plan)) == {"HashAggregate"}
+    expected = {user: (len(set(services)), len(services)) for user, services in used.items()}
+    assert by_key(found, "unique_service_types", "total_bookings") == expected
+
+
 def test_score_filters_reach_the_scan(spark, small_dir, plan_of):
     plan = plan_of(evaluation.confusion_matrix(spark, small_dir))
     assert "LessThanOrEqual(probability,1.0)" in plan and "In(outcome" in plan
