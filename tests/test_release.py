@@ -2,6 +2,7 @@
 
 import json
 from datetime import date, datetime, timedelta
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -10,11 +11,12 @@ from pyspark.sql import functions as F
 from lapsewatch.models import store
 from lapsewatch.models.boosting import Boosted
 from lapsewatch.operators.customers import only_known, with_times
-from lapsewatch.operators.features import booking_features
+from lapsewatch.operators.features import booking_features, lasting_features
 from lapsewatch.plans import release
 from lapsewatch.plans.backfill import backfill_snapshots
 from lapsewatch.queries import evaluation, features
 from lapsewatch.queries.data import customers_and_bookings, table
+from lapsewatch.schema import ATTRIBUTES
 from lapsewatch.sources.inputs import open_table
 from lapsewatch.workspace import materialize
 from tests.helpers import AS_OF, assert_same, bookings_of, by_key, stopped_at_commit
@@ -41,6 +43,27 @@ def test_a_better_model_is_promoted_and_a_stop_leaves_the_old_one(spark, small_d
         release.export_model(spark, folder, f"{tmp_path}/copy")
 
 
+def test_both_versions_learn_from_one_summary_of_the_bookings(spark, tmp_path):
+    def customers(count, value):
+        attributes = (f"{value}D AS {name}" for name in ATTRIBUTES)
+        labelled = "id AS user_id", "id AS seq", f"{value} AS churn_label"
+        return spark.range(count).selectExpr(*labelled, *attributes)
+
+    bookings = bookings_of(spark, [{"user_id": user} for user in range(11) for _ in range(user)])
+    with (
+        patch("lapsewatch.operators.features.lasting_features", wraps=lasting_features) as summary,
+        patch.object(release, "merge_customer_documents", return_value=customers(11, 1)),
+        patch.object(release, "side_by_side", side_effect=InterruptedError) as fits,
+        pytest.raises(InterruptedError),
+    ):
+        release.retrain_and_promote(customers(7, 0), None, bookings, str(tmp_path), AS_OF)
+    assert summary.call_count == 1
+    shown = "total_bookings", "complaints_raised", "churn_label"
+    old, new = (by_key(rows, *shown) for rows in fits.call_args.args[2])
+    assert len(new) == 8 and new == {user: (user, 1, 1) for user in new}
+    assert old == {user: (user, 0, 0) for user in new if user < 7}
+
+
 def test_a_snapshot_is_the_feature_table_of_its_day(spark, awkward_dir, as_on_a_cluster):
     customers, bookings = customers_and_bookings(spark, awkward_dir)
     snapshots, bookings = features.backfill_training_snapshots(
