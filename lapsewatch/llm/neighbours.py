@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.bit_codes import BitCodes, QueryCode, rotation
-from lapsewatch.llm.tasks import arrow_layout, share_library, stored
+from lapsewatch.llm.tasks import arrow_layout, stored
 from lapsewatch.policy import SEED
+from lapsewatch.workspace import share_library
 
 _PAGE_VALUES = 2**18
 _PAGES = (
