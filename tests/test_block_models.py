@@ -37,3 +37,8 @@ def models(spark, examples):
 
 def test_the_inputs_are_as_important(spark, models):
     assert_same(*(inspection.feature_importance(spark, model) for model in models))
+
+
+def test_the_loss_curve_is_the_same(examples, models):
+    sides = examples.where("seq >= 500"), examples.where("seq < 500")
+    assert_same(*(inspection.loss_curve(model, *sides) for model in models))
