@@ -4,9 +4,9 @@ from unittest.mock import patch
 
 import pytest
 
-from lapsewatch.models import inspection
+from lapsewatch.models import inspection, store
 from lapsewatch.models.boosting import BLOCK_BOOSTING_ROWS_SETTING, Boosted
-from lapsewatch.models.classifiers import fit_model
+from lapsewatch.models.classifiers import fit_model, predict
 from lapsewatch.models.ensembles import BoostedClassifier
 from lapsewatch.schema import MODEL_INPUTS
 from lapsewatch.workspace import materialize
@@ -42,3 +42,9 @@ def test_the_inputs_are_as_important(spark, models):
 def test_the_loss_curve_is_the_same(examples, models):
     sides = examples.where("seq >= 500"), examples.where("seq < 500")
     assert_same(*(inspection.loss_curve(model, *sides) for model in models))
+
+
+def test_the_saved_model_predicts_the_same(spark, examples, models, tmp_path):
+    store.save_model(spark, models[0], str(tmp_path))
+    loaded = store.load_model(spark, str(tmp_path))
+    assert_same(predict(loaded, examples), predict(models[1], examples))
