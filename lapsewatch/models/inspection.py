@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.draws import random_order
+from lapsewatch.models.block_losses import staged_losses
+from lapsewatch.models.boosting import Boosted
 from lapsewatch.models.classifiers import as_scored, predict
 from lapsewatch.models.preprocessing import inputs_of
 from lapsewatch.operators.metrics import roc_auc
@@ -45,7 +47,10 @@ def loss_curve(model: PipelineModel, train: DataFrame, holdout: DataFrame) -> Da
     preprocessor, boosted = model.stages
 
     def losses(examples: DataFrame) -> list[float]:
-        vectors = preprocessor.transform(examples).withColumnRenamed(LABEL, boosted.getLabelCol())
+        vectors = preprocessor.transform(examples)
+        if Boosted(max_depth=boosted.getMaxDepth()).prefers_blocks(vectors):
+            return staged_losses(boosted, vectors)
+        vectors = vectors.withColumnRenamed(LABEL, boosted.getLabelCol())
         vectors = vectors.withColumn(boosted.getWeightCol(), F.lit(1.0))
         # MLlib's logistic loss is twice the natural-log loss.
         return [loss / 2 for loss in boosted.evaluateEachIteration(vectors)]

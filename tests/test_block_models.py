@@ -7,7 +7,7 @@ import pytest
 from lapsewatch.models import inspection, store
 from lapsewatch.models.boosting import BLOCK_BOOSTING_ROWS_SETTING, Boosted
 from lapsewatch.models.classifiers import fit_model, predict
-from lapsewatch.models.ensembles import BoostedClassifier
+from lapsewatch.models.ensembles import BoostedClassifier, BoostedModel
 from lapsewatch.schema import MODEL_INPUTS
 from lapsewatch.workspace import materialize
 from tests.helpers import assert_same, settings
@@ -44,6 +44,19 @@ def test_the_loss_curve_is_the_same(examples, models):
     assert_same(*(inspection.loss_curve(model, *sides) for model in models))
 
 
+@pytest.mark.parametrize("learned_from", ["true", "churn_label = 0"])
+def test_losses_summed_in_blocks_are_those_of_single_rows(spark, examples, learned_from):
+    sides = examples.where("seq >= 500"), examples.where("seq < 500")
+    model = fit_model(sides[0].where(learned_from), Boosted(trees=4), INPUTS)
+    with (
+        settings(spark, {BLOCK_BOOSTING_ROWS_SETTING: "1"}),
+        patch.object(BoostedModel, "evaluateEachIteration", side_effect=AssertionError("by row")),
+    ):
+        found = inspection.loss_curve(model, *sides).collect()
+    for point, wanted in zip(found, inspection.loss_curve(model, *sides).collect(), strict=True):
+        assert tuple(point) == pytest.approx(tuple(wanted), abs=1e-12)
+
+
 def test_the_saved_model_predicts_the_same(spark, examples, models, tmp_path):
     store.save_model(spark, models[0], str(tmp_path))
     loaded = store.load_model(spark, str(tmp_path))
